@@ -1,0 +1,127 @@
+"""Models of the review texts: the stars that a text implies, and the topics it is about."""
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewmart import schemas
+from reviewmart.functions.ratings import MIDDLE_RATING, clip_stars, has_proper_stars
+from reviewmart.functions.text import words
+from reviewmart.layers import relations
+from reviewmart.layers.mart import Mart
+from reviewmart.learning import HOLDOUT_YEAR, SEED
+from reviewmart.operators.joins import lookup
+from reviewmart.sources.scratch import Scratch
+
+# Both models have a fixed size, however many texts they learn from.
+HASHED_TERMS = 2**16
+VOCABULARY_SIZE = 20_000
+
+# A word in fewer texts is noise, and one in a larger share of them says nothing about the topic.
+MIN_TEXTS_PER_WORD = 3
+MAX_SHARE_PER_WORD = 0.1
+WORDS_PER_TOPIC = 8
+
+_TOPIC_REPORT = (
+    "category_name string, topic bigint, top_words string, review_count bigint, "
+    "weight double, avg_stars double"
+)
+
+
+def _term_vectors(reviews: DataFrame) -> DataFrame:
+    """Add ``features``: the words and word pairs of the text, so that "not good" is its own term."""
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
+        reviews.withColumn("words", words("review_text"))
+    )
+    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="counts")
+    counted = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+
+
+def predict_stars(training: DataFrame, reviews: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Add ``predicted_stars`` to reviews, by a ridge regression of stars on the training texts."""
+    examples = training.count()
+    if not examples:
+        return reviews.withColumn("predicted_stars", F.lit(MIDDLE_RATING))
+    regression = LinearRegression(
+        labelCol="stars",
+        regParam=penalty / examples,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=20,
+        tol=1e-4,
+    )
+    scored = regression.fit(_term_vectors(training)).transform(_term_vectors(reviews))
+    return scored.select(*reviews.columns, clip_stars(F.col("prediction")).alias("predicted_stars"))
+
+
+def review_star_prediction(
+    spark: SparkSession, data_dir: str, holdout_year: int = HOLDOUT_YEAR
+) -> DataFrame:
+    """Predict the stars of the later reviews from their text alone."""
+    reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW].where(has_proper_stars())
+    is_later = F.col("review_year") >= holdout_year
+    predicted = predict_stars(reviews.where(~is_later), reviews.where(is_later))
+    return predicted.select("review_id", "stars", "predicted_stars")
+
+
+def _vocabulary(texts: DataFrame, text_count: int) -> list[str]:
+    frequencies = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    telling = F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_PER_WORD * text_count)
+    ranked = frequencies.count().where(telling).orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.take(VOCABULARY_SIZE)]
+
+
+def review_topics(spark: SparkSession, data_dir: str, topics: int = 8) -> DataFrame:
+    """Learn topics from all review texts, and report them per category.
+
+    ``weight`` is the topic's mean share of the category's ``review_count`` reviews, and adds up to 1
+    over the topics. ``avg_stars`` weighs each review by its share of the topic. A review without any
+    word of the vocabulary has no topic and is not counted.
+    """
+    mart = Mart.open(spark, data_dir)
+    split = mart[schemas.FACT_REVIEW].select(
+        "business_id", "stars", words("review_text").alias("words")
+    )
+    texts = Scratch(spark, "topics").save(split, size=F.count("*"))
+    vocabulary = _vocabulary(texts.rows, texts.metrics["size"])
+    if not vocabulary:
+        return spark.createDataFrame([], _TOPIC_REPORT)
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counted = counter.transform(texts.rows)
+    model = LDA(k=topics, seed=SEED, maxIter=20, subsamplingRate=0.1, learningOffset=2).fit(counted)
+    described = model.describeTopics(WORDS_PER_TOPIC).orderBy("topic").collect()
+    labels = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+
+    shares = F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
+    share = F.col("share")
+    sums = {
+        "review_count": F.lit(1),
+        "share": share,
+        "rated_share": F.when(F.isnotnull("stars"), share),
+        "star_total": share * F.col("stars"),
+    }
+    per_business = (
+        model.transform(counted)
+        .select("business_id", "stars", shares)
+        .where(share > 0)
+        .groupBy("business_id", "index")
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    )
+    return (
+        lookup(per_business, relations.business_categories(mart), "business_id")
+        .groupBy("category_name", "index")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .select(
+            "category_name",
+            (F.col("index") + 1).cast("bigint").alias("topic"),
+            F.lit(labels)[F.col("index")].alias("top_words"),
+            "review_count",
+            (share / F.col("review_count")).alias("weight"),
+            F.try_divide("star_total", "rated_share").alias("avg_stars"),
+        )
+    )
