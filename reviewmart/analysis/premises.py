@@ -50,16 +50,18 @@ def business_attribute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _open_hours(span: Column) -> Column:
-    """The full hours that a span "H:M-H:M" covers, as bits; those from 24 on are the next day's."""
+def _clock_numbers(span: Column) -> Column:
+    """The four numbers of a valid span "H:M-H:M", else null."""
+    numbers = F.split(F.replace(span, F.lit("-"), F.lit(":")), ":")
+    return F.when(span.rlike(_SPAN), numbers.cast("array<int>"))
 
-    def as_bits(clock: Column) -> Column:
-        opens, closes = clock[0] * 60 + clock[1], clock[2] * 60 + clock[3]
-        closes = F.when(closes > opens, closes).otherwise(closes + 24 * 60)
-        return (F.pow(2, F.ceil(closes / 60)) - F.pow(2, F.ceil(opens / 60))).cast("bigint")
 
-    numbers = F.array(F.split(F.translate(span, "-", ":"), ":").cast("array<int>"))
-    return F.when(span.rlike(_SPAN), F.transform(numbers, as_bits)[0]).otherwise(0)
+def _open_hours(clock: Column) -> Column:
+    """The full hours that a span covers, as bits; those from 24 on belong to the next day."""
+    opens, closes = clock[0] * 60 + clock[1], clock[2] * 60 + clock[3]
+    closes = F.when(closes > opens, closes).otherwise(closes + 24 * 60)
+    bits = F.pow(2, F.ceil(closes / 60)) - F.pow(2, F.ceil(opens / 60))
+    return F.coalesce(bits.cast("bigint"), F.lit(0))
 
 
 def business_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +74,9 @@ def business_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = parse_json_object(F.col("hours"), dict.fromkeys(WEEKDAYS, "string"))
     weeks = (
         businesses.select("business_id", state_code("state").alias("state"), hours.alias("hours"))
+        .withColumns({day: _clock_numbers(F.col("hours")[day]) for day in WEEKDAYS})
         .groupBy("state", "business_id")
-        .agg(*(F.bit_or(_open_hours(F.col("hours")[day])).alias(day) for day in WEEKDAYS))
+        .agg(*(F.bit_or(_open_hours(F.col(day))).alias(day) for day in WEEKDAYS))
     )
 
     def day_bits(index: int) -> Column:
