@@ -49,6 +49,32 @@ def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.join(relations.business_places(mart, []), "business_id", "left_semi")
 
 
+def business_review_spikes(
+    spark: SparkSession, data_dir: str, days: int = 28, factor: int = 3, min_reviews: int = 3
+) -> DataFrame:
+    """Days on which a business got ``factor`` times its daily mean of the ``days`` before.
+
+    Together with a jump in stars, such a day points to a campaign or to an incident.
+    """
+    mart = Mart.open(spark, data_dir)
+    key = ["business_id", "review_date"]
+    daily = mart[schemas.FACT_REVIEW].groupBy(*key).agg(*star_tallies())
+
+    # The window holds one row per day, however many reviews a business has.
+    before = Window.partitionBy("business_id").orderBy("day").rangeBetween(-days, -1)
+    usual_stars = F.try_divide(F.sum("star_total").over(before), F.sum("rated").over(before))
+    compared = daily.withColumn("day", F.unix_date("review_date")).select(
+        *key,
+        "review_count",
+        mean_stars(),
+        F.coalesce(F.sum("review_count").over(before), F.lit(0)).alias("reviews_before"),
+        usual_stars.alias("avg_stars_before"),
+    )
+    count = F.col("review_count")
+    is_spike = (count >= min_reviews) & (count * days >= factor * F.col("reviews_before"))
+    return relations.of_known_businesses(mart, compared.where(is_spike))
+
+
 def top_useful_reviews(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Each business's most useful reviews. A repeated review counts with its best votes."""
     mart = Mart.open(spark, data_dir)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LATE_AFTER_HOURS = 24
+
 # A cast accepts many spellings, so the shape is checked first and the cast only judges the values.
 _TIME_SHAPE = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _DAY_SHAPE = r"\A\d{4}-\d{1,2}-\d{1,2}\z"
@@ -31,3 +33,9 @@ def month_number(month: Column | str) -> Column:
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds from the start of 1970 to a time without zone."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+
+
+def arrived_late() -> Column:
+    """Whether a row of a change feed arrived more than a day after the change."""
+    due = F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), F.col("changed_at"))
+    return F.col("arrived_at") > due

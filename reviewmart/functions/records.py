@@ -60,14 +60,12 @@ def json_value(value: Column, kind: str) -> Column:
 
     Nothing is coerced: "5" and true are no numbers, 5 is no string and 5.5 is no bigint.
     """
-    held = F.schema_of_variant(value)
-    converted = value.try_cast(kind)
+    # In its JSON form a string keeps its quotes, so only a number can be read as one.
+    written, converted = F.to_json(value), value.try_cast(kind)
     if kind == "string":
-        return F.when(held == "STRING", converted)
-    is_number = ~held.isin("STRING", "BOOLEAN")
-    if kind == "bigint":
-        is_number &= converted == value.try_cast("double")
-    return F.when(is_number, converted)
+        return F.when(written.startswith('"'), converted)
+    number = written.try_cast("double")
+    return number if kind == "double" else F.when(converted == number, converted)
 
 
 def parse_csv_record(line: Column, names: Sequence[str]) -> list[Column]:

@@ -29,5 +29,5 @@ def clean_category(piece: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters in a text, lower-cased and in order. Null has no words."""
     # Separators go first, since lower-casing can turn one letter into a letter and a mark.
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{L}+", " ")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L} ]+", " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")

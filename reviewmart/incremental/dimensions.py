@@ -7,7 +7,7 @@ from reviewmart import schemas
 from reviewmart.functions.text import state_code
 from reviewmart.layers import bronze, gold, silver
 from reviewmart.layers.mart import Mart
-from reviewmart.operators.changes import latest_changes, versions
+from reviewmart.operators.changes import latest_changes, version_at, versions
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.ranking import number_rows, top_per_group
 from reviewmart.plans.build import store_missing
@@ -68,21 +68,18 @@ def merge_history(warehouse: Warehouse, feed: DataFrame) -> None:
 
     The timeline is extended last, so a failed run still finds its changes unseen when repeated.
     """
-    scratch = Scratch(warehouse.spark, "history")
     timeline = warehouse.read(TIMELINE)
-    unseen = scratch.save(
-        _timeline_entries(feed).distinct().join(timeline, "change_id", "left_anti")
-    )
-    touched = unseen.rows.select("business_id").distinct()
-    entries = lookup(timeline, touched, "business_id", "left_semi").unionByName(unseen.rows)
-    entries = latest_changes(entries, ["business_id", "changed_at"])
-    reworked = versions(entries, "business_id", "changed_at", list(_TRACKED))
-    history = scratch.save(reworked.withColumn("is_current", F.isnull("valid_to")))
-
-    warehouse.merge(HISTORY, touched, history.rows)
-    warehouse.append(TIMELINE, unseen.rows.select(*TIMELINE.columns))
-    scratch.discard(unseen)
-    scratch.discard(history)
+    known = timeline.select("change_id").dropna()
+    with Scratch(warehouse.spark, "history") as scratch:
+        unseen = _timeline_entries(feed).distinct().join(known, "change_id", "left_anti")
+        unseen = scratch.save(unseen.select(*TIMELINE.columns)).rows
+        touched = scratch.save(unseen.select("business_id").distinct()).rows
+        entries = lookup(timeline, touched, "business_id", "left_semi").union(unseen)
+        entries = latest_changes(entries, ["business_id", "changed_at"])
+        reworked = versions(entries, "business_id", "changed_at", list(_TRACKED))
+        history = scratch.save(reworked.withColumn("is_current", F.isnull("valid_to"))).rows
+        warehouse.merge(HISTORY, touched, history)
+        warehouse.append(TIMELINE, unseen)
 
 
 def extend_categories(mart: Mart, businesses: DataFrame) -> None:
@@ -109,6 +106,27 @@ def dim_business_history(
     return warehouse.read(HISTORY)
 
 
+def reviews_by_business_version(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Total the reviews posted or edited while each version of a business was valid.
+
+    This shows how ratings moved with a new name or place, and which reviews came in for a business
+    that was closed at the time. A review counts once, with its newest change.
+    """
+    history = dim_business_history(spark, data_dir, warehouse_dir)
+    feed = read_feed(spark, data_dir, schemas.REVIEW)
+    reviews = latest_changes(feed, ["review_id"]).where(gold.has_ids(schemas.REVIEW))
+    events = reviews.select("review_id", "business_id", "changed_at", "stars")
+    key = ["business_id", "version"]
+    totals = (
+        version_at(events, history, "business_id", "changed_at")
+        .groupBy(*key)
+        .agg(F.count("*").alias("review_count"), F.avg("stars").alias("avg_stars"))
+    )
+    return history.join(totals, key).drop("is_current")
+
+
 def dim_category_extend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

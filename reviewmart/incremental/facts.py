@@ -1,20 +1,23 @@
-"""Merge change feeds into the three stored facts.
+"""Merge change feeds into the stored star schema.
 
 A key's newest change takes the place of all its rows. It passes through the same rules as a full
 build, so a change that no longer qualifies, such as a closure, removes the key.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
+from reviewmart.concurrency import map_concurrently
+from reviewmart.incremental.dimensions import extend_categories
 from reviewmart.incremental.ledger import pending_changes
-from reviewmart.layers import gold, relations
+from reviewmart.layers import gold, relations, silver
 from reviewmart.layers.mart import Mart
-from reviewmart.plans.build import store_missing
+from reviewmart.plans.build import store_missing, store_missing_gold
+from reviewmart.reports.model import HEADLINE_MEASURES, evaluate
 from reviewmart.schemas import Source
 from reviewmart.settings import AS_LANDED, Settings
 from reviewmart.sources.landed import read_feed
@@ -22,39 +25,56 @@ from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class _Fact:
-    table: Table
-    key: str
-    rows: Callable[[DataFrame, Column], DataFrame]
+def _change_day() -> Column:
+    return F.col("changed_at").cast("date")
 
 
-_FACTS = {
-    schemas.BUSINESS: _Fact(schemas.FACT_BUSINESS, "business_id", gold.fact_business),
-    schemas.REVIEW: _Fact(schemas.FACT_REVIEW, "review_id", gold.fact_review),
-    schemas.USER: _Fact(schemas.FACT_USER, "user_id", gold.fact_user),
+# The tables that each feed reaches, its fact first, and the rows that staged changes give them.
+_TABLES = {
+    schemas.BUSINESS: (schemas.FACT_BUSINESS, schemas.DIM_BUSINESS, schemas.BRIDGE),
+    schemas.REVIEW: (schemas.FACT_REVIEW,),
+    schemas.USER: (schemas.FACT_USER, schemas.DIM_USER),
+}
+_ROWS: dict[Table, Callable[[DataFrame, Mart], DataFrame]] = {
+    schemas.FACT_BUSINESS: lambda changes, _: gold.fact_business(changes, _change_day()),
+    schemas.FACT_REVIEW: lambda changes, _: gold.fact_review(changes, _change_day()),
+    schemas.FACT_USER: lambda changes, _: gold.fact_user(changes, _change_day()),
+    schemas.DIM_BUSINESS: lambda changes, _: gold.dim_business(silver.businesses(changes)),
+    schemas.DIM_USER: lambda changes, _: gold.dim_user(changes),
+    schemas.BRIDGE: lambda changes, mart: gold.bridge(
+        silver.businesses(changes), mart[schemas.DIM_CATEGORY]
+    ),
 }
 
 
-def fact_rows(changes: DataFrame, source: Source, cutoff: str) -> DataFrame:
-    """The fact rows that changes give, dated by the day of the change."""
-    staged = relations.staged(changes, source, cutoff)
-    return _FACTS[source].rows(staged, F.col("changed_at").cast("date"))
+def merge_changes(mart: Mart, source: Source, feed: DataFrame) -> None:
+    """Apply a batch of changes to a source's stored fact. Order and repeats do not matter.
 
+    The source's dimensions and the bridge are kept in step, as far as the warehouse holds them.
+    """
+    warehouse, (fact, *others) = mart.warehouse, _TABLES[source]
+    tables = [fact, *filter(warehouse.has, others)]
+    with pending_changes(warehouse, fact, source.key, feed) as changes:
+        if schemas.BRIDGE in tables:
+            extend_categories(mart, changes)
+        staged = relations.staged(changes, source, mart.settings.cutoff)
 
-def merge_changes(mart: Mart, source: Source, feed: DataFrame) -> None:
-    """Apply a batch of changes to a source's stored fact. Order and repeats do not matter."""
-    fact = _FACTS[source]
-    with pending_changes(mart.warehouse, fact.table, fact.key, feed) as changes:
-        rows = fact_rows(changes, source, mart.settings.cutoff)
-        mart.warehouse.merge(fact.table, changes.select(fact.key), rows)
+        def merge_into(table: Table) -> None:
+            warehouse.merge(table, changes.select(source.key), _ROWS[table](staged, mart))
 
+        map_concurrently(mart.spark, merge_into, tables)
 
-def _merged_fact(mart: Mart, source: Source) -> DataFrame:
-    table = _FACTS[source].table
-    store_missing(mart, [table])
+
+def merge_feed(mart: Mart, source: Source) -> None:
+    """Apply the feed that lies in the mart's data folder."""
     merge_changes(mart, source, read_feed(mart.spark, mart.data_dir, source))
-    return mart.warehouse.read(table)
+
+
+def _merged_fact(mart: Mart, source: Source) -> DataFrame:
+    fact = _TABLES[source][0]
+    store_missing(mart, [fact])
+    merge_feed(mart, source)
+    return mart.warehouse.read(fact)
 
 
 def fact_review_upsert(
@@ -86,3 +106,19 @@ def fact_user_metrics_upsert(
     """Merge profile changes into the user fact, and return its main columns."""
     merged = _merged_fact(Mart(data_dir, Warehouse(spark, warehouse_dir), settings), schemas.USER)
     return merged.drop("useful_votes", "funny_votes", "cool_votes", "elite_year_count")
+
+
+def star_schema_merge(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = AS_LANDED,
+) -> DataFrame:
+    """Merge all three feeds into the whole star schema, and return the category page after it.
+
+    The page reads every merged table, and shows what a rebuild from the newest documents would.
+    """
+    mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
+    store_missing_gold(mart)
+    map_concurrently(spark, partial(merge_feed, mart), schemas.JSON_SOURCES)
+    return evaluate(mart, HEADLINE_MEASURES, ["category_name"])

@@ -38,11 +38,8 @@ def pending_changes(
         is_newer = F.isnull("seen") | (version > F.col("seen"))
         changes = changes.join(seen, key, "left").where(is_newer).drop("seen")
 
-    scratch = Scratch(warehouse.spark, "changes")
-    pending = scratch.save(changes)
-    try:
-        yield pending.rows
+    with Scratch(warehouse.spark, "changes") as scratch:
+        pending = scratch.save(changes).rows
+        yield pending
         record = warehouse.append if warehouse.has(ledger) else warehouse.replace
-        record(ledger, pending.rows.select(*ledger.columns))
-    finally:
-        scratch.discard(pending)
+        record(ledger, pending.select(*ledger.columns))

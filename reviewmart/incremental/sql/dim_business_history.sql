@@ -1,16 +1,2 @@
-WITH entries AS (
-    SELECT business_id, changed_at, (name, city, state, is_open) AS tracked, name, city, state, is_open
-    FROM (SELECT * REPLACE (trim(upper(state), ' ') AS state)
-          FROM (SELECT * FROM raw_businesses UNION ALL BY NAME SELECT * FROM business_feed))
-    WHERE business_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY business_id, changed_at
-        ORDER BY change_id DESC, name NULLS FIRST, city NULLS FIRST, state NULLS FIRST, is_open NULLS FIRST) = 1
-),
-starts AS (
-    SELECT * FROM entries
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY business_id ORDER BY changed_at NULLS FIRST)
-)
-SELECT business_id, row_number() OVER timeline AS version, name, city, state, is_open, changed_at AS valid_from,
-       lead(changed_at) OVER timeline AS valid_to, valid_to IS NULL AS is_current
-FROM starts WINDOW timeline AS (PARTITION BY business_id ORDER BY changed_at NULLS FIRST)
+SELECT business_id, version, name, city, state, is_open, valid_from, valid_to, is_current
+FROM business_versions

@@ -1,12 +1,16 @@
-"""Keep the review totals per business current as reviews are added, edited or withdrawn."""
+"""Keep the review totals per business current as reviews are added, edited or withdrawn.
+
+A change does not say what it replaces. Two narrow tables do: what each review added at the start,
+and what it adds after each change. Neither is ever rewritten.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmart import schemas
-from reviewmart.incremental.facts import fact_rows
-from reviewmart.incremental.ledger import pending_changes
-from reviewmart.layers import gold
+from reviewmart.layers import bronze, gold
 from reviewmart.layers.mart import Mart
+from reviewmart.operators.changes import latest_changes
 from reviewmart.operators.joins import lookup
 from reviewmart.settings import AS_LANDED, Settings
 from reviewmart.sources.landed import read_feed
@@ -25,43 +29,51 @@ TOTALS = Table(
     },
     key_buckets("business_id"),
 )
-# What each review adds at present. A change does not say what it replaces, but this table does.
-CONTRIBUTIONS = Table(
+STARTING_REVIEWS = Table(
     "summaries",
-    "review_contributions",
+    "starting_reviews",
     {"review_id": "string", "business_id": "string", "stars": "double", "useful": "bigint"},
-    key_buckets("review_id"),
+)
+# A change that withdraws its review is logged without a business.
+REVIEW_CHANGES = Table(
+    "summaries",
+    "review_changes",
+    {**STARTING_REVIEWS.columns, "changed_at": "timestamp_ntz", "change_id": "bigint"},
 )
 
 
 def start_totals(warehouse: Warehouse, reviews: DataFrame) -> None:
-    """Store the totals of the rows of a review fact."""
-    warehouse.replace(CONTRIBUTIONS, reviews.select(*CONTRIBUTIONS.columns))
-    warehouse.replace(TOTALS, gold.review_totals(warehouse.read(CONTRIBUTIONS)))
+    """Store the totals of the rows of a review fact, with no change applied yet."""
+    warehouse.replace(STARTING_REVIEWS, reviews.select(*STARTING_REVIEWS.columns))
+    warehouse.replace(REVIEW_CHANGES, REVIEW_CHANGES.empty(warehouse.spark))
+    warehouse.replace(TOTALS, gold.review_totals(warehouse.read(STARTING_REVIEWS)))
 
 
-def refresh_totals(mart: Mart, feed: DataFrame) -> None:
+def refresh_totals(warehouse: Warehouse, feed: DataFrame, cutoff: str) -> None:
     """Recompute the businesses that lose or gain a review through a batch of changes.
 
-    The totals are written before the contributions that they were derived from. A run that fails
-    in between therefore finds the same businesses, and the same totals, when it is repeated.
+    Only a review's newest change counts, so logging a batch twice does no harm, and a run that
+    failed can simply be repeated.
     """
-    warehouse = mart.warehouse
-    scratch = Scratch(mart.spark, "totals")
-    with pending_changes(warehouse, TOTALS, "review_id", feed) as changes:
-        changed = changes.select("review_id")
-        stored = warehouse.read(CONTRIBUTIONS)
-        incoming = fact_rows(changes, schemas.REVIEW, mart.settings.cutoff).select(*stored.columns)
-        outgoing = lookup(stored, changed, "review_id", "left_semi")
-        touched = scratch.save(outgoing.unionByName(incoming).select("business_id").distinct())
+    source = schemas.REVIEW
+    counts = bronze.in_scope(source, cutoff) & gold.has_ids(source) & gold.has_valid_date()
+    changes = feed.where(F.isnotnull("review_id"))
+    entries = changes.withColumn("business_id", F.when(counts, F.col("business_id")))
+    warehouse.append(REVIEW_CHANGES, entries.select(*REVIEW_CHANGES.columns))
+
+    starting, log = warehouse.read(STARTING_REVIEWS), warehouse.read(REVIEW_CHANGES)
+    versions = starting.union(log.select(*starting.columns))
+    affected = lookup(versions, changes.select("review_id").distinct(), "review_id", "left_semi")
+    with Scratch(warehouse.spark, "totals") as scratch:
+        touched = scratch.save(affected.select("business_id").dropna().distinct()).rows
+        latest = latest_changes(log, ["review_id"]).select(*starting.columns)
+
+        def of_touched(reviews: DataFrame) -> DataFrame:
+            return lookup(reviews, touched, "business_id", "left_semi")
 
-        of_touched = lookup(stored, touched.rows, "business_id", "left_semi")
-        staying = lookup(of_touched, changed, "review_id", "left_anti")
-        totals = scratch.save(gold.review_totals(staying.unionByName(incoming)))
-        warehouse.merge(TOTALS, touched.rows, totals.rows)
-        warehouse.merge(CONTRIBUTIONS, changed, incoming)
-    scratch.discard(touched)
-    scratch.discard(totals)
+        unchanged = lookup(of_touched(starting), latest, "review_id", "left_anti")
+        totals = scratch.save(gold.review_totals(unchanged.union(of_touched(latest)))).rows
+        warehouse.merge(TOTALS, touched, totals)
 
 
 def business_summary_refresh(
@@ -71,8 +83,8 @@ def business_summary_refresh(
     settings: Settings = AS_LANDED,
 ) -> DataFrame:
     """Review count, mean rating and useful votes per business, after the review feed."""
-    mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
-    if not mart.warehouse.has(TOTALS):
-        start_totals(mart.warehouse, mart[schemas.FACT_REVIEW])
-    refresh_totals(mart, read_feed(spark, data_dir, schemas.REVIEW))
-    return mart.warehouse.read(TOTALS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has(TOTALS):
+        start_totals(warehouse, Mart(data_dir, warehouse, settings)[schemas.FACT_REVIEW])
+    refresh_totals(warehouse, read_feed(spark, data_dir, schemas.REVIEW), settings.cutoff)
+    return warehouse.read(TOTALS)

@@ -33,6 +33,24 @@ class Offsets:
     users: DataFrame
     businesses: DataFrame
 
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``predicted_stars`` to rows of (user_id, business_id). A newcomer has no offset."""
+        joined, predicted = pairs, F.lit(self.mean)
+        for key, known in zip(_SIDES, (self.users, self.businesses), strict=True):
+            offsets = known.select(key, F.col("offset").alias(f"{key}_offset"))
+            joined = lookup(joined, offsets, key, "left")
+            predicted += F.coalesce(f"{key}_offset", F.lit(0.0))
+        return joined.select(*pairs.columns, clip_stars(predicted).alias("predicted_stars"))
+
+
+def _rated_pairs(reviews: DataFrame) -> tuple[DataFrame, float]:
+    """The tallies of each user's reviews of each business, and the mean stars of all."""
+    pairs = Scratch(reviews.sparkSession, "ratings").save(
+        reviews.where(F.isnotnull("stars")).groupBy(*_SIDES).agg(*star_tallies()),
+        mean=F.coalesce(F.try_divide(F.sum("star_total"), F.sum("rated")), F.lit(MIDDLE_RATING)),
+    )
+    return pairs.rows, pairs.metrics["mean"]
+
 
 def fit_offsets(reviews: DataFrame, penalty: float, error: float) -> Offsets:
     """Minimise the squared misses of mean + business offset + user offset, plus a ridge penalty.
@@ -40,31 +58,49 @@ def fit_offsets(reviews: DataFrame, penalty: float, error: float) -> Offsets:
     In the normal equations every diagonal entry exceeds the rest of its row by ``penalty``. A
     residual of penalty * error therefore puts each offset within ``error`` of the exact minimum.
     """
-    pairs = Scratch(reviews.sparkSession, "ratings").save(
-        reviews.where(F.isnotnull("stars")).groupBy(*_SIDES).agg(*star_tallies()),
-        mean=F.try_divide(F.sum("star_total"), F.sum("rated")),
-    )
-    mean = MIDDLE_RATING if pairs.metrics["mean"] is None else pairs.metrics["mean"]
-    ends = pairs.rows.unpivot(["review_count", "rated", "star_total"], _SIDES, "side", "id")
+    pairs, mean = _rated_pairs(reviews)
+    ends = pairs.unpivot(["review_count", "rated", "star_total"], _SIDES, "side", "id")
     nodes = with_node_ids(ends.groupBy("side", "id").agg(*summed_tallies()), ["side", "id"])
 
     def one_side(rows: DataFrame, key: str) -> DataFrame:
         return rows.where(F.col("side") == key).drop("side").withColumnRenamed("id", key)
 
-    links = pairs.rows
+    links = pairs
     for key, end in zip(_SIDES, ("src", "dst"), strict=True):
         links = lookup(links, one_side(nodes, key).select(key, F.col("node").alias(end)), key)
-    links = both_directions(links.select("src", "dst", F.col("rated").alias("weight")))
+    links = materialize(links.select("src", "dst", F.col("rated").alias("weight")), "links")
     equations = nodes.select(
         "node",
         (F.col("rated") + penalty).alias("diagonal"),
         (F.col("star_total") - mean * F.col("rated")).alias("target"),
     )
-    solution = solve_symmetric(equations, materialize(links, "links"), penalty * error)
+    solution = solve_symmetric(equations, both_directions(links), penalty * error)
     solved = nodes.join(solution.toDF("node", "offset"), "node").drop("node")
     return Offsets(mean, *(one_side(solved, key) for key in _SIDES))
 
 
+def estimate_offsets(reviews: DataFrame, penalty: float) -> Offsets:
+    """Approach the offsets of ``fit_offsets`` in three passes: businesses, users, businesses.
+
+    Each pass gives one side its best offsets for the other side's present ones. The result is not
+    the exact minimum, but predicts new reviews as well and costs a fraction of it.
+    """
+    pairs, mean = _rated_pairs(reviews)
+
+    def best_offsets(key: str, other_key: str, others: DataFrame | None) -> DataFrame:
+        rows, expected = pairs, F.lit(mean)
+        if others is not None:
+            rows = lookup(pairs, others.select(other_key, "offset"), other_key)
+            expected += F.col("offset")
+        surplus = F.sum(F.col("star_total") - F.col("rated") * expected)
+        offset = (surplus / (F.sum("rated") + penalty)).alias("offset")
+        return materialize(rows.groupBy(key).agg(*summed_tallies(), offset), "offsets")
+
+    businesses = best_offsets("business_id", "user_id", None)
+    users = best_offsets("user_id", "business_id", businesses)
+    return Offsets(mean, users, best_offsets("business_id", "user_id", users))
+
+
 def bias_adjusted_ratings(
     spark: SparkSession, data_dir: str, penalty: float = 5.0, error: float = 0.0005
 ) -> DataFrame:
@@ -75,20 +111,10 @@ def bias_adjusted_ratings(
 
 
 def user_business_rating_prediction(
-    spark: SparkSession,
-    data_dir: str,
-    holdout_year: int = HOLDOUT_YEAR,
-    penalty: float = 2.0,
-    error: float = 0.25,
+    spark: SparkSession, data_dir: str, holdout_year: int = HOLDOUT_YEAR, penalty: float = 2.0
 ) -> DataFrame:
-    """Predict the stars of each later pair of user and business. A newcomer has no offset."""
+    """Predict the stars of each later pair of user and business from the earlier ratings."""
     reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW].where(has_proper_stars())
     is_later = F.col("review_year") >= holdout_year
-    offsets = fit_offsets(reviews.where(~is_later), penalty, error)
-
     pairs = reviews.where(is_later).groupBy(*_SIDES).agg(F.avg("stars").alias("actual_stars"))
-    predicted = F.lit(offsets.mean)
-    for key, known in zip(_SIDES, (offsets.users, offsets.businesses), strict=True):
-        pairs = lookup(pairs, known.select(key, F.col("offset").alias(f"of_{key}")), key, "left")
-        predicted += F.coalesce(f"of_{key}", F.lit(0.0))
-    return pairs.select(*_SIDES, "actual_stars", clip_stars(predicted).alias("predicted_stars"))
+    return estimate_offsets(reviews.where(~is_later), penalty).predict(pairs)

@@ -1,21 +1,20 @@
 """Models of user profiles: who looks like an elite user, and which users engage alike."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
-from reviewmart.concurrency import map_concurrently
 from reviewmart.functions.profiles import counter_total, is_filled, list_length
 from reviewmart.layers import bronze, gold, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.learning import SEED
-from reviewmart.sources.scratch import Scratch, cached
+from reviewmart.sources.scratch import Scratch
 
-# k-means can settle in a poor optimum, so the best of several starts is taken.
-CLUSTERING_STARTS = 4
+# Clustering ends when no centre moves further than this, which is about 1% of its counts.
+SETTLED = 0.01
 
 _ENGAGEMENT = {
     "review_count": ("review_count",),
@@ -79,16 +78,13 @@ def user_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
         return users.withColumn("segment", F.lit(None).cast("bigint"))
 
     # Most users have the same few small counts, so equal points are clustered once, with a weight.
-    with cached(_with_features(users.groupBy(*_ENGAGEMENT).count(), *_ENGAGEMENT)) as points:
+    with Scratch(spark, "points") as scratch:
+        points = scratch.save(users.groupBy(*_ENGAGEMENT).count()).rows
+        clustering = KMeans(k=segments, weightCol="count", maxIter=100, tol=SETTLED, seed=SEED)
+        model = clustering.fit(_with_features(points, *_ENGAGEMENT))
 
-        def fit(start: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="count", maxIter=100, seed=SEED + start).fit(points)
-
-        models = map_concurrently(spark, fit, range(CLUSTERING_STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-
-    centres = best.clusterCenters()
+    centres = model.clusterCenters()
     by_engagement = sorted(range(len(centres)), key=lambda index: centres[index].sum())
     segment = F.array_position(F.lit(by_engagement), F.col("prediction"))
-    clustered = best.transform(_with_features(users, *_ENGAGEMENT))
+    clustered = model.transform(_with_features(users, *_ENGAGEMENT))
     return clustered.select(*users.columns, segment.alias("segment"))

@@ -52,3 +52,25 @@ def versions(entries: DataFrame, key: str, time: str, tracked: Sequence[str]) ->
         "valid_from",
         F.coalesce(F.lead("valid_from").over(within), "next_start").alias("valid_to"),
     )
+
+
+def version_at(events: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """Add the ``version`` that each event's key had at its time; null before the key's first.
+
+    ``history`` is a result of ``versions``. A join would compare every event of a key with every
+    version of it. Instead both are sorted into one timeline, in which an event takes the last
+    version before it, and a long timeline is scanned in slices.
+    """
+    starts = history.select(key, F.col("valid_from").alias(time), F.col("version").alias("started"))
+    timeline = events.unionByName(starts, allowMissingColumns=True)
+    order = [key, time, F.col("started").asc_nulls_last(), F.xxhash64(*events.columns)]
+    sliced = sort_into_slices(timeline, order)
+
+    piece = [key, "slice"]
+    within = Window.partitionBy(*piece).orderBy("ordinal")
+    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    endings = sliced.groupBy(*piece).agg(F.max("started").alias("last"))
+    carried = endings.select(*piece, F.max("last").over(earlier).alias("carried"))
+    placed = sliced.withColumn("own", F.max("started").over(within)).where(F.isnull("started"))
+    version = F.coalesce("own", "carried").alias("version")
+    return placed.join(carried, piece, "left").select(*events.columns, version)

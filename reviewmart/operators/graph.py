@@ -12,10 +12,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import lookup, tasks_for
+from reviewmart.operators.joins import lookup
+from reviewmart.operators.sizing import tasks_for
 from reviewmart.sources.scratch import Scratch, cached
 
 LINKS_PER_PART = 100_000
+_LEADER_HOPS = 2
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -71,10 +73,10 @@ def messenger(
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked node a ``component``, which is the number of one of its nodes.
 
-    Every step merges each node into the member of its neighbourhood with the least hash. With new
-    hashes per step a constant share of the nodes goes each time, so even a long chain needs only a
-    logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Every step merges each node into its leader, the member of its neighbourhood with the least
+    hash, and on into that one's leaders. With new hashes per step a constant share of the nodes goes
+    each time, so even a long chain needs only a logarithmic number of steps (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
     scratch = Scratch(links.sparkSession, "components")
     merges, previous = [], None
@@ -104,7 +106,12 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     nearest = links.groupBy("src").agg(F.min_by("dst", priority("dst")).alias("dst"))
     leader = F.when(priority("dst") < priority("src"), F.col("dst")).otherwise(F.col("src"))
-    return nearest.select(F.col("src").alias("node"), leader.alias("leader"))
+    leaders = direct = nearest.select(F.col("src").alias("node"), leader.alias("leader"))
+    # Joining nodes is far cheaper than another step over the links.
+    for _ in range(_LEADER_HOPS):
+        onward = lookup(leaders, direct.toDF("leader", "next"), "leader")
+        leaders = onward.select("node", F.col("next").alias("leader"))
+    return leaders
 
 
 def nearest_origins(

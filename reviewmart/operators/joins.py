@@ -1,21 +1,10 @@
 """Joins that never leave a hot key to a single task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A task is worth starting for the first number of narrow rows, and should not exceed the second.
-_FEWEST_ROWS_PER_TASK = 50_000
-_MOST_ROWS_PER_TASK = 5_000_000
-
-
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """A partition count for work of known size, where the size of its input would mislead Spark."""
-    to_fill_cluster = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
-    return max(1, to_fill_cluster, math.ceil(rows / _MOST_ROWS_PER_TASK))
-
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -55,7 +44,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1000) ->
         )
 
     tile_key = [key, "left_part", "right_part"]
-    # A fixed count keeps Spark from merging partitions whose input is small but whose output is not.
+    # A fixed count keeps Spark from merging partitions with a small input but a large output.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = tiles(left, "left", "right").repartition(partitions, *tile_key)
     joined = spread.join(tiles(right, "right", "left").repartition(partitions, *tile_key), tile_key)

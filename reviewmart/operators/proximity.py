@@ -14,7 +14,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import lookup, tasks_for
+from reviewmart.operators.joins import lookup
+from reviewmart.operators.sizing import tasks_for
 from reviewmart.sources.scratch import Scratch
 
 CROWD = 2000

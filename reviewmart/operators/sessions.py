@@ -7,19 +7,26 @@ from reviewmart.functions.dates import epoch_seconds
 from reviewmart.operators.joins import lookup
 
 
-def with_sessions(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+def with_sessions(
+    events: DataFrame, key: str, time: str, gap_seconds: int, min_events: int = 1
+) -> DataFrame:
     """Add ``session``, a number per key that rises after each gap of more than ``gap_seconds``.
 
+    Events of sessions with fewer than ``min_events`` are left out.
+
     Time is cut into slots as long as the gap, so the events of one slot always share a session.
-    The window runs over a key's slots, whose number the calendar limits, and not over its events.
+    The windows run over a key's slots, whose number the calendar limits, and not over its events.
     """
     seconds = epoch_seconds(F.col(time))
     slotted = events.withColumn("slot", F.floor(seconds / gap_seconds))
     slots = slotted.groupBy(key, "slot").agg(
-        F.min(seconds).alias("first"), F.max(seconds).alias("last")
+        F.min(seconds).alias("first"), F.max(seconds).alias("last"), F.count("*").alias("events")
     )
     in_order = Window.partitionBy(key).orderBy("slot")
-    pauses = slots.withColumn("pause", F.col("first") - F.lag("last").over(in_order))
-    session = F.count_if(F.col("pause") > gap_seconds).over(in_order)
-    numbered = pauses.select(key, "slot", session.alias("session"))
-    return lookup(slotted, numbered, [key, "slot"]).drop("slot")
+    numbered = (
+        slots.withColumn("pause", F.col("first") - F.lag("last").over(in_order))
+        .withColumn("session", F.count_if(F.col("pause") > gap_seconds).over(in_order))
+        .withColumn("events", F.sum("events").over(Window.partitionBy(key, "session")))
+        .where(F.col("events") >= min_events)
+    )
+    return lookup(slotted, numbered.select(key, "slot", "session"), [key, "slot"]).drop("slot")

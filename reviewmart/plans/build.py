@@ -59,9 +59,16 @@ def store_missing(mart: Mart, tables: Sequence[Table]) -> None:
     store(mart, [table for table in tables if not mart.warehouse.has(table)])
 
 
+def store_missing_gold(mart: Mart) -> None:
+    """Write the tables of the star schema that the warehouse does not hold yet."""
+    store_missing(mart, [*schemas.DIMENSIONS, *schemas.FACTS])
+    store_missing(mart, [schemas.BRIDGE])
+
+
 def _is_done(warehouse: Warehouse, table: Table, build_id: str | None) -> bool:
-    completion = warehouse.completion(table) if build_id else None
-    return completion is not None and completion.build_id == build_id
+    if build_id is None or not warehouse.has(table):
+        return False
+    return warehouse.completion(table).build_id == build_id
 
 
 def _refuse_invalid_dates(mart: Mart) -> None:
@@ -88,6 +95,15 @@ def publish_summary(mart: Mart) -> DataFrame:
     return mart.spark.table(schemas.SUMMARY_VIEW)
 
 
+def publish_tables(mart: Mart) -> None:
+    """Let SQL in this session name the gold tables, the summary view and silver_<source>."""
+    for table in schemas.SILVER_TABLES:
+        mart[table].createOrReplaceTempView(f"silver_{table.name}")
+    for table in schemas.GOLD_TABLES:
+        mart[table].createOrReplaceTempView(table.name)
+    publish_summary(mart)
+
+
 def build_warehouse(
     spark: SparkSession,
     input_dir: str,

@@ -6,14 +6,15 @@ The functions that take ``(spark, input_dir)`` run one load and return its resul
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
 from reviewmart.concurrency import map_concurrently
 from reviewmart.errors import BadInputError
+from reviewmart.layers import gold, relations
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.schemas import Source
@@ -49,7 +50,7 @@ def load_export(mart: Mart, source: Source, build_id: str | None = None) -> Load
     if mart.settings.strict:
         _refuse_malformed(lines)
     seen = Observation()
-    parsed = exports.parse_documents(lines, source).observe(
+    parsed = exports.parse_documents(lines, source, mart.settings.field_names).observe(
         seen, F.count("malformed_line").alias("malformed")
     )
     written = warehouse.replace(schemas.RAW[source], parsed, build_id, clustered=True)
@@ -71,8 +72,9 @@ def quarantined_lines(warehouse: Warehouse, source: Source) -> DataFrame:
     return quarantine.select("file_name", "line_id", F.col("malformed_line").alias("line"))
 
 
-def load_whole_files(warehouse: Warehouse, source: Source, lines: DataFrame) -> DataFrame:
+def load_whole_files(mart: Mart, source: Source) -> DataFrame:
     """Replace a raw table with the documents of the flawless files, and report on every file."""
+    warehouse, lines = mart.warehouse, exports.read_lines(mart.spark, mart.data_dir, source)
     checked = lines.withColumn("bad_line_id", F.when(exports.is_malformed(), F.col("line_id")))
     files = checked.groupBy("file_name").agg(
         F.count_if(exports.is_blank()).alias("blank_lines"),
@@ -82,7 +84,8 @@ def load_whole_files(warehouse: Warehouse, source: Source, lines: DataFrame) ->
     files = materialize(files.withColumn("accepted", F.col("malformed_lines") == 0), "file-checks")
 
     refused = files.where(~F.col("accepted")).select("file_name")
-    documents = exports.parse_documents(lookup(lines, refused, "file_name", "left_anti"), source)
+    accepted = lookup(lines, refused, "file_name", "left_anti")
+    documents = exports.parse_documents(accepted, source, mart.settings.field_names)
     warehouse.replace(schemas.RAW[source], documents, clustered=True)
 
     loaded = warehouse.read(schemas.RAW[source]).groupBy("file_name").count()
@@ -143,15 +146,46 @@ def bronze_state(
 
 
 def strict_file_load(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = AS_LANDED,
 ) -> DataFrame:
     """Load the NDJSON exports all or nothing per file, and report each file's outcome.
 
     A malformed line often means that the export was cut off, so none of that file is trusted.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    mart = Mart(input_dir, Warehouse(spark, warehouse_dir), settings)
+    reports = map_concurrently(spark, partial(load_whole_files, mart), schemas.JSON_SOURCES)
+    return reduce(DataFrame.unionByName, reports)
 
-    def load(source: Source) -> DataFrame:
-        return load_whole_files(warehouse, source, exports.read_lines(spark, input_dir, source))
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, load, schemas.JSON_SOURCES))
+def quarantine_report(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = AS_LANDED,
+) -> DataFrame:
+    """Count, per export file and reason, the lines that a lenient load sets aside.
+
+    The reasons are "broken_object", "not_an_object" and, for reviews, "invalid_date". Exports that
+    the warehouse does not hold yet are loaded first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    unloaded = [source for source, table in schemas.RAW.items() if not warehouse.has(table)]
+    map_concurrently(spark, partial(load_export, Mart(input_dir, warehouse, settings)), unloaded)
+
+    def findings(source: Source, lines: DataFrame, reason: Column) -> DataFrame:
+        named = F.lit(source.name).alias("source")
+        return lines.select(named, "file_name", reason.alias("reason"), "line_id")
+
+    flaw = F.when(F.ltrim("line").startswith("{"), "broken_object").otherwise("not_an_object")
+    parts = [findings(source, quarantined_lines(warehouse, source), flaw) for source in schemas.RAW]
+    reviews = warehouse.read(schemas.RAW[schemas.REVIEW], [schemas.DOCUMENTS])
+    misdated = gold.invalid_review_dates(relations.staged(reviews, schemas.REVIEW, settings.cutoff))
+    parts.append(findings(schemas.REVIEW, misdated, F.lit("invalid_date")))
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("source", "file_name", "reason")
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
+    )

@@ -1,4 +1,4 @@
-"""Checks on what the model does not enforce: unique keys, foreign keys, formats and row counts."""
+"""Checks on what the model does not enforce: unique keys, foreign keys, formats and totals."""
 
 from functools import reduce
 
@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from reviewmart import schemas
 from reviewmart.functions.dates import parse_day, parse_time
-from reviewmart.functions.records import json_type, parse_json_object
 from reviewmart.layers import bronze, gold, relations, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.schemas import Source
-from reviewmart.sources import exports
-from reviewmart.sources.scratch import materialize
 
 
 def _share_of_total(count: str) -> Column:
@@ -91,59 +88,45 @@ def audit_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Mart.open(spark, data_dir)
 
     def with_status(reviews: DataFrame, source: Source) -> DataFrame:
-        key, status = f"{source.name}_id", f"{source.name}_status"
+        status = f"{source.name}_status"
         is_kept = bronze.in_scope(source, mart.settings.cutoff) & silver.is_usable(source)
         known = F.when(F.bool_or(is_kept), "kept").otherwise("filtered")
-        statuses = mart.raw(source).groupBy(key).agg(known.alias(status))
-        return lookup(reviews, statuses, key, "left").fillna({status: "unknown"})
+        statuses = mart.raw(source).groupBy(source.key).agg(known.alias(status))
+        return lookup(reviews, statuses, source.key, "left").fillna({status: "unknown"})
 
-    reviews = with_status(with_status(mart[schemas.FACT_REVIEW], schemas.BUSINESS), schemas.USER)
-    pairs = reviews.groupBy("business_status", "user_status").agg(
-        F.count("*").alias("review_count")
+    reviews = with_status(mart[schemas.FACT_REVIEW], schemas.BUSINESS)
+    per_user = with_status(reviews.groupBy("user_id", "business_status").count(), schemas.USER)
+    pairs = per_user.groupBy("business_status", "user_status").agg(
+        F.sum("count").alias("review_count")
     )
     return pairs.withColumn("share", _share_of_total("review_count"))
 
 
-def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each source pass each layer's rule, from one scan of the raw documents."""
-    mart = Mart.open(spark, data_dir)
-
-    def funnel(source: Source) -> DataFrame:
-        in_bronze = bronze.in_scope(source, mart.settings.cutoff)
-        in_silver = in_bronze & silver.is_usable(source)
-        if source is schemas.STATE:
-            in_gold = in_silver & F.isnotnull("name") & F.isnotnull("region")
-        else:
-            in_gold = in_silver & gold.has_ids(source)
-        if source is schemas.REVIEW:
-            in_gold &= gold.has_valid_date()
-        return mart.raw(source).agg(
-            F.lit(source.name).alias("source"),
-            F.count("*").alias("raw_rows"),
-            F.count_if(in_bronze).alias("bronze_rows"),
-            F.count_if(in_silver).alias("silver_rows"),
-            F.count_if(in_gold).alias("gold_rows"),
-        )
-
-    return reduce(DataFrame.unionByName, map(funnel, schemas.SOURCES))
-
+def audit_stated_totals(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:
+    """Businesses whose stated review count or rating is not borne out by their reviews.
 
-def raw_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every field and JSON type found in the export, to catch changes before loading it."""
-    sources = [
-        exports.read_lines(spark, input_dir, source).withColumn("source", F.lit(source.name))
-        for source in schemas.JSON_SOURCES
-    ]
-    # Each document gets one extra, null member. Counting those gives the number of documents,
-    # empty ones included, without parsing the lines again.
-    members = F.array_append(F.map_entries(parse_json_object(F.col("line"))), None)
-    counts = (
-        reduce(DataFrame.unionByName, sources)
-        .select("source", F.inline(members).alias("field_name", "value"))
-        .groupBy("source", "field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("documents"))
+    The business measures rest on the stated figures. Those cover a business's whole life, so they
+    are compared with its reviews of any date, each review id counting once. A rating may be off by
+    ``tolerance`` stars. Stated figures are those of the business fact, so a business that was
+    delivered twice shows up with twice its count.
+    """
+    mart = Mart.open(spark, data_dir)
+    observed = (
+        mart.raw(schemas.REVIEW)
+        .where(gold.has_ids(schemas.REVIEW))
+        .groupBy("business_id", "review_id")
+        .agg(F.max("stars").alias("stars"))
+        .groupBy("business_id")
+        .agg(F.count("*").alias("observed_count"), F.avg("stars").alias("observed_rating"))
+    )
+    compared = mart[schemas.FACT_BUSINESS].join(observed, "business_id", "left")
+    return compared.select(
+        "business_id",
+        F.col("review_count").alias("stated_count"),
+        F.coalesce("observed_count", F.lit(0)).alias("observed_count"),
+        F.col("stars").alias("stated_rating"),
+        "observed_rating",
+    ).where(
+        (F.col("stated_count") != F.col("observed_count"))
+        | (F.abs(F.col("stated_rating") - F.col("observed_rating")) > tolerance)
     )
-    counts = materialize(counts, "field-counts")
-    totals = counts.where(F.isnull("field_name")).select("source", F.col("documents").alias("all"))
-    fields = lookup(counts.where(F.isnotnull("field_name")), totals, "source")
-    return fields.withColumn("share", F.col("documents") / F.col("all")).drop("all")

@@ -29,14 +29,41 @@ DEFAULT_STAR_THRESHOLD = 4
 PLACE_ATTRIBUTES = ("region_name", "state", "city")
 BUSINESS_ATTRIBUTES = (*PLACE_ATTRIBUTES, "category_name", "business_id")
 REVIEW_ATTRIBUTES = ("review_year", "review_yearmonth", "review_date", "stars", "is_elite")
-
-BUSINESS_MEASURES = (
-    "business_count",
-    "avg_rating",
-    "review_volume",
-    "high_rated_pct",
-    "weighted_score",
-)
+ATTRIBUTES = (*BUSINESS_ATTRIBUTES, *REVIEW_ATTRIBUTES)
+
+# Aggregates over rows of the business fact, each business being once in its group.
+_HIGH_RATED = f"try_divide(nullif(count_if(stars >= {HIGH_RATING}), 0), count(*))"
+_BUSINESS_FORMULAS = {
+    "business_count": "nullif(count(*), 0)",
+    "avg_rating": "avg(stars)",
+    "review_volume": "sum(review_count)",
+    "high_rated_pct": _HIGH_RATED,
+    "weighted_score": f"{_HIGH_RATED} * least(1, sum(review_count) / {FULL_WEIGHT_VOLUME})",
+}
+
+# What one review adds to the sums from which all review measures follow, and those measures.
+_REVIEW_TALLIES = {
+    "reviews": "if(selected, 1, 0)",
+    "rated": "if(selected AND stars IS NOT NULL, 1, 0)",
+    "star_total": "if(selected, stars, NULL)",
+    "high": f"if(selected AND stars >= {HIGH_RATING}, 1, 0)",
+    "votes": "if(selected, useful, NULL)",
+    "engaging": "if(stars >= threshold, 1, 0)",
+}
+_AUTHORS = "nullif(count({once} if(reviews > 0, user_id, NULL)), 0)"
+_REVIEW_FORMULAS = {
+    "review_count": "nullif(sum(reviews), 0)",
+    "active_users": _AUTHORS,
+    "users_reviewed": _AUTHORS,
+    "engaged_users": "nullif(count({once} if(engaging > 0 AND has_profile, user_id, NULL)), 0)",
+    "reviewed_businesses": "nullif(count({once} if(reviews > 0, business_id, NULL)), 0)",
+    "avg_stars": "try_divide(sum(star_total), sum(rated))",
+    "useful_votes": "sum(votes)",
+    "high_share": "try_divide(sum(high), sum(reviews))",
+}
+
+BUSINESS_MEASURES = tuple(_BUSINESS_FORMULAS)
+MEASURES = (*BUSINESS_MEASURES, *_REVIEW_FORMULAS)
 HEADLINE_MEASURES = (
     *BUSINESS_MEASURES,
     "review_count",
@@ -44,7 +71,6 @@ HEADLINE_MEASURES = (
     "users_reviewed",
     "engaged_users",
 )
-MEASURES = (*HEADLINE_MEASURES, "reviewed_businesses", "avg_stars", "useful_votes", "high_share")
 
 Filters = Mapping[str, Collection]
 Conditions = Sequence[tuple[str, Collection]]
@@ -93,17 +119,7 @@ def blank_if_zero(count: Column) -> Column:
 
 def business_measures(names: Sequence[str] = BUSINESS_MEASURES) -> list[Column]:
     """Aggregates over rows of the business fact, each business being once in its group."""
-    count, volume = F.count("*"), F.sum("review_count")
-    high_rated = F.try_divide(blank_if_zero(F.count_if(F.col("stars") >= HIGH_RATING)), count)
-    weight = F.least(F.lit(1.0), volume / FULL_WEIGHT_VOLUME)
-    formulas = {
-        "business_count": blank_if_zero(count),
-        "avg_rating": F.avg("stars"),
-        "review_volume": volume,
-        "high_rated_pct": high_rated,
-        "weighted_score": high_rated * weight,
-    }
-    return [formulas[name].alias(name) for name in names]
+    return [F.expr(f"{_BUSINESS_FORMULAS[name]} AS {name}") for name in names]
 
 
 def evaluate(
@@ -116,8 +132,7 @@ def evaluate(
     if not measures:
         raise ValueError("name at least one measure")
     _require_known("measures", measures, MEASURES)
-    attributes = [*by, *context.slicers, *context.cross_filters]
-    _require_known("attributes", attributes, (*BUSINESS_ATTRIBUTES, *REVIEW_ATTRIBUTES))
+    _require_known("attributes", [*by, *context.slicers, *context.cross_filters], ATTRIBUTES)
 
     parts = []
     if of_businesses := [name for name in measures if name in BUSINESS_MEASURES]:
@@ -140,8 +155,10 @@ def _require_known(kind: str, names: Collection, known: Collection) -> None:
 
 def _matches(conditions: Conditions) -> Column:
     def chosen(name: str, values: Collection) -> Column:
-        listed = F.col(name).isin([value for value in values if value is not None])
-        return listed | F.col(name).isNull() if None in values else listed
+        # The stored reviews lie in a folder per month, so a year taken from there skips the others.
+        column = F.expr("bigint(left(review_yearmonth, 4))" if name == "review_year" else name)
+        listed = column.isin([value for value in values if value is not None])
+        return listed | column.isNull() if None in values else listed
 
     return reduce(and_, (chosen(name, values) for name, values in conditions), F.lit(True))
 
@@ -175,9 +192,11 @@ def _selected_reviews(mart: Mart, by: Sequence[str], conditions: Conditions) ->
 def _evaluate_businesses(
     mart: Mart, measures: Sequence[str], by: Sequence[str], context: FilterContext
 ) -> DataFrame:
-    rows = mart[schemas.FACT_BUSINESS]
-    if (groups := _business_groups(mart, by, context)) is not None:
-        rows = lookup(groups, rows, "business_id")
+    rows = _business_groups(mart, by, context)
+    if rows is None:
+        rows = mart[schemas.FACT_BUSINESS]
+    elif set(measures) != {"business_count"}:
+        rows = lookup(rows, mart[schemas.FACT_BUSINESS], "business_id")
 
     # Both facts have a column "stars", so review attributes travel in a struct.
     of_reviews = [name for name in by if name in REVIEW_ATTRIBUTES]
@@ -201,59 +220,38 @@ def _evaluate_reviews(
     if needs_profile or {"active_users", "users_reviewed"} & set(measures):
         ids.append("user_id")
 
-    # Engaged users replace a star filter by their threshold, so for them the filter only marks rows.
+    # Engaged users replace a star filter by their threshold, so with them it only marks rows.
     own = [name for name in REVIEW_ATTRIBUTES if name != "is_elite"]
     marking = ["stars"] if "engaged_users" in measures else []
-    rows = mart[schemas.FACT_REVIEW].where(_matches(context.on(set(own) - set(marking))))
-    tallies = _review_tallies(_matches(context.on(marking)), selected_threshold(context.thresholds))
+    marks = {
+        "selected": _matches(context.on(marking)),
+        "threshold": F.lit(selected_threshold(context.thresholds)),
+    }
     grain = [*ids, *(name for name in by if name in own)]
-    rows = rows.select(*grain, *(tally.alias(name) for name, tally in tallies.items()))
+    rows = (
+        mart[schemas.FACT_REVIEW]
+        .where(_matches(context.on(set(own) - set(marking))))
+        .withColumns(marks)
+        .selectExpr(*grain, *(f"{tally} AS {name}" for name, tally in _REVIEW_TALLIES.items()))
+    )
 
     # With one id, summing before the join leaves that id once per group, and a plain count will do.
     # With both ids there would be hardly fewer rows than reviews.
     if len(ids) == 1:
-        rows = rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in tallies))
-    count_ids = F.count if len(ids) == 1 else F.count_distinct
+        rows = rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in _REVIEW_TALLIES))
+    once = "" if len(ids) == 1 else "DISTINCT"
 
     if groups is not None:
         keep_orphans = context.keep_orphans and not context.on(BUSINESS_ATTRIBUTES)
         rows = lookup(rows, groups, "business_id", "left" if keep_orphans else "inner")
     if needs_profile:
-        rows = lookup(rows, relations.user_status(mart), "user_id", "left")
-        rows = rows.where(_matches(context.on(["is_elite"])))
-
-    def ids_where(name: str, condition: Column) -> Column:
-        return blank_if_zero(count_ids(F.when(condition, F.col(name))))
-
-    has_review, has_profile = F.col("reviews") > 0, F.col("is_elite").isNotNull()
-    formulas = {
-        "review_count": blank_if_zero(F.sum("reviews")),
-        "active_users": ids_where("user_id", has_review),
-        "users_reviewed": ids_where("user_id", has_review),
-        "engaged_users": ids_where("user_id", has_profile & (F.col("engaging") > 0)),
-        "reviewed_businesses": ids_where("business_id", has_review),
-        "avg_stars": F.try_divide(F.sum("star_total"), F.sum("rated")),
-        "useful_votes": F.sum("useful"),
-        "high_share": F.try_divide(F.sum("high"), F.sum("reviews")),
-    }
-    return rows.groupBy(*by).agg(*(formulas[name].alias(name) for name in measures))
-
-
-def _review_tallies(selected: Column, threshold: int) -> dict[str, Column]:
-    """What one review adds to the sums from which all review measures follow."""
-
-    def one_if(condition: Column) -> Column:
-        return F.when(condition, 1).otherwise(0)
-
-    stars = F.col("stars")
-    return {
-        "reviews": one_if(selected),
-        "rated": one_if(selected & stars.isNotNull()),
-        "star_total": F.when(selected, stars),
-        "high": one_if(selected & (stars >= HIGH_RATING)),
-        "useful": F.when(selected, F.col("useful")),
-        "engaging": one_if(stars >= threshold),
-    }
+        rows = (
+            lookup(rows, relations.user_status(mart), "user_id", "left")
+            .withColumn("has_profile", F.isnotnull("is_elite"))
+            .where(_matches(context.on(["is_elite"])))
+        )
+    formulas = (f"{_REVIEW_FORMULAS[name].format(once=once)} AS {name}" for name in measures)
+    return rows.groupBy(*by).agg(*map(F.expr, formulas))
 
 
 def _with_engaged_across_stars(

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from reviewmart.sources.table import Partitioning, Table, key_buckets
+from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table, key_buckets
 
 # The counters of the compliments that a user can receive.
 COMPLIMENTS = (
@@ -28,6 +28,11 @@ class Source:
     landed_table: str
     columns: dict[str, str]
 
+    @property
+    def key(self) -> str:
+        """The id of a business, review or user document."""
+        return f"{self.name}_id"
+
 
 BUSINESS = Source(
     "business",
@@ -155,6 +160,7 @@ DIM_BUSINESS = Table(
     "gold",
     "dim_business_data",
     {"business_id": "string", "name": "string", "city": "string", "state": "string"},
+    ONE_PARTITION,
 )
 DIM_USER = Table(
     "gold",
@@ -166,9 +172,13 @@ DIM_USER = Table(
         "elite": "string",
         "friends": "string",
     },
+    ONE_PARTITION,
 )
 BRIDGE = Table(
-    "gold", "bridge_business_category", {"business_id": "string", "category_id": "bigint"}
+    "gold",
+    "bridge_business_category",
+    {"business_id": "string", "category_id": "bigint"},
+    ONE_PARTITION,
 )
 FACT_BUSINESS = Table(
     "gold",

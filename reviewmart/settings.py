@@ -1,5 +1,6 @@
 """Parameters of a warehouse run."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -17,11 +18,13 @@ class Settings:
             compared as text, lies above it.
         snapshot_date: The create_date of all facts; the day of the run unless given.
         strict: Stop on a malformed line or an invalid review date instead of quarantining it.
+        field_names: For columns that the NDJSON export calls otherwise, the name it uses.
     """
 
     cutoff: str = "2020-01-01"
     snapshot_date: date = field(default_factory=_today)
     strict: bool = False
+    field_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if date.fromisoformat(self.cutoff).isoformat() != self.cutoff:

@@ -5,6 +5,8 @@ A source comes as text files whose names contain its name, such as ``review-0001
 as rows of (line_id, file_name, line) and share all parsing.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def read_lines(spark: SparkSession, input_dir: str, source: Source) -> DataFrame
     )
 
 
+def stream_lines(spark: SparkSession, inbox_dir: str, bytes_per_batch: int = 2**36) -> DataFrame:
+    """The (file_name, line) rows of text files as they are moved into a folder."""
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.text(inbox_dir).selectExpr("_metadata.file_name", "value AS line")
+
+
 def is_blank() -> Column:
     """Whether a line is empty or all spaces. Such lines are skipped, never refused."""
     return F.trim("line") == ""
@@ -42,28 +50,28 @@ def is_malformed() -> Column:
     return ~is_blank() & parse_json_object(F.col("line"), {}).isNull()
 
 
-def parse_documents(lines: DataFrame, source: Source) -> DataFrame:
-    """Turn the ``line`` column of NDJSON lines into ``malformed_line`` and the declared fields.
+def parse_documents(
+    lines: DataFrame, source: Source, field_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Turn the ``line`` column of NDJSON lines into ``malformed_line`` and the declared columns.
 
     ``malformed_line`` is null for a document and holds the text of any other line. Unknown fields
     are ignored. Missing fields, and values that do not fit a number field, are null. Objects in a
-    text field, such as a business's hours, are kept as JSON text.
+    text field, such as a business's hours, are kept as JSON text. A column is read from the field
+    of its own name unless ``field_names`` gives another.
     """
-    checked = {
-        name: kind
-        for name, kind in source.columns.items()
-        if kind != "string" or name in _DATE_FIELDS
-    }
-    read_as = {**source.columns, **dict.fromkeys(checked, "variant")}
-    document = F.col("document")
-    fields = [
-        (json_value(document[name], kind) if name in checked else document[name]).alias(name)
-        for name, kind in source.columns.items()
-    ]
+    document, read_as, columns = F.col("document"), {}, []
+    for name, kind in source.columns.items():
+        field = (field_names or {}).get(name, name)
+        if kind == "string" and name not in _DATE_FIELDS:
+            read_as[field], value = "string", document[field]
+        else:
+            read_as[field], value = "variant", json_value(document[field], kind)
+        columns.append(value.alias(name))
     return (
         lines.where(~is_blank())
         .withColumn("document", parse_json_object(F.col("line"), read_as))
-        .select("*", F.when(document.isNull(), F.col("line")).alias("malformed_line"), *fields)
+        .select("*", F.when(document.isNull(), F.col("line")).alias("malformed_line"), *columns)
         .drop("line", "document")
     )
 

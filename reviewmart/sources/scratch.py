@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -47,13 +47,23 @@ class Saved:
 
 
 class Scratch:
-    """The intermediate tables of one computation."""
+    """The intermediate tables of one computation.
+
+    Used in a ``with`` block, it frees them at the end. Otherwise they stay for a lazy result to
+    read.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._root = new_folder(spark, purpose)
         self._paths: dict[Saved, str] = {}
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        Files(self._spark, self._root).remove_folder(self._root)
+
     def save(self, rows: DataFrame, /, **metrics: Column) -> Saved:
         """Write rows and compute the named aggregates over them in the same pass."""
         path = f"{self._root}/{uuid.uuid4().hex}"

@@ -3,29 +3,38 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmart.errors import SchemaMismatchError
 
-# Part of the stored layout: tables written with another number must be rebuilt.
-KEY_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The text column that names a table's folders.
+    """The column that names a table's folders.
 
     It is one of the table's columns, or is computed by the SQL ``expression`` on every write and
-    hidden from readers.
+    hidden from readers. If ``hashed``, the expression's values are dealt into buckets.
     """
 
     column: str
     expression: str | None = None
+    hashed: bool = False
+
+    def value(self, buckets: int | None) -> Column:
+        """The folder that a row belongs in."""
+        source = self.expression or self.column
+        return F.expr(f"string(pmod(xxhash64({source}), {buckets}))" if self.hashed else source)
+
+
+# Spark overwrites a partition by writing aside and swapping at the end, but a whole table by
+# deleting it first. A table in one partition can therefore be rewritten from its own rows.
+ONE_PARTITION = Partitioning("edition", "'current'")
 
 
 def key_buckets(key: str) -> Partitioning:
-    """Partition by a hash of the key, for tables that are merged into but have no natural period."""
-    return Partitioning("key_bucket", f"string(pmod(xxhash64({key}), {KEY_BUCKETS}))")
+    """Partition by a hash of the key, for tables that are merged into but have no period."""
+    return Partitioning("key_bucket", key, hashed=True)
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -47,6 +56,10 @@ class Table:
         """Where the table lies below the root of a warehouse."""
         return f"{self.layer}/{self.name}"
 
+    @property
+    def is_hashed(self) -> bool:
+        return self.partitioning is not None and self.partitioning.hashed
+
     def check(self, rows: DataFrame) -> None:
         """Refuse rows whose column names, order or types differ from the declared ones."""
         declared = list(self.columns.items())

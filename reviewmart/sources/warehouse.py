@@ -10,24 +10,34 @@ import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.errors import IncompleteTableError
 from reviewmart.operators.joins import lookup
+from reviewmart.operators.sizing import fits_broadcast
 from reviewmart.sources.files import Files
 from reviewmart.sources.scratch import new_folder
-from reviewmart.sources.table import Table, ddl
+from reviewmart.sources.table import ONE_PARTITION, Table, ddl
 
 logger = logging.getLogger(__name__)
 
+_BUCKETS_SETTING = "spark.reviewmart.keyBuckets"
+
 
 @dataclass(frozen=True)
 class Completion:
-    """What the marker of a table says: which build wrote it, and how many rows it wrote."""
+    """What the marker of a table says.
+
+    Attributes:
+        build_id: The build that wrote the table, if it had a name.
+        row_count: The rows it was written with. Later merges and appends are not counted.
+        buckets: The number of folders that a hashed table's keys are dealt into.
+    """
 
     build_id: str | None
     row_count: int
+    buckets: int | None = None
 
 
 class Warehouse:
@@ -45,23 +55,31 @@ class Warehouse:
         """Whether the table is there and complete."""
         return self._files.exists(self._marker(table))
 
-    def completion(self, table: Table) -> Completion | None:
-        """The table's marker, if it is complete."""
-        if not self.has(table):
-            return None
+    def completion(self, table: Table) -> Completion:
+        """The marker of a complete table."""
+        self._require(table)
         return Completion(**json.loads(self._files.read_text(self._marker(table))))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a complete table, or of some of its partitions."""
-        if not self.has(table):
-            raise IncompleteTableError(f"{self.path(table)} is missing or unfinished")
+        self._require(table)
         columns = dict(table.columns)
         if table.partitioning:
             columns.setdefault(table.partitioning.column, "string")
         rows = self.spark.read.schema(ddl(columns)).parquet(self.path(table))
         if partitions is not None:
             rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
-        return rows.select(*table.columns)
+        return rows.selectExpr(*table.columns)
+
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """A complete table with the columns of its files, whatever the declaration says."""
+        declared = self.read(table)
+        return declared if declared.isEmpty() else self.spark.read.parquet(self.path(table))
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """Name the partitions that rows fall in. They are periods or buckets, hence few."""
+        value = self._partition_value(table).cast("string")
+        return [row[0] for row in rows.select(value).distinct().collect()]
 
     def replace(
         self, table: Table, rows: DataFrame, build_id: str | None = None, clustered: bool = False
@@ -70,10 +88,12 @@ class Warehouse:
 
         Pass ``clustered`` when each task already holds rows of few partitions, to save a shuffle.
         """
+        buckets = self._buckets_for_new_table() if table.is_hashed else None
         written = Observation()
-        laid_out = _lay_out(table, rows, clustered).observe(written, F.count("*").alias("rows"))
-        _writer(table, laid_out, "static").mode("overwrite").parquet(self.path(table))
-        completion = Completion(build_id, written.get["rows"])
+        laid_out = self._lay_out(table, rows, clustered, buckets)
+        counted = laid_out.observe(written, F.count("*").alias("rows"))
+        _writer(table, counted, "static").mode("overwrite").parquet(self.path(table))
+        completion = Completion(build_id, written.get["rows"], buckets)
         self._files.create_text(self._marker(table), json.dumps(asdict(completion)))
         logger.info("wrote %d rows to %s", completion.row_count, table.folder)
         return completion.row_count
@@ -85,11 +105,12 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        _writer(table, _lay_out(table, rows), "static").mode("append").parquet(self.path(table))
+        writer = _writer(table, self._lay_out(table, rows), "static")
+        writer.mode("append").parquet(self.path(table))
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch in folders of its own, which a repeat of the batch overwrites."""
-        numbered = _lay_out(table, rows).withColumn("batch_id", F.lit(batch_id))
+        numbered = self._lay_out(table, rows).withColumn("batch_id", F.lit(batch_id))
         _writer(table, numbered, "dynamic", "batch_id").mode("overwrite").parquet(self.path(table))
 
     def replace_partitions(
@@ -99,49 +120,70 @@ class Warehouse:
 
         Those named in ``partitions`` are overwritten even if no row falls in them.
         """
-        column = table.partitioning.column
-        written = Observation()
-        filled = F.collect_set(F.col(column).cast("string")).alias("filled")
-        laid_out = _lay_out(table, rows).observe(written, filled)
-        _writer(table, laid_out, "dynamic").mode("overwrite").parquet(self.path(table))
-        for value in set(partitions) - set(written.get["filled"]):
-            no_rows = table.empty(self.spark).drop(column)
-            no_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+        self._overwrite_partitions(table, self._lay_out(table, rows), partitions)
 
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``.
 
-        Only partitions that lose or gain a row are rewritten, and a repeat changes nothing. Both
-        arguments are read twice, so they should be stored or cached.
+        Only partitions that may lose or gain a row are rewritten, and a repeat changes nothing.
+        If the keys are few enough to broadcast, the rows that stay are copied without a shuffle.
+        Both arguments are read several times, so they should be stored or cached.
         """
-        outgoing = lookup(self.read(table), keys, keys.columns, "left_semi")
-        touched = partitions_of(table, outgoing.unionByName(rows))
+        few = fits_broadcast(keys)
+        matched = F.broadcast(keys) if few else keys
+        if table.is_hashed and table.partitioning.expression in keys.columns:
+            touched = self.partitions_of(table, keys.unionByName(rows.select(*keys.columns)))
+        else:
+            outgoing = lookup(self.read(table), matched, keys.columns, "left_semi")
+            touched = self.partitions_of(table, outgoing.unionByName(rows))
         if touched:
-            staying = lookup(self.read(table, touched), keys, keys.columns, "left_anti")
-            self.replace_partitions(table, staying.unionByName(rows), touched)
+            staying = lookup(self.read(table, touched), matched, keys.columns, "left_anti")
+            laid_out = self._lay_out(table, staying, few).union(self._lay_out(table, rows))
+            self._overwrite_partitions(table, laid_out, touched)
+
+    def _overwrite_partitions(
+        self, table: Table, laid_out: DataFrame, partitions: Collection[str]
+    ) -> None:
+        column, written = table.partitioning.column, Observation()
+        watched = laid_out.observe(written, F.expr(f"collect_set(string({column})) AS filled"))
+        _writer(table, watched, "dynamic").mode("overwrite").parquet(self.path(table))
+        for value in set(partitions) - set(written.get["filled"]):
+            folder = f"{self.path(table)}/{column}={value}"
+            if self._files.exists(folder):
+                table.empty(self.spark).drop(column).write.mode("overwrite").parquet(folder)
+
+    def _lay_out(
+        self, table: Table, rows: DataFrame, clustered: bool = False, buckets: int | None = None
+    ) -> DataFrame:
+        """Check the columns and bring each partition's rows together, to get few, large files."""
+        table.check(rows)
+        if table.partitioning is None:
+            return rows
+        column = table.partitioning.column
+        rows = rows.withColumn(column, self._partition_value(table, buckets))
+        if clustered or table.partitioning is ONE_PARTITION:
+            return rows
+        # Unlike repartition, rebalance spreads a large partition over many tasks.
+        return rows.hint("rebalance", column)
+
+    def _partition_value(self, table: Table, buckets: int | None = None) -> Column:
+        if table.is_hashed and buckets is None:
+            buckets = self.completion(table).buckets
+        return table.partitioning.value(buckets)
+
+    def _buckets_for_new_table(self) -> int:
+        """One bucket per core unless set otherwise, so that the layout grows with the cluster."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(_BUCKETS_SETTING, str(cores)))
+
+    def _require(self, table: Table) -> None:
+        if not self.has(table):
+            raise IncompleteTableError(f"{self.path(table)} is missing or unfinished")
 
     def _marker(self, table: Table) -> str:
         return f"{self.path(table)}/_COMPLETE"
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """Name the partitions that rows fall in. They are calendar periods or buckets, hence few."""
-    value = F.expr(table.partitioning.expression or table.partitioning.column).cast("string")
-    return [row[0] for row in rows.select(value).distinct().collect()]
-
-
-def _lay_out(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
-    """Check the columns and bring the rows of each partition together, to get few, large files."""
-    table.check(rows)
-    partitioning = table.partitioning
-    if partitioning is None:
-        return rows
-    if partitioning.expression:
-        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-    # Unlike repartition, rebalance spreads a large partition over many tasks.
-    return rows if clustered else rows.hint("rebalance", partitioning.column)
-
-
 def _writer(table: Table, rows: DataFrame, overwrite: str, *subfolders: str) -> DataFrameWriter:
     folders = [table.partitioning.column] if table.partitioning else []
     return rows.write.option("partitionOverwriteMode", overwrite).partitionBy(*folders, *subfolders)

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmart import schemas
+from reviewmart.functions.dates import arrived_late
 from reviewmart.layers import gold, relations
 from reviewmart.settings import AS_LANDED
 from reviewmart.sources import exports
 from reviewmart.sources.landed import read_feed
 from reviewmart.sources.scratch import cached
 from reviewmart.sources.table import Partitioning, Table
-from reviewmart.sources.warehouse import Warehouse, partitions_of
+from reviewmart.sources.warehouse import Warehouse
 from reviewmart.streaming.replay import replay
 
-LATE_AFTER_HOURS = 24
-
 LIVE_REVIEWS = Table(
     "live",
     "fact_review",
@@ -79,22 +78,18 @@ def log_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as changes:
-            logged = warehouse.read(CHANGE_LOG, partitions_of(CHANGE_LOG, changes))
+            logged = warehouse.read(CHANGE_LOG, warehouse.partitions_of(CHANGE_LOG, changes))
             warehouse.append(CHANGE_LOG, changes.distinct().join(logged, "change_id", "left_anti"))
 
-    due = F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), F.col("changed_at"))
-    marked = feed.withColumn("is_late", F.col("arrived_at") > due)
+    marked = feed.withColumn("is_late", arrived_late())
     return marked.select(*CHANGE_LOG.columns).writeStream.foreachBatch(write)
 
 
 def stream_fact_review(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The live review fact after the review export has arrived file by file."""
+    """The live review fact after the whole review export has streamed in."""
     warehouse = Warehouse(spark)
-    replay(
-        exports.read_lines(spark, input_dir, schemas.REVIEW),
-        lambda lines: load_reviews(lines, warehouse, AS_LANDED.cutoff),
-        together=F.col("file_name"),
-    )
+    export = exports.read_lines(spark, input_dir, schemas.REVIEW).select("file_name", "line")
+    replay(export, lambda lines: load_reviews(lines, warehouse, AS_LANDED.cutoff))
     return warehouse.read(LIVE_REVIEWS)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,27 +20,28 @@ def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
 
 
 def replay(
-    rows: DataFrame,
-    job: Callable[[DataFrame], DataStreamWriter],
-    deliveries: int = 3,
-    together: Column | None = None,
+    rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3
 ) -> None:
-    """Deliver all rows, unchanged, to a job as a file stream, restarting it for each delivery.
+    """Bring a job's tables up to date with history, as if it had been running all along.
 
-    Rows that are equal in ``together`` arrive in the same delivery. Otherwise rows are dealt out
-    regardless of their time, so most of them arrive late and copies are torn apart.
+    All rows are handed to the job unchanged and in their stored order, as a stream of files. They
+    come in ``deliveries`` batches of about equal size, and the job is stopped after each.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     files = Files(spark, folder)
-    unit = F.monotonically_increasing_id() if together is None else together
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    cuts = placed.approxQuantile("place", [n / deliveries for n in range(1, deliveries)], 0.01)
+    cuts_passed = sum(((F.col("place") > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    dealt = placed.select(*rows.columns, cuts_passed.alias("delivery"))
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
+    files.make_folder(f"{folder}/inbox")
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    writer = job(reader.parquet(f"{folder}/inbox"))
     for delivery in range(deliveries):
         waiting = f"{folder}/waiting/delivery={delivery}"
-        files.make_folder(waiting)
-        files.rename(waiting, f"{folder}/inbox/{delivery}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        drain(job(reader.parquet(f"{folder}/inbox")), f"{folder}/progress")
+        if files.exists(waiting):
+            files.rename(waiting, f"{folder}/inbox/{delivery}")
+            drain(writer, f"{folder}/progress")
     files.remove_folder(folder)

@@ -19,6 +19,7 @@ from reviewmart.streaming.replay import replay
 GAP_SECONDS = 30 * 60
 
 _CROSSING = "crossing"
+_USER_DAY = ["user_id", "day"]
 
 POSTINGS = Table(
     "live",
@@ -31,7 +32,8 @@ POSTINGS = Table(
     },
     Partitioning("month", "left(string(reviewed_at), 7)"),
 )
-# Sessions that run into another month lie apart, so a month's sessions are found in two folders.
+# The sessions of more than one posting. Those that run into another month lie apart, so a month's
+# sessions are found in two folders.
 SESSIONS = Table(
     "live",
     "review_sessions",
@@ -50,53 +52,36 @@ SESSIONS = Table(
 )
 
 
-def _days(first: Column, last: Column) -> Column:
-    """One row per day from one time to another, as a number of days since 1970."""
-    return F.explode(F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date"))))
+def _day(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
 
 
-def add_postings(warehouse: Warehouse, postings: DataFrame) -> None:
-    """Store new postings and rework the sessions that they may start, extend or join.
+def _each_day(first: Column, last: Column) -> Column:
+    """One row per day from one time to another, as a number of days since 1970."""
+    return F.explode(F.sequence(_day(first), _day(last))).alias("day")
 
-    Only the sessions of the same user on the same days are affected, and only their months are
-    read. Sessions count distinct ids, so postings that are stored twice change nothing.
-    """
-    scratch = Scratch(warehouse.spark, "sessions")
-    months = F.collect_set(year_month(F.date_from_unix_date("day")))
-    warehouse.append(POSTINGS, postings)
 
+def _days_within_gap(postings: DataFrame) -> DataFrame:
+    """The (user_id, day) on which something can share a session with one of the postings."""
     earliest, latest = (
         F.timestamp_add("SECOND", F.lit(shift), F.col("reviewed_at"))
         for shift in (-GAP_SECONDS, GAP_SECONDS)
     )
-    near = postings.select("user_id", _days(earliest, latest).alias("day")).distinct()
-    near = scratch.save(near, months=months)
-
-    session_days = _days(F.col("first_at"), F.col("last_at")).alias("day")
-    stored = warehouse.read(SESSIONS, [*near.metrics["months"], _CROSSING])
-    spans = stored.select("user_id", "first_at", "last_at", session_days)
-    stale = lookup(spans, near.rows, ["user_id", "day"], "left_semi").drop("day").distinct()
-    stale = scratch.save(stale.select("*", session_days), months=months)
-
-    logged = warehouse.read(POSTINGS, stale.metrics["months"])
-    logged = logged.withColumn("day", F.unix_date(F.col("reviewed_at").cast("date")))
-    of_stale = lookup(logged, stale.rows, ["user_id", "day"]).where(
-        F.col("reviewed_at").between(F.col("first_at"), F.col("last_at"))
-    )
-    reworked = _sessions(of_stale.select(*POSTINGS.columns).unionByName(postings))
+    return postings.select("user_id", _each_day(earliest, latest)).distinct()
+
 
-    touched = {*near.metrics["months"], *stale.metrics["months"], _CROSSING}
-    stale_keys = stale.rows.select("user_id", "first_at")
-    staying = lookup(warehouse.read(SESSIONS, touched), stale_keys, stale_keys.columns, "left_anti")
-    # A month is emptied if its last session grows into the next month; a crossing one only grows.
-    emptiable = stale.metrics["months"]
-    warehouse.replace_partitions(SESSIONS, staying.unionByName(reworked), emptiable)
-    scratch.discard(near)
-    scratch.discard(stale)
+def _postings_to_rework(logged: DataFrame, days: DataFrame, stale: DataFrame) -> DataFrame:
+    """The postings of some whole days, and those with which stale sessions reach beyond them."""
+    overhangs = lookup(stale, days, _USER_DAY, "left_anti")
+    spans = days.unionByName(overhangs, allowMissingColumns=True)
+    posted = F.col("reviewed_at")
+    within = F.isnull("first_at") | posted.between(F.col("first_at"), F.col("last_at"))
+    matched = lookup(logged.withColumn("day", _day(posted)), spans, _USER_DAY).where(within)
+    return matched.select(*POSTINGS.columns)
 
 
 def _sessions(postings: DataFrame) -> DataFrame:
-    numbered = with_sessions(postings, "user_id", "reviewed_at", GAP_SECONDS)
+    numbered = with_sessions(postings, "user_id", "reviewed_at", GAP_SECONDS, min_events=2)
     sessions = numbered.groupBy("user_id", "session").agg(
         F.min("reviewed_at").alias("first_at"),
         F.max("reviewed_at").alias("last_at"),
@@ -106,6 +91,33 @@ def _sessions(postings: DataFrame) -> DataFrame:
     return sessions.drop("session")
 
 
+def add_postings(warehouse: Warehouse, postings: DataFrame) -> None:
+    """Store new postings and rework the sessions that they may start, extend or join.
+
+    Only the sessions of the same user on the same days are affected, and only their months are
+    read. Sessions count distinct ids, so postings that are stored twice change no burst.
+    """
+    warehouse.append(POSTINGS, postings)
+    months = F.collect_set(year_month(F.date_from_unix_date("day")))
+    span = ["user_id", "first_at", "last_at"]
+    session_days = _each_day(F.col("first_at"), F.col("last_at"))
+
+    with Scratch(warehouse.spark, "sessions") as scratch:
+        days = scratch.save(_days_within_gap(postings), months=months)
+        stored = warehouse.read(SESSIONS, [*days.metrics["months"], _CROSSING])
+        stale = lookup(stored.select(*span, session_days), days.rows, _USER_DAY, "left_semi")
+        stale = scratch.save(stale.select(*span).distinct().select("*", session_days), months=months)
+
+        touched = {*days.metrics["months"], *stale.metrics["months"]}
+        logged = warehouse.read(POSTINGS, touched)
+        reworked = _sessions(scratch.save(_postings_to_rework(logged, days.rows, stale.rows)).rows)
+        stored = warehouse.read(SESSIONS, {*touched, _CROSSING})
+        staying = lookup(stored, stale.rows.select(*span), span, "left_anti")
+        # A month is emptied if its only session grows into the next; a crossing one only grows.
+        emptiable = stale.metrics["months"]
+        warehouse.replace_partitions(SESSIONS, staying.unionByName(reworked), emptiable)
+
+
 def track_sessions(reviews: DataFrame, warehouse: Warehouse, cutoff: str) -> DataStreamWriter:
     """Keep every user's sessions current from a stream of raw reviews.
 
