@@ -28,10 +28,17 @@ def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def select(data_dir: str, statement: str) -> list[tuple]:
-    """Run a statement that may use the common table expressions."""
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a complete statement."""
     with _connect(data_dir) as connection:
-        return connection.sql(with_common_tables(statement)).fetchall()
+        result = connection.sql(sql)
+        types = [_DUCKDB_TYPES.get(str(kind), str(kind)) for kind in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
+
+
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the common table expressions."""
+    return run_sql(data_dir, with_common_tables(statement))[1]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -59,9 +66,6 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    with _connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        types = [_DUCKDB_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-        columns = list(zip(expected.columns, types, strict=True))
-        assert actual.dtypes == columns, f"{actual.dtypes} is not {columns}"
-        assert_rows(actual, expected.fetchall())
+    columns, rows = run_sql(data_dir, sql)
+    assert actual.dtypes == columns, f"{actual.dtypes} is not {columns}"
+    assert_rows(actual, rows)
