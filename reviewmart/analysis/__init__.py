@@ -1,4 +1,4 @@
 """Questions beyond the dashboard, about businesses, categories, users, texts and friendships.
 
-Every analysis takes a ``data_dir`` that is either a built warehouse or a folder of landed documents.
+Every job takes a ``data_dir`` that is either a built warehouse or a folder of landed documents.
 """

@@ -110,7 +110,8 @@ def co_reviewed_businesses(
     businesses = with_node_ids(relations.of_known_businesses(mart, large_enough), ["business_id"])
 
     contents = lookup(visits, businesses, "business_id").select("user_id", "node")
-    related = top_overlaps(materialize(contents.toDF("basket", "item"), "baskets"), min_shared, limit)
+    contents = materialize(contents.toDF("basket", "item"), "baskets")
+    related = top_overlaps(contents, min_shared, limit)
     related = lookup(related, businesses.toDF("business_id", "audience", "src"), "src")
     related = lookup(related, businesses.toDF("other_business_id", "other_audience", "dst"), "dst")
     either = F.col("audience") + F.col("other_audience") - F.col("shared")

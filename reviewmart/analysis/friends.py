@@ -1,6 +1,7 @@
 """The network of friends among all users, whenever they joined."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from reviewmart import schemas
 from reviewmart.functions.profiles import is_filled, list_items
 from reviewmart.layers import gold
 from reviewmart.layers.mart import Mart
-from reviewmart.operators.graph import connected_components, nearest_origins, undirected
+from reviewmart.operators.graph import connected_components, messenger, nearest_origins, undirected
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.linear import solve_symmetric
+from reviewmart.operators.linear import solve_symmetric, weighted_sums
 from reviewmart.operators.ranking import with_node_ids
 from reviewmart.sources.scratch import materialize
 
@@ -60,11 +61,9 @@ def friend_influence_rank(spark: SparkSession, data_dir: str, error: float = 0.0
     network = friend_network(Mart.open(spark, data_dir))
     base_rank = round(1 - DAMPING, 12)
     degrees = network.links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links"))
-    passed_on = solve_symmetric(
-        degrees.select("node", F.col("links").alias("diagonal"), F.lit(base_rank).alias("target")),
-        network.links.withColumn("weight", F.lit(-DAMPING)),
-        tolerance=error * base_rank,
-    )
+    equations = degrees.toDF("node", "diagonal").withColumn("target", F.lit(base_rank))
+    with messenger(network.links.withColumn("weight", F.lit(DAMPING))) as send:
+        passed_on = solve_symmetric(equations, partial(weighted_sums, send), error * base_rank)
     return network.users.join(degrees.join(passed_on, "node"), "node", "left").select(
         "user_id",
         F.coalesce("links", F.lit(0)).alias("links"),

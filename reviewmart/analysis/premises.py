@@ -1,4 +1,4 @@
-"""What bronze knows of a business beyond the star schema: attributes, opening hours and location."""
+"""What bronze knows of a business beyond the star schema: attributes, hours and location."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -81,7 +81,9 @@ _LINEAGE: dict[Table, Callable[[Mart], DataFrame]] = {
     ),
     schemas.FACT_USER: lambda m: gold.fact_user(m[schemas.SILVER_USER], m.snapshot_date),
     schemas.FACT_REVIEW: lambda m: gold.fact_review(m[schemas.SILVER_REVIEW], m.snapshot_date),
-    schemas.INVALID_REVIEW_DATES: lambda m: gold.invalid_review_dates(m[schemas.SILVER_REVIEW]),
+    schemas.INVALID_REVIEW_DATES: lambda m: gold.invalid_review_dates(
+        m[schemas.SILVER_REVIEW].drop("text")
+    ),
     schemas.DUPLICATE_USERS: lambda m: gold.repeated_keys(m[schemas.SILVER_USER], "user_id"),
     schemas.MULTI_REVIEW_BUSINESSES: lambda m: gold.repeated_keys(
         m[schemas.FACT_REVIEW], "business_id"

@@ -1,8 +1,8 @@
 """Models of ratings, texts and users, trained and applied on the cluster.
 
-Every job takes a ``data_dir`` that is either a built warehouse or a folder of landed documents. Jobs
-that predict learn from the reviews before a year and are applied to the later ones, so that their
-output shows how well they do on reviews they have not seen.
+Every job takes a ``data_dir`` that is either a built warehouse or a folder of landed documents.
+Jobs that predict learn from the reviews before a year and are applied to the later ones, so that
+their output shows how well they do on reviews they have not seen.
 """
 
 HOLDOUT_YEAR = 2023

@@ -16,9 +16,9 @@ from reviewmart.functions.ratings import (
 )
 from reviewmart.layers.mart import Mart
 from reviewmart.learning import HOLDOUT_YEAR
-from reviewmart.operators.graph import both_directions
+from reviewmart.operators.graph import both_directions, messenger
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.linear import solve_symmetric
+from reviewmart.operators.linear import solve_symmetric, weighted_sums
 from reviewmart.operators.ranking import with_node_ids
 from reviewmart.sources.scratch import Scratch, materialize
 
@@ -27,7 +27,7 @@ _SIDES = ("user_id", "business_id")
 
 @dataclass(frozen=True)
 class Offsets:
-    """The mean stars, and per user and business its review tallies and its ``offset`` from that."""
+    """The mean stars, and the ``offset`` from it of each user and each business."""
 
     mean: float
     users: DataFrame
@@ -52,35 +52,55 @@ def _rated_pairs(reviews: DataFrame) -> tuple[DataFrame, float]:
     return pairs.rows, pairs.metrics["mean"]
 
 
-def fit_offsets(reviews: DataFrame, penalty: float, error: float) -> Offsets:
-    """Minimise the squared misses of mean + business offset + user offset, plus a ridge penalty.
+def fair_ratings(reviews: DataFrame, penalty: float, error: float) -> DataFrame:
+    """Each business's review count, mean stars and ``adjusted_rating``: the mean plus its offset.
 
-    In the normal equations every diagonal entry exceeds the rest of its row by ``penalty``. A
+    The offsets minimise the squared misses of mean + business offset + user offset, plus a ridge
+    penalty. A user's best offset follows from those of their businesses, so only the businesses are
+    unknowns, which halves the steps. They are coupled by a trip to their users and back.
+
+    Every diagonal entry of these equations exceeds the rest of its row by more than ``penalty``. A
     residual of penalty * error therefore puts each offset within ``error`` of the exact minimum.
     """
     pairs, mean = _rated_pairs(reviews)
     ends = pairs.unpivot(["review_count", "rated", "star_total"], _SIDES, "side", "id")
     nodes = with_node_ids(ends.groupBy("side", "id").agg(*summed_tallies()), ["side", "id"])
+    users, businesses = (
+        nodes.where(F.col("side") == key).withColumnRenamed("id", key) for key in _SIDES
+    )
 
-    def one_side(rows: DataFrame, key: str) -> DataFrame:
-        return rows.where(F.col("side") == key).drop("side").withColumnRenamed("id", key)
-
-    links = pairs
-    for key, end in zip(_SIDES, ("src", "dst"), strict=True):
-        links = lookup(links, one_side(nodes, key).select(key, F.col("node").alias(end)), key)
-    links = materialize(links.select("src", "dst", F.col("rated").alias("weight")), "links")
-    equations = nodes.select(
-        "node",
-        (F.col("rated") + penalty).alias("diagonal"),
-        (F.col("star_total") - mean * F.col("rated")).alias("target"),
+    rated = F.col("rated")
+    surplus = F.col("star_total") - mean * rated
+    habits = users.select(
+        "user_id",
+        F.col("node").alias("src"),
+        (rated + penalty).alias("damping"),
+        (surplus / (rated + penalty)).alias("generosity"),
     )
-    solution = solve_symmetric(equations, both_directions(links), penalty * error)
-    solved = nodes.join(solution.toDF("node", "offset"), "node").drop("node")
-    return Offsets(mean, *(one_side(solved, key) for key in _SIDES))
+    linked = lookup(pairs, businesses.selectExpr("business_id", "node AS dst"), "business_id")
+    links = lookup(linked, habits, "user_id").select(
+        "src",
+        "dst",
+        (rated / F.sqrt("damping")).alias("weight"),
+        (surplus - rated * F.col("generosity")).alias("unexplained"),
+    )
+    links = materialize(links, "links")
+
+    targets = links.groupBy(F.col("dst").alias("node")).agg(F.sum("unexplained").alias("target"))
+    equations = businesses.select("node", (rated + penalty).alias("diagonal")).join(targets, "node")
+    with messenger(both_directions(links.drop("unexplained"))) as send:
+        solution = solve_symmetric(
+            equations,
+            lambda offsets: weighted_sums(send, weighted_sums(send, offsets)),
+            tolerance=penalty * error,
+        )
+    adjusted = (F.col("value") + mean).alias("adjusted_rating")
+    solved = businesses.join(solution, "node")
+    return solved.select("business_id", "review_count", mean_stars(), adjusted)
 
 
 def estimate_offsets(reviews: DataFrame, penalty: float) -> Offsets:
-    """Approach the offsets of ``fit_offsets`` in three passes: businesses, users, businesses.
+    """Approach the offsets of ``fair_ratings`` in three passes: businesses, users, businesses.
 
     Each pass gives one side its best offsets for the other side's present ones. The result is not
     the exact minimum, but predicts new reviews as well and costs a fraction of it.
@@ -94,7 +114,7 @@ def estimate_offsets(reviews: DataFrame, penalty: float) -> Offsets:
             expected += F.col("offset")
         surplus = F.sum(F.col("star_total") - F.col("rated") * expected)
         offset = (surplus / (F.sum("rated") + penalty)).alias("offset")
-        return materialize(rows.groupBy(key).agg(*summed_tallies(), offset), "offsets")
+        return materialize(rows.groupBy(key).agg(offset), "offsets")
 
     businesses = best_offsets("business_id", "user_id", None)
     users = best_offsets("user_id", "business_id", businesses)
@@ -105,9 +125,7 @@ def bias_adjusted_ratings(
     spark: SparkSession, data_dir: str, penalty: float = 5.0, error: float = 0.0005
 ) -> DataFrame:
     """Rate each business as if all its reviews came from users of average generosity."""
-    offsets = fit_offsets(Mart.open(spark, data_dir)[schemas.FACT_REVIEW], penalty, error)
-    adjusted = (F.col("offset") + offsets.mean).alias("adjusted_rating")
-    return offsets.businesses.select("business_id", "review_count", mean_stars(), adjusted)
+    return fair_ratings(Mart.open(spark, data_dir)[schemas.FACT_REVIEW], penalty, error)
 
 
 def user_business_rating_prediction(

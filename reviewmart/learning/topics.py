@@ -1,4 +1,4 @@
-"""What the reviews are about: topics learned from their texts, and each category's share of them."""
+"""What the reviews are about: topics learned from their texts, and their weight per category."""
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel

@@ -18,6 +18,9 @@ from reviewmart.sources.scratch import Scratch, cached
 
 LINKS_PER_PART = 100_000
 _LEADER_HOPS = 2
+_LEVELS_BETWEEN_PRUNING = 8
+
+Send = Callable[[DataFrame], DataFrame]
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -37,9 +40,7 @@ def undirected(pairs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def messenger(
-    links: DataFrame, links_per_part: int = LINKS_PER_PART
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def messenger(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> Iterator[Send]:
     """Yield a function that copies each row (node, ...) to all neighbours of its node.
 
     The copies carry the receiver in ``node``, and any further columns of the link. Links are
@@ -74,9 +75,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked node a ``component``, which is the number of one of its nodes.
 
     Every step merges each node into its leader, the member of its neighbourhood with the least
-    hash, and on into that one's leaders. With new hashes per step a constant share of the nodes goes
-    each time, so even a long chain needs only a logarithmic number of steps (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    hash, and on into that one's leaders. With new hashes per step a constant share of the nodes
+    goes each time, so even a long chain needs only a logarithmic number of steps (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
     """
     scratch = Scratch(links.sparkSession, "components")
     merges, previous = [], None
@@ -120,15 +121,20 @@ def nearest_origins(
     """For each node that an origin reaches: the fewest ``hops``, and the least such ``origin``.
 
     The search spreads from all origins at once. Neighbours of one level lie in that level, the one
-    before or the next, so only two levels are needed to tell which nodes are new.
+    before or the next, so only two levels are needed to tell which nodes are new. Links to nodes
+    already reached are dropped every few levels, so a long tail does not scan the whole graph.
     """
     scratch = Scratch(links.sparkSession, "levels")
-    start = origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
+    start = origins.selectExpr("node", "node AS origin", "0 AS hops")
     levels = [scratch.save(start, size=F.count("*"))]
-    with messenger(links, links_per_part) as send:
-        while levels[-1].metrics["size"]:
-            reached = send(levels[-1].rows).groupBy("node")
-            reached = reached.agg(F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops"))
-            new = reached.join(scratch.read_together(levels[-2:]), "node", "left_anti")
-            levels.append(scratch.save(new, size=F.count("*")))
-    return scratch.read_together(levels)
+    best_offer = [F.expr("min(origin) AS origin"), F.expr("min(hops) + 1 AS hops")]
+    while True:
+        with messenger(links, links_per_part) as send:
+            for _ in range(_LEVELS_BETWEEN_PRUNING):
+                offered = send(levels[-1].rows).groupBy("node").agg(*best_offer)
+                new = offered.join(scratch.read_together(levels[-2:]), "node", "left_anti")
+                levels.append(scratch.save(new, size=F.count("*")))
+                if not levels[-1].metrics["size"]:
+                    return scratch.read_together(levels)
+        reached = scratch.read_together(levels).selectExpr("node AS dst")
+        links = scratch.save(lookup(links, reached, "dst", "left_anti")).rows

@@ -1,76 +1,79 @@
-"""Solve a large sparse linear system whose matrix is a weighted graph."""
+"""Solve a large sparse linear system whose unknowns are the nodes of a graph."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.errors import NotConvergedError
-from reviewmart.operators.graph import LINKS_PER_PART, messenger
+from reviewmart.operators.graph import Send
 from reviewmart.sources.scratch import Scratch
 
+# What a step must know of all nodes. ``image`` is the matrix times ``direction``.
+_METRICS = {
+    "worst": "coalesce(max(abs(residual)), 0)",
+    "curvature": "sum(direction * image)",
+    "residual_residual": "sum(residual * residual / diagonal)",
+    "residual_image": "sum(residual * image / diagonal)",
+    "image_image": "sum(image * image / diagonal)",
+}
+
+
+def weighted_sums(send: Send, vector: DataFrame) -> DataFrame:
+    """Multiply (node, value) rows by the matrix that holds the ``weight`` of each link."""
+    return send(vector).groupBy("node").agg(F.expr("sum(weight * value) AS value"))
+
 
 def solve_symmetric(
     equations: DataFrame,
-    links: DataFrame,
+    coupling: Callable[[DataFrame], DataFrame],
     tolerance: float,
     max_steps: int = 500,
-    links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """Find the (node, value) with which no equation misses its target by more than ``tolerance``.
 
-    ``equations`` has (node, diagonal, target) and ``links`` has (src, dst, weight) in both
-    directions. The equation of a node is
+    ``equations`` has (node, diagonal, target), and ``coupling`` is a linear function from
+    (node, value) rows to (node, value) rows. The equation of a node is
 
-        diagonal * value + sum of weight * value over its neighbours = target,
+        diagonal * value - coupling(values) = target,
 
-    and the matrix must be positive definite. The method is conjugate gradients, preconditioned with
-    the diagonal, which needs several times fewer passes over the links than plain iteration. A step
-    is a single write: its inner products are observed on the way out.
+    and its matrix must be symmetric and positive definite. The method is conjugate gradients,
+    preconditioned with the diagonal, which needs several times fewer passes than plain iteration. A
+    step is a single write: its inner products are observed on the way out.
     """
-    scratch = Scratch(equations.sparkSession, "solver")
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
-    metrics = {
-        "worst": F.max(F.abs(residual)),
-        "curvature": F.sum(direction * image),
-        "residual_residual": F.sum(residual * residual / diagonal),
-        "residual_image": F.sum(residual * image / diagonal),
-        "image_image": F.sum(image * image / diagonal),
-    }
-    inflow = F.sum(F.col("weight") * direction).alias("inflow")
-    product = diagonal * direction + F.coalesce("inflow", F.lit(0.0))
-    state = equations.select(
-        "node",
-        "diagonal",
-        F.lit(0.0).alias("value"),
-        F.col("target").alias("residual"),
-        (F.col("target") / diagonal).alias("direction"),
+    scratch, previous = Scratch(equations.sparkSession, "solver"), None
+    metrics = {name: F.expr(formula) for name, formula in _METRICS.items()}
+    state = equations.selectExpr(
+        "node", "diagonal", "0D AS value", "target AS residual", "target / diagonal AS direction"
     )
+    for _ in range(max_steps):
+        coupled = coupling(state.selectExpr("node", "direction AS value")).toDF("node", "coupled")
+        multiplied = state.join(coupled, "node", "left").selectExpr(
+            *state.columns, "diagonal * direction - coalesce(coupled, 0) AS image"
+        )
+        current = scratch.save(multiplied, **metrics)
+        if previous:
+            scratch.discard(previous)
+        if current.metrics["worst"] <= tolerance:
+            return current.rows.select("node", "value")
 
-    previous = None
-    with messenger(links, links_per_part) as send:
-        for _ in range(max_steps):
-            inflows = send(state.select("node", "direction")).groupBy("node").agg(inflow)
-            multiplied = state.join(inflows, "node", "left").withColumn("image", product)
-            current = scratch.save(multiplied.drop("inflow"), **metrics)
-            if previous:
-                scratch.discard(previous)
-            if (current.metrics["worst"] or 0.0) <= tolerance:
-                return current.rows.select("node", "value")
-
-            stride, memory = _step_sizes(current.metrics)
-            next_residual = residual - stride * image
-            state = current.rows.select(
-                "node",
-                "diagonal",
-                (F.col("value") + stride * direction).alias("value"),
-                next_residual.alias("residual"),
-                (next_residual / diagonal + memory * direction).alias("direction"),
-            )
-            previous = current
+        stride, memory = _step_sizes(current.metrics)
+        next_residual = f"(residual - {stride}D * image)"
+        state = current.rows.selectExpr(
+            "node",
+            "diagonal",
+            f"value + {stride}D * direction AS value",
+            f"{next_residual} AS residual",
+            f"{next_residual} / diagonal + {memory}D * direction AS direction",
+        )
+        previous = current
     raise NotConvergedError(f"the residual is above {tolerance} after {max_steps} steps")
 
 
 def _step_sizes(sums: dict[str, float]) -> tuple[float, float]:
     """How far to go along the direction, and how much of it to keep in the next one."""
+    if not sums["curvature"] > 0:
+        raise NotConvergedError("the matrix is not positive definite, or a value is not a number")
     norm = sums["residual_residual"]
     stride = norm / sums["curvature"]
     next_norm = norm - 2 * stride * sums["residual_image"] + stride**2 * sums["image_image"]

@@ -39,7 +39,8 @@ def top_overlaps(
     small, large = _split(contents, small_basket, scratch)
     pairs = _expand(small).withColumn("shared", F.lit(1))
     if large is not None:
-        pairs = pairs.unionByName(_contenders(large, min_shared, limit).withColumn("shared", F.lit(0)))
+        contenders = _contenders(large, min_shared, limit)
+        pairs = pairs.unionByName(contenders.withColumn("shared", F.lit(0)))
     counts = pairs.groupBy("src", "dst").agg(F.sum("shared").alias("shared"))
     if large is not None:
         counts = _add_large_baskets(counts, large, min_shared, scratch)
@@ -80,11 +81,9 @@ def _contenders(large: DataFrame, min_shared: int, limit: int) -> DataFrame:
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
     fingerprints = large.groupBy("item").agg(F.struct(*halves).alias("baskets"))
     winners = top_per_group(fingerprints, ["baskets"], ["item"], limit + 1).select("item")
-    partners = lookup(rest, winners, "item", "left_semi")
+    partners = lookup(rest, winners, "item", "left_semi").selectExpr("basket", "item AS other")
 
-    met = tiled_join(
-        rest.select("basket", "item"), partners.select("basket", F.col("item").alias("other")), "basket"
-    )
+    met = tiled_join(rest.select("basket", "item"), partners, "basket")
     return met.where(F.col("item") != F.col("other")).select(
         F.least("item", "other").alias("src"), F.greatest("item", "other").alias("dst")
     )

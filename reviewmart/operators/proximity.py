@@ -84,8 +84,9 @@ def _compare_one_by_one(sites: DataFrame, reach: float, cube_bits: int) -> DataF
 
     described = F.struct("id", "site", "sole", "anchor")
     is_anchor = F.col("site").eqNullSafe(F.col("anchor"))
-    probes = sites.select(described.alias("a"), is_anchor.alias("from_anchor"), touched.alias("cubes"))
-    probes = probes.withColumn("cube", F.explode("cubes")).drop("cubes")
+    probes = sites.select(
+        described.alias("a"), is_anchor.alias("from_anchor"), F.explode(touched).alias("cube")
+    )
     targets = sites.where(~is_anchor).select(described.alias("b"), "cube")
 
     a, b = F.col("a"), F.col("b")
@@ -133,8 +134,9 @@ def _boxes(members: DataFrame, key: list[str], scratch: Scratch) -> DataFrame:
 def _judge(pairs: DataFrame, reach: float) -> DataFrame:
     """Sum the boxes wholly within reach of each box, and name those ``undecided``."""
     a, b = F.col("a"), F.col("b")
-    gaps = [F.greatest(a[x]["low"] - b[x]["high"], b[x]["low"] - a[x]["high"], F.lit(0)) for x in _AXES]
-    spans = [F.greatest(a[x]["high"] - b[x]["low"], b[x]["high"] - a[x]["low"]) for x in _AXES]
+    extents = [(a[axis], b[axis]) for axis in _AXES]
+    gaps = [F.greatest(p["low"] - q["high"], q["low"] - p["high"], F.lit(0)) for p, q in extents]
+    spans = [F.greatest(p["high"] - q["low"], q["high"] - p["low"]) for p, q in extents]
     undecided = F.when(~_within(spans, reach), b["number"])
     return (
         pairs.where(_within(gaps, reach))
@@ -167,7 +169,7 @@ def _count_in_boxes(anchors: DataFrame, reach: float, bits: int, scratch: Scratc
             F.sum(F.when(F.isnull("undecided"), F.col("neighbours"))).alias("neighbours"),
             (F.count("undecided") > 0).alias("to_split"),
         )
-        boxed = lookup(members, boxes, key).select("id", *_AXES, F.col("box.number").alias("parent"))
+        boxed = lookup(members, boxes, key).selectExpr("id", *_AXES, "box.number AS parent")
         levels.append(scratch.save(lookup(boxed, outcomes, "parent")))
         if not verdicts.metrics["undecided"]:
             break

@@ -22,10 +22,10 @@ from reviewmart.sources.warehouse import Warehouse
 STAGES = {
     "bronze": tuple(schemas.BRONZE.values()),
     "silver": schemas.SILVER_TABLES,
-    "dimensions": schemas.DIMENSIONS,
-    "facts": (schemas.BRIDGE, *schemas.FACTS, schemas.INVALID_REVIEW_DATES),
-    "audits": (schemas.DUPLICATE_USERS, schemas.MULTI_REVIEW_BUSINESSES),
+    "star": (*schemas.FACTS, *schemas.DIMENSIONS, schemas.INVALID_REVIEW_DATES),
+    "bridge and audits": (schemas.BRIDGE, schemas.DUPLICATE_USERS, schemas.MULTI_REVIEW_BUSINESSES),
 }
+_AFTER_BRONZE = tuple(STAGES)[1:]
 
 # For each fact, its key and the column whose sum shows lost or doubled rows.
 _CONTROL_COLUMNS = {
@@ -125,7 +125,7 @@ def build_warehouse(
     map_concurrently(spark, load, schemas.SOURCES)
     loaded = (*schemas.RAW.values(), *schemas.BRONZE.values())
     counts = {table.folder: mart.warehouse.completion(table).row_count for table in loaded}
-    counts |= run_stages(mart, ["silver", "dimensions", "facts", "audits"], build_id)
+    counts |= run_stages(mart, _AFTER_BRONZE, build_id)
     publish_summary(mart)
     return counts
 
@@ -167,7 +167,7 @@ def gold_star_schema_build(
     The landed documents are staged as silver tables first, and gold reads those.
     """
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
-    run_stages(mart, ["silver", "dimensions", "facts", "audits"])
+    run_stages(mart, _AFTER_BRONZE)
     built = {table.name: mart.warehouse.read(table) for table in schemas.GOLD_TABLES}
     built[schemas.SUMMARY_VIEW] = publish_summary(mart)
     counts = [
@@ -189,6 +189,7 @@ def warehouse_restart(
     """
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
     build_id = uuid.uuid4().hex
-    run_stages(mart, ["bronze", "silver", "dimensions"], build_id)
+    run_stages(mart, ["bronze", "silver"], build_id)
+    store(mart, schemas.DIMENSIONS, build_id)
     run_stages(mart, build_id=build_id)
     return control_totals(mart.warehouse)

@@ -8,7 +8,7 @@ the dashboard's blank, and so is everything computed from it.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,8 @@ DEFAULT_STAR_THRESHOLD = 4
 
 PLACE_ATTRIBUTES = ("region_name", "state", "city")
 BUSINESS_ATTRIBUTES = (*PLACE_ATTRIBUTES, "category_name", "business_id")
-REVIEW_ATTRIBUTES = ("review_year", "review_yearmonth", "review_date", "stars", "is_elite")
+FACT_ATTRIBUTES = ("review_year", "review_yearmonth", "review_date", "stars")
+REVIEW_ATTRIBUTES = (*FACT_ATTRIBUTES, "is_elite")
 ATTRIBUTES = (*BUSINESS_ATTRIBUTES, *REVIEW_ATTRIBUTES)
 
 # Aggregates over rows of the business fact, each business being once in its group.
@@ -41,7 +42,8 @@ _BUSINESS_FORMULAS = {
     "weighted_score": f"{_HIGH_RATED} * least(1, sum(review_count) / {FULL_WEIGHT_VOLUME})",
 }
 
-# What one review adds to the sums from which all review measures follow, and those measures.
+# What one review adds to the sums from which all review measures follow, and those measures. The
+# counts of users and businesses expect sums that hold each of them once per group.
 _REVIEW_TALLIES = {
     "reviews": "if(selected, 1, 0)",
     "rated": "if(selected AND stars IS NOT NULL, 1, 0)",
@@ -50,13 +52,15 @@ _REVIEW_TALLIES = {
     "votes": "if(selected, useful, NULL)",
     "engaging": "if(stars >= threshold, 1, 0)",
 }
-_AUTHORS = "nullif(count({once} if(reviews > 0, user_id, NULL)), 0)"
+_USER_COUNTS = {
+    "active_users": "nullif(count_if(reviews > 0), 0)",
+    "users_reviewed": "nullif(count_if(reviews > 0), 0)",
+    "engaged_users": "nullif(count_if(engaging > 0 AND has_profile), 0)",
+}
 _REVIEW_FORMULAS = {
     "review_count": "nullif(sum(reviews), 0)",
-    "active_users": _AUTHORS,
-    "users_reviewed": _AUTHORS,
-    "engaged_users": "nullif(count({once} if(engaging > 0 AND has_profile, user_id, NULL)), 0)",
-    "reviewed_businesses": "nullif(count({once} if(reviews > 0, business_id, NULL)), 0)",
+    **_USER_COUNTS,
+    "reviewed_businesses": "nullif(count_if(reviews > 0), 0)",
     "avg_stars": "try_divide(sum(star_total), sum(rated))",
     "useful_votes": "sum(votes)",
     "high_share": "try_divide(sum(high), sum(reviews))",
@@ -64,13 +68,7 @@ _REVIEW_FORMULAS = {
 
 BUSINESS_MEASURES = tuple(_BUSINESS_FORMULAS)
 MEASURES = (*BUSINESS_MEASURES, *_REVIEW_FORMULAS)
-HEADLINE_MEASURES = (
-    *BUSINESS_MEASURES,
-    "review_count",
-    "active_users",
-    "users_reviewed",
-    "engaged_users",
-)
+HEADLINE_MEASURES = (*BUSINESS_MEASURES, "review_count", *_USER_COUNTS)
 
 Filters = Mapping[str, Collection]
 Conditions = Sequence[tuple[str, Collection]]
@@ -134,15 +132,19 @@ def evaluate(
     _require_known("measures", measures, MEASURES)
     _require_known("attributes", [*by, *context.slicers, *context.cross_filters], ATTRIBUTES)
 
-    parts = []
-    if of_businesses := [name for name in measures if name in BUSINESS_MEASURES]:
-        parts.append(_evaluate_businesses(mart, of_businesses, by, context))
-    if of_reviews := [name for name in measures if name not in BUSINESS_MEASURES]:
+    of_businesses = [name for name in measures if name in BUSINESS_MEASURES]
+    of_reviews = [name for name in measures if name not in BUSINESS_MEASURES]
+    parts = [_evaluate_businesses(mart, of_businesses, by, context)] if of_businesses else []
+    if "reviewed_businesses" in measures and _USER_COUNTS.keys() & measures:
+        # Sums cannot be per user and per business at once.
+        of_reviews.remove("reviewed_businesses")
+        parts.append(_evaluate_reviews(mart, ["reviewed_businesses"], by, context))
+    if of_reviews:
         parts.append(_evaluate_reviews(mart, of_reviews, by, context))
-    result = parts[0]
-    if len(parts) == 2:
-        stacked = result.unionByName(parts[1], allowMissingColumns=True)
-        result = stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in measures))
+
+    result = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if len(parts) > 1:
+        result = result.groupBy(*by).agg(*(F.max(name).alias(name) for name in measures))
     if "engaged_users" in measures and "stars" in by:
         result = _with_engaged_across_stars(mart, result.drop("engaged_users"), by, context)
     return result.select(*by, *measures)
@@ -182,11 +184,17 @@ def _business_groups(mart: Mart, by: Sequence[str], context: FilterContext) -> D
     return groups.drop(*only_filtered).distinct() if only_filtered else groups
 
 
-def _selected_reviews(mart: Mart, by: Sequence[str], conditions: Conditions) -> DataFrame:
-    reviews = mart[schemas.FACT_REVIEW]
-    if "is_elite" in (*by, *(name for name, _ in conditions)):
-        reviews = lookup(reviews, relations.user_status(mart), "user_id", "left")
-    return reviews.where(_matches(conditions))
+def _with_profiles(mart: Mart, context: FilterContext, rows: DataFrame) -> DataFrame:
+    """Add is_elite and has_profile to rows with a user_id, and keep the selected users."""
+    joined = lookup(rows, relations.user_status(mart), "user_id", "left")
+    selected = joined.where(_matches(context.on(["is_elite"])))
+    return selected.withColumn("has_profile", F.isnotnull("is_elite"))
+
+
+def _selected_reviews(mart: Mart, by: Sequence[str], context: FilterContext) -> DataFrame:
+    reviews = mart[schemas.FACT_REVIEW].where(_matches(context.on(FACT_ATTRIBUTES)))
+    by_status = "is_elite" in by or context.on(["is_elite"])
+    return _with_profiles(mart, context, reviews) if by_status else reviews
 
 
 def _evaluate_businesses(
@@ -201,7 +209,7 @@ def _evaluate_businesses(
     # Both facts have a column "stars", so review attributes travel in a struct.
     of_reviews = [name for name in by if name in REVIEW_ATTRIBUTES]
     if of_reviews or replace(context, slicers={}).on(REVIEW_ATTRIBUTES):
-        reviews = _selected_reviews(mart, by, context.on(REVIEW_ATTRIBUTES))
+        reviews = _selected_reviews(mart, by, context)
         reviewed = reviews.select("business_id", *of_reviews).distinct()
         packed = reviewed.select("business_id", F.struct(*of_reviews).alias("review"))
         rows = lookup(rows, packed, "business_id")
@@ -209,49 +217,54 @@ def _evaluate_businesses(
     return rows.groupBy(*keys).agg(*business_measures(measures))
 
 
-def _evaluate_reviews(
-    mart: Mart, measures: Sequence[str], by: Sequence[str], context: FilterContext
-) -> DataFrame:
-    groups = _business_groups(mart, by, context)
-    needs_profile = "engaged_users" in measures or "is_elite" in by or context.on(["is_elite"])
-    ids = []
-    if groups is not None or "reviewed_businesses" in measures:
-        ids.append("business_id")
-    if needs_profile or {"active_users", "users_reviewed"} & set(measures):
-        ids.append("user_id")
-
-    # Engaged users replace a star filter by their threshold, so with them it only marks rows.
-    own = [name for name in REVIEW_ATTRIBUTES if name != "is_elite"]
-    marking = ["stars"] if "engaged_users" in measures else []
+def _tallied_reviews(mart: Mart, context: FilterContext, for_engaged_users: bool) -> DataFrame:
+    """The selected reviews, each with what it adds to the tallies.
+
+    Engaged users replace a star filter by their threshold, so for them that filter only marks rows.
+    """
+    marking = {"stars"} if for_engaged_users else set()
     marks = {
         "selected": _matches(context.on(marking)),
         "threshold": F.lit(selected_threshold(context.thresholds)),
     }
-    grain = [*ids, *(name for name in by if name in own)]
-    rows = (
+    return (
         mart[schemas.FACT_REVIEW]
-        .where(_matches(context.on(set(own) - set(marking))))
+        .where(_matches(context.on(set(FACT_ATTRIBUTES) - marking)))
         .withColumns(marks)
-        .selectExpr(*grain, *(f"{tally} AS {name}" for name, tally in _REVIEW_TALLIES.items()))
+        .selectExpr("*", *(f"{tally} AS {name}" for name, tally in _REVIEW_TALLIES.items()))
     )
 
-    # With one id, summing before the join leaves that id once per group, and a plain count will do.
-    # With both ids there would be hardly fewer rows than reviews.
-    if len(ids) == 1:
+
+def _evaluate_reviews(
+    mart: Mart, measures: Sequence[str], by: Sequence[str], context: FilterContext
+) -> DataFrame:
+    joins = {}
+    if (groups := _business_groups(mart, by, context)) is not None:
+        how = "left" if context.keep_orphans and not context.on(BUSINESS_ATTRIBUTES) else "inner"
+        joins["business_id"] = partial(lookup, dimension=groups, on="business_id", how=how)
+    if "engaged_users" in measures or "is_elite" in by or context.on(["is_elite"]):
+        joins["user_id"] = partial(_with_profiles, mart, context)
+
+    # Reviews are summed per user or per business before the join on that id. Its hottest value then
+    # enters the join as a few rows, and a plain count of rows is a distinct count of the id.
+    if _USER_COUNTS.keys() & measures:
+        summed_by = "user_id"
+    elif "reviewed_businesses" in measures:
+        summed_by = "business_id"
+    else:
+        summed_by = next(iter(joins), None)
+    last_join = joins.pop(summed_by, None)
+
+    rows = _tallied_reviews(mart, context, "engaged_users" in measures)
+    for join in joins.values():
+        rows = join(rows)
+    if summed_by:
+        grain = [name for name in rows.columns if name == summed_by or name in by]
         rows = rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in _REVIEW_TALLIES))
-    once = "" if len(ids) == 1 else "DISTINCT"
-
-    if groups is not None:
-        keep_orphans = context.keep_orphans and not context.on(BUSINESS_ATTRIBUTES)
-        rows = lookup(rows, groups, "business_id", "left" if keep_orphans else "inner")
-    if needs_profile:
-        rows = (
-            lookup(rows, relations.user_status(mart), "user_id", "left")
-            .withColumn("has_profile", F.isnotnull("is_elite"))
-            .where(_matches(context.on(["is_elite"])))
-        )
-    formulas = (f"{_REVIEW_FORMULAS[name].format(once=once)} AS {name}" for name in measures)
-    return rows.groupBy(*by).agg(*map(F.expr, formulas))
+    if last_join:
+        rows = last_join(rows)
+    formulas = (F.expr(f"{_REVIEW_FORMULAS[name]} AS {name}") for name in measures)
+    return rows.groupBy(*by).agg(*formulas)
 
 
 def _with_engaged_across_stars(

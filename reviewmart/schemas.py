@@ -225,7 +225,12 @@ FACT_REVIEW = Table(
     Partitioning("review_yearmonth"),
 )
 
-INVALID_REVIEW_DATES = Table("quarantine", "invalid_review_dates", REVIEW.columns)
+# Silver keeps these reviews whole. Copying their texts would mean scanning all texts once more.
+INVALID_REVIEW_DATES = Table(
+    "quarantine",
+    "invalid_review_dates",
+    {name: kind for name, kind in REVIEW.columns.items() if name != "text"},
+)
 DUPLICATE_USERS = Table("audit", "duplicate_users", {"user_id": "string", "row_count": "bigint"})
 MULTI_REVIEW_BUSINESSES = Table(
     "audit", "multi_review_businesses", {"business_id": "string", "row_count": "bigint"}

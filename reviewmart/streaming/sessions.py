@@ -105,8 +105,8 @@ def add_postings(warehouse: Warehouse, postings: DataFrame) -> None:
     with Scratch(warehouse.spark, "sessions") as scratch:
         days = scratch.save(_days_within_gap(postings), months=months)
         stored = warehouse.read(SESSIONS, [*days.metrics["months"], _CROSSING])
-        stale = lookup(stored.select(*span, session_days), days.rows, _USER_DAY, "left_semi")
-        stale = scratch.save(stale.select(*span).distinct().select("*", session_days), months=months)
+        hit = lookup(stored.select(*span, session_days), days.rows, _USER_DAY, "left_semi")
+        stale = scratch.save(hit.select(*span).distinct().select("*", session_days), months=months)
 
         touched = {*days.metrics["months"], *stale.metrics["months"]}
         logged = warehouse.read(POSTINGS, touched)

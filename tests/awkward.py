@@ -29,7 +29,7 @@ _DATES = (
     "",
     None,
 )
-_CATEGORIES = ("A, B ,C", "A,", "SMALL, small", "\tA, B ", "Café, CAFÉ", ",", "", None)
+_CATEGORIES = ("A, B ,C", "A,", "SMALL, small", "\tA,\u00a0B\u2003", "Café, CAFÉ", ",", "", None)
 _HOURS = (
     '{"Sunday":"22:30-2:0","Monday":"0:0-0:0"}',
     '{"Monday":"9:5-9:55","Friday":"24:0-3:0","monday":"1:0-5:0","Tuesday":5}',

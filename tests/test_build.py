@@ -19,6 +19,7 @@ from tests.compare import assert_rows, run_sql
 from tests.runs import JOBS, plan_of, started
 
 CUT_OFF_LINE = '{"review_id": "r9", "text": "cut o'
+HOURS = {"Monday": "8:0-9:0"}
 SUMMARY = [("b1", "Café", "Alm", "AA", 2, 3.0, 2)]
 
 
@@ -27,14 +28,14 @@ def _write_export(folder: Path, *more_review_lines: str) -> str:
         return "".join(f"{json.dumps(document)}\n" for document in documents)
 
     folder.mkdir(exist_ok=True)
-    cafe = business("b1", name="Café", state=" aa", categories="Tea, tea", hours={"Monday": "8:0-9:0"})
+    cafe = business("b1", name="Café", state=" aa", categories="Tea, tea", hours=HOURS)
     (folder / "business.json").write_text(ndjson(cafe, business("b2", is_open=0)))
     reviews = ndjson(review("r1"), review("old", date="2019-01-01 00:00:00"))
     (folder / "review-1.json").write_text("\n".join([reviews, "  ", *more_review_lines]))
     packed = gzip.compress(ndjson(review("r2", stars=2, date="2022-01-01 00:00:00")).encode())
     (folder / "review-2.json.gz").write_bytes(packed)
     (folder / "user.json").write_text(ndjson(user("u1", member_since=None, joined="2021-5-1")))
-    states = '﻿Name,Abbreviation,Region\r\n"Alm, Upper",AA,North\r\nShort,BB\r\n'
+    states = '\ufeffName,Abbreviation,Region\r\n"Alm, Upper",AA,North\r\nShort,BB\r\n'
     (folder / "states.csv").write_bytes(states.encode())
     return str(folder)
 
@@ -54,7 +55,7 @@ def test_export_files_reach_the_star_schema(spark, built):
     assert_rows(built.read(schemas.BRIDGE), [("b1", 1), ("b1", 1)])
     assert_rows(built.read(schemas.DIM_USER), [("u1", "Kim", date(2021, 5, 1), "", "None")])
     hours = built.read(schemas.BRONZE[schemas.BUSINESS]).first().hours
-    assert json.loads(hours) == {"Monday": "8:0-9:0"}
+    assert json.loads(hours) == HOURS
 
 
 def test_all_facts_are_dated_by_the_day_of_the_run(built):

@@ -47,20 +47,23 @@ CASES = {
     ),
     "clean_category": (
         text.clean_category,
-        {"\t Café ": "café", " A  B　": "a  b", "İ": "i̇", " ": ""},
+        {"\t Café\u00a0": "café", "\u2003A  B\u3000": "a  b", "İ": "i\u0307", " ": ""},
     ),
     "words": (
         text.words,
         {
             "Don't STOP—naïve x2y 🙂": ["don", "t", "stop", "naïve", "x", "y"],
-            "İyi  Привет\n好": ["i̇yi", "привет", "好"],
+            "İyi  Привет\n好": ["i\u0307yi", "привет", "好"],
             "!?": [],
             None: [],
         },
     ),
     "list_length": (profiles.list_length, {"": 1, "None": 1, "é, b": 2, ",,": 3, None: None}),
     "list_items": (profiles.list_items, {"a, b ,": ["a", "b", ""], "\ta": ["\ta"], None: None}),
-    "is_filled": (profiles.is_filled, {"2019": True, "None": True, " ": True, "": False, None: False}),
+    "is_filled": (
+        profiles.is_filled,
+        {"2019": True, "None": True, " ": True, "": False, None: False},
+    ),
     "one_json_object": (
         lambda line: records.parse_json_object(line, {"a": "string"}).isNotNull(),
         {

@@ -1,4 +1,4 @@
-"""Stored tables under changes that come in several batches, out of order, twice or after a crash."""
+"""Stored tables under changes that come in batches, out of order, twice or after a crash."""
 
 from datetime import date, datetime
 from pathlib import Path

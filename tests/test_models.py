@@ -39,7 +39,8 @@ def test_every_job_without_sql_has_a_test_here():
 
 def _network(data_dir):
     """Whether each user is elite, and each user's friends."""
-    profiles = select(data_dir, "SELECT user_id, elite, friends FROM raw_users WHERE user_id NOTNULL")
+    identified = "SELECT user_id, elite, friends FROM raw_users WHERE user_id NOTNULL"
+    profiles = select(data_dir, identified)
     elite = defaultdict(bool)
     for user_id, years, _ in profiles:
         elite[user_id] |= bool(years)
@@ -94,7 +95,8 @@ def test_bias_adjusted_ratings(data_dir, rows_of):
 def test_approx_active_users(data_dir, rows_of):
     exact = select(
         data_dir,
-        """SELECT ['region_year', 'region', 'year', 'total'][grouping(region_name, review_year) + 1],
+        """SELECT ['region_year', 'region', 'year', 'total']
+                      [grouping(region_name, review_year) + 1],
                   region_name, review_year, count(DISTINCT user_id) AS users
            FROM kept_reviews JOIN business_regions USING (business_id)
            GROUP BY CUBE (region_name, review_year) HAVING users > 0""",

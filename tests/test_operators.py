@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, groupby, permutations
 
 import pytest
@@ -44,7 +45,7 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows = session.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
     sizes = rows.groupBy("key").count()
-    joined = joins.lookup(rows, sizes, "key").groupBy("key").agg(F.max(F.col("id") * F.col("count")))
+    joined = joins.lookup(rows, sizes, "key").groupBy("key").agg(F.expr("max(id * count)"))
     assert len(joined.collect()) == 5000
     assert "skew=true" in plan_of(joined)
 
@@ -120,7 +121,8 @@ def test_pairs_are_counted_in_small_and_large_baskets(spark, baskets):
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_top_overlaps_are_exact_without_expanding_large_baskets(spark, baskets, min_shared):
     partners = defaultdict(list)
-    for (src, dst), count in Counter(p for items in baskets for p in permutations(items, 2)).items():
+    shared = Counter(pair for items in baskets for pair in permutations(items, 2))
+    for (src, dst), count in shared.items():
         if count >= min_shared:
             partners[src].append((-count, dst))
     expected = [
@@ -153,7 +155,8 @@ def _links(spark, pairs):
 
 
 def test_components_follow_a_long_chain(spark):
-    pairs = [(n, n + 1) for n in range(300)] + [(500, n) for n in range(500, 540)] + [(900, 901)] * 2
+    chain, star = [(n, n + 1) for n in range(300)], [(500, n) for n in range(500, 540)]
+    pairs = [*chain, *star, (900, 901), (901, 900)]
     members = defaultdict(set)
     for node, component in graph.connected_components(_links(spark, pairs)).collect():
         members[component].add(node)
@@ -167,27 +170,30 @@ def hub_pairs(chance):
     return spokes + [(n, chance.randrange(n)) for n in range(25, 60)] + [(70, 71)]
 
 
-def test_nearest_origins_pass_through_a_split_hub(spark, hub_pairs):
-    origins = [9, 4, 55, 99]
-    expected = brute_force.nearest(brute_force.graph_of(hub_pairs), origins)
+def test_nearest_origins_pass_through_a_split_hub_and_along_a_tail(spark, hub_pairs):
+    pairs, origins = [*hub_pairs, (1, 80), *((n, n + 1) for n in range(80, 88))], [9, 4, 55, 99]
+    expected = brute_force.nearest(brute_force.graph_of(pairs), origins)
     starts = frame(spark, "node bigint", [(node,) for node in origins])
-    found = graph.nearest_origins(_links(spark, hub_pairs), starts, links_per_part=5)
+    found = graph.nearest_origins(_links(spark, pairs), starts, links_per_part=5)
     assert {row.node: (row.hops, row.origin) for row in found.collect()} == expected
 
 
-def _rank_equations(spark, pairs):
+def _solve_for_ranks(spark, pairs, tolerance, max_steps):
     links = _links(spark, pairs)
     degrees = links.groupBy("src").count().toDF("node", "diagonal")
-    return degrees.withColumn("target", F.lit(0.15)), links.withColumn("weight", F.lit(-0.85))
+    with graph.messenger(links.withColumn("weight", F.lit(0.85)), links_per_part=5) as send:
+        equations = degrees.withColumn("target", F.lit(0.15))
+        coupling = partial(linear.weighted_sums, send)
+        return linear.solve_symmetric(equations, coupling, tolerance, max_steps)
 
 
 def test_solver_reaches_its_tolerance_with_a_split_hub(spark, hub_pairs):
     neighbours = brute_force.graph_of(hub_pairs)
-    solved = linear.solve_symmetric(*_rank_equations(spark, hub_pairs), 0.0015, links_per_part=5)
+    solved = _solve_for_ranks(spark, hub_pairs, tolerance=0.0015, max_steps=30)
     ranks = {node: value * len(neighbours[node]) for node, value in solved.collect()}
     assert ranks == pytest.approx(brute_force.page_rank(neighbours), rel=0.01)
 
 
 def test_solver_fails_rather_than_return_an_unfinished_solution(spark, hub_pairs):
     with pytest.raises(NotConvergedError):
-        linear.solve_symmetric(*_rank_equations(spark, hub_pairs), 1e-9, max_steps=1)
+        _solve_for_ranks(spark, hub_pairs, tolerance=1e-9, max_steps=1)

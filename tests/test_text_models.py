@@ -12,18 +12,19 @@ from tests.builders import frame
 def test_negation_is_learned_and_the_end_of_a_long_text_counts(spark):
     examples = [(5.0, "good"), (1.0, "not good"), (1.0, "bad"), (5.0, "not bad"), (3.0, None)]
     training = frame(spark, "stars double, review_text string", examples * 40)
-    filler = "and so on " * 3000
-    texts = ["Good!", "NOT good", "bad", "not bad", f"{filler}not bad", f"{filler}not good", "", None]
+    ends_well, ends_badly = ("and so on " * 3000 + end for end in ("not bad", "not good"))
+    texts = ["Good!", "NOT good", "bad", "not bad", ends_well, ends_badly, "", None]
     unseen = frame(spark, "review_text string", [(text,) for text in texts])
     stars = dict(predict_stars(training, unseen).collect())
     assert min(stars["Good!"], stars["not bad"]) > 4 and max(stars["NOT good"], stars["bad"]) < 2
-    assert stars[f"{filler}not bad"] > stars[f"{filler}not good"] + 1
+    assert stars[ends_well] > stars[ends_badly] + 1
     assert stars[""] == stars[None]
 
 
 def test_planted_topics_are_told_apart(spark):
     chance = random.Random(3)
-    themes = {theme: [theme + a + b for a in "abcdef" for b in "abcdefgh"] for theme in ("car", "tea")}
+    endings = [first + second for first in "abcdef" for second in "abcdefgh"]
+    themes = {theme: [theme + ending for ending in endings] for theme in ("car", "tea")}
     texts = [(theme, " ".join(chance.sample(themes[theme], 7))) for theme in [*themes] * 1000]
     mixed, names = learn_topics(frame(spark, "theme string, review_text string", texts), 2)
     hits = [names[np.argmax(shares)].startswith(theme) for theme, shares in mixed.collect()]
