@@ -1,6 +1,6 @@
 """How users engage: cohorts, activity over time and elite years."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
@@ -13,50 +13,67 @@ from reviewmart.layers.mart import Mart
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the users who first reviewed in a month that review again some months later."""
     reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW]
-    # Both windows hold one row per month, however many reviews a user or users a cohort has.
-    first_month = F.min("review_yearmonth").over(Window.partitionBy("user_id"))
+    # The set and the window hold one entry per month, however many reviews or users there are.
+    users = reviews.groupBy("user_id").agg(F.collect_set("review_yearmonth").alias("months"))
     at_start = F.first("active_users").over(Window.partitionBy("cohort").orderBy("months_later"))
-    months_later = month_number("review_yearmonth") - month_number("cohort")
+    months_later = month_number("month") - month_number("cohort")
     return (
-        reviews.select("user_id", "review_yearmonth")
-        .distinct()
-        .withColumn("cohort", first_month)
-        .groupBy("cohort", months_later.alias("months_later"))
+        users.select(F.array_min("months").alias("cohort"), "months")
+        .select("cohort", F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_users"))
+        .select("cohort", months_later.alias("months_later"), "active_users")
         .withColumn("cohort_size", at_start)
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
+def _longest_gap(days: Column) -> Column:
+    """The greatest difference between neighbours in a sorted array of days."""
+    gaps = F.transform(days, lambda day, index: F.datediff(day, F.get(days, index - 1)))
+    return F.array_max(gaps)
+
+
+def _longest_month_streak(days: Column) -> Column:
+    """The longest run of calendar months that each occur in a sorted array of days."""
+
+    def progress(month: Column, streak: Column, longest: Column) -> Column:
+        return F.struct(month.alias("month"), streak.alias("streak"), longest.alias("longest"))
+
+    def advance(so_far: Column, month: Column) -> Column:
+        streak = F.when(month == so_far["month"] + 1, so_far["streak"] + 1).otherwise(1)
+        return progress(month, streak, F.greatest(streak, so_far["longest"]))
+
+    months = F.array_distinct(F.transform(days, lambda day: F.year(day) * 12 + F.month(day)))
+    return F.aggregate(months, progress(F.lit(0), F.lit(0), F.lit(0)), advance)["longest"]
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's volume, breadth, first and last day, longest pause and longest run of months."""
     reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW]
-    breadth = reviews.groupBy("user_id").agg(
-        F.count("*").alias("review_count"), F.count_distinct("business_id").alias("businesses")
+    # The sets hold one entry per calendar day, however many reviews a user has.
+    per_business = reviews.groupBy("user_id", "business_id").agg(
+        F.count("*").alias("reviews"), F.collect_set("review_date").alias("days")
     )
-
-    # The window holds one row per day, however many reviews a user has.
-    in_order = Window.partitionBy("user_id").orderBy("review_date")
-    month = F.col("month")
-    continues = (month - F.col("month_before") <= 1).eqNullSafe(True)
-    days = (
-        reviews.select("user_id", "review_date")
-        .distinct()
-        .withColumn("month", F.year("review_date") * 12 + F.month("review_date"))
-        .select(
-            "*",
-            F.datediff("review_date", F.lag("review_date").over(in_order)).alias("gap"),
-            F.lag(month).over(in_order).alias("month_before"),
+    is_first, days = F.col("index") == 0, F.col("days")
+    users = (
+        per_business.select("user_id", "reviews", F.posexplode(days).alias("index", "day"))
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.when(is_first, F.col("reviews"))).alias("review_count"),
+            F.count_if(is_first).alias("businesses"),
+            F.sort_array(F.collect_set("day")).alias("days"),
         )
-        .withColumn("streak", month - F.max(F.when(~continues, month)).over(in_order) + 1)
     )
-    rhythm = days.groupBy("user_id").agg(
-        F.min("review_date").alias("first_date"),
-        F.max("review_date").alias("last_date"),
-        F.max("gap").cast("bigint").alias("longest_gap_days"),
-        F.max("streak").cast("bigint").alias("longest_month_streak"),
+    return users.select(
+        "user_id",
+        "review_count",
+        "businesses",
+        F.array_min(days).alias("first_date"),
+        F.array_max(days).alias("last_date"),
+        _longest_gap(days).cast("bigint").alias("longest_gap_days"),
+        _longest_month_streak(days).cast("bigint").alias("longest_month_streak"),
     )
-    return breadth.join(rhythm, "user_id")
 
 
 def elite_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:

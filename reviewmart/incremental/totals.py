@@ -67,13 +67,10 @@ def refresh_totals(warehouse: Warehouse, feed: DataFrame, cutoff: str) -> None:
     with Scratch(warehouse.spark, "totals") as scratch:
         touched = scratch.save(affected.select("business_id").dropna().distinct()).rows
         latest = latest_changes(log, ["review_id"]).select(*starting.columns)
-
-        def of_touched(reviews: DataFrame) -> DataFrame:
-            return lookup(reviews, touched, "business_id", "left_semi")
-
-        unchanged = lookup(of_touched(starting), latest, "review_id", "left_anti")
-        totals = scratch.save(gold.review_totals(unchanged.union(of_touched(latest)))).rows
-        warehouse.merge(TOTALS, touched, totals)
+        current = lookup(starting, latest, "review_id", "left_anti").union(latest)
+        # If few businesses are touched, Spark moves this filter down to the scan.
+        totals = lookup(gold.review_totals(current), touched, "business_id", "left_semi")
+        warehouse.merge(TOTALS, touched, scratch.save(totals).rows)
 
 
 def business_summary_refresh(

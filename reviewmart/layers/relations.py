@@ -30,14 +30,20 @@ def with_region(mart: Mart, rows: DataFrame) -> DataFrame:
     return lookup(rows, state_regions(mart), "state", "left")
 
 
+def _identified_businesses(mart: Mart) -> DataFrame:
+    return mart[schemas.SILVER_BUSINESS].where(gold.has_ids(schemas.BUSINESS))
+
+
 def business_places(mart: Mart, attributes: Sequence[str]) -> DataFrame:
     """Each business once per distinct value of some of region_name, state and city."""
-    places = mart[schemas.DIM_BUSINESS]
-    if "region_name" not in attributes:
-        return places.select("business_id", *attributes).distinct()
-    finer = ["state", "city"] if "city" in attributes else ["state"]
-    located = with_region(mart, business_places(mart, finer)).select("business_id", *attributes)
-    return located if "state" in attributes else located.distinct()
+    if mart.warehouse.has(schemas.DIM_BUSINESS):
+        places = mart[schemas.DIM_BUSINESS]
+    else:
+        # Deriving the dimension first would remove repeats twice.
+        places = _identified_businesses(mart)
+    if "region_name" in attributes:
+        places = with_region(mart, places)
+    return places.select("business_id", *attributes).distinct()
 
 
 def business_categories(mart: Mart) -> DataFrame:
@@ -46,8 +52,7 @@ def business_categories(mart: Mart) -> DataFrame:
         pairs = lookup(mart[schemas.BRIDGE], mart[schemas.DIM_CATEGORY], "category_id")
     else:
         # Numbering the categories only to look their names up again would be wasted work.
-        businesses = mart[schemas.SILVER_BUSINESS].where(gold.has_ids(schemas.BUSINESS))
-        pairs = gold.category_mentions(businesses)
+        pairs = gold.category_mentions(_identified_businesses(mart))
     return pairs.select("business_id", "category_name").distinct()
 
 

@@ -14,7 +14,7 @@ def lookup(
     Nothing is hinted: Spark broadcasts the dimension if it is small enough and shuffles otherwise.
     Adaptive execution then splits an oversized partition over many tasks, but only if the join has
     its two shuffles to itself, and not when an aggregation before or after it shares one. Null-safe
-    equality partitions by other expressions than a grouping does, so no shuffle is ever shared.
+    equality partitions by other expressions than a grouping does, so they never do.
 
     A null key therefore matches a null key. ``how`` is inner, left, left_semi or left_anti.
     """

@@ -45,9 +45,11 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows in order, without gaps, in a new first column."""
     sliced = sort_into_slices(rows, order)
-    sizes = sliced.groupBy("slice").agg(F.count("*").alias("size"), F.min("ordinal").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("slice")) - F.col("size")
     # One row per shuffle partition, however large the table is.
-    shifts = F.broadcast(sizes.select("slice", (rows_before - F.col("first")).alias("shift")))
-    number = F.col("ordinal") + F.col("shift") + start
-    return sliced.join(shifts, "slice").select(number.alias(name), *rows.columns)
+    slices = sliced.groupBy("slice").agg(F.min("ordinal"), F.count("*")).collect()
+    shifts, next_number = [], start
+    for number, first_ordinal, size in sorted(slices):
+        shifts += [0] * (number - len(shifts)) + [next_number - first_ordinal]
+        next_number += size
+    shift = f"cast(array({', '.join(map(str, shifts))}) AS array<bigint>)[slice]"
+    return sliced.select(F.expr(f"ordinal + {shift}").alias(name), *rows.columns)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
@@ -13,9 +13,11 @@ from reviewmart.operators.joins import lookup
 from reviewmart.schemas import Source
 
 
-def _share_of_total(count: str) -> Column:
-    """A count divided by its total, for results that have a fixed handful of rows."""
-    return F.col(count) / F.sum(count).over(Window.partitionBy())
+def _with_shares(groups: DataFrame, count: str) -> DataFrame:
+    """Add each count's share of the total, to a result that has a fixed handful of rows."""
+    packed = groups.agg(F.collect_list(F.struct("*")).alias("rows"), F.sum(count).alias("total"))
+    unpacked = packed.select(F.inline("rows"), "total")
+    return unpacked.withColumn("share", F.col(count) / F.col("total")).drop("total")
 
 
 def audit_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def audit_unparsed_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("other")
     )
     forms = users.groupBy(form.alias("date_form")).agg(F.count("*").alias("user_rows"))
-    return forms.withColumn("share", _share_of_total("user_rows"))
+    return _with_shares(forms, "user_rows")
 
 
 def audit_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def audit_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = per_user.groupBy("business_status", "user_status").agg(
         F.sum("count").alias("review_count")
     )
-    return pairs.withColumn("share", _share_of_total("review_count"))
+    return _with_shares(pairs, "review_count")
 
 
 def audit_stated_totals(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:

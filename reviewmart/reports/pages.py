@@ -1,10 +1,12 @@
 """The data behind the dashboard's pages: headline, regions, categories, elite users and trend."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
-from reviewmart.functions.ratings import mean_stars, star_tallies, summed_tallies
+from reviewmart.functions.ratings import mean_stars, star_tallies
 from reviewmart.layers import relations
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
@@ -152,34 +154,56 @@ def elite_business_popularity(spark: SparkSession, data_dir: str, days: int = 90
 def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, active users, first-time users and mean stars per month."""
     reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW]
-    month = ["review_year", "review_yearmonth"]
-    user_months = reviews.groupBy("user_id", *month).agg(*star_tallies())
-    # The window holds one row per month, however many reviews a user has.
-    nth_month = F.row_number().over(Window.partitionBy("user_id").orderBy("review_yearmonth"))
-    return (
-        user_months.withColumn("is_first", nth_month == 1)
-        .groupBy(*month)
-        .agg(
-            *summed_tallies(),
-            F.count("*").alias("active_users"),
-            F.count_if("is_first").alias("new_users"),
+    # The set holds one entry per month, however many reviews a user has.
+    users = (
+        reviews.groupBy("user_id")
+        .agg(F.sort_array(F.collect_set("review_yearmonth")).alias("months"))
+        .select(F.posexplode("months").alias("nth", "review_yearmonth"))
+        .groupBy("review_yearmonth")
+        .agg(F.count("*").alias("active_users"), F.count_if(F.col("nth") == 0).alias("new_users"))
+    )
+    totals = reviews.groupBy("review_yearmonth").agg(
+        F.min("review_year").alias("review_year"), *star_tallies()
+    )
+    return totals.join(users, "review_yearmonth").select(
+        "review_year", "review_yearmonth", "review_count", "active_users", "new_users", mean_stars()
+    )
+
+
+def _slicer_positions(cell: Column) -> Column:
+    """The four positions of the two slicers that show the reviews of one year and star value."""
+    positions = (
+        F.struct(
+            F.lit(all_years).alias("all_years"),
+            F.lit(all_stars).alias("all_stars"),
+            F.when(F.lit(not all_years), cell["review_year"]).alias("review_year"),
+            F.when(F.lit(not all_stars), cell["stars"]).alias("stars"),
         )
-        .select(*month, "review_count", "active_users", "new_users", mean_stars())
+        for all_years, all_stars in product((False, True), repeat=2)
     )
+    return F.array(*positions)
 
 
 def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review measures for every position of the year and star slicers, "all" included.
 
-    Distinct counts cannot be added up afterwards, so each position is computed exactly.
+    Distinct counts cannot be added up, and a cube would shuffle every id once per position. Instead
+    each id is shuffled with the few cells, of one year and star value, in which it occurs. Ids with
+    the same cells are counted together, and only then spread over the positions.
     """
     reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW]
-    totals = reviews.cube("review_year", "stars").agg(
-        (F.grouping("review_year") == 1).alias("all_years"),
-        (F.grouping("stars") == 1).alias("all_stars"),
-        F.count("*").alias("review_count"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.count_distinct("business_id").alias("reviewed_businesses"),
+    cell = F.struct("review_year", "stars")
+    counted_ids = {"active_users": "user_id", "reviewed_businesses": "business_id"}
+    counts = reviews.groupBy("review_year", "stars").agg(F.count("*").alias("review_count"))
+    counts = counts.select(F.array(cell).alias("cells"), "review_count")
+    for name, key in counted_ids.items():
+        ids = reviews.groupBy(key).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        alike = ids.groupBy("cells").agg(F.count("*").alias(name))
+        counts = counts.unionByName(alike, allowMissingColumns=True)
+
+    positions = F.array_distinct(F.flatten(F.transform("cells", _slicer_positions)))
+    return (
+        counts.select("*", F.inline(positions))
+        .groupBy("all_years", "all_stars", "review_year", "stars")
+        .agg(*(F.sum(name).alias(name) for name in ("review_count", *counted_ids)))
     )
-    keys = ["all_years", "all_stars", "review_year", "stars"]
-    return totals.select(*keys, "review_count", "active_users", "reviewed_businesses")
