@@ -5,7 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 _STANDARD_CSV = {"escape": '"'}
 _QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"'
 _END_MARK = "_end_of_text"
@@ -29,8 +33,9 @@ def parse_json_object(text: Column, fields: Mapping[str, str] | None = None) ->
     With ``fields`` the result is a struct of those members, without it a map of all members to
     variants. Declare fields as "string" or "variant", the two types that accept any value.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed inside an
-    array, followed by a mark that holds its own hash, and counts only if the mark comes second.
+    ``from_json`` ignores whatever follows the first value, and can read on after a broken string.
+    The text is therefore parsed inside an array, followed by a mark that holds its own hash, and
+    counts only if nothing was flawed and the mark comes second.
     """
     if fields is None:
         element = "map<string, variant>"
@@ -38,14 +43,15 @@ def parse_json_object(text: Column, fields: Mapping[str, str] | None = None) ->
         members = {**fields, _END_MARK: "bigint"}
         element = "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
     mark = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
-    parsed = F.from_json(framed, f"array<{element}>", _STANDARD_JSON)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]}"))
+    parsed = F.from_json(framed, f"items array<{element}>, flawed string", _STANDARD_JSON)
 
-    def first_if_marked(values: Column) -> Column:
-        return F.when(F.get(values, 1)[_END_MARK].try_cast("bigint") == mark, F.get(values, 0))
+    def first_if_sound(frame: Column) -> Column:
+        is_marked = F.get(frame["items"], 1)[_END_MARK].try_cast("bigint") == mark
+        return F.when(frame["flawed"].isNull() & is_marked, F.get(frame["items"], 0))
 
-    # Passing through a one-element array lets both uses share one parse.
-    return F.transform(F.array(parsed), first_if_marked)[0]
+    # Passing through a one-element array lets all uses share one parse.
+    return F.transform(F.array(parsed), first_if_sound)[0]
 
 
 def json_type(value: Column) -> Column:

@@ -70,6 +70,7 @@ CASES = {
             "{}": True,
             ' {"a": {"b": 1}, "other": [1]} ': True,
             '{"a": 1': False,
+            '{"a": "caf\\u00e"}': False,
             '{"a": 1} x': False,
             '{"a": 1}{"a": 2}': False,
             '{"a": 1},{"a": 2}': False,
