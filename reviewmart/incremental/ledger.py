@@ -34,9 +34,9 @@ def pending_changes(
     changes = latest_changes(feed.where(F.isnotnull(key)), [key])
     if warehouse.has(ledger):
         version = F.struct("changed_at", "change_id")
-        seen = warehouse.read(ledger).groupBy(key).agg(F.max(version).alias("seen"))
-        is_newer = F.isnull("seen") | (version > F.col("seen"))
-        changes = changes.join(seen, key, "left").where(is_newer).drop("seen")
+        seen = warehouse.read(ledger).select(key, version).toDF("seen_key", "seen")
+        is_outdated = (F.col(key) == F.col("seen_key")) & (version <= F.col("seen"))
+        changes = changes.join(seen, is_outdated, "left_anti")
 
     with Scratch(warehouse.spark, "changes") as scratch:
         pending = scratch.save(changes).rows

@@ -1,6 +1,7 @@
 """Reports for those who run the warehouse: what came in, in what shape, and what was stored."""
 
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,20 +94,19 @@ def describe_stored(warehouse: Warehouse, table: Table) -> DataFrame:
     """One row per declared column of a table: the type found in its files, and its nulls."""
     stored = warehouse.read_as_stored(table)
     stored_types = dict(stored.dtypes)
-    described = [
-        F.struct(
-            F.lit(position).cast("bigint").alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("declared_type"),
-            F.lit(stored_types.get(name)).cast("string").alias("stored_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name) if name in stored_types else F.lit(True)).alias("null_count"),
-        )
-        for position, (name, kind) in enumerate(table.columns.items(), start=1)
-    ]
-    columns = stored.agg(F.array(*described).alias("columns"))
-    return columns.select(F.lit(table.name).alias("table_name"), F.inline("columns")).withColumn(
-        "conforms", F.col("declared_type").eqNullSafe(F.col("stored_type"))
+
+    def described(position: int, name: str) -> str:
+        found, value = (f"'{stored_types[name]}'", name) if name in stored_types else ("NULL",) * 2
+        return f"""struct(
+            {position}L AS position, '{name}' AS column_name,
+            '{table.columns[name]}' AS declared_type, string({found}) AS stored_type,
+            count(*) AS row_count, count(*) - count({value}) AS null_count)"""
+
+    columns = ", ".join(starmap(described, enumerate(table.columns, start=1)))
+    return (
+        stored.selectExpr(f"array({columns}) AS columns")
+        .selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+        .selectExpr("*", "declared_type <=> stored_type AS conforms")
     )
 
 

@@ -1,5 +1,6 @@
 """Stored tables: replacing, merging and telling finished ones from unfinished ones."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reviewmart.errors import IncompleteTableError, SchemaMismatchError
+from reviewmart.reports.monitoring import describe_stored
 from reviewmart.sources.scratch import Scratch, shared_folder
 from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table, key_buckets
 from reviewmart.sources.warehouse import Warehouse
@@ -44,6 +46,19 @@ def test_rows_must_have_the_declared_columns(spark, warehouse, columns):
         warehouse.replace(MONTHLY, frame(spark, columns, []))
 
 
+def test_files_that_differ_from_the_declaration_are_reported(spark, warehouse):
+    warehouse.replace(WHOLE, frame(spark, COLUMNS, ROWS))
+    redeclared = replace(WHOLE, columns={"key": "string", "amount": "double", "added": "date"})
+    assert_rows(
+        describe_stored(warehouse, redeclared).drop("table_name", "position", "row_count"),
+        [
+            ("key", "string", "string", 0, True),
+            ("amount", "double", "bigint", 1, False),
+            ("added", "date", None, 4, False),
+        ],
+    )
+
+
 def test_a_table_whose_write_failed_cannot_be_read(spark, warehouse):
     warehouse.replace(WHOLE, frame(spark, COLUMNS, ROWS))
     failing = spark.range(2).selectExpr("'a' AS key", "'2021-01' AS month", "1 DIV id AS amount")
