@@ -61,9 +61,11 @@ def friend_influence_rank(spark: SparkSession, data_dir: str, error: float = 0.0
     network = friend_network(Mart.open(spark, data_dir))
     base_rank = round(1 - DAMPING, 12)
     degrees = network.links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links"))
-    equations = degrees.toDF("node", "diagonal").withColumn("target", F.lit(base_rank))
+    equations = degrees.toDF("node", "diagonal").withColumns(
+        {"target": F.lit(base_rank), "tolerance": F.lit(error * base_rank)}
+    )
     with messenger(network.links.withColumn("weight", F.lit(DAMPING))) as send:
-        passed_on = solve_symmetric(equations, partial(weighted_sums, send), error * base_rank)
+        passed_on = solve_symmetric(equations, partial(weighted_sums, send))
     return network.users.join(degrees.join(passed_on, "node"), "node", "left").select(
         "user_id",
         F.coalesce("links", F.lit(0)).alias("links"),

@@ -30,9 +30,9 @@ class Mart:
     settings: Settings
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Mart":
+    def open(cls, spark: SparkSession, data_dir: str, settings: Settings | None = None) -> "Mart":
         """Read from a folder that is either a built warehouse or holds the landed documents."""
-        return cls(data_dir, Warehouse(spark, data_dir), Settings())
+        return cls(data_dir, Warehouse(spark, data_dir), settings or Settings())
 
     @property
     def spark(self) -> SparkSession:

@@ -59,8 +59,8 @@ def fair_ratings(reviews: DataFrame, penalty: float, error: float) -> DataFrame:
     penalty. A user's best offset follows from those of their businesses, so only the businesses are
     unknowns, which halves the steps. They are coupled by a trip to their users and back.
 
-    Every diagonal entry of these equations exceeds the rest of its row by more than ``penalty``. A
-    residual of penalty * error therefore puts each offset within ``error`` of the exact minimum.
+    Each diagonal entry of these equations exceeds the rest of its row by a positive slack. If no
+    equation misses by more than ``error`` times its slack, no offset is off by more than ``error``.
     """
     pairs, mean = _rated_pairs(reviews)
     ends = pairs.unpivot(["review_count", "rated", "star_total"], _SIDES, "side", "id")
@@ -83,16 +83,18 @@ def fair_ratings(reviews: DataFrame, penalty: float, error: float) -> DataFrame:
         "dst",
         (rated / F.sqrt("damping")).alias("weight"),
         (surplus - rated * F.col("generosity")).alias("unexplained"),
+        (rated * penalty / F.col("damping")).alias("slack"),
     )
     links = materialize(links, "links")
 
-    targets = links.groupBy(F.col("dst").alias("node")).agg(F.sum("unexplained").alias("target"))
+    targets = links.groupBy(F.col("dst").alias("node")).agg(
+        F.sum("unexplained").alias("target"),
+        ((F.sum("slack") + penalty) * error).alias("tolerance"),
+    )
     equations = businesses.select("node", (rated + penalty).alias("diagonal")).join(targets, "node")
-    with messenger(both_directions(links.drop("unexplained"))) as send:
+    with messenger(both_directions(links.select("src", "dst", "weight"))) as send:
         solution = solve_symmetric(
-            equations,
-            lambda offsets: weighted_sums(send, weighted_sums(send, offsets)),
-            tolerance=penalty * error,
+            equations, lambda offsets: weighted_sums(send, weighted_sums(send, offsets))
         )
     adjusted = (F.col("value") + mean).alias("adjusted_rating")
     solved = businesses.join(solution, "node")

@@ -25,9 +25,7 @@ def _term_vectors(reviews: DataFrame) -> DataFrame:
     )
     hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="counts")
     counted = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
-    # Without its metadata, the column does not carry a description of every hashed term.
-    bare = counted.withMetadata("counts", {})
-    normalized = Normalizer(inputCol="counts", outputCol="features").transform(bare)
+    normalized = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     return normalized.select(*reviews.columns, "features")
 
 

@@ -44,6 +44,7 @@ def learn_topics(reviews: DataFrame, topics: int) -> tuple[DataFrame, list[str]]
         if not vocabulary:
             return reviews.select(*kept, F.array().cast("array<double>").alias("shares")), []
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+        # The metadata describes every word, and would be copied into each file and task.
         counted = counter.transform(texts).withMetadata("features", {})
         counted = materialize(counted.drop("words"), "word-counts")
 

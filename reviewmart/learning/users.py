@@ -11,6 +11,7 @@ from reviewmart.functions.profiles import counter_total, is_filled, list_length
 from reviewmart.layers import bronze, gold, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.learning import SEED
+from reviewmart.settings import AS_LANDED, Settings
 from reviewmart.sources.scratch import Scratch
 
 # Clustering ends when no centre moves further than this, which is about 1% of its counts.
@@ -37,9 +38,11 @@ def _with_features(users: DataFrame, *counts: str) -> DataFrame:
     return users.withColumn("features", array_to_vector(F.array(*map(F.log1p, counts))))
 
 
-def elite_user_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def elite_user_prediction(
+    spark: SparkSession, data_dir: str, settings: Settings = AS_LANDED
+) -> DataFrame:
     """Score the recent users by a logistic regression learned from the long-standing ones."""
-    mart, source = Mart.open(spark, data_dir), schemas.USER
+    mart, source = Mart.open(spark, data_dir, settings), schemas.USER
     usable = gold.has_ids(source) & silver.is_usable(source) & F.isnotnull("member_since")
     profiles = mart.raw(source).where(usable).groupBy("user_id")
     is_recent, label = F.col("is_recent"), F.col("is_elite").cast("double")

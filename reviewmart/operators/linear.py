@@ -11,7 +11,7 @@ from reviewmart.sources.scratch import Scratch
 
 # What a step must know of all nodes. ``image`` is the matrix times ``direction``.
 _METRICS = {
-    "worst": "coalesce(max(abs(residual)), 0)",
+    "worst": "coalesce(max(abs(residual) / tolerance), 0)",
     "curvature": "sum(direction * image)",
     "residual_residual": "sum(residual * residual / diagonal)",
     "residual_image": "sum(residual * image / diagonal)",
@@ -25,14 +25,11 @@ def weighted_sums(send: Send, vector: DataFrame) -> DataFrame:
 
 
 def solve_symmetric(
-    equations: DataFrame,
-    coupling: Callable[[DataFrame], DataFrame],
-    tolerance: float,
-    max_steps: int = 500,
+    equations: DataFrame, coupling: Callable[[DataFrame], DataFrame], max_steps: int = 500
 ) -> DataFrame:
-    """Find the (node, value) with which no equation misses its target by more than ``tolerance``.
+    """Find the (node, value) with which no equation misses its target by more than its tolerance.
 
-    ``equations`` has (node, diagonal, target), and ``coupling`` is a linear function from
+    ``equations`` has (node, diagonal, target, tolerance), and ``coupling`` is a linear map from
     (node, value) rows to (node, value) rows. The equation of a node is
 
         diagonal * value - coupling(values) = target,
@@ -43,8 +40,9 @@ def solve_symmetric(
     """
     scratch, previous = Scratch(equations.sparkSession, "solver"), None
     metrics = {name: F.expr(formula) for name, formula in _METRICS.items()}
+    fixed = ["node", "diagonal", "tolerance"]
     state = equations.selectExpr(
-        "node", "diagonal", "0D AS value", "target AS residual", "target / diagonal AS direction"
+        *fixed, "0D AS value", "target AS residual", "target / diagonal AS direction"
     )
     for _ in range(max_steps):
         coupled = coupling(state.selectExpr("node", "direction AS value")).toDF("node", "coupled")
@@ -54,20 +52,19 @@ def solve_symmetric(
         current = scratch.save(multiplied, **metrics)
         if previous:
             scratch.discard(previous)
-        if current.metrics["worst"] <= tolerance:
+        if current.metrics["worst"] <= 1:
             return current.rows.select("node", "value")
 
         stride, memory = _step_sizes(current.metrics)
         next_residual = f"(residual - {stride}D * image)"
         state = current.rows.selectExpr(
-            "node",
-            "diagonal",
+            *fixed,
             f"value + {stride}D * direction AS value",
             f"{next_residual} AS residual",
             f"{next_residual} / diagonal + {memory}D * direction AS direction",
         )
         previous = current
-    raise NotConvergedError(f"the residual is above {tolerance} after {max_steps} steps")
+    raise NotConvergedError(f"an equation is outside its tolerance after {max_steps} steps")
 
 
 def _step_sizes(sums: dict[str, float]) -> tuple[float, float]:

@@ -12,7 +12,7 @@ from reviewmart.concurrency import map_concurrently
 from reviewmart.errors import BadInputError
 from reviewmart.layers import gold
 from reviewmart.layers.mart import Mart
-from reviewmart.plans.ingest import load_export
+from reviewmart.plans.ingest import LoadCounts, last_load, load_export
 from reviewmart.schemas import Source
 from reviewmart.settings import AS_LANDED, Settings
 from reviewmart.sources.table import Table
@@ -118,13 +118,17 @@ def build_warehouse(
     """
     mart = Mart(input_dir, Warehouse(spark, warehouse_dir), settings or Settings())
 
-    def load(source: Source) -> None:
-        if not _is_done(mart.warehouse, schemas.BRONZE[source], build_id):
-            load_export(mart, source, build_id)
-
-    map_concurrently(spark, load, schemas.SOURCES)
-    loaded = (*schemas.RAW.values(), *schemas.BRONZE.values())
-    counts = {table.folder: mart.warehouse.completion(table).row_count for table in loaded}
+    def load(source: Source) -> LoadCounts:
+        if _is_done(mart.warehouse, schemas.BRONZE[source], build_id):
+            return last_load(mart.warehouse, source)
+        return load_export(mart, source, build_id)
+
+    counts, loads = {}, map_concurrently(spark, load, schemas.SOURCES)
+    for source, loaded in zip(schemas.SOURCES, loads, strict=True):
+        if raw := schemas.RAW.get(source):
+            counts[raw.folder] = loaded.raw_rows
+            counts[f"{raw.folder} (quarantined)"] = loaded.quarantined_lines
+        counts[schemas.BRONZE[source].folder] = loaded.bronze_rows
     counts |= run_stages(mart, _AFTER_BRONZE, build_id)
     publish_summary(mart)
     return counts

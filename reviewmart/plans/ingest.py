@@ -72,6 +72,16 @@ def quarantined_lines(warehouse: Warehouse, source: Source) -> DataFrame:
     return quarantine.select("file_name", "line_id", F.col("malformed_line").alias("line"))
 
 
+def last_load(warehouse: Warehouse, source: Source) -> LoadCounts:
+    """The counts of a load that has been completed."""
+    kept = warehouse.completion(schemas.BRONZE[source]).row_count
+    if source is schemas.STATE:
+        return LoadCounts(kept, 0, kept)
+    malformed = quarantined_lines(warehouse, source).count()
+    lines = warehouse.completion(schemas.RAW[source]).row_count
+    return LoadCounts(lines - malformed, malformed, kept)
+
+
 def load_whole_files(mart: Mart, source: Source) -> DataFrame:
     """Replace a raw table with the documents of the flawless files, and report on every file."""
     warehouse, lines = mart.warehouse, exports.read_lines(mart.spark, mart.data_dir, source)

@@ -11,6 +11,7 @@ from reviewmart.layers import bronze, gold, relations, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.schemas import Source
+from reviewmart.settings import AS_LANDED, Settings
 
 
 def _with_shares(groups: DataFrame, count: str) -> DataFrame:
@@ -82,12 +83,14 @@ def audit_unparsed_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_shares(forms, "user_rows")
 
 
-def audit_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_orphan_reviews(
+    spark: SparkSession, data_dir: str, settings: Settings = AS_LANDED
+) -> DataFrame:
     """Reviews by whether their business and their user are kept, filtered out or unknown.
 
     The layers filter each source on its own, so "filtered" is expected; "unknown" is a data fault.
     """
-    mart = Mart.open(spark, data_dir)
+    mart = Mart.open(spark, data_dir, settings)
 
     def with_status(reviews: DataFrame, source: Source) -> DataFrame:
         status = f"{source.name}_status"

@@ -22,9 +22,9 @@ from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 
 
-def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_counts(spark: SparkSession, data_dir: str, settings: Settings = AS_LANDED) -> DataFrame:
     """How many rows of each source pass each layer's rule, from one scan of the raw documents."""
-    mart = Mart.open(spark, data_dir)
+    mart = Mart.open(spark, data_dir, settings)
 
     def funnel(source: Source) -> DataFrame:
         in_bronze = bronze.in_scope(source, mart.settings.cutoff)

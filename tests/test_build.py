@@ -66,6 +66,7 @@ def test_all_facts_are_dated_by_the_day_of_the_run(built):
 def test_bad_input_is_quarantined(built):
     lines = ingest.quarantined_lines(built, schemas.REVIEW)
     assert_rows(lines.drop("line_id"), [("review-1.json", CUT_OFF_LINE)])
+    assert ingest.last_load(built, schemas.REVIEW) == ingest.LoadCounts(4, 1, 3)
     misdated = built.read(schemas.INVALID_REVIEW_DATES)
     assert_rows(misdated.select("review_id", "date"), [("r8", "soon")])
 
@@ -125,6 +126,8 @@ def test_a_failed_build_is_finished_and_a_new_one_replaces_it(spark, warehouse,
     partial.write.partitionBy("review_yearmonth").parquet(warehouse.path(schemas.FACT_REVIEW))
     counts = build.build_warehouse(spark, export, warehouse.root, build_id="first")
     assert finished < data_files(warehouse.root)
+    layers = ["raw/review", "raw/review (quarantined)", "bronze/review", "gold/fact_review"]
+    assert [counts[name] for name in layers] == [4, 0, 3, 2]
     assert_rows(spark.table(schemas.SUMMARY_VIEW), SUMMARY)
 
     assert build.build_warehouse(spark, export, warehouse.root, build_id="second") == counts

@@ -182,9 +182,9 @@ def _solve_for_ranks(spark, pairs, tolerance, max_steps):
     links = _links(spark, pairs)
     degrees = links.groupBy("src").count().toDF("node", "diagonal")
     with graph.messenger(links.withColumn("weight", F.lit(0.85)), links_per_part=5) as send:
-        equations = degrees.withColumn("target", F.lit(0.15))
+        equations = degrees.withColumns({"target": F.lit(0.15), "tolerance": F.lit(tolerance)})
         coupling = partial(linear.weighted_sums, send)
-        return linear.solve_symmetric(equations, coupling, tolerance, max_steps)
+        return linear.solve_symmetric(equations, coupling, max_steps)
 
 
 def test_solver_reaches_its_tolerance_with_a_split_hub(spark, hub_pairs):
