@@ -74,10 +74,10 @@ def messenger(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> Iterato
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked node a ``component``, which is the number of one of its nodes.
 
-    Every step merges each node into its leader, the member of its neighbourhood with the least
-    hash, and on into that one's leaders. With new hashes per step a constant share of the nodes
-    goes each time, so even a long chain needs only a logarithmic number of steps (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    In every step each node walks a few links towards smaller hashes, and is merged with all that
+    end at the same leader. With new hashes per step a constant share of the nodes goes each time,
+    so even a long chain needs only a logarithmic number of steps (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     scratch = Scratch(links.sparkSession, "components")
     merges, previous = [], None
@@ -107,10 +107,11 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     nearest = links.groupBy("src").agg(F.min_by("dst", priority("dst")).alias("dst"))
     leader = F.when(priority("dst") < priority("src"), F.col("dst")).otherwise(F.col("src"))
-    leaders = direct = nearest.select(F.col("src").alias("node"), leader.alias("leader"))
-    # Joining nodes is far cheaper than another step over the links.
+    downhill = nearest.select("src", leader).toDF("leader", "next")
+    # The first hop always leaves the node, so that all rays of a star meet in a single step.
+    leaders = nearest.toDF("node", "leader")
     for _ in range(_LEADER_HOPS):
-        onward = lookup(leaders, direct.toDF("leader", "next"), "leader")
+        onward = lookup(leaders, downhill, "leader")
         leaders = onward.select("node", F.col("next").alias("leader"))
     return leaders
 

@@ -35,7 +35,7 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return materialize(numbered, "sorted")
 
 
-def with_node_ids(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_node_ids(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     """Add ``node``, a unique number that sorts like the key and is far cheaper to shuffle."""
     return sort_into_slices(rows, key).drop("slice").withColumnRenamed("ordinal", "node")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewmart import schemas
 from reviewmart.layers import relations
 from reviewmart.layers.mart import Mart
+from reviewmart.operators.distinct import count_members
 from reviewmart.operators.joins import lookup
 from reviewmart.reports.model import (
     HEADLINE_MEASURES,
@@ -40,8 +41,11 @@ def m_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def m_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors of reviews per category, under both names that the dashboard uses."""
-    measures = ["active_users", "users_reviewed"]
-    return evaluate(Mart.open(spark, data_dir), measures, ["category_name"])
+    mart = Mart.open(spark, data_dir)
+    authors = mart[schemas.FACT_REVIEW].selectExpr("business_id AS key", "user_id AS member")
+    counts = count_members(authors, relations.business_categories(mart).toDF("key", "label"))
+    named = counts.toDF("category_name", "active_users")
+    return named.withColumn("users_reviewed", F.col("active_users"))
 
 
 def m_high_rated_pct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ RECOMMENDED_CONFIG = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and partition counts are left to the deployment."""
+    """Start a session with the recommended settings, which only ``overrides`` can change.
+
+    Master, memory and partition counts are left to the deployment.
+    """
     config = {**RECOMMENDED_CONFIG, **(overrides or {})}
     return SparkSession.builder.appName("reviewmart").config(map=config).getOrCreate()

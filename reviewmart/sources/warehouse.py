@@ -61,15 +61,16 @@ class Warehouse:
         return Completion(**json.loads(self._files.read_text(self._marker(table))))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a complete table, or of some of its partitions."""
+        """The rows of a complete table, or of some partitions; the others are not even listed."""
         self._require(table)
         columns = dict(table.columns)
         if table.partitioning:
             columns.setdefault(table.partitioning.column, "string")
-        rows = self.spark.read.schema(ddl(columns)).parquet(self.path(table))
-        if partitions is not None:
-            rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
-        return rows.selectExpr(*table.columns)
+        folders = [self.path(table)] if partitions is None else self._folders(table, partitions)
+        if not folders:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path(table))
+        return reader.parquet(*folders).selectExpr(*table.columns)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A complete table with the columns of its files, whatever the declaration says."""
@@ -147,10 +148,13 @@ class Warehouse:
         column, written = table.partitioning.column, Observation()
         watched = laid_out.observe(written, F.expr(f"collect_set(string({column})) AS filled"))
         _writer(table, watched, "dynamic").mode("overwrite").parquet(self.path(table))
-        for value in set(partitions) - set(written.get["filled"]):
-            folder = f"{self.path(table)}/{column}={value}"
-            if self._files.exists(folder):
-                table.empty(self.spark).drop(column).write.mode("overwrite").parquet(folder)
+        for folder in self._folders(table, set(partitions) - set(written.get["filled"])):
+            table.empty(self.spark).drop(column).write.mode("overwrite").parquet(folder)
+
+    def _folders(self, table: Table, partitions: Collection[str]) -> list[str]:
+        """The folders of those partitions that exist."""
+        prefix = f"{self.path(table)}/{table.partitioning.column}="
+        return list(filter(self._files.exists, sorted({prefix + value for value in partitions})))
 
     def _lay_out(
         self, table: Table, rows: DataFrame, clustered: bool = False, buckets: int | None = None

@@ -24,7 +24,7 @@ def replay(
 ) -> None:
     """Bring a job's tables up to date with history, as if it had been running all along.
 
-    All rows are handed to the job unchanged and in their stored order, as a stream of files. They
+    All rows are handed to the job unchanged, in the order they are read, as a stream of files. They
     come in ``deliveries`` batches of about equal size, and the job is stopped after each.
     """
     spark = rows.sparkSession

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.errors import NotConvergedError
 from reviewmart.operators import changes, graph, joins, linear, overlap, proximity, ranking, sizing
+from reviewmart.operators.distinct import count_members
 from reviewmart.operators.sessions import with_sessions
 from tests import brute_force
 from tests.builders import frame
@@ -63,6 +64,18 @@ def test_broadcasts_are_judged_by_measured_bytes(spark):
     assert not sizing.fits_broadcast(frame(session, "key string", [("a" * 1000,)]))
 
 
+def test_members_are_counted_once_per_label_across_several_words(spark, chance):
+    groups = [(0, label) for label in range(200)]
+    groups += [(chance.randrange(1, 40), chance.randrange(260)) for _ in range(300)]
+    members = [(chance.choice([0, chance.randrange(30)]), chance.randrange(90)) for _ in range(200)]
+    reached = {(label, member) for key, label in groups for own, member in members if own == key}
+    counted = count_members(
+        frame(spark, "key bigint, member bigint", members),
+        frame(spark, "key bigint, label bigint", groups),
+    )
+    assert_rows(counted, Counter(label for label, _ in reached).items())
+
+
 def test_sessions_break_only_after_more_than_the_gap(spread_out, chance):
     events = sorted((chance.choice("aab"), chance.randrange(3000)) for _ in range(400))
     expected = []

@@ -80,6 +80,14 @@ def test_merging_inserts_moves_and_deletes(request, tmp_path, table, session):
     assert_rows(warehouse.read(table), [ROWS[3], *incoming])
 
 
+def test_partitions_are_read_without_the_others(spark, warehouse):
+    warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
+    february = warehouse.read(MONTHLY, ["2021-02", "2021-02", "1999-01"])
+    assert_rows(february, [ROWS[2]])
+    assert all("month=2021-02" in name for name in february.inputFiles())
+    assert_rows(warehouse.read(MONTHLY, ["1999-01"]), [])
+
+
 def test_merging_rewrites_only_the_partitions_it_touches(spark, warehouse):
     warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
     before = data_files(warehouse.path(MONTHLY))
