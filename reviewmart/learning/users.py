@@ -12,7 +12,7 @@ from reviewmart.layers import bronze, gold, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.learning import SEED
 from reviewmart.settings import AS_LANDED, Settings
-from reviewmart.sources.scratch import Scratch
+from reviewmart.sources.scratch import Scratch, materialize
 
 # Clustering ends when no centre moves further than this, which is about 1% of its counts.
 SETTLED = 0.01
@@ -73,18 +73,15 @@ def elite_user_prediction(
 def user_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Cluster users by reviews, votes, fans and compliments. Segment 1 is the least engaged."""
     profiles = Mart.open(spark, data_dir)[schemas.SILVER_USER].where(gold.has_ids(schemas.USER))
-    saved = Scratch(spark, "segments").save(
-        profiles.groupBy("user_id").agg(*_engagement()), size=F.count("*")
-    )
-    users = saved.rows
-    if not saved.metrics["size"]:
-        return users.withColumn("segment", F.lit(None).cast("bigint"))
+    users = materialize(profiles.groupBy("user_id").agg(*_engagement()), "segments")
 
     # Most users have the same few small counts, so equal points are clustered once, with a weight.
     with Scratch(spark, "points") as scratch:
-        points = scratch.save(users.groupBy(*_ENGAGEMENT).count()).rows
+        points = scratch.save(users.groupBy(*_ENGAGEMENT).count(), size=F.count("*"))
+        if points.metrics["size"] < 2:
+            return users.withColumn("segment", F.lit(1).cast("bigint"))
         clustering = KMeans(k=segments, weightCol="count", maxIter=100, tol=SETTLED, seed=SEED)
-        model = clustering.fit(_with_features(points, *_ENGAGEMENT))
+        model = clustering.fit(_with_features(points.rows, *_ENGAGEMENT))
 
     centres = model.clusterCenters()
     by_engagement = sorted(range(len(centres)), key=lambda index: centres[index].sum())

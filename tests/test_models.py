@@ -8,6 +8,7 @@ import pytest
 from reviewmart import schemas
 from reviewmart.definitions import sql_of
 from tests import brute_force
+from tests.builders import business, review, user, write_tables
 from tests.compare import assert_rows, run_sql, select
 from tests.runs import JOBS, started
 
@@ -15,7 +16,19 @@ UNSTATED = [name for name, job in JOBS.items() if sql_of(job) is None]
 RATED = "FROM kept_reviews WHERE stars BETWEEN 1 AND 5"
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sparse_dir(tmp_path_factory):
+    """Too little to learn from: one rating, one kind of user, no friends and one telling word."""
+    earlier = [review(f"r{n}", text="tea" if n < 3 else None) for n in range(40)]
+    return write_tables(
+        tmp_path_factory.mktemp("sparse"),
+        raw_businesses=[business("b1")],
+        raw_reviews=[*earlier, review("new", user_id="u2", date="2023-05-06 07:08:09")],
+        raw_users=[user("u1"), user("old", member_since="2015-01-01", elite="2016")],
+    )
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "sparse_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
