@@ -13,6 +13,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -38,5 +41,6 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def remove_folder(self, path: str) -> None:
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Callers pass only what they made under a name of their own."""
         self._system.delete(self._path(path), True)

@@ -62,7 +62,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_failure: object) -> None:
-        Files(self._spark, self._root).remove_folder(self._root)
+        Files(self._spark, self._root).remove(self._root)
 
     def save(self, rows: DataFrame, /, **metrics: Column) -> Saved:
         """Write rows and compute the named aggregates over them in the same pass."""
@@ -83,7 +83,7 @@ class Scratch:
 
     def discard(self, saved: Saved) -> None:
         """Free a table that this object wrote and that nothing will read again."""
-        Files(self._spark, self._root).remove_folder(self._paths.pop(saved))
+        Files(self._spark, self._root).remove(self._paths.pop(saved))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

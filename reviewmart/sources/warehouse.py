@@ -7,7 +7,9 @@ One writer at a time may work on a table.
 
 import json
 import logging
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -147,10 +149,29 @@ class Warehouse:
     ) -> None:
         column, written = table.partitioning.column, Observation()
         watched = laid_out.observe(written, F.expr(f"collect_set(string({column})) AS filled"))
-        _writer(table, watched, "dynamic").mode("overwrite").parquet(self.path(table))
+        with self._guarded_swap(table):
+            _writer(table, watched, "dynamic").mode("overwrite").parquet(self.path(table))
         for folder in self._folders(table, set(partitions) - set(written.get["filled"])):
             table.empty(self.spark).drop(column).write.mode("overwrite").parquet(folder)
 
+    @contextmanager
+    def _guarded_swap(self, table: Table) -> Iterator[None]:
+        """Refuse to go on with a table that has lost a partition.
+
+        Spark swaps a partition by deleting it and then renaming the new one. A run that dies in
+        between leaves its note of the table's partitions behind, from which the next one can tell.
+        """
+        path = self.path(table)
+        names = self._files.names_in(path)
+        for left_behind in (name for name in names if name.endswith(".swap")):
+            noted = json.loads(self._files.read_text(f"{path}/{left_behind}"))
+            if lost := sorted(set(noted) - set(names)):
+                raise IncompleteTableError(f"{path} lost {lost} in a failed run; rebuild it")
+        note = f"{path}/_{uuid.uuid4().hex}.swap"
+        self._files.create_text(note, json.dumps([name for name in names if "=" in name]))
+        yield
+        self._files.remove(note)
+
     def _folders(self, table: Table, partitions: Collection[str]) -> list[str]:
         """The folders of those partitions that exist."""
         prefix = f"{self.path(table)}/{table.partitioning.column}="

@@ -44,4 +44,4 @@ def replay(
         if files.exists(waiting):
             files.rename(waiting, f"{folder}/inbox/{delivery}")
             drain(writer, f"{folder}/progress")
-    files.remove_folder(folder)
+    files.remove(folder)

@@ -1,5 +1,6 @@
 """Stored tables: replacing, merging and telling finished ones from unfinished ones."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -97,6 +98,21 @@ def test_merging_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert {Path(name).parent.name for name in rewritten} == {"month=2021-02"}
 
 
+def test_a_failed_rewrite_can_be_repeated_unless_it_lost_a_partition(spark, warehouse):
+    warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
+    failing = spark.range(2).selectExpr("'a' AS key", "'2021-01' AS month", "1 DIV id AS amount")
+    with pytest.raises(PySparkException):
+        warehouse.replace_partitions(MONTHLY, failing)
+    january = frame(spark, COLUMNS, ROWS[:1])
+    warehouse.replace_partitions(MONTHLY, january)
+    assert_rows(warehouse.read(MONTHLY), ROWS[1:])
+
+    # What a run leaves that dies between deleting a partition and renaming its successor.
+    shutil.rmtree(f"{warehouse.path(MONTHLY)}/month=2021-02")
+    with pytest.raises(IncompleteTableError, match="2021-02"):
+        warehouse.replace_partitions(MONTHLY, january)
+
+
 def test_a_table_keeps_its_buckets_on_a_cluster_of_another_size(spark, tmp_path):
     smaller = spark.newSession()
     smaller.conf.set("spark.reviewmart.keyBuckets", "3")
