@@ -57,10 +57,10 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.25
+    max_word_distance: float = 0.25
     min_chars_to_judge: int = 200
-    min_words_to_judge: int = 100
+    min_words_to_judge: int = 60
     common_words: int = 12
     min_reference_docs: int = 10
 
