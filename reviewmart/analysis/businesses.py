@@ -1,5 +1,7 @@
 """How businesses fare: rankings, rating trends, best reviews and shared audiences."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +56,22 @@ def business_review_spikes(
 ) -> DataFrame:
     """Days on which a business got ``factor`` times its daily mean of the ``days`` before.
 
-    Together with a jump in stars, such a day points to a campaign or to an incident.
+    Together with a jump in stars, such a day points to a campaign or to an incident. A review
+    counts once per day however often it was delivered, and the first days after the cutoff are
+    compared with the reviews before it.
     """
-    mart = Mart.open(spark, data_dir)
+    mart, source = Mart.open(spark, data_dir), schemas.REVIEW
+    first_day = date.fromisoformat(mart.cutoff(source))
+    lead_in = (first_day - timedelta(days)).isoformat()
+    reviews = gold.valid_reviews(relations.staged(mart.raw(source), source, lead_in))
     key = ["business_id", "review_date"]
-    daily = mart[schemas.FACT_REVIEW].groupBy(*key).agg(*star_tallies())
+    daily = (
+        reviews.withColumn("review_date", F.col("reviewed_at").cast("date"))
+        .groupBy(*key, "review_id")
+        .agg(F.max("stars").alias("stars"))
+        .groupBy(*key)
+        .agg(*star_tallies())
+    )
 
     # The window holds one row per day, however many reviews a business has.
     before = Window.partitionBy("business_id").orderBy("day").rangeBetween(-days, -1)
@@ -72,7 +85,8 @@ def business_review_spikes(
     )
     count = F.col("review_count")
     is_spike = (count >= min_reviews) & (count * days >= factor * F.col("reviews_before"))
-    return relations.of_known_businesses(mart, compared.where(is_spike))
+    spikes = compared.where(is_spike & (F.col("review_date") >= first_day))
+    return relations.of_known_businesses(mart, spikes)
 
 
 def top_useful_reviews(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:

@@ -9,14 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from reviewmart import catalog, schemas
+from reviewmart.incremental.erasure import erase_users
 from reviewmart.incremental.facts import merge_feed
+from reviewmart.incremental.periods import backfill_reviews
+from reviewmart.incremental.upkeep import compact_warehouse
 from reviewmart.layers.mart import Mart
 from reviewmart.plans.build import build_warehouse, publish_tables
+from reviewmart.plans.publish import publish_catalog
 from reviewmart.reports import model
 from reviewmart.session import build_session
 from reviewmart.settings import Settings
 from reviewmart.sources.exports import stream_lines
-from reviewmart.sources.warehouse import Warehouse
+from reviewmart.sources.landed import read_deletes
+from reviewmart.sources.scratch import scratch_scope
+from reviewmart.sources.warehouse import ROWS_PER_FILE, Warehouse
 from reviewmart.streaming.loads import load_reviews
 from reviewmart.streaming.replay import drain
 
@@ -28,7 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reviewmart").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.command(options)
+    if options.command is _list:
+        _list(options)
+        return
+    with scratch_scope(build_session()):
+        options.command(options)
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -41,17 +51,37 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge change feeds into the star schema."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    mart = Mart(options.feed_dir, warehouse, Settings(options.cutoff))
+    """Merge change feeds into every layer."""
+    mart = Mart(options.feed_dir, Warehouse(build_session(), options.warehouse))
     for name in options.feeds:
-        merge_feed(mart, _FEEDS[name])
+        merge_feed(mart, _FEEDS[name], options.deletes)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Move the cutoff for reviews back, and load the missing months."""
+    backfill_reviews(Mart.open(build_session(), options.warehouse), options.cutoff)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold merges into the tables' files, and free what they supersede."""
+    compact_warehouse(Warehouse(build_session(), options.warehouse), options.rows_per_file)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the users that the delete feed names from every layer."""
+    mart = Mart.open(build_session(), options.warehouse)
+    erase_users(mart, read_deletes(mart.spark, options.feed_dir, schemas.USER).select("user_id"))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Register the gold tables and the summary view in a database of the catalog."""
+    publish_catalog(Warehouse(build_session(), options.warehouse), options.database)
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Load NDJSON review files into the live review fact as they arrive."""
+    """Load NDJSON review files into every layer as they arrive."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    writer = load_reviews(stream_lines(warehouse.spark, options.inbox), warehouse, options.cutoff)
+    writer = load_reviews(stream_lines(warehouse.spark, options.inbox), warehouse)
     progress = f"{warehouse.root}/progress/load_reviews"
     if options.once:
         drain(writer, progress)
@@ -97,7 +127,8 @@ def _list(_options: argparse.Namespace) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(options.cutoff, options.snapshot_date, options.strict, dict(options.field))
+    fields, paths = dict(options.field), dict(options.path)
+    return Settings(options.cutoff, options.snapshot_date, options.strict, fields, paths)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -120,13 +151,11 @@ def _selection(text: str) -> tuple[str, list[str | None]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    defaults = Settings()
-    cutoff, loading, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    cutoff.add_argument("--cutoff", default=defaults.cutoff, help="keep what is dated after this")
+    loading, output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    loading.add_argument("--cutoff", help="keep what is dated after this (default: as before)")
     loading.add_argument(
         "--snapshot-date",
         type=date.fromisoformat,
-        default=defaults.snapshot_date,
         help="the create_date of the facts (default: today)",
     )
     loading.add_argument("--strict", action="store_true", help="stop on bad lines and dates")
@@ -138,6 +167,14 @@ def _parser() -> argparse.ArgumentParser:
         metavar="COLUMN=FIELD",
         help="read a column from a JSON field of another name",
     )
+    loading.add_argument(
+        "--path",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="SOURCE=PATH",
+        help="read a source from this file, folder or pattern",
+    )
     output.add_argument("--output", help="write the whole result to this new folder")
     output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
@@ -155,13 +192,20 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    build = add(_build, ["input_dir", "warehouse"], cutoff, loading)
+    build = add(_build, ["input_dir", "warehouse"], loading)
     build.add_argument("--build-id", help="give the same id again to finish a build that stopped")
 
-    merge = add(_merge, ["feed_dir", "warehouse"], cutoff)
+    merge = add(_merge, ["feed_dir", "warehouse"])
     merge.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS))
+    merge.add_argument("--deletes", action="store_true", help="also apply the delete feed")
+
+    add(_backfill, ["warehouse", "cutoff"])
+    compact = add(_compact, ["warehouse"])
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    add(_erase, ["feed_dir", "warehouse"])
+    add(_publish, ["warehouse", "database"])
 
-    stream = add(_stream, ["inbox", "warehouse"], cutoff)
+    stream = add(_stream, ["inbox", "warehouse"])
     stream.add_argument("--once", action="store_true", help="load what is there, then stop")
 
     measure = add(_measure, ["data_dir"], output)
@@ -174,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("--threshold", type=int, nargs="+", default=[])
 
     add(_sql, ["data_dir", "query"], output)
-    run = add(_run, ["job", "data_dir"], cutoff, loading, output)
+    run = add(_run, ["job", "data_dir"], loading, output)
     run.add_argument("--warehouse", help="where the job stores its tables (default: scratch space)")
     add(_list, [])
     return parser

@@ -15,3 +15,7 @@ class IncompleteTableError(RuntimeError):
 
 class NotConvergedError(RuntimeError):
     """An iteration did not reach the accuracy asked of it."""
+
+
+class StaleTableError(IncompleteTableError):
+    """A table was derived from inputs that have been replaced since. Refresh it."""

@@ -25,6 +25,8 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "VOID": "null",
 }
+# A member's name with its colon, or else the two quotes of a string.
+_NAME_OR_STRING = r'''("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'''
 
 
 def parse_json_object(text: Column, fields: Mapping[str, str] | None = None) -> Column:
@@ -61,6 +63,34 @@ def json_type(value: Column) -> Column:
     return names[bare_type]
 
 
+def member_types(text: Column) -> Column:
+    """The (key, value) of each member of a JSON object, with the name of its type as the value.
+
+    Types are string, number, boolean, object, array and null. Of members with one name only the
+    last is listed. A text that is not exactly one JSON object gives null.
+    """
+    # Once all strings are emptied, the first character of a value tells its type.
+    emptied = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    kinds = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+    kind_of = F.create_map(*(F.lit(word) for pair in kinds.items() for word in pair))
+
+    def typed(member: Column) -> Column:
+        first = F.substring(F.coalesce(member["value"], F.lit("null")), 1, 1)
+        return member.withField("value", F.coalesce(kind_of[first], F.lit("number")))
+
+    def last_of_each_name(members: Column) -> Column:
+        def is_last(member: Column, index: Column) -> Column:
+            later = F.slice(members, index + 2, F.size(members))
+            return ~F.array_contains(later["key"], member["key"])
+
+        all_differ = F.size(F.array_distinct(members["key"])) == F.size(members)
+        return F.when(all_differ, members).otherwise(F.filter(members, is_last))
+
+    members = F.transform(F.map_entries(F.from_json(emptied, "map<string, string>")), typed)
+    listed = F.transform(F.array(members), last_of_each_name)[0]
+    return F.when(parse_json_object(text, {}).isNotNull(), listed)
+
+
 def json_value(value: Column, kind: str) -> Column:
     """Take a "string", "double" or "bigint" out of a variant that holds one; else null.
 

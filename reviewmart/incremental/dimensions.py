@@ -10,11 +10,11 @@ from reviewmart.layers.mart import Mart
 from reviewmart.operators.changes import latest_changes, version_at, versions
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.ranking import number_rows, top_per_group
+from reviewmart.operators.sizing import broadcast_if_small
 from reviewmart.plans.build import store_missing
-from reviewmart.settings import AS_LANDED
 from reviewmart.sources.landed import read_feed
 from reviewmart.sources.scratch import Scratch
-from reviewmart.sources.table import Table, key_buckets
+from reviewmart.sources.table import ONE_PARTITION, Table
 from reviewmart.sources.warehouse import Warehouse
 
 _TRACKED = {"name": "string", "city": "string", "state": "string", "is_open": "bigint"}
@@ -30,13 +30,15 @@ HISTORY = Table(
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
     },
-    key_buckets("business_id"),
+    ONE_PARTITION,
+    key=("business_id",),
 )
 # Every entry, also those that changed nothing: a late change before one turns it into a version.
 TIMELINE = Table(
     "silver",
     "business_timeline",
     {"business_id": "string", "changed_at": "timestamp_ntz", "change_id": "bigint", **_TRACKED},
+    ONE_PARTITION,
 )
 
 
@@ -68,17 +70,18 @@ def merge_history(warehouse: Warehouse, feed: DataFrame) -> None:
 
     The timeline is extended last, so a failed run still finds its changes unseen when repeated.
     """
-    timeline = warehouse.read(TIMELINE)
-    known = timeline.select("change_id").dropna()
+    stored = warehouse.read(TIMELINE)
     with Scratch(warehouse.spark, "history") as scratch:
+        named = broadcast_if_small(feed.select("business_id").distinct())
+        timeline = scratch.save(lookup(stored, named, "business_id", "left_semi")).rows
+        known = timeline.select("change_id").dropna()
         unseen = _timeline_entries(feed).distinct().join(known, "change_id", "left_anti")
         unseen = scratch.save(unseen.select(*TIMELINE.columns)).rows
         touched = scratch.save(unseen.select("business_id").distinct()).rows
         entries = lookup(timeline, touched, "business_id", "left_semi").union(unseen)
         entries = latest_changes(entries, ["business_id", "changed_at"])
         reworked = versions(entries, "business_id", "changed_at", list(_TRACKED))
-        history = scratch.save(reworked.withColumn("is_current", F.isnull("valid_to"))).rows
-        warehouse.merge(HISTORY, touched, history)
+        warehouse.merge(HISTORY, touched, reworked.withColumn("is_current", F.isnull("valid_to")))
         warehouse.append(TIMELINE, unseen)
 
 
@@ -88,7 +91,8 @@ def extend_categories(mart: Mart, businesses: DataFrame) -> None:
     Old ids never change, so the stored bridge stays valid.
     """
     stored = mart.warehouse.read(schemas.DIM_CATEGORY)
-    staged = silver.businesses(bronze.select(businesses, schemas.BUSINESS, mart.settings.cutoff))
+    source = schemas.BUSINESS
+    staged = silver.businesses(bronze.select(businesses, source, mart.cutoff(source)))
     missing = gold.category_names(staged).join(stored, "category_name", "left_anti")
     last_id = stored.agg(F.max("category_id")).first()[0] or 0
     numbered = number_rows(missing, ["category_name"], "category_id", last_id + 1)
@@ -101,7 +105,7 @@ def dim_business_history(
     """One version of a business per change of its name, place or open status."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.has(HISTORY):
-        start_history(warehouse, Mart(data_dir, warehouse, AS_LANDED).raw(schemas.BUSINESS))
+        start_history(warehouse, Mart(data_dir, warehouse).raw(schemas.BUSINESS))
     merge_history(warehouse, read_feed(spark, data_dir, schemas.BUSINESS))
     return warehouse.read(HISTORY)
 
@@ -131,7 +135,7 @@ def dim_category_extend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The category dimension after the business feed; is_new marks additions since its build."""
-    mart = Mart(data_dir, Warehouse(spark, warehouse_dir), AS_LANDED)
+    mart = Mart(data_dir, Warehouse(spark, warehouse_dir))
     store_missing(mart, [schemas.DIM_CATEGORY])
     extend_categories(mart, read_feed(spark, data_dir, schemas.BUSINESS))
     built_with = mart.warehouse.completion(schemas.DIM_CATEGORY).row_count

@@ -1,10 +1,10 @@
-"""Merge change feeds into the stored star schema.
+"""Merge change feeds into every stored layer of the warehouse.
 
 A key's newest change takes the place of all its rows. It passes through the same rules as a full
-build, so a change that no longer qualifies, such as a closure, removes the key.
+build, so a change that no longer qualifies, such as a closure, removes the key. Since all layers
+take it, every report sees it, and refreshing a table from the layer before undoes nothing.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,66 +12,92 @@ from pyspark.sql import functions as F
 
 from reviewmart import schemas
 from reviewmart.concurrency import map_concurrently
+from reviewmart.errors import IncompleteTableError
 from reviewmart.incremental.dimensions import extend_categories
 from reviewmart.incremental.ledger import pending_changes
-from reviewmart.layers import gold, relations, silver
+from reviewmart.layers import bronze, gold, relations, silver
 from reviewmart.layers.mart import Mart
-from reviewmart.plans.build import store_missing, store_missing_gold
+from reviewmart.plans.build import control_totals, store_missing, store_missing_gold
 from reviewmart.reports.model import HEADLINE_MEASURES, evaluate
 from reviewmart.schemas import Source
-from reviewmart.settings import AS_LANDED, Settings
-from reviewmart.sources.landed import read_feed
+from reviewmart.settings import Settings
+from reviewmart.sources.landed import read_deletes, read_feed
 from reviewmart.sources.table import Table
-from reviewmart.sources.warehouse import Warehouse
+from reviewmart.sources.warehouse import Delivery, Warehouse
 
 
-def _change_day() -> Column:
-    return F.col("changed_at").cast("date")
+def stored_layers(mart: Mart, source: Source) -> list[Table]:
+    """The tables of the warehouse that a source's documents reach, the earliest layer first.
 
-
-# The tables that each feed reaches, its fact first, and the rows that staged changes give them.
-_TABLES = {
-    schemas.BUSINESS: (schemas.FACT_BUSINESS, schemas.DIM_BUSINESS, schemas.BRIDGE),
-    schemas.REVIEW: (schemas.FACT_REVIEW,),
-    schemas.USER: (schemas.FACT_USER, schemas.DIM_USER),
-}
-_ROWS: dict[Table, Callable[[DataFrame, Mart], DataFrame]] = {
-    schemas.FACT_BUSINESS: lambda changes, _: gold.fact_business(changes, _change_day()),
-    schemas.FACT_REVIEW: lambda changes, _: gold.fact_review(changes, _change_day()),
-    schemas.FACT_USER: lambda changes, _: gold.fact_user(changes, _change_day()),
-    schemas.DIM_BUSINESS: lambda changes, _: gold.dim_business(silver.businesses(changes)),
-    schemas.DIM_USER: lambda changes, _: gold.dim_user(changes),
-    schemas.BRIDGE: lambda changes, mart: gold.bridge(
-        silver.businesses(changes), mart[schemas.DIM_CATEGORY]
-    ),
-}
+    Raises unless there is one, all are of one build, and the settings agree with their cutoff.
+    """
+    tables = list(filter(mart.warehouse.has, schemas.FED_BY[source]))
+    if not tables:
+        raise IncompleteTableError(f"{mart.warehouse.root} has no {source.name} table; build it")
+    for table in tables:
+        mart.warehouse.require_current(table)
+    if (remembered := mart.remembered_cutoff(source)) not in (None, mart.cutoff(source)):
+        raise ValueError(f"the {source.name} tables have the cutoff {remembered}; give no other")
+    return tables
+
+
+def merge_documents(
+    mart: Mart,
+    source: Source,
+    keys: DataFrame | None,
+    documents: DataFrame,
+    create_date: Column,
+    delivery: Delivery | None = None,
+) -> None:
+    """In each stored layer, remove the rows of ``keys`` and add those of some raw documents."""
+    tables, cutoff = stored_layers(mart, source), mart.cutoff(source)
+    if source is schemas.BUSINESS and mart.warehouse.has(schemas.DIM_CATEGORY):
+        extend_categories(mart, documents)
+    staged = relations.staged(documents, source, cutoff)
+    rows_for = {
+        schemas.RAW[source]: lambda: documents,
+        schemas.BRONZE[source]: lambda: bronze.select(documents, source, cutoff),
+        schemas.SILVER_BUSINESS: lambda: silver.businesses(staged),
+        schemas.SILVER_REVIEW: lambda: staged,
+        schemas.SILVER_USER: lambda: staged,
+        schemas.FACT_BUSINESS: lambda: gold.fact_business(staged, create_date),
+        schemas.FACT_REVIEW: lambda: gold.fact_review(staged, create_date),
+        schemas.FACT_USER: lambda: gold.fact_user(staged, create_date),
+        schemas.DIM_BUSINESS: lambda: gold.dim_business(silver.businesses(staged)),
+        schemas.DIM_USER: lambda: gold.dim_user(staged),
+        schemas.BRIDGE: lambda: gold.bridge(silver.businesses(staged), mart[schemas.DIM_CATEGORY]),
+        schemas.INVALID_REVIEW_DATES: lambda: gold.invalid_review_dates(staged),
+    }
+
+    def merge_into(table: Table) -> None:
+        mart.warehouse.merge(table, keys, rows_for[table]().select(*table.columns), delivery)
+
+    map_concurrently(mart.spark, merge_into, tables)
 
 
 def merge_changes(mart: Mart, source: Source, feed: DataFrame) -> None:
-    """Apply a batch of changes to a source's stored fact. Order and repeats do not matter.
+    """Apply a batch of changes to a source's stored tables. Order and repeats do not matter.
 
-    The source's dimensions and the bridge are kept in step, as far as the warehouse holds them.
+    A change whose optional column ``is_delete`` is true removes its document from all layers.
     """
-    warehouse, (fact, *others) = mart.warehouse, _TABLES[source]
-    tables = [fact, *filter(warehouse.has, others)]
-    with pending_changes(warehouse, fact, source.key, feed) as changes:
-        if schemas.BRIDGE in tables:
-            extend_categories(mart, changes)
-        staged = relations.staged(changes, source, mart.settings.cutoff)
-
-        def merge_into(table: Table) -> None:
-            warehouse.merge(table, changes.select(source.key), _ROWS[table](staged, mart))
-
-        map_concurrently(mart.spark, merge_into, tables)
+    with pending_changes(mart.warehouse, stored_layers(mart, source)[0], source.key, feed) as new:
+        versions = new.where("is_delete IS NOT TRUE") if "is_delete" in new.columns else new
+        documents = relations.as_raw(versions, f"{source.name}_feed", F.col("change_id"))
+        change_day = F.col("changed_at").cast("date")
+        merge_documents(mart, source, new.select(source.key), documents, change_day)
 
 
-def merge_feed(mart: Mart, source: Source) -> None:
-    """Apply the feed that lies in the mart's data folder."""
-    merge_changes(mart, source, read_feed(mart.spark, mart.data_dir, source))
+def merge_feed(mart: Mart, source: Source, with_deletes: bool = False) -> None:
+    """Apply the feed that lies in the mart's data folder, and if asked the source's deletes."""
+    feed = read_feed(mart.spark, mart.data_dir, source)
+    if with_deletes:
+        deletes = read_deletes(mart.spark, mart.data_dir, source)
+        feed = feed.unionByName(deletes, allowMissingColumns=True)
+    merge_changes(mart, source, feed)
 
 
 def _merged_fact(mart: Mart, source: Source) -> DataFrame:
-    fact = _TABLES[source][0]
+    (fact,) = set(schemas.FACTS) & set(schemas.FED_BY[source])
     store_missing(mart, [fact])
     merge_feed(mart, source)
     return mart.warehouse.read(fact)
@@ -81,7 +107,7 @@ def fact_review_upsert(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Merge new and edited reviews into the review fact. An edit can move a review's month."""
     return _merged_fact(Mart(data_dir, Warehouse(spark, warehouse_dir), settings), schemas.REVIEW)
@@ -91,7 +117,7 @@ def fact_business_upsert(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Add new and reopened businesses to the business fact, update others, remove closed ones."""
     return _merged_fact(Mart(data_dir, Warehouse(spark, warehouse_dir), settings), schemas.BUSINESS)
@@ -101,7 +127,7 @@ def fact_user_metrics_upsert(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Merge profile changes into the user fact, and return its main columns."""
     merged = _merged_fact(Mart(data_dir, Warehouse(spark, warehouse_dir), settings), schemas.USER)
@@ -112,7 +138,7 @@ def star_schema_merge(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Merge all three feeds into the whole star schema, and return the category page after it.
 
@@ -122,3 +148,20 @@ def star_schema_merge(
     store_missing_gold(mart)
     map_concurrently(spark, partial(merge_feed, mart), schemas.JSON_SOURCES)
     return evaluate(mart, HEADLINE_MEASURES, ["category_name"])
+
+
+def facts_after_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Merge the three feeds together with the delete feed, and total each fact afterwards.
+
+    A delete is a change like any other: a newer version brings the document back, and an older one
+    that arrives late does not.
+    """
+    mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
+    store_missing(mart, schemas.FACTS)
+    map_concurrently(spark, partial(merge_feed, mart, with_deletes=True), schemas.JSON_SOURCES)
+    return control_totals(mart.warehouse)

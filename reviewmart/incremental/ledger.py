@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.changes import latest_changes
 from reviewmart.sources.scratch import Scratch
-from reviewmart.sources.table import Table
+from reviewmart.sources.table import ONE_PARTITION, Table
 from reviewmart.sources.warehouse import Warehouse
 
 
 def ledger_of(table: Table, key: str) -> Table:
     """The applied changes of a table, including those that removed their key.
 
-    The ledger lies in a hidden folder of its table, so rebuilding the table also resets it.
+    It lies in a hidden folder of the first layer that took them, so rebuilding that resets it.
     """
     columns = {key: "string", "changed_at": "timestamp_ntz", "change_id": "bigint"}
-    return Table(table.layer, f"{table.name}/_ledger/applied", columns)
+    return Table(table.layer, f"{table.name}/_ledger/applied", columns, ONE_PARTITION)
 
 
 @contextmanager

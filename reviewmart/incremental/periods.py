@@ -1,18 +1,21 @@
 """Jobs that write whole periods of a fact: dated snapshots, and months before the cutoff."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
+from reviewmart.concurrency import map_concurrently
+from reviewmart.incremental.facts import stored_layers
 from reviewmart.incremental.ledger import ledger_of
 from reviewmart.layers import bronze, gold, relations
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.changes import latest_changes
 from reviewmart.plans.build import store_missing
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import DEFAULT_CUTOFF, Settings
 from reviewmart.sources.landed import read_feed
 from reviewmart.sources.table import Partitioning, Table
 from reviewmart.sources.warehouse import Warehouse
@@ -34,7 +37,7 @@ def store_snapshots(mart: Mart, feed: DataFrame, days: Collection[date]) -> None
     each_day = F.explode(F.lit(sorted(set(days))))
 
     def as_fact(documents: DataFrame, create_date: Column) -> DataFrame:
-        staged = relations.staged(documents, source, mart.settings.cutoff)
+        staged = relations.staged(documents, source, mart.cutoff(source))
         return gold.fact_business(staged, create_date)
 
     earlier = feed.withColumn("create_date", each_day).where(
@@ -56,23 +59,48 @@ def store_snapshots(mart: Mart, feed: DataFrame, days: Collection[date]) -> None
 
 
 def backfill_reviews(mart: Mart, new_cutoff: str) -> None:
-    """Add the reviews between ``new_cutoff`` and the mart's cutoff to the stored review fact.
+    """Move the cutoff of the stored review tables back, and add the reviews that they then lack.
 
-    Their months are overwritten and the others untouched, so a repeat changes nothing.
+    Only the months of those reviews are written. The tables remember the new cutoff for all later
+    loads, and a repeat changes nothing.
     """
-    warehouse, table, source = mart.warehouse, schemas.FACT_REVIEW, schemas.REVIEW
-    if warehouse.has(ledger_of(table, "review_id")):
-        raise ValueError("old reviews would bypass the changes merged so far; rebuild the fact")
-
-    old_cutoff = mart.settings.cutoff
-    missing = mart.raw(source).where(~bronze.in_scope(source, old_cutoff))
-    rows = gold.fact_review(relations.staged(missing, source, new_cutoff), mart.snapshot_date)
-    first_day = date.fromisoformat(old_cutoff)
-    if first_day.day > 1:
-        # The cutoff's own month is partly stored already, and that part must be written again.
-        month = warehouse.read(table, [f"{first_day:%Y-%m}"])
-        rows = rows.unionByName(month.where(F.col("review_date") >= first_day))
-    warehouse.replace_partitions(table, rows)
+    warehouse, source = mart.warehouse, schemas.REVIEW
+    mart = replace(mart, settings=replace(mart.settings, cutoff=None))
+    tables, old_cutoff = stored_layers(mart, source), mart.cutoff(source)
+    if Settings(new_cutoff).cutoff >= old_cutoff:
+        return
+    if tables[0] is schemas.RAW[source]:
+        tables.pop(0)
+    elif warehouse.has(ledger_of(tables[0], source.key)):
+        raise ValueError("without a raw layer, old reviews would bypass the changes merged so far")
+
+    was_in_scope = bronze.in_scope(source, old_cutoff)
+    reviews = relations.staged(mart.raw(source), source, new_cutoff)
+    missing = reviews.where(~was_in_scope)
+
+    def add_months(table: Table, rows: DataFrame, was_stored: Column) -> None:
+        # The cutoff's own month may be partly stored already, and that part is written again.
+        warehouse.rewrite(table)
+        stored = warehouse.read(table, warehouse.partitions_of(table, rows)).where(was_stored)
+        warehouse.replace_partitions(table, rows.unionByName(stored))
+
+    def add_to(table: Table) -> None:
+        if table is schemas.SILVER_REVIEW:
+            add_months(table, missing, was_in_scope)
+        elif table is schemas.FACT_REVIEW:
+            rows = gold.fact_review(missing, mart.snapshot_date)
+            add_months(table, rows, F.col("review_date") >= old_cutoff)
+        elif table is schemas.INVALID_REVIEW_DATES:
+            rows = gold.invalid_review_dates(reviews).select(*table.columns)
+            warehouse.merge(table, rows.select(source.key).distinct(), rows)
+        else:
+            # Bronze has no periods. Naming the range as the sender keeps a repeat from adding it.
+            warehouse.merge(table, None, missing, (f"backfill {new_cutoff} to {old_cutoff}", 0))
+
+    map_concurrently(mart.spark, add_to, tables)
+    # The first table's cutoff is the one that counts, so it moves last.
+    for table in reversed(tables):
+        warehouse.note(table, cutoff=new_cutoff)
 
 
 def fact_business_snapshots(
@@ -82,7 +110,7 @@ def fact_business_snapshots(
     days: Collection[date] = MONTH_STARTS,
 ) -> DataFrame:
     """Keep a snapshot of the business fact per day, to show how ratings and counts moved."""
-    mart = Mart(data_dir, Warehouse(spark, warehouse_dir), AS_LANDED)
+    mart = Mart(data_dir, Warehouse(spark, warehouse_dir))
     store_snapshots(mart, read_feed(spark, data_dir, schemas.BUSINESS), days)
     return mart.warehouse.read(SNAPSHOTS)
 
@@ -91,14 +119,14 @@ def fact_review_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
     new_cutoff: str = "2018-01-01",
 ) -> DataFrame:
     """Move the review fact's cutoff back, and count what each month holds afterwards."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
     store_missing(mart, [schemas.FACT_REVIEW])
     backfill_reviews(mart, new_cutoff)
-    backfilled = F.concat("review_yearmonth", F.lit("-01")) < settings.cutoff
+    backfilled = F.concat("review_yearmonth", F.lit("-01")) < (settings.cutoff or DEFAULT_CUTOFF)
     return (
         mart.warehouse.read(schemas.FACT_REVIEW)
         .groupBy("review_yearmonth")

@@ -1,7 +1,9 @@
 """Keep the review totals per business current as reviews are added, edited or withdrawn.
 
-A change does not say what it replaces. Two narrow tables do: what each review added at the start,
-and what it adds after each change. Neither is ever rewritten.
+A change does not say what it replaces, so a narrow journal records what each review has added. A
+batch enters the reverse of that for its reviews, and what they add from now on. The totals then
+take in the entries that they lack. Either step happens wholly or not at all, and only once, so a
+failed run can simply be repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,76 +14,129 @@ from reviewmart.layers import bronze, gold
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.changes import latest_changes
 from reviewmart.operators.joins import lookup
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.operators.sizing import broadcast_if_small
+from reviewmart.settings import Settings
 from reviewmart.sources.landed import read_feed
 from reviewmart.sources.scratch import Scratch
-from reviewmart.sources.table import Table, key_buckets
+from reviewmart.sources.table import ONE_PARTITION, Table
 from reviewmart.sources.warehouse import Warehouse
 
+# What one review adds to the sums of its business.
+_TALLIES = {
+    "reviews": "1L",
+    "rated": "if(stars IS NULL, 0L, 1L)",
+    "star_total": "coalesce(stars, 0D)",
+    "voted": "if(useful IS NULL, 0L, 1L)",
+    "vote_total": "coalesce(useful, 0L)",
+}
+_SUMS = {name: "double" if name == "star_total" else "bigint" for name in _TALLIES}
+_SENDER = "journal"
+
 TOTALS = Table(
     "summaries",
     "business_totals",
-    {
-        "business_id": "string",
-        "total_reviews": "bigint",
-        "avg_rating": "double",
-        "total_useful_votes": "bigint",
-    },
-    key_buckets("business_id"),
-)
-STARTING_REVIEWS = Table(
-    "summaries",
-    "starting_reviews",
-    {"review_id": "string", "business_id": "string", "stars": "double", "useful": "bigint"},
+    {"business_id": "string", **_SUMS},
+    ONE_PARTITION,
+    key=("business_id",),
 )
-# A change that withdraws its review is logged without a business.
-REVIEW_CHANGES = Table(
+# A change that withdraws its review is entered without a business.
+JOURNAL = Table(
     "summaries",
-    "review_changes",
-    {**STARTING_REVIEWS.columns, "changed_at": "timestamp_ntz", "change_id": "bigint"},
+    "review_journal",
+    {
+        "review_id": "string",
+        **TOTALS.columns,
+        "changed_at": "timestamp_ntz",
+        "change_id": "bigint",
+        "batch": "bigint",
+    },
+    ONE_PARTITION,
+    key=("review_id",),
 )
 
 
-def start_totals(warehouse: Warehouse, reviews: DataFrame) -> None:
+def start_totals(warehouse: Warehouse, reviews: DataFrame, cutoff: str) -> None:
     """Store the totals of the rows of a review fact, with no change applied yet."""
-    warehouse.replace(STARTING_REVIEWS, reviews.select(*STARTING_REVIEWS.columns))
-    warehouse.replace(REVIEW_CHANGES, REVIEW_CHANGES.empty(warehouse.spark))
-    warehouse.replace(TOTALS, gold.review_totals(warehouse.read(STARTING_REVIEWS)))
+    undated = ["timestamp_ntz", "bigint"]
+    stamps = [*(f"CAST(NULL AS {kind})" for kind in undated), "0L"]
+    entries = reviews.selectExpr("review_id", "business_id", *_TALLIES.values(), *stamps)
+    warehouse.replace(JOURNAL, entries.toDF(*JOURNAL.columns), cutoff=cutoff)
+    inputs = {JOURNAL.folder: warehouse.write_id(JOURNAL.folder)}
+    warehouse.replace(TOTALS, _summed(warehouse.read(JOURNAL), "business_id"), inputs=inputs)
+
+
+def refresh_totals(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Apply a batch of changes. Those seen before, or older than one seen, add no entry."""
+    with Scratch(warehouse.spark, "totals") as scratch:
+        _enter_changes(warehouse, feed, scratch)
+        _catch_up(warehouse, scratch)
+
+
+def business_totals(warehouse: Warehouse) -> DataFrame:
+    """Review count, mean rating and useful votes per business, as stored."""
+    return warehouse.read(TOTALS).selectExpr(
+        "business_id",
+        "reviews AS total_reviews",
+        "try_divide(star_total, rated) AS avg_rating",
+        "if(voted > 0, vote_total, NULL) AS total_useful_votes",
+    )
+
+
+def _summed(entries: DataFrame, *by: str) -> DataFrame:
+    totals = entries.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return totals.where(F.isnotnull("business_id"))
 
 
-def refresh_totals(warehouse: Warehouse, feed: DataFrame, cutoff: str) -> None:
-    """Recompute the businesses that lose or gain a review through a batch of changes.
+def _last_batch(warehouse: Warehouse, table: Table) -> int:
+    return warehouse.completion(table).deliveries.get(_SENDER, 0)
 
-    Only a review's newest change counts, so logging a batch twice does no harm, and a run that
-    failed can simply be repeated.
-    """
-    source = schemas.REVIEW
+
+def _enter_changes(warehouse: Warehouse, feed: DataFrame, scratch: Scratch) -> None:
+    source, cutoff = schemas.REVIEW, warehouse.completion(JOURNAL).cutoff
     counts = bronze.in_scope(source, cutoff) & gold.has_ids(source) & gold.has_valid_date()
-    changes = feed.where(F.isnotnull("review_id"))
-    entries = changes.withColumn("business_id", F.when(counts, F.col("business_id")))
-    warehouse.append(REVIEW_CHANGES, entries.select(*REVIEW_CHANGES.columns))
+    offered = feed.where(F.isnotnull("review_id")).select(
+        "review_id",
+        F.when(counts, F.col("business_id")).alias("business_id"),
+        *(F.expr(tally).alias(name) for name, tally in _TALLIES.items()),
+        "changed_at",
+        "change_id",
+    )
+    changes = scratch.save(latest_changes(offered, ["review_id"])).rows
+    ids = broadcast_if_small(changes.select("review_id"))
+    earlier = scratch.save(lookup(warehouse.read(JOURNAL), ids, "review_id", "left_semi")).rows
 
-    starting, log = warehouse.read(STARTING_REVIEWS), warehouse.read(REVIEW_CHANGES)
-    versions = starting.union(log.select(*starting.columns))
-    affected = lookup(versions, changes.select("review_id").distinct(), "review_id", "left_semi")
-    with Scratch(warehouse.spark, "totals") as scratch:
-        touched = scratch.save(affected.select("business_id").dropna().distinct()).rows
-        latest = latest_changes(log, ["review_id"]).select(*starting.columns)
-        current = lookup(starting, latest, "review_id", "left_anti").union(latest)
-        # If few businesses are touched, Spark moves this filter down to the scan.
-        totals = lookup(gold.review_totals(current), touched, "business_id", "left_semi")
-        warehouse.merge(TOTALS, touched, scratch.save(totals).rows)
+    version = F.struct("changed_at", "change_id")
+    seen = earlier.groupBy("review_id").agg(F.max(version).alias("seen"))
+    compared = changes.join(seen, "review_id", "left")
+    fresh = compared.where(F.isnull("seen") | (version > F.col("seen"))).drop("seen")
+    standing = _summed(earlier, "review_id", "business_id").where("reviews > 0")
+    reversals = standing.join(fresh, "review_id", "left_semi").withColumns(
+        {name: -F.col(name) for name in _SUMS}
+    )
+    batch = _last_batch(warehouse, JOURNAL) + 1
+    entries = fresh.unionByName(reversals, allowMissingColumns=True)
+    numbered = entries.withColumn("batch", F.lit(batch).cast("bigint"))
+    warehouse.merge(JOURNAL, None, numbered, (_SENDER, batch))
+
+
+def _catch_up(warehouse: Warehouse, scratch: Scratch) -> None:
+    lacking = warehouse.read(JOURNAL).where(F.col("batch") > _last_batch(warehouse, TOTALS))
+    differences = scratch.save(_summed(lacking, "business_id")).rows
+    touched = differences.select("business_id")
+    before = lookup(warehouse.read(TOTALS), broadcast_if_small(touched), "business_id", "left_semi")
+    after = _summed(before.union(differences), "business_id").where("reviews > 0")
+    warehouse.merge(TOTALS, touched, after, (_SENDER, _last_batch(warehouse, JOURNAL)))
 
 
 def business_summary_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Review count, mean rating and useful votes per business, after the review feed."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has(TOTALS):
-        start_totals(warehouse, Mart(data_dir, warehouse, settings)[schemas.FACT_REVIEW])
-    refresh_totals(warehouse, read_feed(spark, data_dir, schemas.REVIEW), settings.cutoff)
-    return warehouse.read(TOTALS)
+    mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
+    if not mart.warehouse.has(TOTALS):
+        start_totals(mart.warehouse, mart[schemas.FACT_REVIEW], mart.cutoff(schemas.REVIEW))
+    refresh_totals(mart.warehouse, read_feed(spark, data_dir, schemas.REVIEW))
+    return business_totals(mart.warehouse)

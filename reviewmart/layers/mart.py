@@ -1,8 +1,10 @@
 """One handle on every table of the model, stored or not."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewmart import schemas
 from reviewmart.layers import bronze, gold, silver
 from reviewmart.schemas import Source
-from reviewmart.settings import Settings
+from reviewmart.settings import DEFAULT_CUTOFF, Settings
 from reviewmart.sources.landed import read_landed
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
@@ -27,12 +29,13 @@ class Mart:
 
     data_dir: str
     warehouse: Warehouse
-    settings: Settings
+    settings: Settings = Settings()
+    opened_on: date = field(default_factory=lambda: datetime.now(UTC).date())
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings | None = None) -> "Mart":
+    def open(cls, spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> "Mart":
         """Read from a folder that is either a built warehouse or holds the landed documents."""
-        return cls(data_dir, Warehouse(spark, data_dir), settings or Settings())
+        return cls(data_dir, Warehouse(spark, data_dir), settings)
 
     @property
     def spark(self) -> SparkSession:
@@ -40,7 +43,23 @@ class Mart:
 
     @property
     def snapshot_date(self) -> Column:
-        return F.lit(self.settings.snapshot_date)
+        return F.lit(self.settings.snapshot_date or self.opened_on)
+
+    def cutoff(self, source: Source) -> str:
+        """The cutoff of the settings, else the one that the source's stored tables remember."""
+        return self.settings.cutoff or self.remembered_cutoff(source) or DEFAULT_CUTOFF
+
+    def remembered_cutoff(self, source: Source) -> str | None:
+        return self._first_cutoff(schemas.FED_BY.get(source, ()))
+
+    def provenance(self, table: Table) -> dict[str, Any]:
+        """What the marker of a table derived now must say: its ``inputs`` and its ``cutoff``."""
+        source = next((source for source, fed in schemas.FED_BY.items() if table in fed), None)
+        ancestors = _ancestors(table)
+        return {
+            "inputs": {it.folder: self.warehouse.write_id(it.folder) for it in ancestors},
+            "cutoff": source and (self._first_cutoff(ancestors) or self.cutoff(source)),
+        }
 
     def raw(self, source: Source) -> DataFrame:
         """All documents of a source: those loaded from an export, else the landed ones."""
@@ -60,11 +79,39 @@ class Mart:
         """Compute a table from its inputs, whether or not it is stored itself."""
         return _LINEAGE[table](self)
 
+    def _first_cutoff(self, tables: Iterable[Table]) -> str | None:
+        noted = (self.warehouse.completion(it).cutoff for it in tables if self.warehouse.has(it))
+        return next(filter(None, noted), None)
 
-def _bronze(source: Source, mart: Mart) -> DataFrame:
-    return bronze.select(mart.raw(source), source, mart.settings.cutoff)
 
+def _ancestors(table: Table) -> list[Table]:
+    """All tables that one is derived from, the nearest first."""
+    parents = _PARENTS.get(table, ())
+    return list(dict.fromkeys([*parents, *(it for parent in parents for it in _ancestors(parent))]))
 
+
+def _bronze(source: Source, mart: Mart) -> DataFrame:
+    return bronze.select(mart.raw(source), source, mart.cutoff(source))
+
+
+_PARENTS: dict[Table, tuple[Table, ...]] = {
+    **{schemas.BRONZE[source]: (raw,) for source, raw in schemas.RAW.items()},
+    schemas.SILVER_BUSINESS: (schemas.BRONZE[schemas.BUSINESS],),
+    schemas.SILVER_REVIEW: (schemas.BRONZE[schemas.REVIEW],),
+    schemas.SILVER_USER: (schemas.BRONZE[schemas.USER],),
+    schemas.SILVER_STATE: (schemas.BRONZE[schemas.STATE],),
+    schemas.DIM_STATE: (schemas.SILVER_STATE,),
+    schemas.DIM_CATEGORY: (schemas.SILVER_BUSINESS,),
+    schemas.DIM_BUSINESS: (schemas.SILVER_BUSINESS,),
+    schemas.DIM_USER: (schemas.SILVER_USER,),
+    schemas.BRIDGE: (schemas.SILVER_BUSINESS, schemas.DIM_CATEGORY),
+    schemas.FACT_BUSINESS: (schemas.SILVER_BUSINESS,),
+    schemas.FACT_USER: (schemas.SILVER_USER,),
+    schemas.FACT_REVIEW: (schemas.SILVER_REVIEW,),
+    schemas.INVALID_REVIEW_DATES: (schemas.SILVER_REVIEW,),
+    schemas.DUPLICATE_USERS: (schemas.SILVER_USER,),
+    schemas.MULTI_REVIEW_BUSINESSES: (schemas.FACT_REVIEW,),
+}
 _LINEAGE: dict[Table, Callable[[Mart], DataFrame]] = {
     **{table: partial(_bronze, source) for source, table in schemas.BRONZE.items()},
     schemas.SILVER_BUSINESS: lambda m: silver.businesses(m[schemas.BRONZE[schemas.BUSINESS]]),

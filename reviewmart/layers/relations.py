@@ -6,7 +6,7 @@ lookups instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
@@ -80,3 +80,14 @@ def timed_reviews(mart: Mart) -> DataFrame:
 def staged(documents: DataFrame, source: schemas.Source, cutoff: str) -> DataFrame:
     """Apply the bronze and silver filters to documents that bypass those tables, such as a feed."""
     return documents.where(bronze.in_scope(source, cutoff) & silver.is_usable(source))
+
+
+def as_raw(documents: DataFrame, origin: str, line_id: Column) -> DataFrame:
+    """Give documents that came from no export the columns that the raw layer traces them by."""
+    return documents.withColumns(
+        {
+            "line_id": line_id.cast("bigint"),
+            "file_name": F.lit(origin),
+            "malformed_line": F.lit(None).cast("string"),
+        }
+    )

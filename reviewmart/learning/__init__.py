@@ -5,5 +5,16 @@ Jobs that predict learn from the reviews before a year and are applied to the la
 their output shows how well they do on reviews they have not seen.
 """
 
+from reviewmart.errors import NotConvergedError
+
 HOLDOUT_YEAR = 2023
 SEED = 7
+# The width that the text models hash their terms into, unless they are given another.
+HASHED_TERMS = 2**16
+# Every fit stops on a tolerance. One that has not after this many steps is an error.
+MOST_STEPS = 1000
+
+
+def require_converged(model: str, steps: int) -> None:
+    if steps >= MOST_STEPS:
+        raise NotConvergedError(f"{model} did not settle within {steps} steps")

@@ -52,8 +52,8 @@ def _rated_pairs(reviews: DataFrame) -> tuple[DataFrame, float]:
     return pairs.rows, pairs.metrics["mean"]
 
 
-def fair_ratings(reviews: DataFrame, penalty: float, error: float) -> DataFrame:
-    """Each business's review count, mean stars and ``adjusted_rating``: the mean plus its offset.
+def fit_offsets(reviews: DataFrame, penalty: float, error: float) -> Offsets:
+    """Solve for the offsets of all users and businesses. Businesses also keep their star tallies.
 
     The offsets minimise the squared misses of mean + business offset + user offset, plus a ridge
     penalty. A user's best offset follows from those of their businesses, so only the businesses are
@@ -96,45 +96,30 @@ def fair_ratings(reviews: DataFrame, penalty: float, error: float) -> DataFrame:
         solution = solve_symmetric(
             equations, lambda offsets: weighted_sums(send, weighted_sums(send, offsets))
         )
-    adjusted = (F.col("value") + mean).alias("adjusted_rating")
-    solved = businesses.join(solution, "node")
-    return solved.select("business_id", "review_count", mean_stars(), adjusted)
-
-
-def estimate_offsets(reviews: DataFrame, penalty: float) -> Offsets:
-    """Approach the offsets of ``fair_ratings`` in three passes: businesses, users, businesses.
-
-    Each pass gives one side its best offsets for the other side's present ones. The result is not
-    the exact minimum, but predicts new reviews as well and costs a fraction of it.
-    """
-    pairs, mean = _rated_pairs(reviews)
-
-    def best_offsets(key: str, other_key: str, others: DataFrame | None) -> DataFrame:
-        rows, expected = pairs, F.lit(mean)
-        if others is not None:
-            rows = lookup(pairs, others.select(other_key, "offset"), other_key)
-            expected += F.col("offset")
-        surplus = F.sum(F.col("star_total") - F.col("rated") * expected)
-        offset = (surplus / (F.sum("rated") + penalty)).alias("offset")
-        return materialize(rows.groupBy(key).agg(offset), "offsets")
-
-    businesses = best_offsets("business_id", "user_id", None)
-    users = best_offsets("user_id", "business_id", businesses)
-    return Offsets(mean, users, best_offsets("business_id", "user_id", users))
+    qualities = businesses.join(solution.toDF("node", "offset"), "node")
+    explained = lookup(pairs, qualities.select("business_id", "offset"), "business_id")
+    generosity = F.sum(surplus - rated * F.col("offset")) / (F.sum(rated) + penalty)
+    return Offsets(mean, explained.groupBy("user_id").agg(generosity.alias("offset")), qualities)
 
 
 def bias_adjusted_ratings(
     spark: SparkSession, data_dir: str, penalty: float = 5.0, error: float = 0.0005
 ) -> DataFrame:
     """Rate each business as if all its reviews came from users of average generosity."""
-    return fair_ratings(Mart.open(spark, data_dir)[schemas.FACT_REVIEW], penalty, error)
+    offsets = fit_offsets(Mart.open(spark, data_dir)[schemas.FACT_REVIEW], penalty, error)
+    adjusted = (F.col("offset") + offsets.mean).alias("adjusted_rating")
+    return offsets.businesses.select("business_id", "review_count", mean_stars(), adjusted)
 
 
 def user_business_rating_prediction(
-    spark: SparkSession, data_dir: str, holdout_year: int = HOLDOUT_YEAR, penalty: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    holdout_year: int = HOLDOUT_YEAR,
+    penalty: float = 2.0,
+    error: float = 0.01,
 ) -> DataFrame:
     """Predict the stars of each later pair of user and business from the earlier ratings."""
     reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW].where(has_proper_stars())
     is_later = F.col("review_year") >= holdout_year
     pairs = reviews.where(is_later).groupBy(*_SIDES).agg(F.avg("stars").alias("actual_stars"))
-    return estimate_offsets(reviews.where(~is_later), penalty).predict(pairs)
+    return fit_offsets(reviews.where(~is_later), penalty, error).predict(pairs)

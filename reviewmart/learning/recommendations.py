@@ -1,4 +1,9 @@
-"""Recommend businesses from what the users of the same businesses have reviewed."""
+"""Recommend businesses from where a user goes, and from where the others who go there go.
+
+The model is a mixture that is fitted by counting. A user picks a market, which is a city, as often
+as they have so far, and within it a business as often as all its visitors do. One more, imagined
+visit goes to any business by its overall share. All visits count, and no pairs are formed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,62 +13,61 @@ from reviewmart.layers import relations
 from reviewmart.layers.mart import Mart
 from reviewmart.learning import HOLDOUT_YEAR
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.overlap import top_overlaps
 from reviewmart.operators.ranking import number_rows, top_per_group
 from reviewmart.sources.scratch import materialize
 
-# The model: each business's strongest ties, of those that enough users back to be more than chance.
-NEIGHBOURS = 10
-MIN_SHARED_USERS = 2
+_HABIT = ["user_id", "market"]
 
 
 def recommend(visits: DataFrame, limit: int) -> DataFrame:
-    """Rank, for each user in the (user_id, business_id) rows, businesses they have not visited.
+    """Rank unvisited businesses for each user in the rows (user_id, business_id, market).
 
-    The score adds up how likely the users of each visited business are to visit the candidate, and
-    the candidate's share of all visits. Other than neighbours, only the most popular unvisited
-    businesses can score high enough, so this is the exact top of the model although no user is ever
-    compared with all businesses.
+    A business has one market, which is not null. ``score`` is the chance of the user's next visit.
+    Within a market it rises with popularity, so only the most popular unvisited businesses of the
+    user's markets, and of all, can be among the best. The lists are the model's exact top although
+    no user is ever compared with all businesses.
     """
-    visits = materialize(visits.select("user_id", "business_id").distinct(), "visits")
-    audiences = visits.groupBy("business_id").agg(F.count("*").alias("audience"))
-    # Businesses are known by their rank in popularity from here on.
-    businesses = number_rows(audiences, [F.desc("audience"), "business_id"], "item")
-    contents = lookup(visits, businesses, "business_id").select("user_id", "item")
-    contents = materialize(contents, "baskets")
-
-    ties = top_overlaps(contents.toDF("basket", "item"), MIN_SHARED_USERS, NEIGHBOURS)
-    ties = ties.withColumnRenamed("src", "item").join(businesses, "item")
-    ties = ties.select("item", "dst", (F.col("shared") / F.col("audience")).alias("affinity"))
-    related = lookup(contents, ties, "item").select("user_id", "dst", "affinity", F.lit(False))
-
-    candidates = (
-        contents.select("*", F.lit(0.0).alias("affinity"), F.lit(True).alias("visited"))
-        .union(related)
-        .union(_popular_candidates(contents, limit).select("*", F.lit(0.0), F.lit(False)))
-        .groupBy("user_id", "item")
-        .agg(F.sum("affinity").alias("affinity"), F.max("visited").alias("visited"))
-        .where(~F.col("visited"))
-    )
-    popularity = F.col("audience") / visits.agg(F.count("*")).scalar()
-    # Sums of doubles vary in their last digits from run to run, which must not reorder ties.
-    score = F.round(F.col("affinity") + popularity, 12)
-    scored = lookup(candidates, businesses, "item").withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "item"], limit)
+    # The null market stands for everywhere.
+    both = visits.distinct().withColumn("market", F.explode(F.array("market", F.lit(None))))
+    visits = materialize(both, "visits")
+    charts = _charts(visits)
+    visited = lookup(visits, charts, ["market", "business_id"])
+    habits = materialize(visits.groupBy(*_HABIT).agg(F.count("*").alias("visits")), "habits")
+
+    offered = lookup(_popular_ranks(visited, habits, limit), charts, ["market", "rank"])
+    pair = ["user_id", "business_id"]
+    candidates = offered.select(*pair).distinct().join(visits, pair, "left_anti")
+
+    everywhere = F.isnull("market")
+    chances = lookup(lookup(candidates, charts, "business_id"), habits, _HABIT)
+    weight = F.when(everywhere, 1).otherwise(F.col("visits"))
+    score = F.sum(weight * F.col("share")) / (F.max("visits") + 1)
+    scored = chances.groupBy(*pair).agg(score.alias("score"))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "business_id"], limit)
     return best.select("user_id", "position", "business_id", "score")
 
 
-def _popular_candidates(contents: DataFrame, limit: int) -> DataFrame:
-    """Ranks among which lie each user's ``limit`` most popular unvisited businesses.
+def _charts(visits: DataFrame) -> DataFrame:
+    """Each business's ``rank`` in a market, from 1, and its ``share`` of the market's visits."""
+    audiences = visits.groupBy("market", "business_id").count()
+    numbered = number_rows(audiences, ["market", F.desc("count"), "business_id"], "number")
+    markets = numbered.groupBy("market").agg(F.expr("min(number) first"), F.expr("sum(count) total"))
+    charts = lookup(numbered, markets, "market").selectExpr(
+        "market", "business_id", "number - first + 1 AS rank", "count / total AS share"
+    )
+    return materialize(charts, "charts")
+
+
+def _popular_ranks(visited: DataFrame, habits: DataFrame, limit: int) -> DataFrame:
+    """Ranks among which lie a user's ``limit`` most popular unvisited businesses of each market.
 
-    For a user with n visits those are all within the first n + limit ranks, and each is at most
-    ``limit`` places behind the top or behind a visited rank.
+    After n visits those are all within the first n + limit ranks, and each is at most ``limit``
+    places behind the top or behind a visited rank.
     """
-    sizes = contents.groupBy("user_id").count()
-    near_top = lookup(contents, sizes, "user_id").where(F.col("item") < F.col("count") + limit)
-    starts = near_top.select("user_id", "item").union(sizes.select("user_id", F.lit(0)))
-    following = F.explode(F.sequence(F.col("item") + 1, F.col("item") + limit))
-    return starts.select("user_id", following.alias("item"))
+    near_top = lookup(visited, habits, _HABIT).where(F.col("rank") < F.col("visits") + limit)
+    starts = near_top.select(*_HABIT, "rank").union(habits.select(*_HABIT, F.lit(0)))
+    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + limit))
+    return starts.select(*_HABIT, following.alias("rank"))
 
 
 def business_recommendations(
@@ -71,5 +75,8 @@ def business_recommendations(
 ) -> DataFrame:
     """Recommend open businesses to each user, from the reviews before ``holdout_year``."""
     mart = Mart.open(spark, data_dir)
+    place = F.concat_ws(", ", F.lower(F.trim("city")), "state")
+    places = relations.business_places(mart, ["state", "city"])
+    markets = places.groupBy("business_id").agg(F.max(place).alias("market"))
     history = mart[schemas.FACT_REVIEW].where(F.col("review_year") < holdout_year)
-    return recommend(relations.of_known_businesses(mart, history), limit)
+    return recommend(lookup(history.select("user_id", "business_id"), markets, "business_id"), limit)

@@ -9,29 +9,35 @@ from reviewmart import schemas
 from reviewmart.functions.ratings import MIDDLE_RATING, clip_stars, has_proper_stars
 from reviewmart.functions.text import words
 from reviewmart.layers.mart import Mart
-from reviewmart.learning import HOLDOUT_YEAR
+from reviewmart.learning import HASHED_TERMS, HOLDOUT_YEAR, MOST_STEPS, require_converged
 from reviewmart.operators.sizing import spread
 from reviewmart.sources.scratch import Scratch
 
-# The model has this many weights, however many texts it learns from.
-HASHED_TERMS = 2**16
-PASSES = 10
 
-
-def _term_vectors(reviews: DataFrame) -> DataFrame:
+def _term_vectors(reviews: DataFrame, width: int) -> DataFrame:
     """Add ``features``: the words and word pairs of the text, so that "not good" is a term."""
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
         spread(reviews).withColumn("words", words("review_text"))
     )
-    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="counts")
+    hashing = HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="counts")
     counted = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
     normalized = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     return normalized.select(*reviews.columns, "features")
 
 
-def predict_stars(training: DataFrame, reviews: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """Add ``predicted_stars`` to reviews, by a ridge regression of stars on the training texts."""
-    vectors = _term_vectors(training.select("stars", "review_text")).drop("review_text")
+def predict_stars(
+    training: DataFrame,
+    reviews: DataFrame,
+    penalty: float = 1.0,
+    hashed_terms: int = HASHED_TERMS,
+    tolerance: float = 0.001,
+) -> DataFrame:
+    """Add ``predicted_stars`` to reviews, by a ridge regression of stars on the training texts.
+
+    The fit ends when its loss or its gradient has settled to within ``tolerance``.
+    """
+    texts = training.select("stars", "review_text")
+    vectors = _term_vectors(texts, hashed_terms).drop("review_text")
     with Scratch(training.sparkSession, "sentiment") as scratch:
         # Splitting the texts costs more than all passes of the fit, so it is done only once.
         examples = scratch.save(vectors, size=F.count("*"))
@@ -42,9 +48,11 @@ def predict_stars(training: DataFrame, reviews: DataFrame, penalty: float = 1.0)
             regParam=penalty / examples.metrics["size"],
             standardization=False,
             solver="l-bfgs",
-            maxIter=PASSES,
+            tol=tolerance,
+            maxIter=MOST_STEPS,
         ).fit(examples.rows)
-    scored = model.transform(_term_vectors(reviews))
+        require_converged("the sentiment model", model.summary.totalIterations)
+    scored = model.transform(_term_vectors(reviews, hashed_terms))
     return scored.select(*reviews.columns, clip_stars(F.col("prediction")).alias("predicted_stars"))
 
 

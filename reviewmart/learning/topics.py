@@ -1,97 +1,97 @@
-"""What the reviews are about: topics learned from their texts, and their weight per category."""
+"""What the reviews are about: topics learned from their texts, and their weight per category.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Topics are clusters of texts with like words, found by spherical k-means on TF-IDF vectors (Dhillon
+and Modha, 2001). Every text takes part in every step, and every word of it: words are hashed
+rather than listed, and common ones weigh little rather than being removed.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
+from reviewmart.functions.ratings import mean_stars, star_tallies, summed_tallies
 from reviewmart.functions.text import words
 from reviewmart.layers import relations
 from reviewmart.layers.mart import Mart
-from reviewmart.learning import SEED
+from reviewmart.learning import HASHED_TERMS, MOST_STEPS, SEED, require_converged
 from reviewmart.operators.joins import lookup
+from reviewmart.operators.ranking import top_per_group
 from reviewmart.operators.sizing import spread
-from reviewmart.sources.scratch import cached, materialize
+from reviewmart.sources.scratch import Scratch, materialize
 
-# The model has a weight per topic and word of the vocabulary, however many texts it learns from.
-VOCABULARY_SIZE = 20_000
-# A word in fewer texts is noise, and one in a larger share of them says nothing about the topic.
-MIN_TEXTS_PER_WORD = 3
-MAX_SHARE_PER_WORD = 0.1
-# The texts are learned from in this many random batches, which together are as large as the whole.
-BATCHES = 12
+WORDLESS = 0
 WORDS_PER_TOPIC = 8
 
-
-def _vocabulary(texts: DataFrame) -> list[str]:
-    frequencies = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    telling = F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_PER_WORD * texts.count())
-    ranked = frequencies.count().where(telling).orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(VOCABULARY_SIZE)]
+# Even a word in every text keeps some weight, so that each text with words has a direction.
+_LEAST_WEIGHT = 0.001
 
 
-def learn_topics(reviews: DataFrame, topics: int) -> tuple[DataFrame, list[str]]:
-    """Replace ``review_text`` by the array ``shares``, and name each topic by its top words.
+def assign_topics(
+    reviews: DataFrame, topics: int, hashed_terms: int = HASHED_TERMS, tolerance: float = 0.001
+) -> DataFrame:
+    """Replace ``review_text`` by its distinct ``words`` and its ``topic``.
 
-    A text's shares add up to 1, or are all 0 if it has no word of the vocabulary. Texts that give
-    no vocabulary at all have no topics.
+    Topics count from 1, and texts without a word have the topic ``WORDLESS``. Learning ends when no
+    topic moves by more than ``tolerance`` in cosine distance.
     """
     kept = [name for name in reviews.columns if name != "review_text"]
-    with cached(spread(reviews).select(*kept, words("review_text").alias("words"))) as texts:
-        vocabulary = _vocabulary(texts)
-        if not vocabulary:
-            return reviews.select(*kept, F.array().cast("array<double>").alias("shares")), []
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        # The metadata describes every word, and would be copied into each file and task.
-        counted = counter.transform(texts).withMetadata("features", {})
-        counted = materialize(counted.drop("words"), "word-counts")
+    hashing = HashingTF(numFeatures=hashed_terms, binary=True, inputCol="words", outputCol="terms")
+    has_words = F.size("words") > 0
+    with Scratch(reviews.sparkSession, "words") as scratch:
+        split = spread(reviews).select(*kept, F.array_distinct(words("review_text")).alias("words"))
+        texts = scratch.save(split, with_words=F.count_if(has_words))
+        assigned = texts.rows.where(~has_words).withColumn("topic", F.lit(WORDLESS))
+        if texts.metrics["with_words"]:
+            hashed = hashing.transform(texts.rows.where(has_words))
+            weights = IDF(inputCol="terms", outputCol="features").fit(hashed).idf + _LEAST_WEIGHT
+            scaling = ElementwiseProduct(scalingVec=weights, inputCol="terms", outputCol="features")
+            vectors = scaling.transform(hashed)
+            model = KMeans(
+                k=topics, distanceMeasure="cosine", tol=tolerance, maxIter=MOST_STEPS, seed=SEED
+            ).fit(vectors)
+            require_converged("the topics", model.summary.numIter)
+            clustered = model.transform(vectors).select(*kept, "words", F.col("prediction") + 1)
+            assigned = assigned.union(clustered)
+        return materialize(assigned.withColumn("topic", F.col("topic").cast("bigint")), "topics")
 
-    model = LDA(
-        k=topics, seed=SEED, maxIter=BATCHES, subsamplingRate=1 / BATCHES, learningOffset=1
-    ).fit(counted)
-    described = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    names = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-    shares = vector_to_array("topicDistribution").alias("shares")
-    return model.transform(counted).select(*kept, shares), names
+
+def name_topics(assigned: DataFrame) -> DataFrame:
+    """The ``top_words`` of each topic: those that most exceed their frequency in all texts."""
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    counts = materialize(counts.agg(F.count("*").alias("uses")), "topic-words")
+    per_word = counts.groupBy("word").agg(F.sum("uses").alias("of_word"))
+    per_topic = counts.groupBy("topic").agg(F.sum("uses").alias("of_topic"))
+    expected = F.col("of_word") * (F.col("of_topic") / counts.agg(F.sum("uses")).scalar())
+    scored = lookup(lookup(counts, per_word, "word"), per_topic, "topic").withColumn(
+        "excess", F.col("uses") * F.log(F.col("uses") / expected)
+    )
+    best = top_per_group(scored, ["topic"], [F.desc("excess"), "word"], WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_words"))
 
 
 def review_topics(spark: SparkSession, data_dir: str, topics: int = 8) -> DataFrame:
     """Learn topics from all review texts, and report them per category.
 
-    ``weight`` is the topic's mean share of the category's ``review_count`` reviews, and adds up to
-    1 over the topics. ``avg_stars`` weighs each review by its share of the topic. A review without
-    any word of the vocabulary has no topic and is not counted.
+    Each review of a category counts under one topic; topic 0 holds those without a word.
+    ``weight`` is the topic's share of the category's reviews, and adds up to 1.
     """
     mart = Mart.open(spark, data_dir)
     reviews = mart[schemas.FACT_REVIEW].select("business_id", "stars", "review_text")
-    mixed, names = learn_topics(reviews, topics)
-
-    share = F.col("share")
-    sums = {
-        "review_count": F.lit(1),
-        "share": share,
-        "rated_share": F.when(F.isnotnull("stars"), share),
-        "star_total": share * F.col("stars"),
-    }
-    # The inner form of explode would add a filter that runs the model on every text twice more.
-    per_business = (
-        mixed.select("business_id", "stars", F.posexplode_outer("shares").alias("index", "share"))
-        .where(share > 0)
-        .groupBy("business_id", "index")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    )
-    return (
+    assigned = assign_topics(reviews, topics)
+    per_business = assigned.groupBy("business_id", "topic").agg(*star_tallies())
+    per_category = (
         lookup(per_business, relations.business_categories(mart), "business_id")
-        .groupBy("category_name", "index")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(
-            "category_name",
-            (F.col("index") + 1).cast("bigint").alias("topic"),
-            F.lit(names).cast("array<string>")[F.col("index")].alias("top_words"),
-            "review_count",
-            (share / F.col("review_count")).alias("weight"),
-            F.try_divide("star_total", "rated_share").alias("avg_stars"),
-        )
+        .groupBy("category_name", "topic")
+        .agg(*summed_tallies())
+    )
+    return lookup(per_category, name_topics(assigned), "topic", "left").select(
+        "category_name",
+        "topic",
+        "top_words",
+        "review_count",
+        F.expr("review_count / sum(review_count) OVER (PARTITION BY category_name) AS weight"),
+        mean_stars(),
     )

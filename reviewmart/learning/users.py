@@ -10,8 +10,8 @@ from reviewmart import schemas
 from reviewmart.functions.profiles import counter_total, is_filled, list_length
 from reviewmart.layers import bronze, gold, silver
 from reviewmart.layers.mart import Mart
-from reviewmart.learning import SEED
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.learning import MOST_STEPS, SEED, require_converged
+from reviewmart.settings import Settings
 from reviewmart.sources.scratch import Scratch, materialize
 
 # Clustering ends when no centre moves further than this, which is about 1% of its counts.
@@ -39,7 +39,7 @@ def _with_features(users: DataFrame, *counts: str) -> DataFrame:
 
 
 def elite_user_prediction(
-    spark: SparkSession, data_dir: str, settings: Settings = AS_LANDED
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Score the recent users by a logistic regression learned from the long-standing ones."""
     mart, source = Mart.open(spark, data_dir, settings), schemas.USER
@@ -48,7 +48,7 @@ def elite_user_prediction(
     is_recent, label = F.col("is_recent"), F.col("is_elite").cast("double")
     saved = Scratch(spark, "elite").save(
         profiles.agg(
-            F.max(bronze.in_scope(source, mart.settings.cutoff)).alias("is_recent"),
+            F.max(bronze.in_scope(source, mart.cutoff(source))).alias("is_recent"),
             F.max(is_filled("elite")).alias("is_elite"),
             F.coalesce(F.max(list_length("friends")), F.lit(0)).alias("friends"),
             *_engagement(),
@@ -63,7 +63,8 @@ def elite_user_prediction(
     else:
         counts = ["friends", *_ENGAGEMENT]
         training = _with_features(users.where(~is_recent), *counts).withColumn("label", label)
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=MOST_STEPS).fit(training)
+        require_converged("the elite model", model.summary.totalIterations)
         weights = zip(model.coefficients.toArray().tolist(), counts, strict=True)
         log_odds = sum((weight * F.log1p(name) for weight, name in weights), model.intercept)
         score = 1 / (1 + F.exp(-log_odds))
@@ -80,8 +81,10 @@ def user_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
         points = scratch.save(users.groupBy(*_ENGAGEMENT).count(), size=F.count("*"))
         if points.metrics["size"] < 2:
             return users.withColumn("segment", F.lit(1).cast("bigint"))
-        clustering = KMeans(k=segments, weightCol="count", maxIter=100, tol=SETTLED, seed=SEED)
-        model = clustering.fit(_with_features(points.rows, *_ENGAGEMENT))
+        model = KMeans(
+            k=segments, weightCol="count", maxIter=MOST_STEPS, tol=SETTLED, seed=SEED
+        ).fit(_with_features(points.rows, *_ENGAGEMENT))
+        require_converged("the segments", model.summary.numIter)
 
     centres = model.clusterCenters()
     by_engagement = sorted(range(len(centres)), key=lambda index: centres[index].sum())

@@ -15,8 +15,10 @@ def count_members(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     A plain join would repeat every member once per label of its key. Here labels travel as the bits
     of a few words, the commonest together in the first, so a member is repeated only once per word.
-    Members with equal bits are counted together before the bits turn back into labels.
+    Members with equal bits are counted together before the bits turn back into labels. Any further
+    columns of ``members`` divide the counts.
     """
+    by = [name for name in members.columns if name not in ("key", "member")]
     labels = with_node_ids(groups.groupBy("label").count(), [F.desc("count"), "label"]).selectExpr(
         "label", f"node DIV {_BITS} AS word", f"int(node % {_BITS}) AS bit"
     )
@@ -24,13 +26,13 @@ def count_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     of_keys = lookup(groups, labels, "label").groupBy("key", "word").agg(own_bits)
     counts = (
         lookup(members, materialize(of_keys, "label-bits"), "key")
-        .groupBy("member", "word")
+        .groupBy("member", "word", *by)
         .agg(F.bit_or("bits").alias("bits"))
-        .groupBy("word", "bits")
+        .groupBy("word", "bits", *by)
         .count()
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
         .where(F.bit_get("bits", "bit") == 1)
-        .groupBy("word", "bit")
+        .groupBy("word", "bit", *by)
         .agg(F.sum("count").alias("members"))
     )
-    return labels.join(counts, ["word", "bit"]).select("label", "members")
+    return labels.join(counts, ["word", "bit"]).select("label", *by, "members")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from reviewmart.operators.graph import both_directions
 from reviewmart.operators.joins import lookup, tiled_join
 from reviewmart.operators.ranking import top_per_group
-from reviewmart.sources.scratch import Scratch
+from reviewmart.sources.scratch import Scratch, materialize
 
 SMALL_BASKET = 256
 
+_GIANTS = 63
+
 
 def count_pairs(contents: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Every pair of items (src < dst) that shares a basket, with the number ``shared``."""
@@ -31,20 +33,56 @@ def top_overlaps(
 ) -> DataFrame:
     """For each item ``src``, the ``limit`` items ``dst`` that share most baskets with it.
 
-    Pairs need ``min_shared`` baskets, and ties go to the smaller dst. Large baskets are not
-    expanded: they are looked up for the pairs that small baskets give, and for the few others that
-    can make a top list on large baskets alone.
+    Pairs need ``min_shared`` baskets, and ties go to the smaller dst. The very largest baskets,
+    which hold most of all pairs, are not expanded. Each item carries them as the bits of one word,
+    so what a pair shares of them is a single count of bits.
     """
-    scratch = Scratch(contents.sparkSession, "overlaps")
-    small, large = _split(contents, small_basket, scratch)
-    pairs = _expand(small).withColumn("shared", F.lit(1))
-    if large is not None:
-        contenders = _contenders(large, min_shared, limit)
-        pairs = pairs.unionByName(contenders.withColumn("shared", F.lit(0)))
-    counts = pairs.groupBy("src", "dst").agg(F.sum("shared").alias("shared"))
-    if large is not None:
-        counts = _add_large_baskets(counts, large, min_shared, scratch)
-    related = both_directions(counts.where(F.col("shared") >= min_shared))
+    sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
+    giants = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(_GIANTS)]
+    # The smallest of them gets the lowest bit.
+    bit = F.array_position(F.lit(giants[::-1]), F.col("basket")) - 1 if giants else F.lit(-1)
+    counts = count_pairs(contents.where(bit < 0), small_basket)
+    if giants:
+        word = F.expr("bit_or(shiftleft(1L, int(bit))) AS word")
+        in_giants = contents.withColumn("bit", bit).where("bit >= 0")
+        words = materialize(in_giants.groupBy("item").agg(word), "giant-baskets")
+        for end in ("src", "dst"):
+            counts = lookup(counts, words.toDF(end, f"{end}_word"), end, "left")
+        counts = counts.selectExpr(
+            "src", "dst", "shared + coalesce(bit_count(src_word & dst_word), 0) AS shared"
+        )
+    best = _best_partners(counts, min_shared, limit)
+    if not giants:
+        return best
+    # A pair that shares nothing but giants makes a list only if it does so by giants alone.
+    by_giants = _best_partners(giant_pairs(words, min_shared, limit), min_shared, limit)
+    either = best.union(by_giants).groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+    return top_per_group(either, ["src"], [F.desc("shared"), "dst"], limit)
+
+
+def giant_pairs(words: DataFrame, min_shared: int, limit: int) -> DataFrame:
+    """For rows (item, word), each pair that may make a list by its ``shared`` bits, once.
+
+    A pair meets only at its lowest shared bit, and only if enough bits are left above that. Of
+    items with equal words, only the first ``limit + 1`` can win a tie and need be anyone's partner.
+    """
+    winners = top_per_group(words, ["word"], ["item"], limit + 1).select("item", "position")
+    bits = (
+        words.join(winners, "item", "left")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_GIANTS - 1))))
+        .where(f"bit_get(word, bit) = 1 AND bit_count(shiftright(word, bit)) >= {min_shared}")
+    )
+    partners = bits.dropna().selectExpr("bit", "item AS other", "word AS other_word")
+    return (
+        tiled_join(bits, partners, "bit")
+        .where("word & other_word & (shiftleft(1L, bit) - 1) = 0")
+        .where("item < other OR position IS NULL")
+        .selectExpr("item AS src", "other AS dst", "bigint(bit_count(word & other_word)) AS shared")
+    )
+
+
+def _best_partners(pairs: DataFrame, min_shared: int, limit: int) -> DataFrame:
+    related = both_directions(pairs.where(F.col("shared") >= min_shared))
     return top_per_group(related, ["src"], [F.desc("shared"), "dst"], limit)
 
 
@@ -65,49 +103,3 @@ def _expand(small: DataFrame) -> DataFrame:
     firsts = baskets.select("items", F.posexplode("items").alias("index", "src"))
     later = F.slice("items", F.col("index") + 2, F.size("items"))
     return firsts.select("src", F.explode(later).alias("dst"))
-
-
-def _contenders(large: DataFrame, min_shared: int, limit: int) -> DataFrame:
-    """The pairs that may reach a top list although they share no small basket.
-
-    Two things keep them few. Items that share ``min_shared`` baskets still share one after each has
-    set aside its ``min_shared - 1`` largest, so the very largest baskets are never joined. And of
-    items that lie in exactly the same large baskets, only the first ``limit + 1`` can win a tie.
-    """
-    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1)
-    rest = large.join(largest, ["item", "basket"], "left_anti")
-
-    # A set of baskets is recognised by 128 bits, since it may be too large to gather.
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
-    fingerprints = large.groupBy("item").agg(F.struct(*halves).alias("baskets"))
-    winners = top_per_group(fingerprints, ["baskets"], ["item"], limit + 1).select("item")
-    partners = lookup(rest, winners, "item", "left_semi").selectExpr("basket", "item AS other")
-
-    met = tiled_join(rest.select("basket", "item"), partners, "basket")
-    return met.where(F.col("item") != F.col("other")).select(
-        F.least("item", "other").alias("src"), F.greatest("item", "other").alias("dst")
-    )
-
-
-def _add_large_baskets(
-    counts: DataFrame, large: DataFrame, min_shared: int, scratch: Scratch
-) -> DataFrame:
-    """Add the shared large baskets to each pair, going through those of the item with fewer."""
-    per_item = large.groupBy("item").count()
-    for end in ("src", "dst"):
-        counts = lookup(counts, per_item.toDF(end, f"{end}_large"), end, "left")
-    at_most = F.least("src_large", "dst_large")
-    counts = counts.fillna(0, ["src_large", "dst_large"])
-    possible = scratch.save(counts.where(F.col("shared") + at_most >= min_shared)).rows
-
-    from_src = F.col("src_large") <= F.col("dst_large")
-    probes = possible.where(at_most > 0).select(
-        "src",
-        "dst",
-        F.when(from_src, F.col("src")).otherwise(F.col("dst")).alias("item"),
-        F.when(from_src, F.col("dst")).otherwise(F.col("src")).alias("other"),
-    )
-    of_other = large.select("basket", F.col("item").alias("other"))
-    common = lookup(lookup(probes, large, "item"), of_other, ["basket", "other"], "left_semi")
-    both = possible.select("src", "dst", "shared").union(common.select("src", "dst", F.lit(1)))
-    return both.groupBy("src", "dst").agg(F.sum("shared").alias("shared"))

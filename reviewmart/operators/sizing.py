@@ -1,8 +1,10 @@
 """Decisions that depend on how much data there is: how many tasks, and whether to broadcast."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A task is worth starting for the first number of narrow rows, and should not exceed the second.
 _FEWEST_ROWS_PER_TASK = 50_000
@@ -25,9 +27,23 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that every executor may be sent a copy of."""
+    return int(spark.conf.get(_BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_size(columns: Sequence[str]) -> Column:
+    """About the bytes that some columns of a row take in a broadcast."""
+    cells = "".join(f", string(`{name}`)" for name in columns)
+    return F.expr(f"octet_length(concat_ws(''{cells})) + {_OVERHEAD_PER_ROW}")
+
+
 def fits_broadcast(keys: DataFrame) -> bool:
     """Measure a narrow table, and tell whether every executor can be sent a copy of it."""
-    limit = int(keys.sparkSession.conf.get(_BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    cells = ", ".join(f"string(`{name}`)" for name in keys.columns)
-    size = keys.selectExpr(f"sum(octet_length(concat_ws('', {cells})) + {_OVERHEAD_PER_ROW})")
-    return (size.first()[0] or 0) <= limit
+    size = keys.select(F.sum(broadcast_size(keys.columns))).first()[0] or 0
+    return size <= broadcast_limit(keys.sparkSession)
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Spare the other side of a join its shuffle, if a measurement allows it."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys

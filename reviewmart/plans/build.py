@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from reviewmart.concurrency import map_concurrently
 from reviewmart.errors import BadInputError
 from reviewmart.layers import gold
 from reviewmart.layers.mart import Mart
-from reviewmart.plans.ingest import LoadCounts, last_load, load_export
+from reviewmart.plans.ingest import LoadCounts, copy_landed, last_load, load_export
 from reviewmart.schemas import Source
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import Settings
+from reviewmart.sources import exports
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 
@@ -48,7 +49,8 @@ def store(mart: Mart, tables: Sequence[Table], build_id: str | None = None) -> d
             _refuse_invalid_dates(mart)
         # Stored silver reviews already lie by month, so the largest table is shuffled only once.
         clustered = table is schemas.FACT_REVIEW and mart.warehouse.has(schemas.SILVER_REVIEW)
-        return mart.warehouse.replace(table, mart.derive(table), build_id, clustered)
+        notes = {"build_id": build_id, **mart.provenance(table)}
+        return mart.warehouse.replace(table, mart.derive(table), clustered, **notes)
 
     counts = map_concurrently(mart.spark, store_one, tables)
     return {table.folder: count for table, count in zip(tables, counts, strict=True)}
@@ -68,7 +70,8 @@ def store_missing_gold(mart: Mart) -> None:
 def _is_done(warehouse: Warehouse, table: Table, build_id: str | None) -> bool:
     if build_id is None or not warehouse.has(table):
         return False
-    return warehouse.completion(table).build_id == build_id
+    completion = warehouse.completion(table)
+    return completion.build_id == build_id and not warehouse.changed_inputs(completion)
 
 
 def _refuse_invalid_dates(mart: Mart) -> None:
@@ -108,7 +111,7 @@ def build_warehouse(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str,
-    settings: Settings | None = None,
+    settings: Settings = Settings(),
     build_id: str | None = None,
 ) -> dict[str, int]:
     """Take export files through raw, bronze, silver and gold, and publish the summary view.
@@ -116,7 +119,8 @@ def build_warehouse(
     Returns the row count of every table. After a failure, call it again with the same input,
     settings and ``build_id``: only the tables that this build has not completed are written.
     """
-    mart = Mart(input_dir, Warehouse(spark, warehouse_dir), settings or Settings())
+    mart = Mart(input_dir, Warehouse(spark, warehouse_dir), settings)
+    exports.refuse_shared_files(spark, input_dir, schemas.SOURCES, settings.paths)
 
     def load(source: Source) -> LoadCounts:
         if _is_done(mart.warehouse, schemas.BRONZE[source], build_id):
@@ -134,6 +138,12 @@ def build_warehouse(
     return counts
 
 
+def build_from_landed(mart: Mart) -> dict[str, int]:
+    """Store every layer from the landed documents, with a copy of them as the raw layer."""
+    map_concurrently(mart.spark, partial(copy_landed, mart), schemas.SOURCES)
+    return store(mart, schemas.BRONZE_OF_DOCUMENTS) | run_stages(mart, _AFTER_BRONZE)
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Row count, distinct keys and a control sum of each stored fact, for comparing two runs."""
     totals = [
@@ -152,7 +162,7 @@ def warehouse_end_to_end(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Build every layer from the export files and return the business summary."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -164,7 +174,7 @@ def gold_star_schema_build(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Build the star schema, its view and its audits, and count the rows read back.
 
@@ -185,7 +195,7 @@ def warehouse_restart(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Rehearse recovery: stop a build after the dimensions, start it again, and total the facts.
 

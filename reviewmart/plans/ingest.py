@@ -18,8 +18,9 @@ from reviewmart.layers import gold, relations
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.schemas import Source
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import Settings
 from reviewmart.sources import exports
+from reviewmart.sources.landed import read_landed
 from reviewmart.sources.scratch import materialize
 from reviewmart.sources.warehouse import Warehouse
 
@@ -42,9 +43,9 @@ def load_export(mart: Mart, source: Source, build_id: str | None = None) -> Load
     table is touched.
     """
     warehouse, bronze_table = mart.warehouse, schemas.BRONZE[source]
-    lines = exports.read_lines(mart.spark, mart.data_dir, source)
+    lines = exports.read_lines(mart.spark, mart.data_dir, source, mart.settings.paths)
     if source is schemas.STATE:
-        states = warehouse.replace(bronze_table, exports.parse_states(lines), build_id)
+        states = warehouse.replace(bronze_table, exports.parse_states(lines), build_id=build_id)
         return LoadCounts(states, 0, states)
 
     if mart.settings.strict:
@@ -53,13 +54,25 @@ def load_export(mart: Mart, source: Source, build_id: str | None = None) -> Load
     parsed = exports.parse_documents(lines, source, mart.settings.field_names).observe(
         seen, F.count("malformed_line").alias("malformed")
     )
-    written = warehouse.replace(schemas.RAW[source], parsed, build_id, clustered=True)
-    kept = warehouse.replace(bronze_table, mart.derive(bronze_table), build_id)
+    written = warehouse.replace(schemas.RAW[source], parsed, clustered=True, build_id=build_id)
+    notes = {"build_id": build_id, **mart.provenance(bronze_table)}
+    kept = warehouse.replace(bronze_table, mart.derive(bronze_table), **notes)
     counts = LoadCounts(written - seen.get["malformed"], seen.get["malformed"], kept)
     logger.info("loaded the %s export: %s", source.name, counts)
     return counts
 
 
+def copy_landed(mart: Mart, source: Source) -> None:
+    """Replace a source's first stored table by its landed documents, which stay untouched."""
+    documents = read_landed(mart.spark, mart.data_dir, source)
+    if source is schemas.STATE:
+        mart.warehouse.replace(schemas.BRONZE[source], documents)
+    else:
+        raw = relations.as_raw(documents, source.landed_table, F.lit(None))
+        table = schemas.RAW[source]
+        mart.warehouse.replace(table, raw.select(*table.columns), clustered=True)
+
+
 def _refuse_malformed(lines: DataFrame) -> None:
     bad = lines.where(exports.is_malformed()).select("file_name", "line_id").first()
     if bad:
@@ -84,7 +97,8 @@ def last_load(warehouse: Warehouse, source: Source) -> LoadCounts:
 
 def load_whole_files(mart: Mart, source: Source) -> DataFrame:
     """Replace a raw table with the documents of the flawless files, and report on every file."""
-    warehouse, lines = mart.warehouse, exports.read_lines(mart.spark, mart.data_dir, source)
+    warehouse = mart.warehouse
+    lines = exports.read_lines(mart.spark, mart.data_dir, source, mart.settings.paths)
     checked = lines.withColumn("bad_line_id", F.when(exports.is_malformed(), F.col("line_id")))
     files = checked.groupBy("file_name").agg(
         F.count_if(exports.is_blank()).alias("blank_lines"),
@@ -122,7 +136,7 @@ def bronze_business(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Load the business export and keep the open businesses in bronze."""
     return _bronze_table(schemas.BUSINESS, spark, input_dir, warehouse_dir, settings)
@@ -132,7 +146,7 @@ def bronze_review(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Load the review export and keep the reviews dated after the cutoff in bronze."""
     return _bronze_table(schemas.REVIEW, spark, input_dir, warehouse_dir, settings)
@@ -142,7 +156,7 @@ def bronze_user(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Load the user export and keep the users who joined after the cutoff in bronze."""
     return _bronze_table(schemas.USER, spark, input_dir, warehouse_dir, settings)
@@ -152,20 +166,21 @@ def bronze_state(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the state-to-region list into bronze, unfiltered."""
-    return _bronze_table(schemas.STATE, spark, input_dir, warehouse_dir, AS_LANDED)
+    return _bronze_table(schemas.STATE, spark, input_dir, warehouse_dir, Settings())
 
 
 def strict_file_load(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Load the NDJSON exports all or nothing per file, and report each file's outcome.
 
     A malformed line often means that the export was cut off, so none of that file is trusted.
     """
     mart = Mart(input_dir, Warehouse(spark, warehouse_dir), settings)
+    exports.refuse_shared_files(spark, input_dir, schemas.JSON_SOURCES, settings.paths)
     reports = map_concurrently(spark, partial(load_whole_files, mart), schemas.JSON_SOURCES)
     return reduce(DataFrame.unionByName, reports)
 
@@ -174,7 +189,7 @@ def quarantine_report(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Count, per export file and reason, the lines that a lenient load sets aside.
 
@@ -182,8 +197,9 @@ def quarantine_report(
     the warehouse does not hold yet are loaded first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    mart = Mart(input_dir, warehouse, settings)
     unloaded = [source for source, table in schemas.RAW.items() if not warehouse.has(table)]
-    map_concurrently(spark, partial(load_export, Mart(input_dir, warehouse, settings)), unloaded)
+    map_concurrently(spark, partial(load_export, mart), unloaded)
 
     def findings(source: Source, lines: DataFrame, reason: Column) -> DataFrame:
         named = F.lit(source.name).alias("source")
@@ -192,7 +208,8 @@ def quarantine_report(
     flaw = F.when(F.ltrim("line").startswith("{"), "broken_object").otherwise("not_an_object")
     parts = [findings(source, quarantined_lines(warehouse, source), flaw) for source in schemas.RAW]
     reviews = warehouse.read(schemas.RAW[schemas.REVIEW], [schemas.DOCUMENTS])
-    misdated = gold.invalid_review_dates(relations.staged(reviews, schemas.REVIEW, settings.cutoff))
+    recent = relations.staged(reviews, schemas.REVIEW, mart.cutoff(schemas.REVIEW))
+    misdated = gold.invalid_review_dates(recent)
     parts.append(findings(schemas.REVIEW, misdated, F.lit("invalid_date")))
     return (
         reduce(DataFrame.unionByName, parts)

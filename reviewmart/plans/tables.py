@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmart import schemas
 from reviewmart.layers.mart import Mart
 from reviewmart.plans.build import publish_summary, store
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import Settings
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def silver_business(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Stage the open businesses with normal state codes and their categories as a list."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -37,7 +37,7 @@ def silver_review(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Stage the recent reviews by month, so that one period can be read without the others."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -48,7 +48,7 @@ def silver_user(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Stage the recent users that have a review count."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -59,7 +59,7 @@ def silver_state(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Stage the state-to-region list, trimmed and renamed."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -70,7 +70,7 @@ def dim_state_mapping(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the state dimension with its dense keys."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -81,7 +81,7 @@ def dim_category(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the distinct cleaned categories with their dense keys."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -92,7 +92,7 @@ def bridge_business_category(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the category dimension, then the bridge that links businesses to its keys."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -103,7 +103,7 @@ def dim_business_data(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the distinct names and places of the businesses."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -114,7 +114,7 @@ def dim_user(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the distinct user profiles with their parsed join dates."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -125,7 +125,7 @@ def fact_business_data(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store each business's rating and review total as of the snapshot date."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -136,7 +136,7 @@ def fact_user_metrics(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store each user's votes, compliments, friend count and elite status."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)
@@ -147,7 +147,7 @@ def fact_review(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the review fact. Invalid dates are quarantined, or stop the job in strict mode."""
     mart = Mart(data_dir, Warehouse(spark, warehouse_dir), settings)

@@ -11,7 +11,7 @@ from reviewmart.layers import bronze, gold, relations, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.schemas import Source
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import Settings
 
 
 def _with_shares(groups: DataFrame, count: str) -> DataFrame:
@@ -84,7 +84,7 @@ def audit_unparsed_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_orphan_reviews(
-    spark: SparkSession, data_dir: str, settings: Settings = AS_LANDED
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Reviews by whether their business and their user are kept, filtered out or unknown.
 
@@ -94,7 +94,7 @@ def audit_orphan_reviews(
 
     def with_status(reviews: DataFrame, source: Source) -> DataFrame:
         status = f"{source.name}_status"
-        is_kept = bronze.in_scope(source, mart.settings.cutoff) & silver.is_usable(source)
+        is_kept = bronze.in_scope(source, mart.cutoff(source)) & silver.is_usable(source)
         known = F.when(F.bool_or(is_kept), "kept").otherwise("filtered")
         statuses = mart.raw(source).groupBy(source.key).agg(known.alias(status))
         return lookup(reviews, statuses, source.key, "left").fillna({status: "unknown"})
@@ -107,13 +107,22 @@ def audit_orphan_reviews(
     return _with_shares(pairs, "review_count")
 
 
-def audit_stated_totals(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:
+def audit_stated_totals(
+    spark: SparkSession,
+    data_dir: str,
+    star_tolerance: float = 1.0,
+    count_factor: float = 2.0,
+    min_reviews: int = 10,
+) -> DataFrame:
     """Businesses whose stated review count or rating is not borne out by their reviews.
 
     The business measures rest on the stated figures. Those cover a business's whole life, so they
-    are compared with its reviews of any date, each review id counting once. A rating may be off by
-    ``tolerance`` stars. Stated figures are those of the business fact, so a business that was
-    delivered twice shows up with twice its count.
+    are compared with its reviews of any date, each review id counting once. Each different pair of
+    stated figures is judged by itself, however often it was delivered.
+
+    ``reason`` is "count" if one count exceeds ``count_factor`` times the other and by at least
+    ``min_reviews``, "rating" if that many rated reviews miss the stated rating by more than
+    ``star_tolerance``, or "count and rating".
     """
     mart = Mart.open(spark, data_dir)
     observed = (
@@ -122,16 +131,22 @@ def audit_stated_totals(spark: SparkSession, data_dir: str, tolerance: float = 0
         .groupBy("business_id", "review_id")
         .agg(F.max("stars").alias("stars"))
         .groupBy("business_id")
-        .agg(F.count("*").alias("observed_count"), F.avg("stars").alias("observed_rating"))
+        .agg(F.count("*").alias("n"), F.count("stars").alias("rated"), F.avg("stars").alias("mean"))
     )
-    compared = mart[schemas.FACT_BUSINESS].join(observed, "business_id", "left")
-    return compared.select(
+    businesses = mart[schemas.SILVER_BUSINESS].where(gold.has_ids(schemas.BUSINESS))
+    stated = businesses.select("business_id", "review_count", "stars").distinct()
+    compared = lookup(stated, observed, "business_id", "left").fillna({"n": 0})
+
+    more, fewer = F.greatest("review_count", "n"), F.least("review_count", "n")
+    wrong_count = (more > count_factor * fewer) & (more - fewer >= min_reviews)
+    rating_gap = F.abs(F.col("stars") - F.col("mean"))
+    wrong_rating = (F.col("rated") >= min_reviews) & (rating_gap > star_tolerance)
+    reason = F.concat_ws(" and ", F.when(wrong_count, "count"), F.when(wrong_rating, "rating"))
+    return compared.where(wrong_count | wrong_rating).select(
         "business_id",
         F.col("review_count").alias("stated_count"),
-        F.coalesce("observed_count", F.lit(0)).alias("observed_count"),
+        F.col("n").alias("observed_count"),
         F.col("stars").alias("stated_rating"),
-        "observed_rating",
-    ).where(
-        (F.col("stated_count") != F.col("observed_count"))
-        | (F.abs(F.col("stated_rating") - F.col("observed_rating")) > tolerance)
+        F.col("mean").alias("observed_rating"),
+        reason.alias("reason"),
     )

@@ -18,6 +18,7 @@ from reviewmart import schemas
 from reviewmart.functions.ratings import HIGH_RATING
 from reviewmart.layers import relations
 from reviewmart.layers.mart import Mart
+from reviewmart.operators.distinct import count_members
 from reviewmart.operators.joins import lookup
 
 # Reviews from which a group's high-rated share counts in full.
@@ -94,6 +95,10 @@ class FilterContext:
     thresholds: Collection[int] = ()
     keep_orphans: bool = False
 
+    @property
+    def shows_orphans(self) -> bool:
+        return self.keep_orphans and not self.on(BUSINESS_ATTRIBUTES)
+
     def on(self, attributes: Collection[str]) -> Conditions:
         """The slicers and cross-filters that concern some attributes."""
         chosen = [*self.slicers.items(), *self.cross_filters.items()]
@@ -135,21 +140,40 @@ def evaluate(
     of_businesses = [name for name in measures if name in BUSINESS_MEASURES]
     of_reviews = [name for name in measures if name not in BUSINESS_MEASURES]
     parts = [_evaluate_businesses(mart, of_businesses, by, context)] if of_businesses else []
-    if "reviewed_businesses" in measures and _USER_COUNTS.keys() & measures:
+    for_engaged = "engaged_users" in measures
+    if "category_name" in by and _USER_COUNTS.keys() & measures:
+        parts.append(_count_users_by_category(mart, by, context, for_engaged))
+        of_reviews = [name for name in of_reviews if name not in _USER_COUNTS] or ["review_count"]
+    elif "reviewed_businesses" in measures and _USER_COUNTS.keys() & measures:
         # Sums cannot be per user and per business at once.
         of_reviews.remove("reviewed_businesses")
-        parts.append(_evaluate_reviews(mart, ["reviewed_businesses"], by, context))
+        parts.append(_evaluate_reviews(mart, ["reviewed_businesses"], by, context, False))
     if of_reviews:
-        parts.append(_evaluate_reviews(mart, of_reviews, by, context))
+        parts.append(_evaluate_reviews(mart, of_reviews, by, context, for_engaged))
 
     result = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     if len(parts) > 1:
         result = result.groupBy(*by).agg(*(F.max(name).alias(name) for name in measures))
-    if "engaged_users" in measures and "stars" in by:
+    if for_engaged and "stars" in by:
         result = _with_engaged_across_stars(mart, result.drop("engaged_users"), by, context)
     return result.select(*by, *measures)
 
 
+def selected_reviews(mart: Mart, context: FilterContext) -> DataFrame:
+    """The rows of the review fact that pass all filters, for pages with measures of their own."""
+    reviews, businesses = _filtered_reviews(mart, (), context), _business_groups(mart, (), context)
+    return reviews if businesses is None else lookup(reviews, businesses, "business_id", "left_semi")
+
+
+def selected_places(mart: Mart, context: FilterContext) -> DataFrame:
+    """The business_id, region_name, state and city of each address that passes all filters."""
+    places = _business_groups(mart, PLACE_ATTRIBUTES, context)
+    if not replace(context, slicers={}).on(REVIEW_ATTRIBUTES):
+        return places
+    reviewed = _filtered_reviews(mart, (), context).select("business_id").distinct()
+    return lookup(places, reviewed, "business_id", "left_semi")
+
+
 def _require_known(kind: str, names: Collection, known: Collection) -> None:
     if unknown := [name for name in names if name not in known]:
         raise ValueError(f"unknown {kind} {unknown}; choose from {list(known)}")
@@ -191,7 +215,7 @@ def _with_profiles(mart: Mart, context: FilterContext, rows: DataFrame) -> DataF
     return selected.withColumn("has_profile", F.isnotnull("is_elite"))
 
 
-def _selected_reviews(mart: Mart, by: Sequence[str], context: FilterContext) -> DataFrame:
+def _filtered_reviews(mart: Mart, by: Sequence[str], context: FilterContext) -> DataFrame:
     reviews = mart[schemas.FACT_REVIEW].where(_matches(context.on(FACT_ATTRIBUTES)))
     by_status = "is_elite" in by or context.on(["is_elite"])
     return _with_profiles(mart, context, reviews) if by_status else reviews
@@ -209,7 +233,7 @@ def _evaluate_businesses(
     # Both facts have a column "stars", so review attributes travel in a struct.
     of_reviews = [name for name in by if name in REVIEW_ATTRIBUTES]
     if of_reviews or replace(context, slicers={}).on(REVIEW_ATTRIBUTES):
-        reviews = _selected_reviews(mart, by, context)
+        reviews = _filtered_reviews(mart, by, context)
         reviewed = reviews.select("business_id", *of_reviews).distinct()
         packed = reviewed.select("business_id", F.struct(*of_reviews).alias("review"))
         rows = lookup(rows, packed, "business_id")
@@ -236,11 +260,15 @@ def _tallied_reviews(mart: Mart, context: FilterContext, for_engaged_users: bool
 
 
 def _evaluate_reviews(
-    mart: Mart, measures: Sequence[str], by: Sequence[str], context: FilterContext
+    mart: Mart,
+    measures: Sequence[str],
+    by: Sequence[str],
+    context: FilterContext,
+    for_engaged_users: bool,
 ) -> DataFrame:
     joins = {}
     if (groups := _business_groups(mart, by, context)) is not None:
-        how = "left" if context.keep_orphans and not context.on(BUSINESS_ATTRIBUTES) else "inner"
+        how = "left" if context.shows_orphans else "inner"
         joins["business_id"] = partial(lookup, dimension=groups, on="business_id", how=how)
     if "engaged_users" in measures or "is_elite" in by or context.on(["is_elite"]):
         joins["user_id"] = partial(_with_profiles, mart, context)
@@ -255,7 +283,7 @@ def _evaluate_reviews(
         summed_by = next(iter(joins), None)
     last_join = joins.pop(summed_by, None)
 
-    rows = _tallied_reviews(mart, context, "engaged_users" in measures)
+    rows = _tallied_reviews(mart, context, for_engaged_users)
     for join in joins.values():
         rows = join(rows)
     if summed_by:
@@ -267,6 +295,34 @@ def _evaluate_reviews(
     return rows.groupBy(*by).agg(*formulas)
 
 
+def _count_users_by_category(
+    mart: Mart, by: Sequence[str], context: FilterContext, for_engaged_users: bool
+) -> DataFrame:
+    """Count users without repeating each review for every category of its business."""
+    of_business = [name for name in by if name in BUSINESS_ATTRIBUTES]
+    of_review = [name for name in by if name not in BUSINESS_ATTRIBUTES]
+    reviews = _tallied_reviews(mart, context, for_engaged_users)
+    groups = _business_groups(mart, by, context)
+    if context.shows_orphans:
+        groups = lookup(reviews.select("business_id").distinct(), groups, "business_id", "left")
+    if for_engaged_users or "is_elite" in by or context.on(["is_elite"]):
+        reviews = _with_profiles(mart, context, reviews)
+
+    roles = [F.when(F.col("reviews") > 0, "active")]
+    if for_engaged_users:
+        roles.append(F.when((F.col("engaging") > 0) & F.col("has_profile"), "engaged"))
+    members = reviews.select("business_id", "user_id", *of_review, F.explode(F.array(*roles)))
+    members = members.toDF("key", "member", *of_review, "role").dropna(subset="role")
+    labelled = groups.select("business_id", F.struct(*of_business)).toDF("key", "label")
+    return count_members(members, labelled).selectExpr(
+        "label.*",
+        *of_review,
+        "if(role = 'active', members, NULL) AS active_users",
+        "if(role = 'active', members, NULL) AS users_reviewed",
+        "if(role = 'engaged', members, NULL) AS engaged_users",
+    )
+
+
 def _with_engaged_across_stars(
     mart: Mart, result: DataFrame, by: Sequence[str], context: FilterContext
 ) -> DataFrame:

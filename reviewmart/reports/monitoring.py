@@ -1,33 +1,34 @@
 """Reports for those who run the warehouse: what came in, in what shape, and what was stored."""
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
 from reviewmart.functions.dates import arrived_late
-from reviewmart.functions.records import json_type, parse_json_object
+from reviewmart.functions.records import member_types
 from reviewmart.layers import bronze, gold, silver
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.plans.build import store_missing_gold
 from reviewmart.schemas import Source
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import Settings
 from reviewmart.sources import exports
+from reviewmart.sources.footers import read_footers
 from reviewmart.sources.landed import read_feed
 from reviewmart.sources.scratch import materialize
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 
 
-def load_counts(spark: SparkSession, data_dir: str, settings: Settings = AS_LANDED) -> DataFrame:
+def load_counts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """How many rows of each source pass each layer's rule, from one scan of the raw documents."""
     mart = Mart.open(spark, data_dir, settings)
 
     def funnel(source: Source) -> DataFrame:
-        in_bronze = bronze.in_scope(source, mart.settings.cutoff)
+        in_bronze = bronze.in_scope(source, mart.cutoff(source))
         in_silver = in_bronze & silver.is_usable(source)
         if source is schemas.STATE:
             in_gold = in_silver & F.isnotnull("name") & F.isnotnull("region")
@@ -47,18 +48,21 @@ def load_counts(spark: SparkSession, data_dir: str, settings: Settings = AS_LAND
 
 
 def raw_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every field and JSON type found in the export, to catch changes before loading it."""
+    """Every field and JSON type found in the export, to catch changes before loading it.
+
+    A field that a document gives twice counts once, with its last value, as in a load.
+    """
     sources = [
         exports.read_lines(spark, input_dir, source).withColumn("source", F.lit(source.name))
         for source in schemas.JSON_SOURCES
     ]
     # Each document gets one extra, null member. Counting those gives the number of documents,
     # empty ones included, without parsing the lines again.
-    members = F.array_append(F.map_entries(parse_json_object(F.col("line"))), None)
+    members = F.array_append(member_types(F.col("line")), None)
     counts = (
         reduce(DataFrame.unionByName, sources)
-        .select("source", F.inline(members).alias("field_name", "value"))
-        .groupBy("source", "field_name", json_type(F.col("value")).alias("json_type"))
+        .select("source", F.inline(members).alias("field_name", "json_type"))
+        .groupBy("source", "field_name", "json_type")
         .agg(F.count("*").alias("documents"))
     )
     counts = materialize(counts, "field-counts")
@@ -90,23 +94,38 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def describe_stored(warehouse: Warehouse, table: Table) -> DataFrame:
-    """One row per declared column of a table: the type found in its files, and its nulls."""
-    stored = warehouse.read_as_stored(table)
-    stored_types = dict(stored.dtypes)
+def describe_stored(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """One row per table, column and type that any of the table's files has for it.
 
-    def described(position: int, name: str) -> str:
-        found, value = (f"'{stored_types[name]}'", name) if name in stored_types else ("NULL",) * 2
-        return f"""struct(
-            {position}L AS position, '{name}' AS column_name,
-            '{table.columns[name]}' AS declared_type, string({found}) AS stored_type,
-            count(*) AS row_count, count(*) - count({value}) AS null_count)"""
-
-    columns = ", ".join(starmap(described, enumerate(table.columns, start=1)))
-    return (
-        stored.selectExpr(f"array({columns}) AS columns")
-        .selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
-        .selectExpr("*", "declared_type <=> stored_type AS conforms")
+    A declared column that some files lack has a row without ``stored_type``, and an undeclared one
+    has neither ``position`` nor ``declared_type``. The counts are those of the files concerned.
+    """
+    files = [
+        (table.name, path, table.columns)
+        for table in tables
+        for path in warehouse.read_files(table).inputFiles()
+    ]
+    found = read_footers(warehouse.spark, files)
+    columns = [
+        F.struct(F.lit(table.name), F.lit(name), F.lit(position), F.lit(kind))
+        for table in tables
+        for position, (name, kind) in enumerate(table.columns.items(), start=1)
+    ]
+    key = ["table_name", "column_name"]
+    declared = warehouse.spark.range(1).select(F.inline(F.array(*columns)))
+    compared = found.groupBy(*key, "stored_type").agg(
+        F.count("*").alias("files"), F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls")
+    )
+    # A table without files has nothing that could differ from its declaration.
+    return compared.join(declared.toDF(*key, "position", "declared_type"), key, "full").selectExpr(
+        "table_name",
+        "bigint(position) AS position",
+        "column_name",
+        "declared_type",
+        "if(files IS NULL, declared_type, stored_type) AS stored_type",
+        "coalesce(rows, 0) AS row_count",
+        "coalesce(nulls, 0) AS null_count",
+        "files IS NULL OR declared_type <=> stored_type AS conforms",
     )
 
 
@@ -114,7 +133,7 @@ def gold_schema_conformance(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Compare each gold column as stored with its declaration, and count its nulls.
 
@@ -122,5 +141,4 @@ def gold_schema_conformance(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     store_missing_gold(Mart(data_dir, warehouse, settings))
-    tables = (describe_stored(warehouse, table) for table in schemas.GOLD_TABLES)
-    return reduce(DataFrame.unionByName, tables)
+    return describe_stored(warehouse, schemas.GOLD_TABLES)

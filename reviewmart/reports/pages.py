@@ -1,5 +1,6 @@
 """The data behind the dashboard's pages: headline, regions, categories, elite users and trend."""
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,12 +16,16 @@ from reviewmart.plans.build import store_missing
 from reviewmart.reports.model import (
     BUSINESS_MEASURES,
     HEADLINE_MEASURES,
+    NO_FILTERS,
     PLACE_ATTRIBUTES,
+    FilterContext,
     business_measures,
     evaluate,
+    selected_places,
+    selected_reviews,
 )
-from reviewmart.settings import AS_LANDED, Settings
-from reviewmart.sources.table import Table
+from reviewmart.settings import Settings
+from reviewmart.sources.table import Partitioning, Table
 from reviewmart.sources.warehouse import Warehouse
 
 HEADLINE = Table(
@@ -39,12 +44,35 @@ HEADLINE = Table(
     },
 )
 
+# The columns that say what a row of a page is about. All its other columns are measures.
+_LABELS = {
+    "level": "string",
+    "region_name": "string",
+    "state": "string",
+    "city": "string",
+    "category_name": "string",
+    "is_elite": "boolean",
+    "review_year": "bigint",
+    "review_yearmonth": "string",
+}
+PAGES = Table(
+    "reports",
+    "sliced_pages",
+    {"page": "string", **_LABELS, "measure": "string", "value": "double"},
+    Partitioning("page"),
+)
+
+# The slicers as the report opens: well-rated reviews of two years in two regions.
+OPENING_VIEW = FilterContext(
+    slicers={"review_year": (2021, 2022), "stars": (4, 5), "region_name": ("Highlands", "Seaboard")}
+)
+
 
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    settings: Settings = AS_LANDED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Replace the stored headline measures, unsliced, from the stored facts.
 
@@ -63,23 +91,31 @@ def business_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.with_region(mart, mart[schemas.DIM_BUSINESS])
 
 
-def regional_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_kpis(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS
+) -> DataFrame:
     """The business measures per region."""
-    return evaluate(Mart.open(spark, data_dir), BUSINESS_MEASURES, ["region_name"])
+    return evaluate(Mart.open(spark, data_dir), BUSINESS_MEASURES, ["region_name"], context)
 
 
-def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_kpis(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS
+) -> DataFrame:
     """The business measures per category. A business has several, so the rows do not add up."""
-    return evaluate(Mart.open(spark, data_dir), BUSINESS_MEASURES, ["category_name"])
+    return evaluate(Mart.open(spark, data_dir), BUSINESS_MEASURES, ["category_name"], context)
 
 
-def regional_review_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_review_patterns(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS
+) -> DataFrame:
     """Review activity and ratings per region and year."""
     measures = ["review_count", "active_users", "reviewed_businesses", "avg_stars", "high_share"]
-    return evaluate(Mart.open(spark, data_dir), measures, ["region_name", "review_year"])
+    return evaluate(Mart.open(spark, data_dir), measures, ["region_name", "review_year"], context)
 
 
-def region_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_drilldown(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS
+) -> DataFrame:
     """The business measures for the total and each region, state and city.
 
     A business with two addresses counts in both cities but once in their state, so the places are
@@ -90,7 +126,7 @@ def region_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     depths = range(len(PLACE_ATTRIBUTES) + 1)
     sets = [["business_id", *PLACE_ATTRIBUTES[:depth]] for depth in depths]
     memberships = (
-        relations.business_places(mart, PLACE_ATTRIBUTES)
+        selected_places(mart, context)
         .groupingSets(sets, "business_id", *PLACE_ATTRIBUTES)
         .agg(level.alias("level"))
     )
@@ -98,10 +134,12 @@ def region_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("level", *PLACE_ATTRIBUTES).agg(*business_measures())
 
 
-def category_treemap(spark: SparkSession, data_dir: str, tiles: int = 10) -> DataFrame:
+def category_treemap(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS, tiles: int = 10
+) -> DataFrame:
     """The categories with most reviews in each region, and their share of all its categories."""
     by = ["region_name", "category_name"]
-    volumes = evaluate(Mart.open(spark, data_dir), ["review_volume"], by)
+    volumes = evaluate(Mart.open(spark, data_dir), ["review_volume"], by, context)
     totals = volumes.groupBy("region_name").agg(F.sum("review_volume").alias("total"))
     top = top_per_group(volumes, ["region_name"], [F.desc("review_volume"), "category_name"], tiles)
     return lookup(top, totals, "region_name").select(
@@ -113,10 +151,12 @@ def category_treemap(spark: SparkSession, data_dir: str, tiles: int = 10) -> Dat
     )
 
 
-def elite_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def elite_impact(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS
+) -> DataFrame:
     """Compare the reviews of elite users, other users and, under null, users without a profile."""
     measures = ["review_count", "active_users", "avg_stars", "useful_votes"]
-    return evaluate(Mart.open(spark, data_dir), measures, ["is_elite"])
+    return evaluate(Mart.open(spark, data_dir), measures, ["is_elite"], context)
 
 
 def elite_business_popularity(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
@@ -151,9 +191,11 @@ def elite_business_popularity(spark: SparkSession, data_dir: str, days: int = 90
     return relations.of_known_businesses(mart, popularity)
 
 
-def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_trend(
+    spark: SparkSession, data_dir: str, context: FilterContext = NO_FILTERS
+) -> DataFrame:
     """Reviews, active users, first-time users and mean stars per month."""
-    reviews = Mart.open(spark, data_dir)[schemas.FACT_REVIEW]
+    reviews = selected_reviews(Mart.open(spark, data_dir), context)
     # The set holds one entry per month, however many reviews a user has.
     users = (
         reviews.groupBy("user_id")
@@ -170,6 +212,32 @@ def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sliced_report_pages(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    context: FilterContext = OPENING_VIEW,
+) -> DataFrame:
+    """Replace the stored rows of five pages under one setting of the slicers, a row per measure."""
+    pages = elite_impact, review_trend, regional_review_patterns, region_drilldown, category_treemap
+    cells = []
+    for page in pages:
+        rows = page(spark, data_dir, context)
+        measures = [name for name in rows.columns if name not in _LABELS]
+        filled = rows.select(
+            F.lit(page.__name__).alias("page"),
+            *(
+                F.expr(name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}")
+                for name, kind in _LABELS.items()
+            ),
+            *(F.col(name).cast("double") for name in measures),
+        )
+        cells.append(filled.unpivot(["page", *_LABELS], measures, "measure", "value"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.replace(PAGES, reduce(DataFrame.union, cells), clustered=True)
+    return warehouse.read(PAGES)
+
+
 def _slicer_positions(cell: Column) -> Column:
     """The four positions of the two slicers that show the reviews of one year and star value."""
     positions = (

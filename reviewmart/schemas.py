@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table, key_buckets
+from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table
 
 # The counters of the compliments that a user can receive.
 COMPLIMENTS = (
@@ -100,6 +100,7 @@ CHANGE_COLUMNS = {
     "changed_at": "timestamp_ntz",
     "arrived_at": "timestamp_ntz",
 }
+DELETE_COLUMNS = {**CHANGE_COLUMNS, "source": "string", "document_id": "string"}
 
 # A load writes documents and malformed lines in one pass, as two folders of the raw table.
 DOCUMENTS = "documents"
@@ -110,6 +111,7 @@ RAW = {
         source.name,
         {"line_id": "bigint", "file_name": "string", "malformed_line": "string", **source.columns},
         Partitioning("part", f"if(malformed_line IS NULL, '{DOCUMENTS}', '{QUARANTINE}')"),
+        key=(source.key,),
     )
     for source in JSON_SOURCES
 }
@@ -119,9 +121,12 @@ BRONZE = {
         "bronze",
         source.name,
         {name: kind for name, kind in source.columns.items() if name != "is_open"},
+        ONE_PARTITION,
+        key=() if source is STATE else (source.key,),
     )
     for source in SOURCES
 }
+BRONZE_OF_DOCUMENTS = tuple(BRONZE[source] for source in JSON_SOURCES)
 
 SILVER_BUSINESS = Table(
     "silver",
@@ -135,6 +140,8 @@ SILVER_BUSINESS = Table(
         "stars": "double",
         "review_count": "bigint",
     },
+    ONE_PARTITION,
+    key=("business_id",),
 )
 # Dates that do not begin with a month share one partition, so junk cannot multiply the folders.
 SILVER_REVIEW = Table(
@@ -144,8 +151,9 @@ SILVER_REVIEW = Table(
     Partitioning(
         "review_month", "if(date RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])-', left(date, 7), 'unknown')"
     ),
+    key=("review_id",),
 )
-SILVER_USER = Table("silver", "user", USER.columns)
+SILVER_USER = Table("silver", "user", USER.columns, ONE_PARTITION, key=("user_id",))
 SILVER_STATE = Table(
     "silver", "state", {"state": "string", "state_name": "string", "region": "string"}
 )
@@ -161,6 +169,7 @@ DIM_BUSINESS = Table(
     "dim_business_data",
     {"business_id": "string", "name": "string", "city": "string", "state": "string"},
     ONE_PARTITION,
+    key=("business_id",),
 )
 DIM_USER = Table(
     "gold",
@@ -173,18 +182,21 @@ DIM_USER = Table(
         "friends": "string",
     },
     ONE_PARTITION,
+    key=("user_id",),
 )
 BRIDGE = Table(
     "gold",
     "bridge_business_category",
     {"business_id": "string", "category_id": "bigint"},
     ONE_PARTITION,
+    key=("business_id",),
 )
 FACT_BUSINESS = Table(
     "gold",
     "fact_business_data",
     {"business_id": "string", "stars": "double", "review_count": "bigint", "create_date": "date"},
-    key_buckets("business_id"),
+    ONE_PARTITION,
+    key=("business_id",),
 )
 FACT_USER = Table(
     "gold",
@@ -203,7 +215,8 @@ FACT_USER = Table(
         "elite_year_count": "bigint",
         "create_date": "date",
     },
-    key_buckets("user_id"),
+    ONE_PARTITION,
+    key=("user_id",),
 )
 FACT_REVIEW = Table(
     "gold",
@@ -223,6 +236,7 @@ FACT_REVIEW = Table(
         "create_date": "date",
     },
     Partitioning("review_yearmonth"),
+    key=("review_id",),
 )
 
 # Silver keeps these reviews whole. Copying their texts would mean scanning all texts once more.
@@ -230,8 +244,12 @@ INVALID_REVIEW_DATES = Table(
     "quarantine",
     "invalid_review_dates",
     {name: kind for name, kind in REVIEW.columns.items() if name != "text"},
+    ONE_PARTITION,
+    key=("review_id",),
+)
+DUPLICATE_USERS = Table(
+    "audit", "duplicate_users", {"user_id": "string", "row_count": "bigint"}, ONE_PARTITION
 )
-DUPLICATE_USERS = Table("audit", "duplicate_users", {"user_id": "string", "row_count": "bigint"})
 MULTI_REVIEW_BUSINESSES = Table(
     "audit", "multi_review_businesses", {"business_id": "string", "row_count": "bigint"}
 )
@@ -241,4 +259,11 @@ DIMENSIONS = (DIM_STATE, DIM_CATEGORY, DIM_BUSINESS, DIM_USER)
 FACTS = (FACT_BUSINESS, FACT_USER, FACT_REVIEW)
 GOLD_TABLES = (*DIMENSIONS, BRIDGE, *FACTS)
 
+# The tables that hold a row per document of a source, from the first layer to the last.
+FED_BY = {
+    BUSINESS: (RAW[BUSINESS], BRONZE[BUSINESS], SILVER_BUSINESS, FACT_BUSINESS, DIM_BUSINESS, BRIDGE),
+    REVIEW: (RAW[REVIEW], BRONZE[REVIEW], SILVER_REVIEW, FACT_REVIEW, INVALID_REVIEW_DATES),
+    USER: (RAW[USER], BRONZE[USER], SILVER_USER, FACT_USER, DIM_USER),
+}
+
 SUMMARY_VIEW = "vw_business_performance_summary"

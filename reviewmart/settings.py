@@ -2,11 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import date
 
-
-def _today() -> date:
-    return datetime.now(UTC).date()
+DEFAULT_CUTOFF = "2020-01-01"
 
 
 @dataclass(frozen=True)
@@ -15,19 +13,23 @@ class Settings:
 
     Attributes:
         cutoff: A day written as yyyy-MM-dd. Reviews and users are kept when their date,
-            compared as text, lies above it.
+            compared as text, lies above it. Unless given, it is the one that the warehouse
+            remembers, or ``DEFAULT_CUTOFF`` for a new one.
         snapshot_date: The create_date of all facts; the day of the run unless given.
         strict: Stop on a malformed line or an invalid review date instead of quarantining it.
         field_names: For columns that the NDJSON export calls otherwise, the name it uses.
+        paths: By the name of a source, the file, folder or pattern of its export. The other
+            sources are looked for by name in the input folder.
     """
 
-    cutoff: str = "2020-01-01"
-    snapshot_date: date = field(default_factory=_today)
+    cutoff: str | None = None
+    snapshot_date: date | None = None
     strict: bool = False
     field_names: Mapping[str, str] = field(default_factory=dict)
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if date.fromisoformat(self.cutoff).isoformat() != self.cutoff:
+        if self.cutoff and date.fromisoformat(self.cutoff).isoformat() != self.cutoff:
             raise ValueError(f"cutoff must be written as yyyy-MM-dd, not {self.cutoff!r}")
 
 

@@ -1,19 +1,24 @@
 """The site's export: NDJSON files of businesses, reviews and users, and a CSV file of states.
 
-A source comes as text files whose names contain its name, such as ``review-0001.json`` or
-``states.csv``, or packed line by line into a table ``<source>_lines.parquet``. Both forms are read
-as rows of (line_id, file_name, line) and share all parsing.
+A source comes as text files, or packed line by line into a table ``<source>_lines.parquet``. Its
+files are those under the path given for it, or else those in the input folder whose names contain
+its name, such as ``review-0001.json`` or ``states.csv``. Both forms are read as rows of (line_id,
+file_name, line) and share all parsing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewmart.errors import BadInputError
 from reviewmart.functions.records import json_value, parse_csv_record, parse_json_object
-from reviewmart.schemas import LINE_COLUMNS, STATE, Source
+from reviewmart.operators.joins import lookup
+from reviewmart.operators.sizing import broadcast_if_small
+from reviewmart.schemas import JSON_SOURCES, LINE_COLUMNS, SOURCES, STATE, Source
 from reviewmart.sources.files import Files
 from reviewmart.sources.landed import read_parquet
+from reviewmart.sources.scratch import materialize
 
 STATE_HEADER = "Name,Abbreviation,Region"
 
@@ -21,17 +26,72 @@ STATE_HEADER = "Name,Abbreviation,Region"
 _DATE_FIELDS = ("date", "member_since")
 
 
-def read_lines(spark: SparkSession, input_dir: str, source: Source) -> DataFrame:
-    """Every line of a source's export."""
-    packed = f"{input_dir}/{source.name}_lines.parquet"
-    if Files(spark, input_dir).exists(packed):
-        return read_parquet(spark, packed, LINE_COLUMNS)
-    extension = "csv" if source is STATE else "json"
-    return spark.read.text(f"{input_dir}/*{source.name}*.{extension}*").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
+def read_lines(
+    spark: SparkSession, input_dir: str, source: Source, paths: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every line of a source's export. In text files, ``line_id`` is the line's number from 1."""
+    files = _text_files(spark, input_dir, source, paths)
+    if files is None:
+        return read_parquet(spark, _packed(input_dir, source), LINE_COLUMNS)
+    return numbered_lines(files).select(*LINE_COLUMNS)
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """The rows (file_path, file_name, line_id, line) of a scan of text files.
+
+    A large file is read in splits that know nothing of each other. A first pass counts the lines
+    of each split, which gives the number of its first one.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = files.select(
+        *(f"_metadata.{name}" for name in (*split, "file_name")),
+        F.monotonically_increasing_id().alias("place"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
     )
+    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = materialize(splits.select(*split, (so_far - F.col("last")).alias("shift")), "splits")
+    numbered = lookup(lines, broadcast_if_small(shifts), split)
+    return numbered.selectExpr("file_path", "file_name", "place + shift AS line_id", "line")
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a file, a pattern or a folder with all below it. Only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def refuse_shared_files(
+    spark: SparkSession, input_dir: str, sources: Iterable[Source], paths: Mapping[str, str]
+) -> None:
+    """Raise if a file would be loaded for two sources, or if a path is given for an unknown one."""
+    if unknown := set(paths) - {source.name for source in SOURCES}:
+        raise ValueError(f"there are no sources {sorted(unknown)}")
+    owners: dict[str, Source] = {}
+    for source in sources:
+        files = _text_files(spark, input_dir, source, paths)
+        for path in () if files is None else files.inputFiles():
+            if (owner := owners.setdefault(path, source)) is not source:
+                raise BadInputError(f"{path} is given both as {owner.name} and as {source.name}")
+
+
+def _packed(input_dir: str, source: Source) -> str:
+    return f"{input_dir}/{source.name}_lines.parquet"
+
+
+def _text_files(
+    spark: SparkSession, input_dir: str, source: Source, paths: Mapping[str, str] | None
+) -> DataFrame | None:
+    if paths and source.name in paths:
+        return read_text(spark, paths[source.name])
+    if Files(spark, input_dir).exists(_packed(input_dir, source)):
+        return None
+    if source is STATE:
+        return read_text(spark, f"{input_dir}/*{source.name}*.csv*")
+    files = read_text(spark, f"{input_dir}/*{source.name}*.json*")
+    for name in (path.rpartition("/")[2] for path in files.inputFiles()):
+        if sum(other.name in name for other in JSON_SOURCES) > 1:
+            raise BadInputError(f"the name {name} fits several sources; give each source its path")
+    return files
 
 
 def stream_lines(spark: SparkSession, inbox_dir: str, bytes_per_batch: int = 2**36) -> DataFrame:

@@ -8,6 +8,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -20,6 +21,12 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def count(self, folder: str, pattern: str) -> int:
+        """The number of entries in a folder whose names fit a glob pattern; 0 without the folder."""
+        if not self.exists(folder):
+            return 0
+        return len(self._system.listStatus(self._path(folder), self._glob_filter(pattern)))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

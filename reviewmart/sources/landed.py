@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmart.schemas import CHANGE_COLUMNS, Source
+from reviewmart.schemas import CHANGE_COLUMNS, DELETE_COLUMNS, Source
 from reviewmart.sources.table import ddl
 
 
@@ -22,3 +22,10 @@ def read_feed(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """The changes to a source. Each row is a whole new version of a document."""
     columns = {**CHANGE_COLUMNS, **source.columns}
     return read_parquet(spark, f"{data_dir}/{source.name}_feed.parquet", columns)
+
+
+def read_deletes(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    """The removals of a source's documents, as changes that have only an id and ``is_delete``."""
+    deletes = read_parquet(spark, f"{data_dir}/delete_feed.parquet", DELETE_COLUMNS)
+    own = deletes.where(deletes["source"] == source.name)
+    return own.selectExpr(*CHANGE_COLUMNS, f"document_id AS {source.key}", "true AS is_delete")

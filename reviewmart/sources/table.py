@@ -14,27 +14,25 @@ class Partitioning:
     """The column that names a table's folders.
 
     It is one of the table's columns, or is computed by the SQL ``expression`` on every write and
-    hidden from readers. If ``hashed``, the expression's values are dealt into buckets.
+    hidden from readers.
     """
 
     column: str
     expression: str | None = None
-    hashed: bool = False
 
-    def value(self, buckets: int | None) -> Column:
+    def value(self) -> Column:
         """The folder that a row belongs in."""
-        source = self.expression or self.column
-        return F.expr(f"string(pmod(xxhash64({source}), {buckets}))" if self.hashed else source)
+        return F.expr(self.expression or self.column)
+
+    def stored_value(self) -> Column:
+        """The folder that a scanned row lies in, as text."""
+        return F.col(self.column).cast("string")
 
 
 # Spark overwrites a partition by writing aside and swapping at the end, but a whole table by
 # deleting it first. A table in one partition can therefore be rewritten from its own rows.
 ONE_PARTITION = Partitioning("edition", "'current'")
-
-
-def key_buckets(key: str) -> Partitioning:
-    """Partition by a hash of the key, for tables that are merged into but have no period."""
-    return Partitioning("key_bucket", key, hashed=True)
+ONE_PARTITION_FOLDER = "edition=current"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -44,22 +42,25 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A folder of Parquet files with declared columns."""
+    """A folder of Parquet files with declared columns.
+
+    Attributes:
+        key: The columns by which merges remove rows. Their values need not be unique.
+        order: The columns that files are sorted by, so that a filter on them skips row groups.
+    """
 
     layer: str
     name: str
     columns: dict[str, str]
     partitioning: Partitioning | None = None
+    key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def folder(self) -> str:
         """Where the table lies below the root of a warehouse."""
         return f"{self.layer}/{self.name}"
 
-    @property
-    def is_hashed(self) -> bool:
-        return self.partitioning is not None and self.partitioning.hashed
-
     def check(self, rows: DataFrame) -> None:
         """Refuse rows whose column names, order or types differ from the declared ones."""
         declared = list(self.columns.items())

@@ -1,30 +1,39 @@
 """Reading and writing the declared tables below one root folder.
 
-Tables are plain Parquet, so any tool can read them. A table counts as complete once its folder
-holds a marker, which is written after the data and goes with the data when the table is replaced.
+Tables are plain Parquet. A table counts as complete once its folder holds a marker, which is
+written after the data and goes with the data when the table is replaced. A merge rewrites nothing:
+it sets its rows and removed keys aside, and reads apply them until a compaction folds them in.
 One writer at a time may work on a table.
 """
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.errors import IncompleteTableError
+from reviewmart.errors import IncompleteTableError, StaleTableError
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.sizing import fits_broadcast
+from reviewmart.operators.sizing import broadcast_limit, broadcast_size
 from reviewmart.sources.files import Files
 from reviewmart.sources.scratch import new_folder
 from reviewmart.sources.table import ONE_PARTITION, Table, ddl
 
 logger = logging.getLogger(__name__)
 
-_BUCKETS_SETTING = "spark.reviewmart.keyBuckets"
+ROWS_PER_FILE = 2_000_000
+
+# A stream never pauses for a compaction job, so its merges are folded in when they get this many.
+_MOST_PENDING_MERGES = 100
+
+# A sender's name and its rising number for a batch.
+Delivery = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -32,14 +41,26 @@ class Completion:
     """What the marker of a table says.
 
     Attributes:
-        build_id: The build that wrote the table, if it had a name.
+        write_id: Tells this write of the table from every other. Merges do not change it.
         row_count: The rows it was written with. Later merges and appends are not counted.
-        buckets: The number of folders that a hashed table's keys are dealt into.
+        build_id: The build that wrote the table, if it had a name.
+        inputs: The write ids of the tables it was derived from, by folder; None if not stored.
+        cutoff: The day from which it holds documents.
+        merges: The folders of the merges that are not folded in yet, oldest first.
+        key_bytes: The size of the keys that those merges remove.
+        staged: During a rewrite, its partitions with their numbers of files.
+        deliveries: The last batch merged from each sender.
     """
 
-    build_id: str | None
+    write_id: str
     row_count: int
-    buckets: int | None = None
+    build_id: str | None = None
+    inputs: Mapping[str, str | None] = field(default_factory=dict)
+    cutoff: str | None = None
+    merges: Collection[str] = ()
+    key_bytes: int = 0
+    staged: Mapping[str, int] = field(default_factory=dict)
+    deliveries: Mapping[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -55,66 +76,87 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table is there and complete."""
-        return self._files.exists(self._marker(table))
+        return self._files.exists(self._marker(table.folder))
 
     def completion(self, table: Table) -> Completion:
-        """The marker of a complete table."""
-        self._require(table)
-        return Completion(**json.loads(self._files.read_text(self._marker(table))))
+        """The latest marker of a complete table."""
+        if not self.has(table):
+            raise IncompleteTableError(f"{self.path(table)} is missing or unfinished")
+        return self._read_marker(self._marker(table.folder, self._revisions(table)))
+
+    def write_id(self, folder: str) -> str | None:
+        """Which write of a table a folder holds, if it holds a complete one."""
+        marker = self._marker(folder)
+        return self._read_marker(marker).write_id if self._files.exists(marker) else None
+
+    def changed_inputs(self, completion: Completion) -> list[str]:
+        """The tables that have been replaced since a table was derived from them."""
+        return [name for name, used in completion.inputs.items() if self.write_id(name) != used]
+
+    def require_current(self, table: Table) -> Completion:
+        """Refuse a table whose inputs have been replaced, so that nothing can mix two builds."""
+        completion = self.completion(table)
+        if changed := self.changed_inputs(completion):
+            raise StaleTableError(f"{self.path(table)} is older than its inputs {changed}")
+        return completion
+
+    def note(self, table: Table, **changes: Any) -> None:
+        """Change fields of a marker, in a new file: few stores can replace one in a single step."""
+        revised = replace(self.completion(table), **changes)
+        self._write_marker(table, revised, self._revisions(table) + 1)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a complete table, or of some partitions; the others are not even listed."""
-        self._require(table)
-        columns = dict(table.columns)
-        if table.partitioning:
-            columns.setdefault(table.partitioning.column, "string")
-        folders = [self.path(table)] if partitions is None else self._folders(table, partitions)
-        if not folders:
-            return table.empty(self.spark)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path(table))
-        return reader.parquet(*folders).selectExpr(*table.columns)
+        """The current rows of a table, or of some partitions; the others are not even listed."""
+        state = self.require_current(table)
+        rows = self._scan(table, self.path(table), partitions)
+        if state.staged:
+            others = rows.where(~table.partitioning.stored_value().isin(*state.staged))
+            rows = others.union(self._scan(table, self._pending(table, "staged"), partitions))
+        rows = rows.selectExpr(*table.columns)
+        if not state.merges:
+            return rows
 
-    def read_as_stored(self, table: Table) -> DataFrame:
-        """A complete table with the columns of its files, whatever the declaration says."""
-        declared = self.read(table)
-        return declared if declared.isEmpty() else self.spark.read.parquet(self.path(table))
+        added, removed = self._merged(table, state)
+        if partitions is not None:
+            added = added.where(table.partitioning.value().cast("string").isin(*partitions))
+        removals = removed.toDF(*(f"_removed_{name}" for name in removed.columns))
+        same_key = [F.expr(f"{name} <=> _removed_{name}") for name in table.key]
+        is_superseded = [*same_key, F.col("_merge") < F.col("_removed__merge")]
+        versions = rows.withColumn("_merge", F.lit(0)).union(added)
+        return versions.join(removals, is_superseded, "left_anti").drop("_merge")
+
+    def read_files(self, table: Table) -> DataFrame:
+        """The rows in a table's own files, without pending merges, each with its ``file_path``."""
+        self.completion(table)
+        return self._scan(table, self.path(table)).select("*", "_metadata.file_path")
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """Name the partitions that rows fall in. They are periods or buckets, hence few."""
-        value = self._partition_value(table).cast("string")
+        """Name the partitions that rows fall in. They are periods, hence few."""
+        value = table.partitioning.value().cast("string")
         return [row[0] for row in rows.select(value).distinct().collect()]
 
-    def replace(
-        self, table: Table, rows: DataFrame, build_id: str | None = None, clustered: bool = False
-    ) -> int:
-        """Create or overwrite a table and return its row count.
+    def replace(self, table: Table, rows: DataFrame, clustered: bool = False, **notes: Any) -> int:
+        """Create or overwrite a table and return its row count. ``notes`` go into its marker.
 
         Pass ``clustered`` when each task already holds rows of few partitions, to save a shuffle.
         """
-        buckets = self._buckets_for_new_table() if table.is_hashed else None
         written = Observation()
-        laid_out = self._lay_out(table, rows, clustered, buckets)
-        counted = laid_out.observe(written, F.count("*").alias("rows"))
+        counted = _lay_out(table, rows, clustered).observe(written, F.count("*").alias("rows"))
         _writer(table, counted, "static").mode("overwrite").parquet(self.path(table))
-        completion = Completion(build_id, written.get["rows"], buckets)
-        self._files.create_text(self._marker(table), json.dumps(asdict(completion)))
+        completion = Completion(uuid.uuid4().hex, written.get["rows"], **notes)
+        self._write_marker(table, completion)
         logger.info("wrote %d rows to %s", completion.row_count, table.folder)
         return completion.row_count
 
-    def create_if_missing(self, table: Table) -> None:
+    def create_if_missing(self, table: Table, **notes: Any) -> None:
         """Start an empty table, for jobs that only append or merge."""
         if not self.has(table):
-            self.replace(table, table.empty(self.spark), clustered=True)
+            self.replace(table, table.empty(self.spark), clustered=True, **notes)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        writer = _writer(table, self._lay_out(table, rows), "static")
-        writer.mode("append").parquet(self.path(table))
-
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch in folders of its own, which a repeat of the batch overwrites."""
-        numbered = self._lay_out(table, rows).withColumn("batch_id", F.lit(batch_id))
-        _writer(table, numbered, "dynamic", "batch_id").mode("overwrite").parquet(self.path(table))
+        self.rewrite(table)
+        _writer(table, _lay_out(table, rows), "static").mode("append").parquet(self.path(table))
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str] = ()
@@ -123,35 +165,117 @@ class Warehouse:
 
         Those named in ``partitions`` are overwritten even if no row falls in them.
         """
-        self._overwrite_partitions(table, self._lay_out(table, rows), partitions)
+        state = self.completion(table)
+        if state.merges or state.staged:
+            raise IncompleteTableError(f"{self.path(table)} must be compacted first")
+        with self._guarded_swap(table):
+            self._overwrite_partitions(table, _lay_out(table, rows), partitions)
 
-    def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows that match ``keys``.
+    def merge(
+        self, table: Table, keys: DataFrame | None, rows: DataFrame, delivery: Delivery | None = None
+    ) -> None:
+        """Remove all rows that match ``keys``, and add ``rows``, as one step that costs only them.
 
-        Only partitions that may lose or gain a row are rewritten, and a repeat changes nothing.
-        If the keys are few enough to broadcast, the rows that stay are copied without a shuffle.
-        Both arguments are read several times, so they should be stored or cached.
+        A merge that names its ``delivery`` is skipped if that batch has been merged before.
         """
-        few = fits_broadcast(keys)
-        matched = F.broadcast(keys) if few else keys
-        if table.is_hashed and table.partitioning.expression in keys.columns:
-            touched = self.partitions_of(table, keys.unionByName(rows.select(*keys.columns)))
-        else:
-            outgoing = lookup(self.read(table), matched, keys.columns, "left_semi")
-            touched = self.partitions_of(table, outgoing.unionByName(rows))
-        if touched:
-            staying = lookup(self.read(table, touched), matched, keys.columns, "left_anti")
-            laid_out = self._lay_out(table, staying, few).union(self._lay_out(table, rows))
-            self._overwrite_partitions(table, laid_out, touched)
+        table.check(rows)
+        self._finish_rewrite(table)
+        state = self.completion(table)
+        if delivery and delivery[1] <= state.deliveries.get(delivery[0], -1):
+            return
+        entries = rows.withColumn("_removes", F.lit(False))
+        if keys is not None:
+            removals = keys.select(*table.key, F.lit(True).alias("_removes"))
+            entries = entries.unionByName(removals, allowMissingColumns=True)
+        name, written = uuid.uuid4().hex, Observation()
+        key_bytes = F.sum(F.when(F.col("_removes"), broadcast_size(table.key))).alias("key_bytes")
+        numbered = entries.withColumn("_merge", F.lit(len(state.merges) + 1))
+        watched = numbered.observe(written, F.count("*").alias("entries"), key_bytes)
+        watched.write.parquet(self._pending(table, f"merges/{name}"))
+        self.note(
+            table,
+            merges=[*state.merges, name] if written.get["entries"] else state.merges,
+            key_bytes=state.key_bytes + (written.get["key_bytes"] or 0),
+            deliveries={**state.deliveries, **dict([delivery] if delivery else [])},
+        )
+        if len(state.merges) >= _MOST_PENDING_MERGES:
+            self.rewrite(table)
+
+    def compact(self, table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Fold merges in, and rewrite partitions that have more files than their rows need."""
+        self.rewrite(table, rows_per_file=rows_per_file)
+        surplus = F.count_distinct("file_path") - F.ceil(F.count("*") / rows_per_file)
+        partitions = self.read_files(table).groupBy(table.partitioning.stored_value()).agg(surplus)
+        fragmented = [name for name, too_many in partitions.collect() if too_many > 0]
+        self.rewrite(table, fragmented, rows_per_file=rows_per_file)
+
+    def rewrite(
+        self,
+        table: Table,
+        partitions: Collection[str] = (),
+        edit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        rows_per_file: int = ROWS_PER_FILE,
+    ) -> None:
+        """Write some partitions, and all that merges touch, anew, and free what they supersede.
+
+        The new rows are staged first, and readers use that copy until it has been moved in. A run
+        that stops at any point therefore loses and doubles nothing, and the next one finishes it.
+        ``edit`` may change or drop rows, but must leave each in its partition.
+        """
+        self._finish_rewrite(table)
+        state, chosen = self.completion(table), set(partitions)
+        if state.merges:
+            added, removed = self._merged(table, state)
+            outgoing = lookup(self.read_files(table), removed, table.key, "left_semi")
+            moved = outgoing.select(*table.columns).union(added.drop("_merge"))
+            chosen.update(self.partitions_of(table, moved))
+        files = dict.fromkeys(sorted(chosen), 1)
+        if chosen:
+            current = self.read(table, chosen)
+            sizes = current.groupBy(table.partitioning.value().cast("string")).count().collect()
+            files |= {name: math.ceil(size / rows_per_file) for name, size in sizes}
+            writer = _writer(table, _dealt_into_files(table, edit(current), files), "static")
+            writer.mode("overwrite").parquet(self._pending(table, "staged"))
+        if chosen or state.merges:
+            self.note(table, staged=files, merges=[], key_bytes=0)
+            self._finish_rewrite(table)
+        if any(self._files.exists(self._pending(table, name)) for name in ("merges", "staged")):
+            table.empty(self.spark).write.mode("overwrite").parquet(self._pending(table))
+
+    def _finish_rewrite(self, table: Table) -> None:
+        if files := self.completion(table).staged:
+            staged = self._scan(table, self._pending(table, "staged")).select(*table.columns)
+            self._overwrite_partitions(table, _dealt_into_files(table, staged, files), files)
+            self.note(table, staged={})
+
+    def _scan(self, table: Table, path: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows below a path, with the column that names their folder."""
+        columns = dict(table.columns)
+        if table.partitioning:
+            columns.setdefault(table.partitioning.column, "string")
+        folders = [path] if partitions is None else self._folders(table, path, partitions)
+        if not folders:
+            return replace(table, columns=columns).empty(self.spark)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", path)
+        return reader.parquet(*folders).selectExpr(*columns)
+
+    def _merged(self, table: Table, state: Completion) -> tuple[DataFrame, DataFrame]:
+        """The rows and the removed keys of pending merges, each with the number of its ``_merge``."""
+        columns = ddl({**table.columns, "_merge": "int", "_removes": "boolean"})
+        folders = [self._pending(table, f"merges/{name}") for name in state.merges]
+        entries = self.spark.read.schema(columns).parquet(*folders)
+        removed = entries.where("_removes").select(*table.key, "_merge")
+        if state.key_bytes <= broadcast_limit(self.spark):
+            removed = F.broadcast(removed)
+        return entries.where("NOT _removes").drop("_removes"), removed
 
     def _overwrite_partitions(
         self, table: Table, laid_out: DataFrame, partitions: Collection[str]
     ) -> None:
-        column, written = table.partitioning.column, Observation()
+        column, path, written = table.partitioning.column, self.path(table), Observation()
         watched = laid_out.observe(written, F.expr(f"collect_set(string({column})) AS filled"))
-        with self._guarded_swap(table):
-            _writer(table, watched, "dynamic").mode("overwrite").parquet(self.path(table))
-        for folder in self._folders(table, set(partitions) - set(written.get["filled"])):
+        _writer(table, watched, "dynamic").mode("overwrite").parquet(path)
+        for folder in self._folders(table, path, set(partitions) - set(written.get["filled"])):
             table.empty(self.spark).drop(column).write.mode("overwrite").parquet(folder)
 
     @contextmanager
@@ -172,43 +296,51 @@ class Warehouse:
         yield
         self._files.remove(note)
 
-    def _folders(self, table: Table, partitions: Collection[str]) -> list[str]:
+    def _folders(self, table: Table, path: str, partitions: Collection[str]) -> list[str]:
         """The folders of those partitions that exist."""
-        prefix = f"{self.path(table)}/{table.partitioning.column}="
+        prefix = f"{path}/{table.partitioning.column}="
         return list(filter(self._files.exists, sorted({prefix + value for value in partitions})))
 
-    def _lay_out(
-        self, table: Table, rows: DataFrame, clustered: bool = False, buckets: int | None = None
-    ) -> DataFrame:
-        """Check the columns and bring each partition's rows together, to get few, large files."""
-        table.check(rows)
-        if table.partitioning is None:
-            return rows
-        column = table.partitioning.column
-        rows = rows.withColumn(column, self._partition_value(table, buckets))
-        if clustered or table.partitioning is ONE_PARTITION:
-            return rows
-        # Unlike repartition, rebalance spreads a large partition over many tasks.
-        return rows.hint("rebalance", column)
+    def _pending(self, table: Table, name: str = "") -> str:
+        return f"{self.path(table)}/_pending/{name}"
 
-    def _partition_value(self, table: Table, buckets: int | None = None) -> Column:
-        if table.is_hashed and buckets is None:
-            buckets = self.completion(table).buckets
-        return table.partitioning.value(buckets)
+    def _marker(self, folder: str, revision: int = 0) -> str:
+        name = f"_revisions/{revision}.json" if revision else "_COMPLETE"
+        return f"{self.root}/{folder}/{name}"
 
-    def _buckets_for_new_table(self) -> int:
-        """One bucket per core unless set otherwise, so that the layout grows with the cluster."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(_BUCKETS_SETTING, str(cores)))
+    def _revisions(self, table: Table) -> int:
+        return self._files.count(f"{self.path(table)}/_revisions", "*.json")
+
+    def _read_marker(self, path: str) -> Completion:
+        return Completion(**json.loads(self._files.read_text(path)))
+
+    def _write_marker(self, table: Table, completion: Completion, revision: int = 0) -> None:
+        self._files.create_text(self._marker(table.folder, revision), json.dumps(asdict(completion)))
+
+
+def _lay_out(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
+    """Check the columns and bring each partition's rows together, to get few, large files."""
+    table.check(rows)
+    if table.partitioning is None:
+        return rows
+    column = table.partitioning.column
+    rows = rows.withColumn(column, table.partitioning.value())
+    if clustered or table.partitioning is ONE_PARTITION:
+        return rows
+    # Unlike repartition, rebalance spreads a large partition over many tasks.
+    return rows.hint("rebalance", column)
 
-    def _require(self, table: Table) -> None:
-        if not self.has(table):
-            raise IncompleteTableError(f"{self.path(table)} is missing or unfinished")
 
-    def _marker(self, table: Table) -> str:
-        return f"{self.path(table)}/_COMPLETE"
+def _dealt_into_files(table: Table, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """Spread each partition over at most as many tasks as it is to have files."""
+    counts = F.create_map(*(F.lit(cell) for entry in files.items() for cell in entry))
+    file = F.pmod(F.xxhash64(*table.columns), counts[table.partitioning.stored_value()])
+    tasks = max(sum(files.values()) - len(files), rows.sparkSession.sparkContext.defaultParallelism)
+    return _lay_out(table, rows, clustered=True).repartition(tasks, table.partitioning.column, file)
 
 
-def _writer(table: Table, rows: DataFrame, overwrite: str, *subfolders: str) -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame, overwrite: str) -> DataFrameWriter:
     folders = [table.partitioning.column] if table.partitioning else []
-    return rows.write.option("partitionOverwriteMode", overwrite).partitionBy(*folders, *subfolders)
+    if table.order:
+        rows = rows.sortWithinPartitions(*folders, *table.order)
+    return rows.write.option("partitionOverwriteMode", overwrite).partitionBy(*folders)

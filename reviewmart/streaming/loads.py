@@ -1,4 +1,4 @@
-"""Streams that append: review files into a fact, and the change feed into a log."""
+"""Streams that load: review files and change feeds into the warehouse, and changes into a log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmart import schemas
 from reviewmart.functions.dates import arrived_late
+from reviewmart.incremental.facts import merge_changes, merge_documents
 from reviewmart.layers import gold, relations
-from reviewmart.settings import AS_LANDED
+from reviewmart.layers.mart import Mart
+from reviewmart.schemas import Source
+from reviewmart.settings import Settings
 from reviewmart.sources import exports
 from reviewmart.sources.landed import read_feed
 from reviewmart.sources.scratch import cached
@@ -15,17 +18,14 @@ from reviewmart.sources.table import Partitioning, Table
 from reviewmart.sources.warehouse import Warehouse
 from reviewmart.streaming.replay import replay
 
-LIVE_REVIEWS = Table(
-    "live",
-    "fact_review",
-    {name: kind for name, kind in schemas.FACT_REVIEW.columns.items() if name != "create_date"},
-    schemas.FACT_REVIEW.partitioning,
-)
+_STREAM_ID = "sql.streaming.queryId"
+
 REJECTED_LINES = Table(
     "quarantine",
     "live_review_lines",
     {"file_name": "string", "reason": "string", "content": "string"},
     Partitioning("reason"),
+    key=("file_name",),
 )
 CHANGE_LOG = Table(
     "live",
@@ -42,29 +42,44 @@ CHANGE_LOG = Table(
 )
 
 
-def load_reviews(lines: DataFrame, warehouse: Warehouse, cutoff: str) -> DataStreamWriter:
-    """Append the reviews in a stream of NDJSON lines to the live fact, exactly once.
+def load_reviews(
+    lines: DataFrame, warehouse: Warehouse, settings: Settings = Settings()
+) -> DataStreamWriter:
+    """Append the reviews in a stream of NDJSON lines to every stored layer, exactly once.
 
-    Malformed lines and reviews with an invalid date are quarantined.
+    A warehouse without review tables gets an empty review fact first. Malformed lines and reviews
+    with an invalid date are quarantined.
     """
-    warehouse.create_if_missing(LIVE_REVIEWS)
+    source = schemas.REVIEW
+    if not any(map(warehouse.has, schemas.FED_BY[source])):
+        notes = Mart(warehouse.root, warehouse, settings).provenance(schemas.FACT_REVIEW)
+        warehouse.create_if_missing(schemas.FACT_REVIEW, **notes)
     warehouse.create_if_missing(REJECTED_LINES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The id is kept with the stream's saved progress, and so lasts as long as its numbering.
+        delivery = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID), batch_id
+        mart = Mart(warehouse.root, warehouse, settings)
         with cached(batch) as parsed:
-            recent = relations.staged(parsed, schemas.REVIEW, cutoff)
-            reviews = gold.fact_review(recent, F.lit(None)).select(*LIVE_REVIEWS.columns)
+            documents = parsed.withColumn("line_id", F.lit(None).cast("bigint"))
+            merge_documents(mart, source, None, documents, mart.snapshot_date, delivery)
             malformed = parsed.where(F.isnotnull("malformed_line")).select(
                 "file_name", F.lit("malformed"), "malformed_line"
             )
+            recent = relations.staged(parsed, source, mart.cutoff(source))
             misdated = gold.invalid_review_dates(recent).select(
-                "file_name", F.lit("invalid_date"), F.to_json(F.struct(*schemas.REVIEW.columns))
+                "file_name", F.lit("invalid_date"), F.to_json(F.struct(*source.columns))
             )
             rejected = malformed.union(misdated).toDF(*REJECTED_LINES.columns)
-            warehouse.append_batch(LIVE_REVIEWS, reviews, batch_id)
-            warehouse.append_batch(REJECTED_LINES, rejected, batch_id)
+            warehouse.merge(REJECTED_LINES, None, rejected, delivery)
+
+    parsed_lines = exports.parse_documents(lines, source, settings.field_names)
+    return parsed_lines.writeStream.foreachBatch(write)
+
 
-    return exports.parse_documents(lines, schemas.REVIEW).writeStream.foreachBatch(write)
+def apply_changes(feed: DataFrame, mart: Mart, source: Source) -> DataStreamWriter:
+    """Merge a streamed change feed into every stored layer. A repeated batch changes nothing."""
+    return feed.writeStream.foreachBatch(lambda batch, _: merge_changes(mart, source, batch))
 
 
 def log_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -86,11 +101,12 @@ def log_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def stream_fact_review(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The live review fact after the whole review export has streamed in."""
+    """The review fact after the whole review export has streamed in."""
     warehouse = Warehouse(spark)
     export = exports.read_lines(spark, input_dir, schemas.REVIEW).select("file_name", "line")
-    replay(export, lambda lines: load_reviews(lines, warehouse, AS_LANDED.cutoff))
-    return warehouse.read(LIVE_REVIEWS)
+    replay(export, lambda lines: load_reviews(lines, warehouse))
+    warehouse.compact(schemas.FACT_REVIEW)
+    return warehouse.read(schemas.FACT_REVIEW).drop("create_date")
 
 
 def stream_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Detect bursts of reviews by one user, in a stream in which reviews may come late."""
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmart import schemas
-from reviewmart.functions.dates import year_month
 from reviewmart.layers import gold, relations
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.sessions import with_sessions
-from reviewmart.settings import AS_LANDED
+from reviewmart.operators.sizing import broadcast_if_small
+from reviewmart.settings import DEFAULT_CUTOFF
 from reviewmart.sources.landed import read_landed
 from reviewmart.sources.scratch import Scratch
 from reviewmart.sources.table import Partitioning, Table
@@ -19,6 +22,7 @@ from reviewmart.streaming.replay import replay
 GAP_SECONDS = 30 * 60
 
 _CROSSING = "crossing"
+_FIRST_DAY = date(1970, 1, 1)
 _USER_DAY = ["user_id", "day"]
 
 POSTINGS = Table(
@@ -29,8 +33,10 @@ POSTINGS = Table(
         "reviewed_at": "timestamp_ntz",
         "review_id": "string",
         "business_id": "string",
+        "day": "int",
     },
     Partitioning("month", "left(string(reviewed_at), 7)"),
+    order=("day",),
 )
 # The sessions of more than one posting. Those that run into another month lie apart, so a month's
 # sessions are found in two folders.
@@ -49,6 +55,7 @@ SESSIONS = Table(
         "if(left(string(first_at), 7) = left(string(last_at), 7), "
         f"left(string(first_at), 7), '{_CROSSING}')",
     ),
+    key=("user_id", "first_at"),
 )
 
 
@@ -56,6 +63,11 @@ def _day(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
+def _months(days: Iterable[int]) -> set[str]:
+    last = (date.max - _FIRST_DAY).days
+    return {(_FIRST_DAY + timedelta(min(day, last))).isoformat()[:7] for day in days}
+
+
 def _each_day(first: Column, last: Column) -> Column:
     """One row per day from one time to another, as a number of days since 1970."""
     return F.explode(F.sequence(_day(first), _day(last))).alias("day")
@@ -73,10 +85,10 @@ def _days_within_gap(postings: DataFrame) -> DataFrame:
 def _postings_to_rework(logged: DataFrame, days: DataFrame, stale: DataFrame) -> DataFrame:
     """The postings of some whole days, and those with which stale sessions reach beyond them."""
     overhangs = lookup(stale, days, _USER_DAY, "left_anti")
-    spans = days.unionByName(overhangs, allowMissingColumns=True)
+    spans = broadcast_if_small(days.unionByName(overhangs, allowMissingColumns=True))
     posted = F.col("reviewed_at")
     within = F.isnull("first_at") | posted.between(F.col("first_at"), F.col("last_at"))
-    matched = lookup(logged.withColumn("day", _day(posted)), spans, _USER_DAY).where(within)
+    matched = lookup(logged, spans, _USER_DAY).where(within)
     return matched.select(*POSTINGS.columns)
 
 
@@ -94,28 +106,28 @@ def _sessions(postings: DataFrame) -> DataFrame:
 def add_postings(warehouse: Warehouse, postings: DataFrame) -> None:
     """Store new postings and rework the sessions that they may start, extend or join.
 
-    Only the sessions of the same user on the same days are affected, and only their months are
-    read. Sessions count distinct ids, so postings that are stored twice change no burst.
+    Only the sessions of the same user on the same days are affected. Only those days' postings are
+    read, and only those sessions are written. Sessions count distinct ids, so postings that are
+    stored twice change no burst.
     """
     warehouse.append(POSTINGS, postings)
-    months = F.collect_set(year_month(F.date_from_unix_date("day")))
     span = ["user_id", "first_at", "last_at"]
-    session_days = _each_day(F.col("first_at"), F.col("last_at"))
+    session_days, calendar = _each_day(F.col("first_at"), F.col("last_at")), F.collect_set("day")
 
     with Scratch(warehouse.spark, "sessions") as scratch:
-        days = scratch.save(_days_within_gap(postings), months=months)
-        stored = warehouse.read(SESSIONS, [*days.metrics["months"], _CROSSING])
+        days = scratch.save(_days_within_gap(postings), calendar=calendar)
+        stored = warehouse.read(SESSIONS, {*_months(days.metrics["calendar"]), _CROSSING})
         hit = lookup(stored.select(*span, session_days), days.rows, _USER_DAY, "left_semi")
-        stale = scratch.save(hit.select(*span).distinct().select("*", session_days), months=months)
+        spread_out = hit.select(*span).distinct().select("*", session_days)
+        stale = scratch.save(spread_out, calendar=calendar)
 
-        touched = {*days.metrics["months"], *stale.metrics["months"]}
-        logged = warehouse.read(POSTINGS, touched)
-        reworked = _sessions(scratch.save(_postings_to_rework(logged, days.rows, stale.rows)).rows)
-        stored = warehouse.read(SESSIONS, {*touched, _CROSSING})
-        staying = lookup(stored, stale.rows.select(*span), span, "left_anti")
-        # A month is emptied if its only session grows into the next; a crossing one only grows.
-        emptiable = stale.metrics["months"]
-        warehouse.replace_partitions(SESSIONS, staying.unionByName(reworked), emptiable)
+        touched = sorted({*days.metrics["calendar"], *stale.metrics["calendar"]})
+        if touched:
+            on_those_days = f"day IN ({', '.join(map(str, touched))})"
+            logged = warehouse.read(POSTINGS, _months(touched)).where(on_those_days)
+            affected = scratch.save(_postings_to_rework(logged, days.rows, stale.rows)).rows
+            outgoing = stale.rows.select(*SESSIONS.key).distinct()
+            warehouse.merge(SESSIONS, outgoing, _sessions(affected))
 
 
 def track_sessions(reviews: DataFrame, warehouse: Warehouse, cutoff: str) -> DataStreamWriter:
@@ -127,7 +139,7 @@ def track_sessions(reviews: DataFrame, warehouse: Warehouse, cutoff: str) -> Dat
     warehouse.create_if_missing(POSTINGS)
     warehouse.create_if_missing(SESSIONS)
     valid = gold.valid_reviews(relations.staged(reviews, schemas.REVIEW, cutoff))
-    postings = valid.select(*POSTINGS.columns)
+    postings = valid.withColumn("day", _day(F.col("reviewed_at"))).select(*POSTINGS.columns)
     return postings.writeStream.foreachBatch(lambda batch, _: add_postings(warehouse, batch))
 
 
@@ -141,5 +153,5 @@ def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark)
     reviews = read_landed(spark, data_dir, schemas.REVIEW)
     needed = reviews.select("review_id", "user_id", "business_id", "date")
-    replay(needed, lambda stream: track_sessions(stream, warehouse, AS_LANDED.cutoff))
+    replay(needed, lambda stream: track_sessions(stream, warehouse, DEFAULT_CUTOFF))
     return bursts(warehouse)

@@ -10,9 +10,8 @@ from reviewmart.layers import gold, relations
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
 from reviewmart.plans.build import store_missing
-from reviewmart.settings import AS_LANDED
 from reviewmart.sources.scratch import cached
-from reviewmart.sources.table import Partitioning, Table, key_buckets
+from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table
 from reviewmart.sources.warehouse import Warehouse
 from reviewmart.streaming.replay import replay
 
@@ -28,7 +27,8 @@ LIVE_SUMMARY = Table(
         "total_useful_votes": "bigint",
         "last_review_date": "date",
     },
-    key_buckets("business_id"),
+    ONE_PARTITION,
+    key=("business_id",),
 )
 REGIONAL_WINDOWS = Table(
     "live",
@@ -46,7 +46,8 @@ REGIONAL_WINDOWS = Table(
 
 
 def _dated(reviews: DataFrame, mart: Mart) -> DataFrame:
-    valid = gold.valid_reviews(relations.staged(reviews, schemas.REVIEW, mart.settings.cutoff))
+    source = schemas.REVIEW
+    valid = gold.valid_reviews(relations.staged(reviews, source, mart.cutoff(source)))
     return valid.withColumn("review_date", F.col("reviewed_at").cast("date"))
 
 
@@ -113,13 +114,13 @@ def regional_windows(warehouse: Warehouse) -> DataFrame:
 
 def stream_business_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live business summary after all landed reviews have streamed in."""
-    mart = Mart(data_dir, Warehouse(spark), AS_LANDED)
+    mart = Mart(data_dir, Warehouse(spark))
     replay(mart.raw(schemas.REVIEW).drop("text"), lambda reviews: track_businesses(reviews, mart))
     return mart.warehouse.read(LIVE_SUMMARY)
 
 
 def stream_regional_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding weekly totals per region after all landed reviews have streamed in."""
-    mart = Mart(data_dir, Warehouse(spark), AS_LANDED)
+    mart = Mart(data_dir, Warehouse(spark))
     replay(mart.raw(schemas.REVIEW).drop("text"), lambda reviews: track_regions(reviews, mart))
     return regional_windows(mart.warehouse)

@@ -26,6 +26,7 @@ INPUT_TABLES = {
         f"{source.name}_feed": {**schemas.CHANGE_COLUMNS, **source.columns}
         for source in schemas.JSON_SOURCES
     },
+    "delete_feed": schemas.DELETE_COLUMNS,
 }
 
 

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from reviewmart import catalog
+from reviewmart import as_landed, catalog
 
-JOBS = catalog.jobs()
+# Jobs that date their rows are run with the fixed date that their SQL states.
+JOBS = {name: getattr(as_landed, name, job) for name, job in catalog.jobs().items()}
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from reviewmart import cli, schemas
 from reviewmart.incremental import dimensions, facts, periods, totals
 from reviewmart.layers.mart import Mart
 from reviewmart.plans.build import store
-from reviewmart.settings import AS_LANDED, Settings
+from reviewmart.settings import AS_LANDED, DEFAULT_CUTOFF, Settings
 from reviewmart.sources.warehouse import Warehouse
 from tests.builders import business, change, data_files, frame, review, user, write_tables
 from tests.compare import assert_rows
@@ -71,13 +71,26 @@ def test_a_rebuilt_fact_takes_the_same_changes_again(open_mart):
 
 def test_totals_follow_a_review_from_business_to_business(spark, warehouse, open_mart):
     mart = open_mart(raw_reviews=[review("r1"), review("r1"), review("r2", business_id="calm")])
-    totals.start_totals(warehouse, mart[schemas.FACT_REVIEW])
+    totals.start_totals(warehouse, mart[schemas.FACT_REVIEW], DEFAULT_CUTOFF)
     first = change(1, "2024-01-05", review("r1", business_id="b2", stars=2.0))
     second = change(2, "2024-01-06", review("r1", business_id="b3", stars=None, useful=None))
     moved_twice = ("b3", 1, None, None)
     for batch, moved in ((first, ("b2", 1, 2.0, 1)), (second, moved_twice), (first, moved_twice)):
-        totals.refresh_totals(warehouse, _feed(spark, schemas.REVIEW, batch), AS_LANDED.cutoff)
-        assert_rows(warehouse.read(totals.TOTALS), [moved, ("calm", 1, 4.0, 1)])
+        totals.refresh_totals(warehouse, _feed(spark, schemas.REVIEW, batch))
+        assert_rows(totals.business_totals(warehouse), [moved, ("calm", 1, 4.0, 1)])
+    # Three starting rows, and a reversal and an entry for each of the two different changes.
+    assert warehouse.read(totals.JOURNAL).count() == 7
+
+
+def test_totals_catch_up_after_a_crash_between_their_two_steps(spark, open_mart, monkeypatch):
+    mart = open_mart(raw_reviews=[review("r1")])
+    totals.start_totals(mart.warehouse, mart[schemas.FACT_REVIEW], DEFAULT_CUTOFF)
+    feed = _feed(spark, schemas.REVIEW, change(1, "2024-01-05", review("r2", stars=2.0)))
+    with monkeypatch.context() as patch:
+        patch.setattr(totals, "_catch_up", lambda *_: None)
+        totals.refresh_totals(mart.warehouse, feed)
+    totals.refresh_totals(mart.warehouse, feed)
+    assert_rows(totals.business_totals(mart.warehouse), [("b1", 2, 3.0, 2)])
 
 
 def test_a_late_change_turns_an_idle_one_into_a_version(spark, warehouse):
@@ -123,3 +136,13 @@ def test_backfilling_twice_equals_a_full_load_and_spares_later_months(warehouse,
     assert_rows(mart[schemas.FACT_REVIEW].select("review_id"), [(day,) for day in days[1:]])
     untouched = before & data_files(warehouse.root)
     assert {Path(name).parent.name for name in untouched} == {"review_yearmonth=2020-04"}
+
+
+def test_a_merge_uses_the_cutoff_that_a_backfill_moved(spark, warehouse, open_mart):
+    old = review("r1", date="2019-05-05 05:05:05")
+    mart = open_mart(raw_reviews=[old], review_feed=[change(1, "2024-02-01", {**old, "useful": 7})])
+    periods.fact_review_backfill(spark, mart.data_dir, warehouse.root)
+    merged = facts.fact_review_upsert(spark, mart.data_dir, warehouse.root)
+    assert_rows(merged.select("review_id", "useful"), [("r1", 7)])
+    with pytest.raises(ValueError, match="2018-01-01"):
+        facts.fact_review_upsert(spark, mart.data_dir, warehouse.root, Settings("2020-01-01"))

@@ -46,6 +46,18 @@ CASES = {
         FilterContext(),
         [("tea", 2, 3, 0.5, 0.5), ("cake", 1, 2, 1.0, 0.999), ("cars", 1, 1, None, None)],
     ),
+    "users count once per category, under a blank for unknown businesses": (
+        ["review_count", "active_users", "engaged_users", "reviewed_businesses"],
+        ["category_name"],
+        FilterContext(keep_orphans=True),
+        [("tea", 3, 2, 2, 2), ("cake", 2, 2, 1, 1), ("cars", 1, 1, None, 1), (None, 1, 1, None, 1)],
+    ),
+    "users per category follow places, years and the star slicer": (
+        ["active_users", "engaged_users"],
+        ["state", "category_name", "review_year"],
+        FilterContext(slicers={"stars": [1], "category_name": ["tea", "cars"]}),
+        [("AA", "tea", 2021, 1, 1), ("BB", "tea", 2022, None, 1), ("ZZ", "cars", 2022, None, None)],
+    ),
     "a business in two picked categories counts once": (
         ["business_count", "review_volume", "review_count"],
         [],

@@ -220,14 +220,14 @@ def test_user_segments(data_dir, rows_of, enough_to_learn):
 def test_review_topics(data_dir, rows_of, enough_to_learn):
     counted = "SELECT category_name, count(*) FROM kept_reviews JOIN business_categories"
     reviews = dict(select(data_dir, f"{counted} USING (business_id) GROUP BY ALL"))
-    rows, weights = rows_of("review_topics"), Counter()
+    rows, weights, counts = rows_of("review_topics"), Counter(), Counter()
     for row in rows:
         weights[row.category_name] += row.weight
-        assert 0 < row.review_count <= reviews[row.category_name]
+        counts[row.category_name] += row.review_count
+    assert counts == reviews
     assert list(weights.values()) == pytest.approx([1] * len(weights))
     if enough_to_learn:
-        assert len(weights) > 0.95 * len(reviews)
-        assert len({(row.topic, row.top_words) for row in rows}) == 8
+        assert len({(row.topic, row.top_words) for row in rows if row.topic}) == 8
 
 
 def test_gold_schema_conformance(data_dir, rows_of):

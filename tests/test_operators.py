@@ -147,6 +147,27 @@ def test_top_overlaps_are_exact_without_expanding_large_baskets(spark, baskets,
     assert_rows(top, expected)
 
 
+def test_more_large_baskets_than_a_word_has_bits_are_all_counted(spark):
+    baskets = [[0, 1, 2 + number % 2, 10 + number, 200 + number] for number in range(80)]
+    top = overlap.top_overlaps(_contents(spark, baskets), min_shared=2, limit=1, small_basket=4)
+    assert_rows(top, [(0, 1, 80, 1), (1, 0, 80, 1), (2, 0, 40, 1), (3, 0, 40, 1)])
+
+
+def test_a_pair_of_very_active_users_businesses_is_formed_only_once(spark, chance):
+    words = [(item, chance.getrandbits(20)) for item in range(200)]
+    pairs = overlap.giant_pairs(frame(spark, "item bigint, word bigint", words), 3, 5).collect()
+    plain_expansion = sum((one & other).bit_count() for (_, one), (_, other) in combinations(words, 2))
+    assert len({frozenset(pair[:2]) for pair in pairs}) == len(pairs) < plain_expansion / 4
+
+
+def test_ids_with_several_sites_in_crowds_are_counted_without_their_pairs(spark):
+    # Two crowded places, far apart, and 900 million pairs of ids.
+    sites = spark.range(30_000).selectExpr("id", "explode(array(0, 40, 1000000)) AS place")
+    points = sites.selectExpr("id", "place + id % 7 x", "id % 5 y", "0L z", "array(string(place)) tags")
+    counted = proximity.count_neighbours(points, reach=1000)
+    assert_rows(counted.groupBy("neighbours").count(), [(29_999, 30_000)])
+
+
 def test_neighbours_are_counted_exactly_in_and_around_crowds(spark, chance):
     def point(number, extent):
         place = [chance.randint(-extent, extent) for _ in range(3)]
@@ -154,6 +175,7 @@ def test_neighbours_are_counted_exactly_in_and_around_crowds(spark, chance):
 
     points = [point(n, 14) for n in range(150)] + [point(n, 60) for n in range(120, 260)]
     points += [(n, 3, 3, 3, ["a", "b"]) for n in range(250, 280)] + points[:5]
+    points += [point(n, 14) for n in [*range(40), *[7] * 30]]
     neighbours = {number: set() for number, *_ in points}
     for (one, *here, tags), (other, *there, other_tags) in permutations(points, 2):
         if one != other and math.dist(here, there) <= 15 and set(tags) & set(other_tags):

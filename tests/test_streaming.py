@@ -10,7 +10,7 @@ import pytest
 from reviewmart import cli, schemas
 from reviewmart.definitions import sql_of
 from reviewmart.layers.mart import Mart
-from reviewmart.settings import AS_LANDED
+from reviewmart.settings import AS_LANDED, DEFAULT_CUTOFF
 from reviewmart.sources.table import ddl
 from reviewmart.streaming import loads, sessions, summaries
 from reviewmart.streaming.replay import drain
@@ -63,7 +63,10 @@ def test_review_files_are_loaded_exactly_once(warehouse, tmp_path):
     _forget_commit(Path(warehouse.root) / "progress" / "load_reviews", 0)
     (inbox / "b.json").write_text(json.dumps(review("r3")))
     cli.main(command)
-    assert_rows(warehouse.read(loads.LIVE_REVIEWS).select("review_id"), [("r1",), ("r1",), ("r3",)])
+    loaded = warehouse.read(schemas.FACT_REVIEW).select("review_id")
+    assert_rows(loaded, [("r1",), ("r1",), ("r3",)])
+    (stream_id,) = warehouse.completion(schemas.FACT_REVIEW).deliveries
+    assert stream_id in (Path(warehouse.root) / "progress" / "load_reviews" / "metadata").read_text()
     rejected = warehouse.read(loads.REJECTED_LINES).select("file_name", "reason")
     assert_rows(rejected, [("a.json", "malformed"), ("a.json", "invalid_date")])
 
@@ -118,7 +121,7 @@ def test_late_reviews_join_sessions_across_days_and_months(warehouse, stream_wit
     )
     stream_with_crash(
         schemas.REVIEW.columns,
-        lambda rows: sessions.track_sessions(rows, warehouse, AS_LANDED.cutoff),
+        lambda rows: sessions.track_sessions(rows, warehouse, DEFAULT_CUTOFF),
         *batches,
     )
     everything = write_tables(tmp_path / "all", raw_reviews=[row for it in batches for row in it])

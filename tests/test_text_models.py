@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from reviewmart.learning.sentiment import predict_stars
-from reviewmart.learning.topics import learn_topics
+from reviewmart.learning.topics import WORDLESS, assign_topics, name_topics
 from tests.builders import frame
 
 
@@ -26,6 +26,14 @@ def test_planted_topics_are_told_apart(spark):
     endings = [first + second for first in "abcdef" for second in "abcdefgh"]
     themes = {theme: [theme + ending for ending in endings] for theme in ("car", "tea")}
     texts = [(theme, " ".join(chance.sample(themes[theme], 7))) for theme in [*themes] * 1000]
-    mixed, names = learn_topics(frame(spark, "theme string, review_text string", texts), 2)
-    hits = [names[np.argmax(shares)].startswith(theme) for theme, shares in mixed.collect()]
-    assert np.mean(hits) > 0.95
+    assigned = assign_topics(frame(spark, "theme string, review_text string", texts), 2)
+    names = dict(name_topics(assigned).collect())
+    assert np.mean([names[row.topic].startswith(row.theme) for row in assigned.collect()]) > 0.95
+
+
+def test_few_texts_give_topics_and_none_is_left_out(spark):
+    texts = [*["the tea was hot", "the car was fast"] * 8, "the", "unheard", "!!!", None]
+    assigned = assign_topics(frame(spark, "review_text string", [(text,) for text in texts]), 2)
+    topics = {" ".join(row.words): row.topic for row in assigned.collect()}
+    assert assigned.count() == 20 and topics.pop("") == WORDLESS
+    assert set(topics.values()) == {1, 2}

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from reviewmart.errors import IncompleteTableError, SchemaMismatchError
 from reviewmart.reports.monitoring import describe_stored
-from reviewmart.sources.scratch import Scratch, shared_folder
-from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table, key_buckets
+from reviewmart.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
+from reviewmart.sources.table import ONE_PARTITION, Partitioning, Table
 from reviewmart.sources.warehouse import Warehouse
-from tests.builders import data_files, frame
+from tests.builders import data_files, frame, write_rows
 from tests.compare import assert_rows
 
 COLUMNS = {"key": "string", "month": "string", "amount": "bigint"}
-MONTHLY = Table("gold", "monthly", COLUMNS, Partitioning("month"))
-HASHED = Table("gold", "hashed", COLUMNS, key_buckets("key"))
-WHOLE = Table("gold", "whole", COLUMNS, ONE_PARTITION)
+MONTHLY = Table("gold", "monthly", COLUMNS, Partitioning("month"), key=("key",))
+WHOLE = Table("gold", "whole", COLUMNS, ONE_PARTITION, key=("key",))
 ROWS = [("a", "2021-01", 1), ("a", "2021-01", 1), ("b", "2021-02", None), ("", "2021-03", 3)]
 
 
@@ -51,15 +50,27 @@ def test_files_that_differ_from_the_declaration_are_reported(spark, warehouse):
     warehouse.replace(WHOLE, frame(spark, COLUMNS, ROWS))
     redeclared = replace(WHOLE, columns={"key": "string", "amount": "double", "added": "date"})
     assert_rows(
-        describe_stored(warehouse, redeclared).drop("table_name", "position", "row_count"),
+        describe_stored(warehouse, [redeclared]).drop("table_name", "position", "row_count"),
         [
             ("key", "string", "string", 0, True),
             ("amount", "double", "bigint", 1, False),
             ("added", "date", None, 4, False),
+            ("month", None, "string", 0, False),
         ],
     )
 
 
+def test_one_drifted_file_among_many_is_reported(spark, warehouse):
+    warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
+    drifted = Path(warehouse.path(MONTHLY)) / "month=2021-02" / "z z.parquet"
+    write_rows(drifted, {"amount": "string", "extra": "double"}, [("many", None)])
+    findings = describe_stored(warehouse, [MONTHLY]).where("NOT conforms")
+    assert_rows(
+        findings.select("column_name", "stored_type", "row_count"),
+        [("key", None, 1), ("amount", "string", 1), ("extra", "double", 1)],
+    )
+
+
 def test_a_table_whose_write_failed_cannot_be_read(spark, warehouse):
     warehouse.replace(WHOLE, frame(spark, COLUMNS, ROWS))
     failing = spark.range(2).selectExpr("'a' AS key", "'2021-01' AS month", "1 DIV id AS amount")
@@ -70,7 +81,7 @@ def test_a_table_whose_write_failed_cannot_be_read(spark, warehouse):
 
 
 @pytest.mark.parametrize("session", ["spark", "spread_out"])
-@pytest.mark.parametrize("table", [MONTHLY, HASHED, WHOLE], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [MONTHLY, WHOLE], ids=lambda table: table.name)
 def test_merging_inserts_moves_and_deletes(request, tmp_path, table, session):
     spark = request.getfixturevalue(session)
     warehouse = Warehouse(spark, str(tmp_path))
@@ -79,6 +90,10 @@ def test_merging_inserts_moves_and_deletes(request, tmp_path, table, session):
     incoming = [("a", "2021-04", 5), ("new", "2021-04", 6)]
     warehouse.merge(table, keys, frame(spark, COLUMNS, incoming))
     assert_rows(warehouse.read(table), [ROWS[3], *incoming])
+    warehouse.merge(table, keys.where("key = 'new'"), frame(spark, COLUMNS, ROWS[2:3]))
+    assert_rows(warehouse.read(table), [*ROWS[2:], incoming[0]])
+    warehouse.compact(table)
+    assert_rows(warehouse.read_files(table).select(*COLUMNS), [*ROWS[2:], incoming[0]])
 
 
 def test_partitions_are_read_without_the_others(spark, warehouse):
@@ -89,13 +104,47 @@ def test_partitions_are_read_without_the_others(spark, warehouse):
     assert_rows(warehouse.read(MONTHLY, ["1999-01"]), [])
 
 
-def test_merging_rewrites_only_the_partitions_it_touches(spark, warehouse):
+def test_a_merge_rewrites_no_file_and_compaction_only_its_partitions(spark, warehouse):
     warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
     before = data_files(warehouse.path(MONTHLY))
     incoming = frame(spark, COLUMNS, [("b", "2021-02", 9)])
     warehouse.merge(MONTHLY, incoming.select("key"), incoming)
-    rewritten = before ^ data_files(warehouse.path(MONTHLY))
-    assert {Path(name).parent.name for name in rewritten} == {"month=2021-02"}
+    assert before < data_files(warehouse.path(MONTHLY))
+    assert_rows(warehouse.read(MONTHLY, ["2021-02"]), incoming)
+    assert_rows(warehouse.read(MONTHLY, ["2021-01"]), ROWS[:2])
+
+    warehouse.compact(MONTHLY)
+    compacted = data_files(warehouse.path(MONTHLY))
+    assert {Path(name).parent.name for name in before - compacted} == {"month=2021-02"}
+    assert not [name for name in compacted if "merges" in name or "staged" in name]
+    warehouse.compact(MONTHLY)
+    assert data_files(warehouse.path(MONTHLY)) == compacted
+
+
+def test_compaction_joins_small_files_up_to_the_target_size(spark, warehouse):
+    rows = [(str(number), "2021-01", number) for number in range(200)]
+    warehouse.replace(MONTHLY, frame(spark, COLUMNS, rows).repartition(8), clustered=True)
+    warehouse.compact(MONTHLY, rows_per_file=70)
+    assert 1 < len(data_files(f"{warehouse.path(MONTHLY)}/month=2021-01")) <= 3
+    assert_rows(warehouse.read(MONTHLY), rows)
+
+
+def test_a_compaction_that_dies_in_a_swap_loses_and_doubles_nothing(spark, warehouse, monkeypatch):
+    warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
+    incoming = frame(spark, COLUMNS, [("b", "2021-01", 9)])
+    warehouse.merge(MONTHLY, incoming.select("key"), incoming)
+    expected = warehouse.read(MONTHLY).collect()
+
+    def die_after_deleting_a_partition(*_):
+        shutil.rmtree(f"{warehouse.path(MONTHLY)}/month=2021-01")
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "_overwrite_partitions", die_after_deleting_a_partition)
+        warehouse.compact(MONTHLY)
+    assert_rows(warehouse.read(MONTHLY), expected)
+    warehouse.compact(MONTHLY)
+    assert_rows(warehouse.read_files(MONTHLY).drop("file_path"), expected)
 
 
 def test_a_failed_rewrite_can_be_repeated_unless_it_lost_a_partition(spark, warehouse):
@@ -113,16 +162,13 @@ def test_a_failed_rewrite_can_be_repeated_unless_it_lost_a_partition(spark, ware
         warehouse.replace_partitions(MONTHLY, january)
 
 
-def test_a_table_keeps_its_buckets_on_a_cluster_of_another_size(spark, tmp_path):
-    smaller = spark.newSession()
-    smaller.conf.set("spark.reviewmart.keyBuckets", "3")
-    rows = [(str(number), "2021-01", 0) for number in range(30)]
-    Warehouse(smaller, str(tmp_path)).replace(HASHED, frame(smaller, COLUMNS, rows))
-
-    warehouse, incoming = Warehouse(spark, str(tmp_path)), [("29", "2021-02", 1)]
-    warehouse.merge(HASHED, frame(spark, "key string", [("29",)]), frame(spark, COLUMNS, incoming))
-    assert_rows(warehouse.read(HASHED), rows[:-1] + incoming)
-    assert len({Path(name).parent for name in data_files(warehouse.path(HASHED))}) == 3
+def test_a_scope_frees_what_was_materialized_within_it(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope(spark):
+        assert materialize(spark.range(5), "scoped").count() == 5
+        assert list(folder.glob("reviewmart/*/scoped-*"))
+    assert not list(folder.glob("reviewmart/*/scoped-*")) and earlier.count() == 3
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):
