@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from reviewmart.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id
 from reviewmart.llm.decontamination import find_leaks
 from reviewmart.llm.jaccard_join import group_near_duplicates
-from reviewmart.llm.packing import pack_documents
+from reviewmart.llm.packing import cut_into_pieces, pack_pieces
 from reviewmart.llm.quality_rules import assess_quality
 from reviewmart.llm.queries import read_benchmark, read_documents, tokenizer_file
 from reviewmart.llm.secret_scan import redact_secrets
 from reviewmart.llm.tasks import Steps
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.sizing import fits_broadcast
+from reviewmart.operators.sizing import broadcast_if_small
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +51,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows without an id go, repeated ids count once, and a null text is a lone end token.
     """
-    return pack_documents(docs, tokenizer_file()).selectExpr(
-        *("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"),
-        *("sequence_id", "offset", "ids"),
-    )
+    pieces = cut_into_pieces(docs, tokenizer_file())
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packed.select(*(name for name in packed.columns if name != "ids"), "ids")
 
 
 STAGES = [
@@ -84,5 +83,5 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """If the unwanted ids are few enough to broadcast, the texts need no shuffle."""
-    ids = unwanted.select("doc_id").distinct()
-    return lookup(docs, F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", "left_anti")
+    ids = broadcast_if_small(unwanted.select("doc_id").distinct())
+    return lookup(docs, ids, "doc_id", "left_anti")

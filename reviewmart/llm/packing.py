@@ -24,23 +24,20 @@ from reviewmart.llm.tasks import Columns, Steps, map_blocks, map_groups
 from reviewmart.llm.tokens import encoder_for
 from reviewmart.sources.files import Files
 
+CAPACITY = 2048
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
 
 
-def pack_documents(
-    docs: DataFrame,
-    tokenizer_file: str,
-    capacity: int = 2048,
-    end_id: int = 0,
-    pieces_per_shard: int = 50_000,
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
-    """Tokenize documents and give each piece its place in a sequence of ``capacity`` tokens.
+    """Tokenize documents, and cut those that no sequence of ``capacity`` tokens can hold.
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token. A longer
-    one is cut into full pieces, of which only the first may be shorter. Pieces of equal length are
-    placed in the order of their ids. Works by id: rows without one are left out, repeated ids
-    count once.
+    one is cut into full pieces, of which only the first may be shorter. Works by id: rows without
+    one are left out, repeated ids count once.
 
     Args:
         tokenizer_file: A JSON file of the tokenizers library, as a local path or a URI. Executors
@@ -48,7 +45,7 @@ def pack_documents(
 
     Returns:
         One row per piece: doc_id, ``piece`` (from 0), ``start`` (its document's ids before it),
-        length, ``ids`` (little-endian unsigned 32-bit), sequence_id and ``offset`` in the sequence.
+        length and ``ids`` (little-endian unsigned 32-bit).
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -56,14 +53,28 @@ def pack_documents(
     uri = tokenizer_file if "://" in tokenizer_file else f"file://{os.path.abspath(tokenizer_file)}"
     tokenizer = spark.sparkContext.broadcast(Files(spark, uri).read_text(uri))
     rows = one_row_per_id(docs.select(doc_id(), text()))
-    cut = map_blocks(rows, partial(_cut_into_pieces, tokenizer, capacity, end_id), _PIECES)
-    pieces = Steps(spark, "pieces").save(cut, n=F.count("*"))
+    return map_blocks(rows, partial(_cut_block, tokenizer, capacity, end_id), _PIECES)
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = 50_000
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows of (doc_id, piece, length) and any payload.
 
-    shards = max(1, math.ceil(pieces.metrics["n"] / pieces_per_shard))
+    Only the lengths take part in the search. Pieces of equal length are placed in the order of
+    their ids, so the result does not depend on how the input is partitioned.
+    """
+    unplaced = pieces.drop("sequence_id", "offset")
+    saved = Steps(pieces.sparkSession, "pieces").save(
+        unplaced, n=F.count("*"), misfits=F.count_if(~F.col("length").between(1, capacity))
+    )
+    if saved.metrics["misfits"]:
+        raise ValueError(f"pieces must have from 1 to {capacity} tokens")
+    shards = max(1, math.ceil(saved.metrics["n"] / pieces_per_shard))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
-    lengths = pieces.rows.select(shard, "doc_id", "piece", "length")
+    lengths = saved.rows.select(shard, "doc_id", "piece", "length")
     places = map_groups(lengths, ["shard"], partial(_pack_shard, capacity, shards), _PLACES, shards)
-    return pieces.rows.join(places, ["doc_id", "piece"])
+    return saved.rows.join(places, ["doc_id", "piece"])
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -122,7 +133,7 @@ def _fullest_subset(stock: Counter[int], room: int) -> list[int]:
     return chosen
 
 
-def _cut_into_pieces(
+def _cut_block(
     tokenizer: Broadcast, capacity: int, end_id: int, block: pa.RecordBatch
 ) -> Iterator[Columns]:
     ids, counts = encoder_for(tokenizer.value).encode(block["text"])

@@ -25,7 +25,7 @@ from reviewmart.llm.corpus import doc_id, language, one_row_per_id, text
 from reviewmart.llm.kneser_ney import NGrams, discounts
 from reviewmart.llm.tasks import Columns, Steps, map_blocks
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.sizing import fits_broadcast
+from reviewmart.operators.sizing import broadcast_if_small
 
 # Quantiles are exact on log10 perplexities rounded to this many decimals, which bounds their state.
 _DECIMALS = 3
@@ -71,7 +71,7 @@ def classify_by_perplexity(
     register = steps.save(sizes.join(trusted, "doc_id", "left").fillna({"trusted": False})).rows
 
     chosen = steps.save(_sample(register.where("trusted"), training_bytes)).rows
-    sample = rows.join(F.broadcast(chosen) if fits_broadcast(chosen) else chosen, "doc_id", "semi")
+    sample = rows.join(broadcast_if_small(chosen), "doc_id", "semi")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     weights = train_weights(sample.select("text", _model(half)), order, steps)
     scores = score_with_weights(

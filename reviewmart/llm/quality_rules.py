@@ -17,7 +17,7 @@ from reviewmart.llm.corpus import WORD, language, text
 from reviewmart.llm.tasks import Steps
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.ranking import top_per_group
-from reviewmart.operators.sizing import fits_broadcast
+from reviewmart.operators.sizing import broadcast_if_small
 
 # Character classes. Small letters include marks and the letters of scripts without case. Whatever
 # is in no class counts as a symbol.
@@ -83,8 +83,7 @@ def assess_quality(
     """
     if references is None:
         references = language_references(docs, rules)
-    if fits_broadcast(references):
-        references = F.broadcast(references)
+    references = broadcast_if_small(references)
     whole_row = F.struct("*").alias("row")
     texts = lookup(docs.select(whole_row, text(), language()), references, "lang", "left")
     measured = _with_distances(_with_base_measures(texts), rules)

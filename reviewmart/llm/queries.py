@@ -14,7 +14,7 @@ from reviewmart.llm.corpus import DOCUMENT_COLUMNS
 from reviewmart.llm.decontamination import flag_contaminated
 from reviewmart.llm.jaccard_join import group_near_duplicates
 from reviewmart.llm.language_model import train_language_model
-from reviewmart.llm.packing import pack_documents
+from reviewmart.llm.packing import cut_into_pieces, pack_pieces
 from reviewmart.llm.perplexity_filter import classify_by_perplexity
 from reviewmart.llm.quality_rules import MEASURES, assess_quality
 from reviewmart.llm.repeated_bytes import remove_repeated_bytes
@@ -129,10 +129,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_file(tokenizer_dir))
-    return pieces.selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
-    )
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_file(tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

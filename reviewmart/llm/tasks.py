@@ -1,6 +1,7 @@
 """Running array code in Spark tasks, on blocks of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewmart.sources.files import Files
-from reviewmart.sources.scratch import Saved, Scratch, new_folder
+from reviewmart.sources.scratch import Saved, Scratch, shared_folder
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -95,7 +96,8 @@ def supply_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in package.rglob("*.py"):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{new_folder(spark, 'library')}.zip"
+        # Outside any scratch scope, since an executor that starts later must still find it.
+        path = f"{shared_folder(spark)}/reviewmart/library-{uuid.uuid4().hex}.zip"
         Files(spark, path).create(path, archive.getvalue())
         context.addPyFile(path)
     _supplied_contexts.add(context)

@@ -13,7 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reviewmart.llm.packing import assemble_sequences, minimum_slack_bins, pack_documents
+from reviewmart.llm.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    minimum_slack_bins,
+    pack_pieces,
+)
 from reviewmart.llm.queries import tokenizer_file
 from reviewmart.llm.tokens import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
@@ -57,7 +62,8 @@ def test_sequences_hold_exactly_the_documents(spark, capacity, pieces_per_shard)
     at_the_limit = [" the" * (capacity + surplus) for surplus in (-2, -1, 0, capacity - 1)]
     varied = [prose(seed, seed * 7 % 500) for seed in range(300)]
     texts = numbered([*ODD_TEXTS, *at_the_limit, *varied, prose(1, 30_000)])
-    packed = pack_documents(documents(spark, texts), tokenizer_file(), capacity, 0, pieces_per_shard)
+    cut = cut_into_pieces(documents(spark, texts), tokenizer_file(), capacity)
+    packed = pack_pieces(cut, capacity, pieces_per_shard)
     pieces = packed.collect()
     of_document, of_sequence = defaultdict(list), defaultdict(list)
     for row in sorted(pieces, key=lambda row: row.piece):
