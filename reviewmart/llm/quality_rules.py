@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.corpus import WORD, language, text
-from reviewmart.llm.tasks import Steps
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.ranking import top_per_group
 from reviewmart.operators.sizing import broadcast_if_small
+from reviewmart.sources.scratch import materialize
 
 # Character classes. Small letters include marks and the letters of scripts without case. Whatever
 # is in no class counts as a symbol.
@@ -141,7 +141,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         F.col("top.word").alias("common_words"),
         _shares(_with_rest(F.col("top.n"), F.col("total"))).alias("word_shares"),
     )
-    return Steps(docs.sparkSession, "language-references").save(shares).rows
+    return materialize(shares, "language-references")
 
 
 def _let(rows: DataFrame, **values: Column) -> DataFrame:
@@ -229,11 +229,10 @@ def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
     counts = F.transform(
         "common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word))
     )
-    rows = _let(_let(rows, common=common), common_counts=counts)
-    n_chars, n_words = F.length("text"), F.col("n_words")
+    rows = _let(_let(rows, common=common), common_counts=counts, n_chars=F.length("text"))
+    n_chars, n_words = F.col("n_chars"), F.col("n_words")
     word_counts = _with_rest(F.col("common_counts"), n_words)
-    rows = _let(rows, n_code_points=n_chars)
-    of_chars = _distance(F.col("char_counts"), F.col("n_code_points"), F.col("char_shares"))
+    of_chars = _distance(F.col("char_counts"), n_chars, F.col("char_shares"))
     of_words = _distance(word_counts, n_words, F.col("word_shares"))
     return _let(
         rows,

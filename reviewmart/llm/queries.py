@@ -21,7 +21,6 @@ from reviewmart.llm.repeated_bytes import remove_repeated_bytes
 from reviewmart.llm.repeated_passages import remove_repeated_passages
 from reviewmart.llm.secret_scan import find_secrets
 from reviewmart.llm.toxicity import train_toxicity_model
-from reviewmart.operators.sizing import spread
 from reviewmart.sources.landed import read_parquet
 
 _BASE_SECRETS = ("assign", "access", "hex")
@@ -140,7 +139,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict under the quality rules."""
-    return assess_quality(spread(read_documents(spark, data_dir))).select("doc_id", *MEASURES)
+    return assess_quality(read_documents(spark, data_dir)).select("doc_id", *MEASURES)
 
 
 def _fold(folds: int) -> Column:
