@@ -103,7 +103,7 @@ def byte_strings(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
 
 
 def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """Hand ordered spans to the texts that lie between ``bounds``, counted from each one's start."""
+    """Hand ordered spans to the texts between ``bounds``, counted from each text's start."""
     first_span = np.searchsorted(starts, bounds)
     origin = np.repeat(bounds[:-1], np.diff(first_span))
     spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])

@@ -159,7 +159,7 @@ def _cut_probes(sensitivity: Sensitivity, block: pa.RecordBatch) -> Iterator[Col
 
 
 class _ProbeIndex:
-    """The q-grams of some probes in a hash table. Grams that share a slot only add to the counts."""
+    """The q-grams of some probes in a hash table. Grams that share a slot only add to counts."""
 
     def __init__(self, probes: pa.Table, sensitivity: Sensitivity) -> None:
         self.probes, self.sensitivity = probes, sensitivity
@@ -205,7 +205,9 @@ class _ProbeIndex:
         bands = bins[hits >= self.sensitivity.needed(self.lengths)[bins >> 32]]
         yield np.stack([bands >> 32, (bands & 0xFFFFFFFF) * self.bin_width + begin - self.reach])
 
-    def least_edits(self, points: np.ndarray, probe: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def least_edits(
+        self, points: np.ndarray, probe: np.ndarray, diagonal: np.ndarray
+    ) -> np.ndarray:
         """Align each whole probe with any stretch of text within its band, all bands at once."""
         lanes = np.arange(4 * self.bin_width, dtype=np.int32)[:, None]
         stretch = np.arange(self.reach)[:, None] + diagonal - self.bin_width

@@ -46,7 +46,7 @@ class HashArrays:
         system.move(draft, path)
 
     def publish(self, spark: SparkSession) -> None:
-        """Let workers map the table. From a store that is not mounted, Spark fetches them a copy."""
+        """Let workers map the table. If its store is not mounted, Spark fetches them a copy."""
         if not self._is_mounted():
             spark.sparkContext.addFile(self.folder, recursive=True)
 
@@ -89,7 +89,7 @@ def _code_mask(n_rows: int) -> np.uint64:
 
 @lru_cache(maxsize=512)
 def _mapped(path: str, width: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """A shard's entries and rows. A shard without keys has no file, but its folder must be there."""
+    """A shard's entries and rows. A shard without keys has no file, but the folder must exist."""
     if os.path.isdir(os.path.dirname(path)) and not os.path.exists(path):
         return None
     cells = np.asarray(np.memmap(path, np.uint64, mode="r"))

@@ -96,7 +96,8 @@ class LanguageModel:
     def _empty_history(self) -> tuple[int, float]:
         """The total and mass of the history that all unigrams follow."""
         summary = self.orders[0].summary
-        by_count = (summary["n1"], summary["n2"], summary["n_grams"] - summary["n1"] - summary["n2"])
+        once, twice = summary["n1"], summary["n2"]
+        by_count = (once, twice, summary["n_grams"] - once - twice)
         return summary["sum_of_counts"], float(np.dot(by_count, self.orders[0].discounts))
 
 
@@ -146,7 +147,8 @@ def _count(
         shares["total"][tokens - 1] = count / occurrences
         shares["mass"][tokens - 1] = above.discount(count) / occurrences
         used = np.flatnonzero(shares["occurrences"] + shares["total"])
-        records = {name: cells[used] for name, cells in ({"address": grams.keys[n]} | shares).items()}
+        columns = {"address": grams.keys[n], **shares}
+        records = {name: cells[used] for name, cells in columns.items()}
     yield exchange.post(summed_by_address(records))
 
 

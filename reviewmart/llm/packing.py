@@ -78,7 +78,7 @@ def pack_pieces(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the doc_id and length of each of its pieces in order."""
+    """One row per sequence: its ``ids``, and the doc_id and length of its pieces in order."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")

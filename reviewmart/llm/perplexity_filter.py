@@ -122,7 +122,10 @@ def train_weights(texts: DataFrame, order: int, steps: Steps) -> DataFrame:
 def score_with_weights(
     texts: DataFrame, weights: DataFrame, order: int, screen_bits: int
 ) -> DataFrame:
-    """The n_tokens and log10 probability ``score`` of texts (doc_id, text, model); 0 without model."""
+    """The n_tokens and log10 probability ``score`` of texts (doc_id, text, model).
+
+    The score is 0 for a text whose model is not among the weights.
+    """
     screen = _screen(weights, screen_bits)
     terms = map_blocks(texts, partial(_open_terms, screen, order), _TERMS)
     joined = lookup(terms, weights.select("key", "weight"), "key", "left")
@@ -137,7 +140,7 @@ def _model(half: Column) -> Column:
 
 
 def _sample(trusted: DataFrame, training_bytes: int) -> DataFrame:
-    """Draw ids by their hash, so that each language's texts come to about its share of the bytes."""
+    """Draw ids by their hash, so that each language's texts come to about its share of bytes."""
     languages = trusted.groupBy("lang").agg(F.sum("n_bytes").alias("available"))
     share = training_bytes / max(languages.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
@@ -169,7 +172,8 @@ def _discounted_counts(grams: DataFrame, n: int, order: int, steps: Steps) -> Da
         longer = grams.where(F.col("n") == n + 1).groupBy(F.col("shorter").alias("key")).count()
         counts = steps.save(counts.join(longer, "key")).rows
     count = F.col("count")
-    once, twice, more = discounts(counts.select(*(F.count_if(count == c) for c in range(1, 5))).first())
+    n_with_count = counts.select(*(F.count_if(count == value) for value in (1, 2, 3, 4))).first()
+    once, twice, more = discounts(n_with_count)
     discount = F.when(count == 1, once).when(count == 2, twice).otherwise(more)
     return counts.withColumn("discount", discount)
 
@@ -223,7 +227,9 @@ def _judge(scored: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
         limit.alias("limit"), F.percentile(level, [1 / 3, 2 / 3]).alias("thirds")
     )
     lower, upper = F.col("thirds")[0], F.col("thirds")[1]
-    bucket = F.when(level <= lower, "head").when(level <= upper, "middle").when(level > upper, "tail")
+    bucket = (
+        F.when(level <= lower, "head").when(level <= upper, "middle").when(level > upper, "tail")
+    )
     return lookup(scored, languages, "lang").select(
         "doc_id",
         "lang",

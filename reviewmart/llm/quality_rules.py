@@ -97,7 +97,8 @@ def assess_quality(
         .when(F.col("word_distance") > rules.max_word_distance, "odd_words")
     )
     verdict = {"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason}
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in MEASURES]
+    unclashing = [name for name in docs.columns if name.lower() not in MEASURES]
+    others = [F.col("row")[name].alias(name) for name in unclashing]
     return measured.withColumns(verdict).select(*others, *MEASURES)
 
 
@@ -214,7 +215,7 @@ def _with_base_measures(texts: DataFrame) -> DataFrame:
                    it.words IN (get(ordered, i - 1).words, get(ordered, i + 1).words)).start)"""
         ),
     )
-    newly_covered = F.expr("transform(repeats, (start, i) -> least(3, start - get(repeats, i - 1)))")
+    newly_covered = F.expr("transform(repeats, (at, i) -> least(3, at - get(repeats, i - 1)))")
     return _let(
         rows,
         n_words=F.size("words").cast("bigint"),
@@ -242,7 +243,7 @@ def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _distance(counts: Column, total: Column, reference: Column) -> Column:
-    """The Jensen-Shannon distance, less what ``total`` draws from the reference itself would show."""
+    """The Jensen-Shannon distance, less what ``total`` draws from the reference would show."""
 
     def part(share: Column, other: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (share + other)) / 2).otherwise(0.0)

@@ -49,7 +49,7 @@ class Rule:
     """One kind of secret. Its matches do not overlap each other, and the leftmost one wins.
 
     Attributes:
-        pattern: A regular expression over ASCII. The span is its group ``secret``, or else all of it.
+        pattern: A regular expression over ASCII. The span is its group ``secret``, or all of it.
         keywords: A match starts with one of these, in either case.
         run: Or it starts with a run of these characters that has at least this length.
         is_valid: Matches that fail this test are dropped. They still hide matches within them.

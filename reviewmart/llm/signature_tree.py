@@ -53,7 +53,7 @@ class _Level:
         return _is_similar(overlap, self.smallest[left] + self.smallest[right], percent)
 
 
-def _is_similar(overlap: np.ndarray | int, both_sizes: np.ndarray | int, percent: int) -> np.ndarray:
+def _is_similar(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
     return 100 * overlap >= percent * (both_sizes - overlap)
 
 
@@ -70,7 +70,7 @@ def connect_similar(
     little more than a comparison per member.
     """
     bounds = offsets_of(sizes)
-    # Sets with the same least token are likely to be alike, which keeps the OR of neighbours sparse.
+    # Sets with the same least token tend to be alike, which keeps the OR of neighbours sparse.
     leaves = np.lexsort([sizes, np.minimum.reduceat(tokens, bounds[:-1])])
     leaf_of_set = leaves.argsort()
     levels = [_leaves(tokens, leaf_of_set.repeat(sizes), sizes[leaves])]
@@ -93,7 +93,8 @@ def connect_similar(
         pairs = pairs[:, levels[height].may_link(*pairs, percent)]
         if height:
             below = _child_pairs(pairs, len(levels[height - 1]))
-            stack += [(height - 1, below[:, at : at + step]) for at in range(0, below.shape[1], step)]
+            steps = np.split(below, range(step, below.shape[1], step), axis=1)
+            stack += [(height - 1, pairs) for pairs in steps if pairs.size]
             continue
         for left, right in pairs.T.tolist():
             if group[left] != group[right] and verified(leaves[left], leaves[right]):

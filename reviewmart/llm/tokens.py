@@ -92,7 +92,7 @@ def _stays_within_a_chunk(added: dict) -> bool:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before white space that follows a visible sign, and before a space that leads a letter."""
+    """Cut before white space that follows a visible sign, and before a space ahead of a letter."""
     spaced, spaced_bounds = joined_bytes(texts)
     data = np.delete(spaced, spaced_bounds[1:] - 1)
     text_bounds = spaced_bounds - np.arange(len(spaced_bounds))

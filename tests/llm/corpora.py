@@ -22,7 +22,7 @@ ODD_TEXTS = (
     "",
     " \t\n\r\x0b\x0c ",
     "one",
-    "Ünï çödé text 😀 with other spaces\x00and a null",
+    "Ünï çödé\u00a0text 😀 with\u2003other spaces\x00and a null",
     "a" * 3000,
     "ab " * 700,
     "x" * 8 + " " + "x" * 9 + " " + "x" * 16 + " " + "x" * 17,

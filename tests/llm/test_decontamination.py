@@ -47,7 +47,8 @@ def garbled(text, seed, n_edits):
 )
 def test_leaks_match_full_alignment(spark, sensitivity, index_chars):
     planted = [
-        f"{prose(seed, seed % 30)} {garbled(ITEMS[1 + seed % 3], seed, seed % 23)} {prose(-seed, seed % 4)}"
+        f"{prose(seed, seed % 30)} {garbled(ITEMS[1 + seed % 3], seed, seed % 23)} "
+        + prose(seed + 1, seed % 4)
         for seed in range(100, 220)
     ]
     texts = numbered([*ODD_TEXTS, *planted, ITEMS[2][:50], ITEMS[2][50:], ITEMS[2][7:], ITEMS[4]])
@@ -57,7 +58,8 @@ def test_leaks_match_full_alignment(spark, sensitivity, index_chars):
         starts = [*range(0, last, sensitivity.stride), last] * (len(item) >= sensitivity.min_chars)
         for probe in (item[at : at + sensitivity.probe_chars] for at in starts):
             for doc_id, text in texts.items():
-                if (edits := least_edits(probe, normalized(text))) <= sensitivity.budget(len(probe)):
+                edits = least_edits(probe, normalized(text))
+                if edits <= sensitivity.budget(len(probe)):
                     expected.add((doc_id, item_id, probe, edits))
     assert 30 < len({row[0] for row in expected}) < len(planted)
     found = find_leaks(documents(spark, texts), benchmark(spark), sensitivity, index_chars)

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAé\x00 \n ", max_size=40), max_size=6))
+@given(st.lists(st.text("aAé\x00 \n\u00a0", max_size=40), max_size=6))
 def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
     words = Words.of(pa.array(texts, pa.string()), lower=True)
     expected = [word.encode() for text in texts for word in words_of(text, lower=True)]
@@ -35,7 +35,8 @@ def test_equal_addresses_meet_after_any_number_of_hops(spark, exchange):
         hashes = Words.of(block["text"]).hashes()
         yield exchange.post({"address": hashes, "n": np.ones(len(hashes), np.int64)})
 
-    parcels = map_blocks(documents(spark, numbered(texts)).fillna(""), post, PARCELS, block_bytes=5000)
+    docs = documents(spark, numbered(texts)).fillna("")
+    parcels = map_blocks(docs, post, PARCELS, block_bytes=5000)
     counts = exchange.deliver(parcels, lambda records: [summed_by_address(records)], "n bigint")
     expected = Counter(word for text in texts for word in words_of(text))
     assert sorted(row.n for row in counts.collect()) == sorted(expected.values())

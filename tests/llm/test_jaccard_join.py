@@ -72,7 +72,9 @@ def connected_by_tree(sets, percent):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=30), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=30), st.integers(1, 100)
+)
 def test_the_tree_prunes_no_link(sets, percent):
     assert connected_by_tree(sets, percent) == components(dict(enumerate(sets)), percent)
 

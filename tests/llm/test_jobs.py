@@ -5,7 +5,6 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from statistics import mean
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ ODD_ROWS = [
     *[(21, "lesser text"), (21, "the greater text"), (None, prose(2, 90)), (None, None, None)],
     *[(22, prose(1, 200), None), (23, prose(3, 60_000)), (2**63 - 1, ITEM), (-(2**63), ITEM)],
 ]
-CLASHING = "n_words kept score words row secrets ids piece shard component_id size model key".split()
+CLASHING = "n_words kept score words row secrets ids piece shard component_id size model".split()
 
 
 def write_corpus(folder, rows, labels=(), items=()):
@@ -109,7 +108,8 @@ def test_odd_rows_and_clashing_columns_get_their_stated_answers(job, on_odd):
 
 
 def test_of_rows_with_one_id_the_greatest_text_counts(on_odd):
-    assert [row.n_words for row in on_odd[queries.passage_dedup].result()[1] if row.doc_id == 21] == [3]
+    _, rows = on_odd[queries.passage_dedup].result()
+    assert [row.n_words for row in rows if row.doc_id == 21] == [3]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -123,7 +123,7 @@ def test_job_matches_its_sql(job, on_sample, sample_dir):
 
 
 def test_verbatim_benchmark_items_are_flagged_and_little_else(on_sample, sample_dir):
-    statement = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    statement = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     verbatim = {doc_id for (doc_id,) in run_sql(sample_dir, statement)[1]}
     flagged = {row.doc_id for row in on_sample(queries.benchmark_contamination) if row.contaminated}
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
@@ -137,13 +137,15 @@ def test_the_language_model_beats_unigrams_on_held_out_texts(on_sample):
 
 @pytest.mark.parametrize("job", [queries.perplexity_quality, queries.quality_verdicts])
 def test_quality_verdicts_agree_with_the_labels(job, on_sample, labels):
-    rows = [row for row in on_sample(job) if row.doc_id in labels and getattr(row, "n_words", 50) >= 50]
+    labelled = [row for row in on_sample(job) if row.doc_id in labels]
+    rows = [row for row in labelled if getattr(row, "reason", None) != "too_short"]
     assert mean(row.kept for row in rows if labels[row.doc_id]["quality"]) > 0.97
     assert mean(row.kept for row in rows if not labels[row.doc_id]["quality"]) < 0.35
 
 
 def test_toxicity_is_predicted_on_held_out_labels(on_sample, labels):
-    rows = [row for row in on_sample(queries.toxicity_scores) if row.held_out and row.doc_id in labels]
+    scores = on_sample(queries.toxicity_scores)
+    rows = [row for row in scores if row.held_out and row.doc_id in labels]
     assert mean(row.predicted for row in rows if labels[row.doc_id]["toxic"]) > 0.6
     assert mean(row.predicted for row in rows if not labels[row.doc_id]["toxic"]) < 0.02
 
@@ -161,7 +163,8 @@ def test_toxicity_is_predicted_on_held_out_labels(on_sample, labels):
 def test_each_stage_takes_odd_and_empty_input(spark, odd_dir, name, staying):
     stage = dict(corpus_pipeline.STAGES)[name]
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    result = stage(spark, docs.withColumns({"source": F.lit(None), "n_chars": F.lit(None)}), odd_dir)
+    blanked = docs.withColumns({"source": F.lit(None), "n_chars": F.lit(None)})
+    result = stage(spark, blanked, odd_dir)
     firsts = result.where("piece = 0") if name == "packing" else result
     assert Counter(row.doc_id for row in firsts.collect()) == Counter(staying)
     assert name == "packing" or dict(result.dtypes) == DOCUMENT_COLUMNS

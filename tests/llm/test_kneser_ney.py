@@ -63,7 +63,7 @@ def test_discounts_follow_the_published_estimate():
     assert discounts([5, 0, 0, 0]) == discounts([1, 1, 100, 1]) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("history", [(START, START), ("of", "the"), ("never", "the"), ("no", "way")])
+@pytest.mark.parametrize("history", [(START, START), ("of", "the"), ("no", "the"), ("no", "way")])
 def test_the_textbook_model_is_a_distribution(history):
     model = TextbookModel(TRAINING, 3)
     tokens = [*model.unigrams, "unknown"]

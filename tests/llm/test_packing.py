@@ -23,7 +23,7 @@ from reviewmart.llm.queries import tokenizer_file
 from reviewmart.llm.tokens import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 
-FRAGMENTS = [*" \n\t\r  \u0085　.'é中😀1", "  ", "\n\n", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\u0085\u3000.'é中😀1", "  ", "\n\n", "the", "'s", "<|endoftext|>"]
 
 
 @cache

@@ -31,7 +31,7 @@ def base_measures(text):
 
 def test_base_measures_match_plain_python(spark):
     draw = random.Random(0)
-    signs = ["a", "A", "b", "<|>", "😀#", " ", " ", " ", "\n", "\r\n", " "]
+    signs = ["a", "A", "b", "<|>", "😀#", " ", " ", " ", "\n", "\r\n", "\u00a0"]
     soups = ["".join(draw.choices(signs, k=draw.randint(1, 300))) for _ in range(300)]
     halves = [f"{prose(1, 25)} {prose(2, rest)} {prose(1, 25)}" for rest in (49, 50)]
     texts = numbered([*ODD_TEXTS, *soups, *halves, prose(3, 49), prose(3, 50), prose(4, 100_000)])

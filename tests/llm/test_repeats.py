@@ -11,7 +11,16 @@ from hypothesis import strategies as st
 from reviewmart.llm.repeated_bytes import remove_repeated_bytes
 from reviewmart.llm.repeated_passages import remove_repeated_passages
 from reviewmart.llm.suffix_array import common_prefixes, suffix_array
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, spans_of, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    numbered,
+    prose,
+    spans_of,
+    words_of,
+)
 
 LICENCE = prose(1, 90)
 LONG = prose(2, 30_000)
@@ -27,7 +36,7 @@ CORPUS = numbered(
         LICENCE.replace(" ", "\n\t"),
         f"{prose(4, 80)} {prose(4, 80)}",
         *(f"{prose(seed, seed % 70)} {LICENCE} {prose(-seed, 30)}" for seed in range(100, 160)),
-        *(f"{prose(seed, 60)} {LICENCE[: seed - 100]} {prose(seed + 1, 9)}" for seed in range(300, 560, 9)),
+        *(f"{prose(n, 60)} {LICENCE[: n - 100]} {prose(n + 1, 9)}" for n in range(300, 560, 9)),
         *(edited(prose(5, 400), seed, 3) for seed in range(25)),
         *(prose(seed, 200) for seed in range(600, 620)),
     ]
@@ -41,7 +50,9 @@ def covered(starts, length, total):
     return flags
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(50, 2**23), (50, 2**17), (3, 2**18), (1, 2**23)])
+@pytest.mark.parametrize(
+    ("window", "shard_bytes"), [(50, 2**23), (50, 2**17), (3, 2**18), (1, 2**23)]
+)
 def test_passages_match_brute_force(spread_out, window, shard_bytes):
     result = by_id(remove_repeated_passages(documents(spread_out, CORPUS), window, shard_bytes))
     assert result.keys() == CORPUS.keys()

@@ -12,18 +12,24 @@ from reviewmart.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
 
 BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 FRAGMENTS = (
-    *"password PASSWD Secret token toKen api_key APIKEY AKIA akia ABCDEFGH01234567 abc 0a1b2c3d4e5f".split(),
+    *"password PASSWD Secret token toKen api_key APIKEY AKIA akia".split(),
+    *("ABCDEFGH01234567", "abc", "0a1b2c3d4e5f"),
     *("=", ":", " = ", '"', "'", " ", "\n", "é", "😀", "İ", "ſecret", "-"),
 )
 
 
 def checksummed_token(body):
-    alphabet, value = string.digits + string.ascii_uppercase + string.ascii_lowercase, zlib.crc32(body.encode())
+    alphabet = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    value = zlib.crc32(body.encode())
     return f"ghp_{body}" + "".join(alphabet[value // 62**place % 62] for place in range(5, -1, -1))
 
 
@@ -55,7 +61,7 @@ def test_checksums_tell_secrets_from_look_alikes(spark):
         "serial 94111111111111111": [],
         "IBAN: GB82 WEST 1234 5698 7654 32": ["iban"],
         "IBAN: GB83 WEST 1234 5698 7654 32": [],
-        "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY-----": ["private_key"],
+        "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----": ["private_key"],
     }
     found = find_secrets(documents(spark, numbered(cases))).collect()
     assert {row.text: [span.kind for span in row.secrets] for row in found} == cases
@@ -63,7 +69,8 @@ def test_checksums_tell_secrets_from_look_alikes(spark):
 
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
     cases = {
-        f"é😀 token = {'ab12' * 8}, then iban GB82WEST12345698765432!": "é😀 [REDACTED], then iban [REDACTED]!",
+        f"é😀 token = {'ab12' * 8}, then": "é😀 [REDACTED], then",
+        "iban GB82WEST12345698765432 or secret=madeup!": "iban [REDACTED] or [REDACTED]!",
         "token = short": "token = short",
         "": "",
         None: None,

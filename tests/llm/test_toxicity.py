@@ -1,4 +1,4 @@
-"""The lexicon automaton against plain edit distances, and scores in context. All abuse is made up."""
+"""The lexicon automaton against edit distances, and scores in context. All abuse is made up."""
 
 import random
 
@@ -33,7 +33,8 @@ def test_the_automaton_finds_the_closest_term(terms, draw):
 def test_stems_look_alikes_and_harmless_words():
     matcher = Matcher(Lexicon(frozenset({"loser"}), frozenset({"dumb"}), frozenset({"closer"})))
     words = ["l0s3r", "looser", "closer", "dumbest", "dum", "lobster"]
-    assert list(map(matcher.match, words)) == [(0, "loser"), (1, "loser"), None, (0, "dumb"), None, None]
+    expected = [(0, "loser"), (1, "loser"), None, (0, "dumb"), None, None]
+    assert list(map(matcher.match, words)) == expected
 
 
 def test_quotation_scores_lower_than_abuse(spark):
@@ -49,7 +50,7 @@ def test_quotation_scores_lower_than_abuse(spark):
         8: None,
     }
     rows = by_id(model.score(documents(spark, texts).orderBy("doc_id").coalesce(1)))
-    contexts = {doc_id: {hit.context for hit in row.hits} for doc_id, row in rows.items() if row.hits}
+    contexts = {n: {hit.context for hit in row.hits} for n, row in rows.items() if row.hits}
     assert contexts == {
         1: {"addressed"},
         2: {"addressed", "plain"},
@@ -58,7 +59,7 @@ def test_quotation_scores_lower_than_abuse(spark):
         5: {"plain"},
         7: {"plain"},
     }
-    assert [(hit.position, hit.term, hit.edits) for hit in rows[2].hits] == [(3, "idiot", 1), (8, "moron", 1)]
+    assert [hit[:3] for hit in rows[2].hits] == [(3, "idiot", 1), (8, "moron", 1)]
     assert min(rows[1].score, rows[2].score) > 0.9
     assert max(rows[3].score, rows[4].score) < 0.2
     assert rows[6].score == rows[8].score < 0.05
@@ -77,7 +78,8 @@ def test_a_learned_model_catches_held_out_misspellings(spark):
     texts = {n: text(n, terms(n, insults)) for n in range(200)}
     texts |= {n: text(n, terms(n, ["grobnarck", "zwiblefugg", "snurg1e"])) for n in range(200, 260)}
     rows = [*((n, int(n % 5 == 0)) for n in range(200)), (0, 0), (None, 1), (1, None), (999, 1)]
-    model = train_toxicity_model(documents(spark, texts), frame(spark, "doc_id bigint, toxic bigint", rows))
+    labels = frame(spark, "doc_id bigint, toxic bigint", rows)
+    model = train_toxicity_model(documents(spark, texts), labels)
     assert set(insults) <= model.lexicon.terms and "snuggle" in model.lexicon.harmless
     scores = by_id(model.score(documents(spark, texts)))
     assert all((scores[n].score >= 0.7) == (n % 5 == 0) for n in range(200, 260))
