@@ -79,7 +79,8 @@ def _cleaned(table: Table, found: DataFrame, erased: DataFrame, rows: DataFrame)
     if "friends" in table.columns:
         listed = found.where(F.contains("friends", "named"))
         lists = listed.groupBy(digest("friends")).agg(F.collect_set("named").alias("gone"))
-        staying = F.filter(F.split("friends", ","), lambda it: ~F.array_contains("gone", F.trim(it)))
+        pieces = F.split("friends", ",")
+        staying = F.filter(pieces, lambda piece: ~F.array_contains("gone", F.trim(piece)))
         friends = F.when(F.isnull("gone"), F.col("friends")).otherwise(F.array_join(staying, ","))
         matched = lookup(rows.select("*", digest("friends")), lists, "digest", "left")
         rows = matched.withColumn("friends", friends)

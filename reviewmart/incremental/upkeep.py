@@ -1,4 +1,4 @@
-"""Jobs that take a whole warehouse through its life: compaction, and all ways of loading in a row."""
+"""Jobs that take a warehouse through its life: compaction, and all ways of loading in a row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def warehouse_compaction(
     settings: Settings = Settings(),
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Merge the review feed by month of arrival, compact the fact, and count what its files hold."""
+    """Merge the review feed by month of arrival, compact the fact, and count its files' rows."""
     mart, fact = Mart(data_dir, Warehouse(spark, warehouse_dir), settings), schemas.FACT_REVIEW
     store_missing(mart, [fact])
     feed, arrival = read_feed(spark, data_dir, schemas.REVIEW), F.trunc("arrived_at", "month")
@@ -79,7 +79,7 @@ def warehouse_lifecycle(
     new_cutoff: str = "2018-01-01",
     live_from: str = "2024-03-01",
 ) -> DataFrame:
-    """Build, backfill, merge and stream in a row, and report each business's totals and best review.
+    """Build, backfill, merge and stream in a row; report each business's totals and best review.
 
     Changes that arrived before ``live_from`` are merged as one batch and the others are streamed.
     The report equals that of a new build from the newest reviews.

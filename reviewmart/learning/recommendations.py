@@ -51,7 +51,9 @@ def _charts(visits: DataFrame) -> DataFrame:
     """Each business's ``rank`` in a market, from 1, and its ``share`` of the market's visits."""
     audiences = visits.groupBy("market", "business_id").count()
     numbered = number_rows(audiences, ["market", F.desc("count"), "business_id"], "number")
-    markets = numbered.groupBy("market").agg(F.expr("min(number) first"), F.expr("sum(count) total"))
+    markets = numbered.groupBy("market").agg(
+        F.min("number").alias("first"), F.sum("count").alias("total")
+    )
     charts = lookup(numbered, markets, "market").selectExpr(
         "market", "business_id", "number - first + 1 AS rank", "count / total AS share"
     )
@@ -79,4 +81,5 @@ def business_recommendations(
     places = relations.business_places(mart, ["state", "city"])
     markets = places.groupBy("business_id").agg(F.max(place).alias("market"))
     history = mart[schemas.FACT_REVIEW].where(F.col("review_year") < holdout_year)
-    return recommend(lookup(history.select("user_id", "business_id"), markets, "business_id"), limit)
+    visits = lookup(history.select("user_id", "business_id"), markets, "business_id")
+    return recommend(visits, limit)

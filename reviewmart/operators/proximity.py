@@ -132,7 +132,8 @@ def _by_first_shared_tag(anchors: DataFrame) -> DataFrame:
     by_frequency = F.sort_array(F.collect_list(F.struct("count", "tag")), asc=False)["tag"]
 
     def marked(site: Column) -> Column:
-        return site.withField("tagged", F.array_contains(site["tags"], F.col("tag"))).dropFields("tags")
+        tagged = F.array_contains(site["tags"], F.col("tag"))
+        return site.withField("tagged", tagged).dropFields("tags")
 
     return (
         lookup(tagged, tagged.groupBy("tag").count(), "tag")
@@ -150,7 +151,7 @@ def _by_first_shared_tag(anchors: DataFrame) -> DataFrame:
 
 
 def _with_cells(members: DataFrame, bits: int) -> DataFrame:
-    """Put each member's sites in the order of their ``cells``, which also tell if they are tagged."""
+    """Order each member's sites by their ``cells``, which also tell whether they are tagged."""
 
     def placed(site: Column) -> Column:
         cell = F.array(*(F.shiftright(site[axis], bits) for axis in _AXES)).alias("cell")
@@ -166,8 +167,11 @@ def _boxes(members: DataFrame, key: list[str], scratch: Scratch) -> DataFrame:
     sites = members.select(*key, F.posexplode("sites").alias("nth", "site"))
     extents = [F.struct(F.min(a).alias("low"), F.max(a).alias("high")).alias(a) for a in _AXES]
     part = F.struct(*extents, F.max("tagged").alias("tagged")).alias("part")
-    parts = sites.select(*key, "nth", "site.*").groupBy(*key, "nth").agg(F.count("*").alias("n"), part)
-    grouped = parts.groupBy(*key).agg(F.max("n").alias("size"), F.collect_list("part").alias("parts"))
+    flat = sites.select(*key, "nth", "site.*")
+    parts = flat.groupBy(*key, "nth").agg(F.count("*").alias("n"), part)
+    grouped = parts.groupBy(*key).agg(
+        F.max("n").alias("size"), F.collect_list("part").alias("parts")
+    )
     box = F.struct(F.monotonically_increasing_id().alias("number"), "size", "parts")
     return scratch.save(grouped.select(*key, box.alias("box"))).rows
 
@@ -186,7 +190,9 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
 
     def touching(one: Column, other: Column) -> Column:
         extents = [(one[axis], other[axis]) for axis in _AXES]
-        gaps = [F.greatest(p["low"] - q["high"], q["low"] - p["high"], F.lit(0)) for p, q in extents]
+        gaps = [
+            F.greatest(p["low"] - q["high"], q["low"] - p["high"], F.lit(0)) for p, q in extents
+        ]
         return _within(gaps, reach)
 
     def relation(one: Column, other: Column) -> Column:
@@ -204,7 +210,7 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
                 WHEN array_contains(found, 'compare') THEN 'compare' END"""
     )
     # Out of a generator, the relations are computed once however often they are named.
-    related = pairs.select("*", F.explode(F.array(F.array_distinct(F.flatten(rows)))).alias("found"))
+    related = pairs.withColumn("found", F.explode(F.array(F.array_distinct(F.flatten(rows)))))
     return (
         related.withColumn("verdict", verdict)
         .dropna(subset="verdict")

@@ -46,7 +46,8 @@ def trace_lines(mart: Mart) -> DataFrame:
         # A blank line is parsed as an empty document, so that it keeps its row.
         is_blank = exports.is_blank()
         filled = {"is_blank": is_blank, "line": F.when(is_blank, "{}").otherwise(F.col("line"))}
-        parsed = exports.parse_documents(lines.withColumns(filled), source, mart.settings.field_names)
+        marked = lines.withColumns(filled)
+        parsed = exports.parse_documents(marked, source, mart.settings.field_names)
         return parsed.select(
             F.lit(source.name),
             "file_path",

@@ -58,7 +58,8 @@ def _register(warehouse: Warehouse, table: Table, name: str) -> None:
     elif table.partitioning:
         folders = f"PARTITIONED BY ({table.partitioning.column})"
     location = _literal(files.qualified(path))
-    spark.sql(f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {folders} LOCATION {location}")
+    columns = ddl(table.columns)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {folders} LOCATION {location}")
     if folders:
         spark.catalog.recoverPartitions(name)
 

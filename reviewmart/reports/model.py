@@ -162,7 +162,9 @@ def evaluate(
 def selected_reviews(mart: Mart, context: FilterContext) -> DataFrame:
     """The rows of the review fact that pass all filters, for pages with measures of their own."""
     reviews, businesses = _filtered_reviews(mart, (), context), _business_groups(mart, (), context)
-    return reviews if businesses is None else lookup(reviews, businesses, "business_id", "left_semi")
+    if businesses is None:
+        return reviews
+    return lookup(reviews, businesses, "business_id", "left_semi")
 
 
 def selected_places(mart: Mart, context: FilterContext) -> DataFrame:

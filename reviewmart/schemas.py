@@ -261,7 +261,14 @@ GOLD_TABLES = (*DIMENSIONS, BRIDGE, *FACTS)
 
 # The tables that hold a row per document of a source, from the first layer to the last.
 FED_BY = {
-    BUSINESS: (RAW[BUSINESS], BRONZE[BUSINESS], SILVER_BUSINESS, FACT_BUSINESS, DIM_BUSINESS, BRIDGE),
+    BUSINESS: (
+        RAW[BUSINESS],
+        BRONZE[BUSINESS],
+        SILVER_BUSINESS,
+        FACT_BUSINESS,
+        DIM_BUSINESS,
+        BRIDGE,
+    ),
     REVIEW: (RAW[REVIEW], BRONZE[REVIEW], SILVER_REVIEW, FACT_REVIEW, INVALID_REVIEW_DATES),
     USER: (RAW[USER], BRONZE[USER], SILVER_USER, FACT_USER, DIM_USER),
 }

@@ -22,6 +22,7 @@ from reviewmart.sources.scratch import materialize
 
 STATE_HEADER = "Name,Abbreviation,Region"
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 # These are compared with the cutoff as text, so a number or an object must not pass for one.
 _DATE_FIELDS = ("date", "member_since")
 
@@ -40,8 +41,12 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     """The rows (file_path, file_name, line_id, line) of a scan of text files.
 
     A large file is read in splits that know nothing of each other. A first pass counts the lines
-    of each split, which gives the number of its first one.
+    of each split, which gives the number of its first one. Spark sizes splits by the cores it has
+    at the time, so that number is fixed for the session, and a scan that still differs fails.
     """
+    spark = files.sparkSession
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     split = ["file_path", "file_block_start"]
     lines = files.select(
         *(f"_metadata.{name}" for name in (*split, "file_name")),
@@ -50,9 +55,11 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    shifts = materialize(splits.select(*split, (so_far - F.col("last")).alias("shift")), "splits")
-    numbered = lookup(lines, broadcast_if_small(shifts), split)
-    return numbered.selectExpr("file_path", "file_name", "place + shift AS line_id", "line")
+    splits = materialize(splits.withColumn("last_number", so_far), "splits")
+    number = """if(last - place BETWEEN 0 AND size - 1, last_number - (last - place),
+                   raise_error(file_path || ' was split differently when it was read again'))"""
+    numbered = lookup(lines, broadcast_if_small(splits), split, "left")
+    return numbered.selectExpr("file_path", "file_name", f"{number} AS line_id", "line")
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

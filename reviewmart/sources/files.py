@@ -22,7 +22,7 @@ class Files:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def count(self, folder: str, pattern: str) -> int:
-        """The number of entries in a folder whose names fit a glob pattern; 0 without the folder."""
+        """The number of a folder's entries whose names fit a pattern; 0 without the folder."""
         if not self.exists(folder):
             return 0
         return len(self._system.listStatus(self._path(folder), self._glob_filter(pattern)))

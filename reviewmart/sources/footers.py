@@ -40,7 +40,8 @@ def read_footers(
                 yield table_name, field.name, kind, rows, nulls_in(file, field.name)
         for name in declared.keys() - fields.names:
             in_path = f"/{name}=" in unquote(uri)
-            yield table_name, name, declared[name] if in_path else None, rows, 0 if in_path else rows
+            kind, nulls = (declared[name], 0) if in_path else (None, rows)
+            yield table_name, name, kind, rows, nulls
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.string()] * 3 + [pa.int64()] * 2

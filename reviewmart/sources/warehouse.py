@@ -172,7 +172,11 @@ class Warehouse:
             self._overwrite_partitions(table, _lay_out(table, rows), partitions)
 
     def merge(
-        self, table: Table, keys: DataFrame | None, rows: DataFrame, delivery: Delivery | None = None
+        self,
+        table: Table,
+        keys: DataFrame | None,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
     ) -> None:
         """Remove all rows that match ``keys``, and add ``rows``, as one step that costs only them.
 
@@ -248,7 +252,9 @@ class Warehouse:
             self._overwrite_partitions(table, _dealt_into_files(table, staged, files), files)
             self.note(table, staged={})
 
-    def _scan(self, table: Table, path: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def _scan(
+        self, table: Table, path: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The rows below a path, with the column that names their folder."""
         columns = dict(table.columns)
         if table.partitioning:
@@ -260,7 +266,7 @@ class Warehouse:
         return reader.parquet(*folders).selectExpr(*columns)
 
     def _merged(self, table: Table, state: Completion) -> tuple[DataFrame, DataFrame]:
-        """The rows and the removed keys of pending merges, each with the number of its ``_merge``."""
+        """The rows and the removed keys of pending merges, with the number of each ``_merge``."""
         columns = ddl({**table.columns, "_merge": "int", "_removes": "boolean"})
         folders = [self._pending(table, f"merges/{name}") for name in state.merges]
         entries = self.spark.read.schema(columns).parquet(*folders)
@@ -315,7 +321,8 @@ class Warehouse:
         return Completion(**json.loads(self._files.read_text(path)))
 
     def _write_marker(self, table: Table, completion: Completion, revision: int = 0) -> None:
-        self._files.create_text(self._marker(table.folder, revision), json.dumps(asdict(completion)))
+        path = self._marker(table.folder, revision)
+        self._files.create_text(path, json.dumps(asdict(completion)))
 
 
 def _lay_out(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:

@@ -13,7 +13,8 @@ def test_neither_steady_business_nor_repeated_deliveries_are_a_spike(spark, tmp_
     repeated = [review("again", business_id="b2")] * 3
     sudden = [review(f"s{n}", business_id="b3") for n in range(3)]
     businesses = [business(name) for name in ("b1", "b2", "b3")]
-    data_dir = write_tables(tmp_path, raw_businesses=businesses, raw_reviews=steady + repeated + sudden)
+    reviews = steady + repeated + sudden
+    data_dir = write_tables(tmp_path, raw_businesses=businesses, raw_reviews=reviews)
     spikes = JOBS["business_review_spikes"](spark, data_dir)
     assert_rows(spikes.select("business_id", "review_count"), [("b3", 3)])
 
@@ -36,7 +37,8 @@ def test_stated_totals_are_listed_with_a_reason_and_only_if_far_off(spark, tmp_p
 
 def test_a_repeated_field_counts_once_and_a_nested_one_drops_nothing(spark, tmp_path):
     lines = ['{"a": "x\\":", "a": 2}', '{"a": 1, "attributes": {"wifi": true, "wifi": "no"}}']
-    data_dir = write_tables(tmp_path, business_lines=[(n, "f", line) for n, line in enumerate(lines)])
+    packed = [(number, "one.json", line) for number, line in enumerate(lines)]
+    data_dir = write_tables(tmp_path, business_lines=packed)
     assert_rows(
         JOBS["raw_schema_drift"](spark, data_dir).drop("source"),
         [("a", "number", 2, 1.0), ("attributes", "object", 1, 0.5)],

@@ -64,7 +64,8 @@ def test_backfill_merge_and_stream_add_up_to_a_rebuild(spark, warehouse, tmp_pat
     root = warehouse.root
     cli.main(["build", _export(tmp_path / "export", reviews=reviews), root])
     cli.main(["backfill", root, "2018-01-01"])
-    cli.main(["merge", write_tables(tmp_path / "feeds", review_feed=changes), root, "--feeds", "review"])
+    feeds = write_tables(tmp_path / "feeds", review_feed=changes)
+    cli.main(["merge", feeds, root, "--feeds", "review"])
     cli.main(["stream", str(tmp_path / "inbox"), root, "--once"])
 
     def assert_current(summary):
@@ -83,8 +84,9 @@ def test_backfill_merge_and_stream_add_up_to_a_rebuild(spark, warehouse, tmp_pat
 
 def test_erasure_leaves_no_file_that_names_the_user(spark, warehouse, tmp_path):
     # The cut-off lines are made up to land in the quarantine.
-    reviews = [review("r1"), review("r2", user_id="gone"), '{"user_id": "gone", "te', '{"user_id": "u1']
-    users = [user("gone"), user("gone"), user("u1", friends="u2, gone ,u3"), user("u2", friends="gone")]
+    cut_off = ['{"user_id": "gone", "te', '{"user_id": "u1']
+    reviews = [review("r1"), review("r2", user_id="gone"), *cut_off]
+    users = [*[user("gone")] * 2, user("u1", friends="u2, gone ,u3"), user("u2", friends="gone")]
     feeds = write_tables(
         tmp_path / "feeds",
         review_feed=[change(1, "2024-02-01", review("r3", user_id="gone", date="soon"))],
@@ -95,7 +97,7 @@ def test_erasure_leaves_no_file_that_names_the_user(spark, warehouse, tmp_path):
     cli.main(["erase", feeds, warehouse.root])
 
     for name in data_files(warehouse.root):
-        assert "gone" not in str(pq.ParquetFile(f"{warehouse.root}/{name}").read().to_pylist()), name
+        assert "gone" not in str(pq.ParquetFile(f"{warehouse.root}/{name}").read().to_pylist())
     assert_rows(warehouse.read(schemas.DIM_USER).select("friends"), [("u2,u3",), ("",)])
     assert_rows(warehouse.read(schemas.FACT_USER).select("friends_count"), [(2,), (1,)])
     assert_rows(ingest.quarantined_lines(warehouse, schemas.REVIEW).select("line_id"), [(4,)])

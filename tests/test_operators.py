@@ -156,14 +156,16 @@ def test_more_large_baskets_than_a_word_has_bits_are_all_counted(spark):
 def test_a_pair_of_very_active_users_businesses_is_formed_only_once(spark, chance):
     words = [(item, chance.getrandbits(20)) for item in range(200)]
     pairs = overlap.giant_pairs(frame(spark, "item bigint, word bigint", words), 3, 5).collect()
-    plain_expansion = sum((one & other).bit_count() for (_, one), (_, other) in combinations(words, 2))
+    plain_expansion = sum((one[1] & other[1]).bit_count() for one, other in combinations(words, 2))
     assert len({frozenset(pair[:2]) for pair in pairs}) == len(pairs) < plain_expansion / 4
 
 
 def test_ids_with_several_sites_in_crowds_are_counted_without_their_pairs(spark):
     # Two crowded places, far apart, and 900 million pairs of ids.
     sites = spark.range(30_000).selectExpr("id", "explode(array(0, 40, 1000000)) AS place")
-    points = sites.selectExpr("id", "place + id % 7 x", "id % 5 y", "0L z", "array(string(place)) tags")
+    points = sites.selectExpr(
+        "id", "place + id % 7 AS x", "id % 5 AS y", "0L AS z", "array(string(place)) AS tags"
+    )
     counted = proximity.count_neighbours(points, reach=1000)
     assert_rows(counted.groupBy("neighbours").count(), [(29_999, 30_000)])
 

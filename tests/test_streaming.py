@@ -66,7 +66,7 @@ def test_review_files_are_loaded_exactly_once(warehouse, tmp_path):
     loaded = warehouse.read(schemas.FACT_REVIEW).select("review_id")
     assert_rows(loaded, [("r1",), ("r1",), ("r3",)])
     (stream_id,) = warehouse.completion(schemas.FACT_REVIEW).deliveries
-    assert stream_id in (Path(warehouse.root) / "progress" / "load_reviews" / "metadata").read_text()
+    assert stream_id in Path(f"{warehouse.root}/progress/load_reviews/metadata").read_text()
     rejected = warehouse.read(loads.REJECTED_LINES).select("file_name", "reason")
     assert_rows(rejected, [("a.json", "malformed"), ("a.json", "invalid_date")])
 
