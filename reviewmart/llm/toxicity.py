@@ -2,7 +2,8 @@
 
 Every word is run through the lexicon's Levenshtein automaton. A hit weighs less with each edit,
 much less if the words around it show that it is quoted or talked about, and more if they address
-somebody. A logistic model turns the summed weights into a probability.
+somebody. A logistic model turns the weight in the worst passage, and the weight per word, into a
+probability, so that neither does a long text hide abuse nor do its stray hits add up to it.
 
 The lexicon and the model are learned from labelled documents, so any language will do.
 """
@@ -45,6 +46,7 @@ _EDGE_SIGNS = string.punctuation + _QUOTES + "¡¿…"
 
 _CONTEXT_WORDS = 5
 _QUOTATION_WORDS = 40
+_PASSAGE_WORDS = 200
 _WEIGHT_PER_EDIT = 0.7
 _WEIGHT_IN_CONTEXT = {"quoted": 0.1, "addressed": 2.0, "reported": 0.3, "plain": 1.0}
 
@@ -57,14 +59,14 @@ _PRIOR_PRECISION = (0.1, 0.3, 0.003)
 
 _WORD_COUNTS = "word string, toxic bigint, clean bigint"
 _HITS = (
-    "doc_id bigint, n_words bigint, hits array<struct<"
+    "doc_id bigint, n_words bigint, evidence double, peak double, hits array<struct<"
     "position: bigint, term: string, edits: int, context: string, weight: double>>"
 )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the coefficients of a constant, the amount of evidence and its density."""
+    """A lexicon, and the coefficients of a constant, the peak of the evidence and its density."""
 
     lexicon: Lexicon
     coefficients: tuple[float, ...] = _PRIOR
@@ -74,8 +76,9 @@ class ToxicityModel:
 
         Returns:
             doc_id, n_words, ``hits`` (word position, term, edits, context and weight of each),
-            ``evidence`` (their summed weight) and ``score``, from 0 to 1. All texts without a hit,
-            null and empty ones included, get the same score.
+            ``evidence`` (their summed weight), ``peak`` (the most of it within 200 words) and
+            ``score``, from 0 to 1. All texts without a hit, null and empty ones included, get the
+            same score.
         """
         hits = _with_hits(docs.select(doc_id(), text()), self.lexicon)
         logit = sum(weight * feature for weight, feature in zip(self.coefficients, _features()))
@@ -176,14 +179,12 @@ def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> tuple[float, ..
 
 
 def _features() -> list[Column]:
-    evidence = F.col("evidence")
     # The added words keep a single hit in a very short text from looking dense.
-    return [F.lit(1.0), F.log1p(evidence), F.sqrt(evidence / (F.col("n_words") + 20))]
+    return [F.lit(1.0), F.log1p("peak"), F.sqrt(F.col("evidence") / (F.col("n_words") + 20))]
 
 
 def _with_hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    hits = map_blocks(texts, partial(_find_hits, lexicon), _HITS)
-    return hits.withColumn("evidence", F.expr("aggregate(hits.weight, 0D, (sum, it) -> sum + it)"))
+    return map_blocks(texts, partial(_find_hits, lexicon), _HITS)
 
 
 @lru_cache(maxsize=1)
@@ -235,12 +236,26 @@ def _find_hits(lexicon: Lexicon, block: pa.RecordBatch) -> Iterator[Columns]:
     is_hit = np.array([match is not None for match in matches], bool)
     places = np.flatnonzero(is_hit[tokens.numbers])
     rows = np.searchsorted(tokens.bounds, places, side="right") - 1
-    hits = [[] for _ in range(len(block))]
-    for place, row, context in zip(places, rows, _contexts(tokens, places, rows)):
-        edits, term = matches[tokens.numbers[place]]
-        weight = _WEIGHT_PER_EDIT**edits * _WEIGHT_IN_CONTEXT[context]
-        hits[row].append((place - tokens.bounds[row], term, edits, context, weight))
-    yield {"doc_id": block["doc_id"], "n_words": tokens.counts, "hits": hits}
+    found, contexts = [matches[n] for n in tokens.numbers[places]], _contexts(tokens, places, rows)
+    edits = np.array([edits for edits, _ in found], np.int32)
+    weights = _WEIGHT_PER_EDIT**edits * [_WEIGHT_IN_CONTEXT[context] for context in contexts]
+
+    passage_ends = np.minimum(places + _PASSAGE_WORDS, tokens.bounds[rows + 1])
+    so_far, peaks = np.append(0, np.cumsum(weights)), np.zeros(len(block))
+    np.maximum.at(peaks, rows, so_far[np.searchsorted(places, passage_ends)] - so_far[:-1])
+    terms = pa.array([term for _, term in found], pa.string())
+    hits = pa.StructArray.from_arrays(
+        [places - tokens.bounds[rows], terms, edits, pa.array(contexts, pa.string()), weights],
+        ["position", "term", "edits", "context", "weight"],
+    )
+    yield {
+        "doc_id": block["doc_id"],
+        "n_words": tokens.counts,
+        "evidence": np.bincount(rows, weights, len(block)),
+        # Rounding keeps the other texts of the block out of the last digits.
+        "peak": peaks.round(6),
+        "hits": arrays.lists(np.searchsorted(places, tokens.bounds), hits),
+    }
 
 
 def _contexts(tokens: _Tokens, places: np.ndarray, rows: np.ndarray) -> list[str]:

@@ -65,6 +65,15 @@ def test_quotation_scores_lower_than_abuse(spark):
     assert rows[6].score == rows[8].score < 0.05
 
 
+def test_a_long_text_neither_hides_abuse_nor_adds_up_stray_hits(spark):
+    stray = " idiot ".join(prose(seed, 1500) for seed in range(20))
+    outburst = f"{prose(1, 30_000)} You idiot, you idiot, you utter idiot, you complete idiot."
+    docs = documents(spark, {1: stray, 2: outburst})
+    rows = by_id(ToxicityModel(Lexicon(frozenset({"idiot"}))).score(docs))
+    assert rows[1].evidence > rows[2].evidence
+    assert rows[1].score < 0.2 and rows[2].score > 0.7
+
+
 def test_a_learned_model_catches_held_out_misspellings(spark):
     insults = ["grobnark", "zwibblefug", "snurgle"]
 
