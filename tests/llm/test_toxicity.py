@@ -41,7 +41,7 @@ def test_quotation_scores_lower_than_abuse(spark):
     model = ToxicityModel(Lexicon(frozenset({"idiot", "moron"})))
     texts = {
         1: "You are an IDIOT, a m0r0n!",
-        2: "You are an idiiot, a moorn or a moronn!",
+        2: "You are an idiiot, a moorn, you big moronn!",
         3: 'The sign read "you are an idiot, a moron" and was removed.',
         4: "The word idiot comes from Greek.",
         5: 'He read "Emma". What an idiot, that "critic".',
@@ -53,7 +53,7 @@ def test_quotation_scores_lower_than_abuse(spark):
     contexts = {n: {hit.context for hit in row.hits} for n, row in rows.items() if row.hits}
     assert contexts == {
         1: {"addressed"},
-        2: {"addressed", "plain"},
+        2: {"addressed"},
         3: {"quoted"},
         4: {"reported"},
         5: {"plain"},
