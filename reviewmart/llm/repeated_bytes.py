@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm import arrays
@@ -39,7 +39,9 @@ _BYTES_PER_SHARD = 2**22
 # From one level to the next, the bytes of a string outside its anchor shrink by this factor.
 _NARROWING = 8
 
-_PIECES = "id bigint, start bigint, size int, anchor bigint, digest bigint, copies bigint, sites int"
+_PIECES = (
+    "id bigint, start bigint, size int, anchor bigint, digest bigint, copies bigint, sites int"
+)
 _PIECE_TEXTS = "anchor bigint, digest bigint, copies bigint, crowded boolean, text binary"
 _SPANS = "id bigint, start bigint, end bigint"
 _RESULT = (
@@ -102,7 +104,8 @@ class _Search:
             crowded = distinct.rows.where("crowded").select("id", "copies", "text")
             found = found.union(self.repeats_in(crowded, slack // _NARROWING))
 
-        verdicts = distinct.rows.select("id", "anchor", "digest").join(_span_lists(found), "id")
+        united = _span_lists(found).withColumn("spans", _united(F.col("spans")))
+        verdicts = distinct.rows.select("id", "anchor", "digest").join(united, "id")
         judged = lookup(pieces.rows, verdicts.drop("id"), ["anchor", "digest"])
         placed = judged.selectExpr("id", "start AS origin", "inline(spans)")
         spans = self.steps.save(placed.selectExpr("id", "origin + start start", "origin + end end"))
@@ -135,6 +138,19 @@ def _span_lists(spans: DataFrame) -> DataFrame:
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _united(spans: Column) -> Column:
+    """Join overlapping spans, so that only a few are handed to each copy of a piece."""
+
+    def add(united: Column, span: Column) -> Column:
+        latest, earlier = F.get(united, 0), F.slice(united, 2, F.size(united))
+        longer = latest.withField("end", F.greatest(latest["end"], span["end"]))
+        extended = F.when(span["start"] <= latest["end"], F.array_prepend(earlier, longer))
+        return extended.otherwise(F.array_prepend(united, span))
+
+    none = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    return F.aggregate(F.sort_array(spans), none, add)
+
+
 def _cut(length: int, slack: int, block: pa.RecordBatch) -> Iterator[Columns]:
     """Describe the pieces of each text. ``sites`` counts the places of the anchor within one."""
     data, bounds = joined_bytes(block["text"])
