@@ -17,6 +17,8 @@ DOCUMENT_COLUMNS = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BITMAP_WORDS = 2**20
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -45,6 +47,19 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     return greatest.select("doc_id", "others.*").select(*rows.columns)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join, drop most of the rows whose key is not wanted, without shuffling them.
+
+    The filter is a bitmap of fixed size, so it can always be broadcast. With more keys than bits it
+    merely lets more rows through.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+    mark = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
+    bitmap = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(mark).alias("_marks"))
+    is_marked = (slot == F.col("_slot")) & (mark.bitwiseAND(F.col("_marks")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents and their size, from which operators choose how many shards to use."""

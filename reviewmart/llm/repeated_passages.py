@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm import arrays
-from reviewmart.llm.corpus import Corpus
+from reviewmart.llm.corpus import Corpus, possibly_among
 from reviewmart.llm.exchange import PARCELS, SHARD_BYTES, Exchange, Records, sorted_by_address
 from reviewmart.llm.tasks import Columns, Steps, map_blocks, map_cogroups, slices
 from reviewmart.llm.words import Words
@@ -142,11 +142,12 @@ def _join_into_runs(window: int, records: Records) -> Iterator[Columns]:
 
 
 def _passage_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Cut the wanted ranges from their sources. The ranges of a source are bounded by its length."""
+    """Cut the wanted ranges from their sources. Their number is bounded by a source's length."""
     places = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("start", "length")).alias("places")
     )
-    return map_blocks(rows.join(places, "doc_id"), _cut_passages, _PASSAGES)
+    sources = possibly_among(rows, wanted.selectExpr("source_id AS doc_id"), "doc_id")
+    return map_blocks(sources.join(places, "doc_id"), _cut_passages, _PASSAGES)
 
 
 def _cut_passages(block: pa.RecordBatch) -> Iterator[Columns]:
