@@ -75,6 +75,10 @@ class Exchange:
     def shards(self) -> int:
         return 2**self.bits
 
+    def shard_start(self, addresses: np.ndarray) -> np.ndarray:
+        """The first address of the shard that each address lies in."""
+        return addresses & ~np.uint64(2 ** (64 - self.bits) - 1)
+
     def post(self, records: Records) -> Columns:
         """Pack records, which have a column ``address``, as rows of ``PARCELS``."""
         return _parcels(records, min(self.bits, self.bits_per_hop))

@@ -11,7 +11,7 @@ Spark first deals the documents into blocks such that any two similar ones share
 Within a block, a signature tree finds the links. A block too large for one task is cut into parts.
 Each part is first joined with itself and with the block's most typical document, which connects a
 crowd of near copies at linear cost. Then parts are joined in pairs, leaving out only pairs that
-lie wholly in one component by then.
+lie wholly in one component by then, and pairs whose sizes rule out a link.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ from reviewmart.llm.words import Texts, Words
 from reviewmart.operators.graph import connected_components, undirected
 from reviewmart.operators.joins import lookup
 
-# In a part, a document weighs as much as its shingles and this many more, which bounds their number.
+# In a part, a document weighs its shingles and this much more, which bounds their number.
 _WEIGHT_OF_A_DOCUMENT = 256
 
 _SETS = "doc_id bigint, size bigint, n_private bigint, digest binary, shingles array<bigint>"
@@ -42,7 +42,7 @@ _LINKS = "src bigint, dst bigint"
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 75, part_weight: int = 2**20
+    docs: DataFrame, shingle_words: int = 5, percent: int = 75, part_weight: int = 2**18
 ) -> DataFrame:
     """Link documents whose Jaccard similarity is ``percent`` or more, and name the components.
 
@@ -77,7 +77,7 @@ def group_near_duplicates(
 
 
 def _shingle_sets(corpus: Corpus, width: int, percent: int, steps: Steps) -> DataFrame:
-    """The size of every set, and the shingles and digest of those that may be similar to another."""
+    """The size of every set, and the shingles and digest of those that may have a link."""
     exchange = Exchange.for_text(corpus.rows.sparkSession, corpus.n_bytes)
     holders = map_blocks(corpus.rows, partial(_post_holders, exchange, width), PARCELS)
     owners = exchange.deliver(holders, partial(_post_private, exchange), PARCELS)
@@ -117,13 +117,15 @@ def _post_holders(exchange: Exchange, width: int, block: pa.RecordBatch) -> Iter
 def _post_private(exchange: Exchange, records: Records) -> Iterator[Columns]:
     summed = summed_by_address(records)
     ids, counts = np.unique(summed["doc_id"][summed["holders"] == 1], return_counts=True)
-    yield exchange.post({"address": arrays.mix(ids), "doc_id": ids, "n_private": counts})
+    # With no more of an address than names the shard, a parcel's ids are in order and pack well.
+    address = exchange.shard_start(arrays.mix(ids))
+    order = address.argsort(kind="stable")
+    yield exchange.post({"address": address[order], "doc_id": ids[order], "n": counts[order]})
 
 
 def _sum_private(records: Records) -> Iterator[Columns]:
-    first = arrays.run_starts(records["address"])
-    n_private = np.add.reduceat(records["n_private"], first)
-    yield {"doc_id": records["doc_id"][first], "n_private": n_private}
+    sums = summed_by_address({"address": records["doc_id"], "n": records["n"]})
+    yield {"doc_id": sums["address"], "n_private": sums["n"]}
 
 
 def _describe_sets(width: int, percent: int, block: pa.RecordBatch) -> Iterator[Columns]:
@@ -151,9 +153,11 @@ class _TreeJoin:
     def components(self) -> DataFrame:
         """The rows (doc_id, component_id) of all sets that have a link."""
         members = self.steps.save(self._block_members()).rows
+        smallest = members.groupBy("block").agg(F.min("size").alias("smallest"))
+        members = lookup(members, smallest, "block").where("largest_partner >= smallest")
         summaries = members.groupBy("block").agg(
             F.count("*").alias("n_members"),
-            self._parts(F.col("weight")).alias("parts"),
+            self._parts(),
             F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"),
         )
         blocks = self.steps.save(summaries.where("n_members > 1"), most_parts=F.max("parts"))
@@ -172,7 +176,11 @@ class _TreeJoin:
         return components
 
     def _block_members(self) -> DataFrame:
-        """The blocks of each set's rarest shingles, as (block, doc_id, weight, typicality)."""
+        """One row for each set and each block of its rarest shingles.
+
+        ``largest_partner`` is the size of the largest set that it can be similar to if their rarest
+        common shingle is one of that block.
+        """
         postings = self.sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
         shingles = postings.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("block")
@@ -185,33 +193,44 @@ class _TreeJoin:
         typicality = F.sum(F.col("count") * F.col("holders") / F.col("size")).over(document)
         ranked = kinds.withColumns({"from_here": from_here, "typicality": typicality})
         in_prefix = ranked.where(100 * F.col("from_here") >= self.percent * F.col("size"))
-        weight = (F.col("size") + _WEIGHT_OF_A_DOCUMENT).alias("weight")
-        return in_prefix.select("block", "doc_id", weight, "typicality").distinct()
+        both_sizes = F.expr(f"max(from_here) * {100 + self.percent} DIV {self.percent}")
+        return in_prefix.groupBy("block", "doc_id", "size").agg(
+            (F.col("size") + _WEIGHT_OF_A_DOCUMENT).alias("weight"),
+            (both_sizes - F.col("size")).alias("largest_partner"),
+            F.max("typicality").alias("typicality"),
+        )
 
-    def _parts(self, weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / self.part_weight)
+    def _parts(self) -> Column:
+        return F.ceil(F.sum("weight") / self.part_weight).alias("parts")
 
     def _paired_parts(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Tiles in which each member outside its block's largest component meets every other."""
-        labelled = lookup(members, components, "doc_id", "left").selectExpr(
-            "block", "doc_id", "weight", "coalesce(component_id, doc_id) AS component_id"
+        """Tiles, each of two parts, in which all members meet that may still add a link.
+
+        Members ``inside`` the block's largest component need not meet each other. Nor need those
+        that are ``weak``, which means that they can only be similar to a smaller set.
+        """
+        labelled = lookup(members, components, "doc_id", "left").withColumn(
+            "component_id", F.coalesce("component_id", "doc_id")
         )
-        labelled = self.steps.save(labelled).rows
         weights = labelled.groupBy("block", "component_id").agg(F.sum("weight").alias("weight"))
-        layout = weights.groupBy("block").agg(
-            F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
-            F.ceil(F.max("weight") / self.part_weight).alias("inside"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.part_weight).alias("outside"),
+        heaviest = F.max(F.struct("weight", "component_id"))["component_id"].alias("heaviest")
+        kind = F.expr(
+            """CASE WHEN component_id = heaviest THEN 'inside'
+                    WHEN largest_partner < size THEN 'weak' ELSE 'strong' END"""
+        )
+        labelled = lookup(labelled, weights.groupBy("block").agg(heaviest), "block")
+        labelled = self.steps.save(labelled.withColumn("kind", kind).drop("parts")).rows
+
+        kinds = labelled.groupBy("block", "kind").agg(self._parts())
+        dealt = lookup(labelled, kinds, ["block", "kind"]).withColumn(
+            "part", F.expr("struct(kind, pmod(xxhash64(doc_id), parts) AS number)")
         )
-        # The parts of the members outside come first.
-        dealt = lookup(labelled, layout.where("outside > 0"), "block").selectExpr(
-            "*",
-            """if(component_id = largest, outside + pmod(xxhash64(doc_id), inside),
-                  pmod(xxhash64(doc_id), outside)) AS part""",
-            "explode(sequence(0L, outside + if(component_id = largest, 0, inside) - 1)) AS partner",
+        meeting = lookup(dealt, kinds.toDF("block", "other_kind", "other_parts"), "block")
+        return (
+            meeting.where("kind != other_kind OR kind = 'strong'")
+            .withColumn("number", F.expr("explode(sequence(0L, other_parts - 1))"))
+            .withColumn("tile", F.expr("sort_array(array(part, struct(other_kind kind, number)))"))
         )
-        tile = F.expr("greatest(part, partner) * outside + least(part, partner)")
-        return dealt.withColumn("tile", tile)
 
     def _links(self, members: DataFrame) -> DataFrame:
         """Join the members of each (block, tile) with each other."""

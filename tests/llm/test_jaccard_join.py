@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reviewmart.llm.jaccard_join import group_near_duplicates
+from reviewmart.llm.jaccard_join import _TreeJoin, group_near_duplicates
 from reviewmart.llm.signature_tree import connect_similar
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, words_of
@@ -59,6 +59,21 @@ def test_components_match_brute_force(spark, width, percent, part_weight):
     assert_rows(group_near_duplicates(docs, width, percent, part_weight), expected)
 
 
+def test_a_crowd_that_shares_too_little_is_never_paired(spark, monkeypatch):
+    # Each text is four fifths boilerplate, so any two of them have a similarity of two thirds.
+    boilerplate = prose(6, 104)
+    texts = {n: f"{boilerplate} " + " ".join(f"{n}.{at}" for at in range(25)) for n in range(2000)}
+    tiled, links = [], _TreeJoin._links
+
+    def counting(join, members):
+        tiled.append(members.count())
+        return links(join, members)
+
+    monkeypatch.setattr(_TreeJoin, "_links", counting)
+    groups = group_near_duplicates(documents(spark, texts), part_weight=5000)
+    assert groups.where("doc_id = component_id").count() == 2000 and tiled == [0]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spread_out):
     texts = {1: "a b c d e f g h", 2: "a b c d e f g", 3: "p q r s t u v", 4: "p q r s t u"}
     groups = group_near_duplicates(documents(spread_out, texts))
