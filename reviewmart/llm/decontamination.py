@@ -109,7 +109,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row per document: doc_id, contaminated, n_probes, item_ids and the ``fewest_edits``.
 
-    Works by id: rows without one are left out, repeated ids count once. See ``find_leaks``.
+    Texts are searched whole, as by ``find_leaks``; null and empty ones are clean. Works by id: rows
+    without one are left out, repeated ids count once. Other columns are ignored; no rows give none.
     """
     rows = one_row_per_id(docs.select(doc_id(), text()))
     leaks = find_leaks(rows, benchmark, sensitivity)

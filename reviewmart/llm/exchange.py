@@ -84,12 +84,21 @@ class Exchange:
         return _parcels(records, min(self.bits, self.bits_per_hop))
 
     def deliver(
-        self, parcels: DataFrame, work: Callable[[Records], Iterable[Columns]], schema: str
+        self,
+        parcels: DataFrame,
+        work: Callable[[Records], Iterable[Columns]],
+        schema: str,
+        combine: Callable[[Records], Records] = sorted_by_address,
     ) -> DataFrame:
-        """Call ``work`` on the records of each shard, sorted by address."""
+        """Call ``work`` on the records of each shard, sorted by address.
+
+        ``combine`` is applied at every hop, so that a hot address arrives with few records however
+        many blocks have sent one.
+        """
         for known in range(self.bits_per_hop, self.bits, self.bits_per_hop):
-            refine = partial(_repacked, bits=min(self.bits, known + self.bits_per_hop))
-            gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+            refine = partial(_repacked, combine, min(self.bits, known + self.bits_per_hop))
+            # In a full order, a repeated task forms the same blocks.
+            gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard", "parcel")
             parcels = map_blocks(gathered, refine, PARCELS, by="parcel")
 
         def on_shard(shard: pa.Table) -> Iterable[Columns]:
@@ -106,8 +115,10 @@ def _parcels(records: Records, bits: int) -> Columns:
     return {"shard": shard[starts], "parcel": [_packed(part) for part in parts]}
 
 
-def _repacked(block: pa.RecordBatch, bits: int) -> Iterator[Columns]:
-    yield _parcels(_unpacked(block), bits)
+def _repacked(
+    combine: Callable[[Records], Records], bits: int, block: pa.RecordBatch
+) -> Iterator[Columns]:
+    yield _parcels(combine(_unpacked(block)), bits)
 
 
 def _packed(records: pa.Table) -> bytes:

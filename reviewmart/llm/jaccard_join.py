@@ -47,8 +47,11 @@ def group_near_duplicates(
     """Link documents whose Jaccard similarity is ``percent`` or more, and name the components.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case,
-    as 64-bit hashes. A shorter text is one shingle. A text without words has none and is linked
-    with nothing. Works by id: rows without one are left out, repeated ids count once.
+    as 64-bit hashes. A shorter text is one shingle, and a long one has all of its own. A similarity
+    of exactly ``percent`` links.
+
+    Null and wordless texts have no shingle and are linked with nothing. Works by id: rows without
+    one are left out, repeated ids count once. Other columns are ignored; no rows give none.
 
     Args:
         part_weight: About the most shingles in one part of a block. It changes no result.
@@ -80,7 +83,7 @@ def _shingle_sets(corpus: Corpus, width: int, percent: int, steps: Steps) -> Dat
     """The size of every set, and the shingles and digest of those that may have a link."""
     exchange = Exchange.for_text(corpus.rows.sparkSession, corpus.n_bytes)
     holders = map_blocks(corpus.rows, partial(_post_holders, exchange, width), PARCELS)
-    owners = exchange.deliver(holders, partial(_post_private, exchange), PARCELS)
+    owners = exchange.deliver(holders, partial(_post_private, exchange), PARCELS, summed_by_address)
     counts = steps.save(exchange.deliver(owners, _sum_private, "doc_id bigint, n_private bigint"))
     counted = corpus.rows.join(counts.rows, "doc_id", "left").fillna({"n_private": 0})
     return steps.save(map_blocks(counted, partial(_describe_sets, width, percent), _SETS)).rows

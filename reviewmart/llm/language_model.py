@@ -62,7 +62,9 @@ class LanguageModel:
         return self.orders[0].summary["n_grams"]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Score whole texts, row by row. An empty text has one token, its end.
+        """Score whole texts, however long. A null or empty text has one token, its end.
+
+        Works row by row, repeats and null ids too. Other columns are ignored; no rows give none.
 
         Returns:
             doc_id, n_tokens, n_known (tokens seen in training), ``score`` (log10 probability),
@@ -125,7 +127,8 @@ def train_language_model(
             files.make_folder(folder)
             arrays = HashArrays(folder, exchange.bits, len(_STATISTICS))
             parcels = map_blocks(corpus.rows, partial(_count, exchange, n, above), PARCELS)
-            summaries = exchange.deliver(parcels, partial(_store, arrays), summary_schema)
+            store = partial(_store, arrays)
+            summaries = exchange.deliver(parcels, store, summary_schema, summed_by_address)
             above = _Order(arrays, steps.save(summaries, **sums).metrics)
             arrays.publish(spark)
             orders.append(above)

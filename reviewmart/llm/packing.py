@@ -37,7 +37,7 @@ def cut_into_pieces(
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token. A longer
     one is cut into full pieces, of which only the first may be shorter. Works by id: rows without
-    one are left out, repeated ids count once.
+    one are left out, repeated ids count once. Other columns are ignored; no rows give none.
 
     Args:
         tokenizer_file: A JSON file of the tokenizers library, as a local path or a URI. Executors

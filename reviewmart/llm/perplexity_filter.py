@@ -48,7 +48,8 @@ def classify_by_perplexity(
     """Keep the documents that are no more perplexing than ``quantile`` of the trusted ones.
 
     Works by id: rows without one are left out, repeated ids count once. A null language is a
-    language of its own. An empty text has one token, its end. A tie with the threshold is kept.
+    language of its own. A null or empty text has one token, its end, and a long one is scored
+    whole. A tie with the threshold is kept. Other columns are ignored; no rows give none.
 
     Args:
         trusted_ids: The ``doc_id`` of documents known to be good. Nulls and repeats do no harm.

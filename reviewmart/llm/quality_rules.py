@@ -75,8 +75,9 @@ def assess_quality(
     words in three-word windows that occur twice or more. ``reason`` names the first rule broken,
     and is null where ``kept`` is true. A distance is null where it is not judged.
 
-    Works row by row. Null and empty texts have no words and fail. A null language is a language of
-    its own, and one without a reference is held to the base rules only.
+    Works row by row, repeats and null ids too; no rows give none. Null and empty texts have no
+    words and fail, and long ones are measured whole. A null language is a language of its own, and
+    one without a reference is held to the base rules only.
 
     Args:
         references: From ``language_references``. By default they are learned from ``docs``.

@@ -56,9 +56,11 @@ def remove_repeated_bytes(
     """Remove each byte within a string of ``length`` UTF-8 bytes that also starts somewhere else.
 
     All occurrences go, the first one too. They may overlap or lie in one document, but never reach
-    across two, and they are judged on the input. Shorter and empty texts lose nothing. Works by id:
-    rows without one are left out, repeated ids count once. Pieces are taken to be equal when two
-    independent 64-bit hashes are.
+    across two, and they are judged on the input. Pieces are taken to be equal when two independent
+    64-bit hashes are.
+
+    Null, empty and shorter texts lose nothing, and long ones are searched whole. Works by id: rows
+    without one are left out, repeated ids count once. Other columns are ignored; no rows give none.
 
     Args:
         pieces_per_anchor: Anchors with more different pieces are split. It bounds the size of a

@@ -48,8 +48,10 @@ def remove_repeated_passages(
     """Remove each word in a run of ``window`` words that a document with a smaller id also has.
 
     Words are compared as they are, and always with the input, not with what is left of it. The
-    first document to hold a passage keeps it, even if it holds it several times. Shorter and empty
-    texts lose nothing. Works by id: rows without one are left out, repeated ids count once.
+    first document to hold a passage keeps it, even if it holds it several times.
+
+    Null, empty and shorter texts lose nothing, and long ones are searched whole. Works by id: rows
+    without one are left out, repeated ids count once. Other columns are ignored; no rows give none.
 
     Returns:
         One row per document: doc_id, n_words, n_removed, ``removed`` (maximal spans of word
@@ -76,7 +78,8 @@ def _recurring_runs(rows: DataFrame, exchange: Exchange, window: int) -> DataFra
     # Sorted input makes the blocks, and so the records, of a repeated task the same.
     in_order = rows.sortWithinPartitions("doc_id")
     windows = map_blocks(in_order, partial(_post_windows, exchange, window), PARCELS)
-    repeats = exchange.deliver(windows, partial(_post_repeats, exchange), PARCELS)
+    report = partial(_post_repeats, exchange)
+    repeats = exchange.deliver(windows, report, PARCELS, _later_ones_aside)
     return exchange.deliver(repeats, partial(_join_into_runs, window), _RUNS)
 
 
@@ -84,21 +87,28 @@ def _post_windows(exchange: Exchange, window: int, block: pa.RecordBatch) -> Ite
     words = Words.of(block["text"])
     counts = np.maximum(words.counts - window + 1, 0)
     fingerprints = arrays.window_hashes(words.hashes(), window)
-    records = sorted_by_address(
-        {
-            "address": fingerprints[arrays.ranges(words.bounds[:-1], counts)],
-            "doc_id": np.repeat(block["doc_id"].to_numpy(), counts),
-            "position": arrays.ranges(0, counts),
-        }
-    )
-    # Only the block's earliest holder of a window meets those of other blocks. The later ones meet
-    # a second copy of it at an address of their own, so a very common window floods no shard.
+    records = {
+        "address": fingerprints[arrays.ranges(words.bounds[:-1], counts)],
+        "doc_id": np.repeat(block["doc_id"].to_numpy(), counts),
+        "position": arrays.ranges(0, counts),
+    }
+    yield exchange.post(_later_ones_aside(records))
+
+
+def _later_ones_aside(records: Records) -> Records:
+    """Let only the earliest holder of each window go on to meet those of other blocks.
+
+    The later ones meet a second copy of it at an address of their own, so a very common window
+    floods no shard.
+    """
+    records = sorted_by_address(records)
     later, earliest = _later_occurrences(records)
-    second_copies = np.unique(earliest)
     aside = arrays.mix(records["address"] + arrays.mix(records["doc_id"]))
-    records["address"][later] = aside[earliest]
-    added = {name: column[second_copies] for name, column in (records | {"address": aside}).items()}
-    yield exchange.post({name: np.append(records[name], added[name]) for name in records})
+    copied = np.unique(earliest)
+    extended = {name: np.append(column, column[copied]) for name, column in records.items()}
+    extended["address"][later] = aside[earliest]
+    extended["address"][len(aside) :] = aside[copied]
+    return extended
 
 
 def _later_occurrences(records: Records) -> tuple[np.ndarray, np.ndarray]:

@@ -102,7 +102,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets`` to each row, in place of any column of that name.
 
     It lists (kind, start, end) in code points, end exclusive, by start and then in the order of the
-    rules. Spans of different kinds may overlap. Works row by row; null and empty texts have none.
+    rules. Spans of different kinds may overlap.
+
+    Works row by row, repeats and null ids too; no rows give none. Null and empty texts have no
+    secrets, and long ones are scanned whole.
     """
     supply_workers(docs.sparkSession)
 

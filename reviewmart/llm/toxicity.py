@@ -72,7 +72,9 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = _PRIOR
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Score whole texts, row by row, from the text alone.
+        """Score whole texts, however long, from the text alone.
+
+        Works row by row, repeats and null ids too. Other columns are ignored; no rows give none.
 
         Returns:
             doc_id, n_words, ``hits`` (word position, term, edits, context and weight of each),

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reviewmart.llm.exchange import Exchange
 from reviewmart.llm.repeated_bytes import remove_repeated_bytes
 from reviewmart.llm.repeated_passages import remove_repeated_passages
 from reviewmart.llm.suffix_array import common_prefixes, suffix_array
@@ -35,7 +36,7 @@ CORPUS = numbered(
         edited(LONG, 3, 40),
         LICENCE.replace(" ", "\n\t"),
         f"{prose(4, 80)} {prose(4, 80)}",
-        *(f"{prose(seed, seed % 70)} {LICENCE} {prose(-seed, 30)}" for seed in range(100, 160)),
+        *(f"{prose(n, n % 70)} {LICENCE} {prose(1000 + n, 30)}" for n in range(100, 160)),
         *(f"{prose(n, 60)} {LICENCE[: n - 100]} {prose(n + 1, 9)}" for n in range(300, 560, 9)),
         *(edited(prose(5, 400), seed, 3) for seed in range(25)),
         *(prose(seed, 200) for seed in range(600, 620)),
@@ -66,6 +67,13 @@ def test_passages_match_brute_force(spread_out, window, shard_bytes):
         assert result[doc_id] == (doc_id, len(words), sum(goes), spans_of(goes), kept)
 
 
+def test_passages_are_the_same_when_records_travel_in_hops(spark, monkeypatch):
+    docs = documents(spark, CORPUS)
+    direct = by_id(remove_repeated_passages(docs))
+    monkeypatch.setattr(Exchange, "for_text", lambda *_: Exchange(3, bits_per_hop=1))
+    assert by_id(remove_repeated_passages(docs)) == direct
+
+
 def test_a_window_needs_all_fifty_words(spark):
     texts = {1: prose(7, 60), 2: prose(7, 49), 3: f"Own words. {prose(7, 50)} More."}
     result = by_id(remove_repeated_passages(documents(spark, texts)))
