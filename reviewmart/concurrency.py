@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,6 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to all items at once. The first failure is raised when all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        target = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, target(action), item) for item in items]
     return [future.result() for future in futures]

@@ -12,6 +12,8 @@ from importlib.resources import files
 def sql_of(query: Callable) -> str | None:
     """The complete statement for a query function; None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return with_common_tables(statement.read_text("utf-8")) if statement.is_file() else None
 

@@ -8,16 +8,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any, Self
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reviewmart.sources.files import Files
 
-_open_scopes: WeakKeyDictionary[SparkSession, str | None] = WeakKeyDictionary()
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -38,22 +38,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder below the shared one that no other run uses."""
-    parent = _open_scopes.get(spark) or f"{shared_folder(spark)}/reviewmart"
+    parent = _open_scope.get() or f"{shared_folder(spark)}/reviewmart"
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free all scratch space that the session takes within a block, at the end of the block.
+    """Free all scratch space that the calls within a block take, at the end of the block.
 
     Results are lazy and may read from there, so write or collect them inside the block.
     """
-    outer, folder = _open_scopes.get(spark), new_folder(spark, "scope")
-    _open_scopes[spark] = folder
+    folder = new_folder(spark, "scope")
+    outer = _open_scope.set(folder)
     try:
         yield
     finally:
-        _open_scopes[spark] = outer
+        _open_scope.reset(outer)
         Files(spark, folder).remove(folder)
 
 
