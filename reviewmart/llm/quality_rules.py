@@ -21,10 +21,17 @@ from reviewmart.sources.scratch import materialize
 
 # Character classes. Small letters include marks and the letters of scripts without case. Whatever
 # is in no class counts as a symbol.
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_WHITE_SPACE = r"\x20\x09-\x0D"
-_RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""", "!?")
+_CHARACTER_CLASSES = {
+    "white space": r"\x20\x09-\x0D",
+    "small letters": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "capitals": r"\p{Lu}\p{Lt}",
+    "digits": r"\p{N}",
+    "punctuation": r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""",
+    "exclamation": "!?",
+}
 _MARKUP_SYMBOLS = "#*$%&|<>"
+# Captures three words but moves on by one.
+_THREE_WORDS = "(?<![^ ])(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ "
 
 MEASURES = (
     "n_words",
@@ -52,7 +59,7 @@ class QualityRules:
         min_chars_to_judge: The characters of shorter texts are not judged.
         min_words_to_judge: The words of shorter texts are not judged.
         common_words: The number of words in a language's reference.
-        min_reference_docs: A language with fewer documents of ``min_words`` has no reference.
+        min_reference_docs: A language with fewer documents long enough to judge has no reference.
     """
 
     min_words: int = 50
@@ -85,8 +92,10 @@ def assess_quality(
     if references is None:
         references = language_references(docs, rules)
     references = broadcast_if_small(references)
-    whole_row = F.struct("*").alias("row")
-    texts = lookup(docs.select(whole_row, text(), language()), references, "lang", "left")
+    # The given columns travel under numbers, out of the way of those made here.
+    given = {f"given_{n}": it for n, it in enumerate(docs.columns) if it.lower() not in MEASURES}
+    carried = (docs[f"`{name}`"].alias(number) for number, name in given.items())
+    texts = lookup(docs.select(*carried, text(), language()), references, "lang", "left")
     measured = _with_distances(_with_base_measures(texts), rules)
 
     too_short = F.col("n_words") < rules.min_words
@@ -98,8 +107,7 @@ def assess_quality(
         .when(F.col("word_distance") > rules.max_word_distance, "odd_words")
     )
     verdict = {"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason}
-    unclashing = [name for name in docs.columns if name.lower() not in MEASURES]
-    others = [F.col("row")[name].alias(name) for name in unclashing]
+    others = (F.col(number).alias(name) for number, name in given.items())
     return measured.withColumns(verdict).select(*others, *MEASURES)
 
 
@@ -110,12 +118,11 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     minority. Words that are equally common are taken in alphabetical order.
     """
     texts = docs.select(language(), text())
-    profiles = _with_char_counts(_let(texts, words=_words(F.col("text"))))
-    long_enough = profiles.where(F.size("words") >= max(rules.min_words, 1))
+    long_enough = _with_char_counts(texts).where(F.col("n_chars") >= rules.min_chars_to_judge)
     # Rounding bounds the state of an exact median.
     medians = [
-        F.median(F.round(F.col("char_counts")[number] / F.length("text"), 4))
-        for number in range(len(_RARER_CLASSES) + 3)
+        F.median(F.round(F.try_divide(F.col("char_counts")[number], "n_chars"), 4))
+        for number in range(len(_CHARACTER_CLASSES) + 1)
     ]
     characters = long_enough.groupBy("lang").agg(
         F.array(*medians).alias("char_shares"), F.count("*").alias("n_docs")
@@ -177,29 +184,28 @@ def _with_rest(counts: Column, total: Column) -> Column:
 
 
 def _with_char_counts(texts: DataFrame) -> DataFrame:
-    """Only the few characters that are neither small letters nor white are gone through again."""
-    rows = _let(
-        texts,
-        word_chars=F.length(F.array_join("words", "")).cast("bigint"),
-        rarer=F.regexp_replace("text", f"[{_WHITE_SPACE}{_SMALL_LETTERS}]+", ""),
-    )
-    small_letters = F.col("word_chars") - F.length("rarer")
-    white_space = F.length("text") - F.col("word_chars")
-    classes = [_count_in(F.col("rarer"), characters) for characters in _RARER_CLASSES]
-    rows = _let(rows, classed=F.array(small_letters, white_space, *classes))
-    return _let(rows, char_counts=_with_rest(F.col("classed"), F.length("text")))
+    """Spaces and a-z are taken out first, so the classes go through only the ``rarer`` rest."""
+    rows = _let(texts, n_chars=F.length("text"), dense=F.replace("text", F.lit(" ")))
+    rows = _let(rows, n_dense=F.length("dense"), rarer=F.regexp_replace("dense", "[a-z]+", ""))
+    counts = {name: _count_in(F.col("rarer"), signs) for name, signs in _CHARACTER_CLASSES.items()}
+    counts["white space"] += F.col("n_chars") - F.col("n_dense")
+    counts["small letters"] += F.col("n_dense") - F.length("rarer")
+    rows = _let(rows, classed=F.array(*counts.values()))
+    return _let(rows, char_counts=_with_rest(F.col("classed"), F.col("n_chars")))
 
 
 def _with_base_measures(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = _with_char_counts(_let(texts, words=_words(F.col("text")), lines=lines))
+    rows = _let(_with_char_counts(texts), words=_words(F.col("text")), lines=lines)
     rows = _let(
         rows,
-        windows=F.expr(
-            """transform(slice(words, 1, greatest(size(words) - 2, 0)),
-                         (word, i) -> concat_ws(' ', word, words[i + 1], words[i + 2]))"""
-        ),
+        spaced=F.array_join("words", " "),
+        n_words=F.size("words").cast("bigint"),
+        word_chars=(F.col("n_chars") - F.col("char_counts")[0]).cast("bigint"),
+        n_symbols=_count_in(F.col("rarer"), _MARKUP_SYMBOLS).cast("bigint"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
     )
+    rows = _let(rows, windows=F.regexp_extract_all("spaced", F.lit(_THREE_WORDS)))
     # Most texts repeat no window and need no sort. In the others, equal windows become neighbours.
     rows = _let(
         rows,
@@ -217,21 +223,20 @@ def _with_base_measures(texts: DataFrame) -> DataFrame:
         ),
     )
     newly_covered = F.expr("transform(repeats, (at, i) -> least(3, at - get(repeats, i - 1)))")
-    return _let(
-        rows,
-        n_words=F.size("words").cast("bigint"),
-        n_symbols=_count_in(F.col("rarer"), _MARKUP_SYMBOLS).cast("bigint"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
-        n_repeat_words=_sum(newly_covered).cast("bigint"),
-    )
+    return _let(rows, n_repeat_words=_sum(newly_covered).cast("bigint"))
 
 
 def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    common = F.filter(_words(F.lower("text")), lambda word: F.array_contains("common_words", word))
+    # Most words are longer than any common one, and need not be compared with each.
+    longest = F.array_max(F.transform("common_words", F.octet_length))
+    rows = _let(rows, lowered=F.split(F.lower("spaced"), " "), longest=longest)
+    common = F.expr(
+        "filter(lowered, it -> octet_length(it) <= longest AND array_contains(common_words, it))"
+    )
     counts = F.transform(
         "common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word))
     )
-    rows = _let(_let(rows, common=common), common_counts=counts, n_chars=F.length("text"))
+    rows = _let(_let(rows, common=common), common_counts=counts)
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
     word_counts = _with_rest(F.col("common_counts"), n_words)
     of_chars = _distance(F.col("char_counts"), n_chars, F.col("char_shares"))

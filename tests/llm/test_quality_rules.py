@@ -43,6 +43,12 @@ def test_base_measures_match_plain_python(spark):
     assert "Python" not in plan_of(result)
 
 
+def test_any_part_of_the_given_columns_can_be_selected(spark):
+    docs = documents(spark, CLEAN).selectExpr("*", "1 AS `a.b`", "2 AS Kept", "3 AS words")
+    row = assess_quality(docs).drop("text").where("doc_id = 5").first()
+    assert (row.lang, row["a.b"], row.words, row.kept) == ("en", 1, 3, True)
+
+
 def test_each_kind_of_junk_has_its_reason(spread_out):
     text = prose(99, 300)
     junk = {
