@@ -22,17 +22,17 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import mix, run_sizes, run_starts
 from reviewmart.llm.corpus import doc_id, language, one_row_per_id, text
-from reviewmart.llm.kneser_ney import NGrams, discounts
+from reviewmart.llm.kneser_ney import Discounts, NGrams, discounts
 from reviewmart.llm.tasks import Columns, Steps, map_blocks
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.sizing import broadcast_if_small
+from reviewmart.operators.sizing import broadcast_if_small, spread
 
 # Quantiles are exact on log10 perplexities rounded to this many decimals, which bounds their state.
 _DECIMALS = 3
 # Where in its key an n-gram finds the numbers of its bits in a Bloom filter of one 64-bit word.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
-_GRAMS = "n int, key bigint, history bigint, shorter bigint, occurrences bigint"
+_GRAMS = "key bigint, history bigint, shorter bigint, occurrences bigint"
 _TERMS = "doc_id bigint, key bigint, n_tokens bigint, settled double"
 
 
@@ -86,38 +86,30 @@ def classify_by_perplexity(
 def train_weights(texts: DataFrame, order: int, steps: Steps) -> DataFrame:
     """The rows (key, occurrences, weight) of the models of texts (text, model).
 
-    The key of the empty n-gram is the model's own hash; it occurs once before each token.
+    The key of the empty n-gram is the model's own hash; it occurs once before each token. All
+    models share their discounts.
     """
+    spectrum = {f"n{value}": F.count_if(F.col("count") == value) for value in (1, 2, 3, 4)}
     with Steps(texts.sparkSession, "trusted-counts") as interim:
-        counted = map_blocks(texts, partial(_count_grams, order), _GRAMS)
-        summed = counted.groupBy("n", "key", "history", "shorter").agg(
-            F.sum("occurrences").alias("occurrences")
-        )
-        grams = interim.save(summed).rows
-        lower, terms = None, []
-        for n in range(1, order + 1):
-            counts = _discounted_counts(grams, n, order, interim)
-            histories = counts.groupBy("history").agg(
-                F.sum("occurrences").alias("uses"),
-                F.sum("count").alias("total"),
-                (F.sum("discount") / F.sum("count")).alias("backoff"),
-                (1 / (F.count("*") + 1)).alias("uniform"),
-            )
-            histories = interim.save(histories).rows
-            if lower is None:
-                lower = histories.selectExpr("history AS shorter", "uniform AS lower")
-                terms.append(histories.selectExpr("history", "uses", "log10(uniform)"))
-            joined = lookup(lookup(counts, histories, "history"), lower, "shorter")
-            known = joined.selectExpr(
-                "key", "occurrences", "(count - discount) / total own", "backoff * lower inherited"
-            )
-            known = interim.save(known).rows
-            lower = known.selectExpr("key AS shorter", "own + inherited AS lower")
-            terms.append(known.selectExpr("key", "occurrences", "log10(1 + own / inherited)"))
-            terms.append(histories.selectExpr("history", "uses", "log10(backoff)"))
-        by_key = reduce(DataFrame.union, terms).toDF("key", "uses", "term").groupBy("key")
-        weights = by_key.agg(F.max("uses").alias("occurrences"), F.sum("term").alias("weight"))
-        return steps.save(weights).rows
+        texts = spread(interim.save(texts).rows)
+        counts, longer = [], None
+        for n in range(order, 0, -1):
+            counts.append(interim.save(_counts(texts, n, longer), **spectrum))
+            longer = counts[-1].rows
+
+        # Going up, the n-grams of one order are the histories of the next.
+        lower, weights = None, []
+        for saved in reversed(counts):
+            grams = _discounted(saved.rows, discounts([saved.metrics[name] for name in spectrum]))
+            histories = interim.save(_histories(grams))
+            shorter = _uniform_choices(histories.rows) if lower is None else lower.rows
+            known = interim.save(_interpolated(grams, histories.rows, shorter))
+            interim.discard(saved)
+            weights.append(steps.save(_with_backoff(shorter, histories.rows)).rows)
+            for used_up in filter(None, (histories, lower)):
+                interim.discard(used_up)
+            lower = known
+        return reduce(DataFrame.union, weights, steps.save(lower.rows.drop("probability")).rows)
 
 
 def score_with_weights(
@@ -149,44 +141,82 @@ def _sample(trusted: DataFrame, training_bytes: int) -> DataFrame:
     return drawn.select("doc_id")
 
 
-def _count_grams(order: int, block: pa.RecordBatch) -> Iterator[Columns]:
-    grams = NGrams.of(block["text"], order, block["model"].to_numpy())
-    for n in range(1, order + 1):
-        keys, shorter = grams.keys[n].view(np.int64), grams.keys[n - 1].view(np.int64)
-        tokens = grams.tokens[keys[grams.tokens].argsort()]
-        first = run_starts(keys[tokens])
-        yield {
-            "n": np.full(len(first), n),
-            "key": keys[tokens[first]],
-            "history": shorter[tokens[first] - 1],
-            "shorter": shorter[tokens[first]],
-            "occurrences": run_sizes(first, len(tokens)),
-        }
-
-
-def _discounted_counts(grams: DataFrame, n: int, order: int, steps: Steps) -> DataFrame:
-    """The n-grams of one length with ``count`` and ``discount``. All models share the discounts."""
-    counts = grams.where(F.col("n") == n)
-    if n == order:
-        counts = counts.withColumn("count", F.col("occurrences"))
-    else:
-        longer = grams.where(F.col("n") == n + 1).groupBy(F.col("shorter").alias("key")).count()
-        counts = steps.save(counts.join(longer, "key")).rows
-    count = F.col("count")
-    n_with_count = counts.select(*(F.count_if(count == value) for value in (1, 2, 3, 4))).first()
-    once, twice, more = discounts(n_with_count)
-    discount = F.when(count == 1, once).when(count == 2, twice).otherwise(more)
-    return counts.withColumn("discount", discount)
+def _counts(texts: DataFrame, n: int, longer: DataFrame | None) -> DataFrame:
+    """The n-grams of one length. ``count`` is the number of ``longer`` ones that end with each."""
+    counted = map_blocks(texts, partial(_count_block, n), _GRAMS)
+    grams = counted.groupBy("key").agg(
+        F.max("history").alias("history"),
+        F.max("shorter").alias("shorter"),
+        F.sum("occurrences").alias("occurrences"),
+    )
+    if longer is None:
+        return grams.withColumn("count", F.col("occurrences"))
+    return grams.join(longer.groupBy(F.col("shorter").alias("key")).count(), "key")
+
+
+def _count_block(n: int, block: pa.RecordBatch) -> Iterator[Columns]:
+    grams = NGrams.of(block["text"], n, block["model"].to_numpy())
+    keys, shorter = grams.keys[n].view(np.int64), grams.keys[n - 1].view(np.int64)
+    tokens = grams.tokens[keys[grams.tokens].argsort()]
+    first = run_starts(keys[tokens])
+    yield {
+        "key": keys[tokens[first]],
+        "history": shorter[tokens[first] - 1],
+        "shorter": shorter[tokens[first]],
+        "occurrences": run_sizes(first, len(tokens)),
+    }
+
+
+def _discounted(grams: DataFrame, by_count: Discounts) -> DataFrame:
+    return grams.withColumn("discount", F.lit(list(by_count))[F.least("count", F.lit(3)) - 1])
+
+
+def _histories(grams: DataFrame) -> DataFrame:
+    return grams.groupBy("history").agg(
+        F.sum("occurrences").alias("uses"),
+        F.count("*").alias("followers"),
+        F.sum("count").alias("total"),
+        (F.sum("discount") / F.sum("count")).alias("backoff"),
+    )
+
+
+def _uniform_choices(histories: DataFrame) -> DataFrame:
+    """The empty n-gram of each model, under which all tokens and one unknown are equally likely."""
+    uniform = histories.selectExpr("history AS key", "uses", "1 / (followers + 1) AS probability")
+    return uniform.selectExpr("key", "uses occurrences", "log10(probability) weight", "probability")
+
+
+def _interpolated(grams: DataFrame, histories: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each n-gram's ``probability``, and as ``weight`` what it gains over backing off."""
+    in_history = lookup(grams, histories.select("history", "total", "backoff"), "history")
+    joined = lookup(in_history, shorter.selectExpr("key AS shorter", "probability"), "shorter")
+    parts = joined.selectExpr(
+        "key", "occurrences", "(count - discount) / total own", "backoff * probability inherited"
+    )
+    return parts.selectExpr(
+        "key", "occurrences", "log10(1 + own / inherited) weight", "own + inherited probability"
+    )
+
+
+def _with_backoff(grams: DataFrame, histories: DataFrame) -> DataFrame:
+    """Add the cost of backing off to the weights. Start marks occur as histories only."""
+    costs = histories.selectExpr("history", "uses", "log10(backoff)")
+    by_key = grams.drop("probability").union(costs).groupBy("key")
+    return by_key.agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))
 
 
 def _screen(weights: DataFrame, bits: int) -> Broadcast:
     """For each slot: a Bloom filter of its n-grams, and key and weight of the most frequent one."""
     marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {s}) & 63))" for s in _FILTER_SHIFTS)
-    slots = weights.groupBy(F.pmod("key", F.lit(2**bits)).alias("slot")).agg(
-        F.expr(f"bit_or({marks}) AS marks"), F.max_by("key", "occurrences").alias("key")
+    slotted = weights.withColumn("slot", F.pmod("key", F.lit(2**bits)))
+    # A slot's few keys are scattered over the input, so summing before the shuffle would not pay.
+    slots = slotted.repartition("slot").groupBy("slot")
+    summaries = slots.agg(
+        F.expr(f"bit_or({marks}) AS marks"), F.expr("max(struct(occurrences, key, weight)) AS top")
     )
-    # At most 2 ** bits rows, however large the model is.
-    filled = slots.join(weights.select("key", "weight"), "key").toArrow()
+    with Steps(weights.sparkSession, "screen") as steps:
+        # At most 2 ** bits rows, however large the model is.
+        filled = steps.save(summaries.select("slot", "marks", "top.*")).rows.toArrow()
     screen = np.zeros((2**bits, 3), np.uint64)
     for place, name in enumerate(("marks", "key", "weight")):
         screen[filled["slot"].to_numpy(), place] = filled[name].to_numpy().view(np.uint64)
