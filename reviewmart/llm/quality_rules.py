@@ -30,8 +30,6 @@ _CHARACTER_CLASSES = {
     "exclamation": "!?",
 }
 _MARKUP_SYMBOLS = "#*$%&|<>"
-# Captures three words but moves on by one.
-_THREE_WORDS = "(?<![^ ])(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ "
 
 MEASURES = (
     "n_words",
@@ -199,44 +197,48 @@ def _with_base_measures(texts: DataFrame) -> DataFrame:
     rows = _let(_with_char_counts(texts), words=_words(F.col("text")), lines=lines)
     rows = _let(
         rows,
-        spaced=F.array_join("words", " "),
         n_words=F.size("words").cast("bigint"),
         word_chars=(F.col("n_chars") - F.col("char_counts")[0]).cast("bigint"),
         n_symbols=_count_in(F.col("rarer"), _MARKUP_SYMBOLS).cast("bigint"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
     )
-    rows = _let(rows, windows=F.regexp_extract_all("spaced", F.lit(_THREE_WORDS)))
-    # Most texts repeat no window and need no sort. In the others, equal windows become neighbours.
-    rows = _let(
-        rows,
-        ordered=F.expr(
-            """sort_array(transform(
-                   if(size(array_distinct(windows)) < size(windows), windows, array()),
-                   (words, start) -> struct(words, start)))"""
-        ),
-    )
-    rows = _let(
-        rows,
-        repeats=F.expr(
-            """sort_array(filter(ordered, (it, i) ->
-                   it.words IN (get(ordered, i - 1).words, get(ordered, i + 1).words)).start)"""
-        ),
-    )
+    rows = _with_repeated_windows(rows)
     newly_covered = F.expr("transform(repeats, (at, i) -> least(3, at - get(repeats, i - 1)))")
     return _let(rows, n_repeat_words=_sum(newly_covered).cast("bigint"))
 
 
+def _with_repeated_windows(rows: DataFrame) -> DataFrame:
+    """Add ``repeats``, the sorted starts of all three-word windows that a text has twice or more.
+
+    Each window first becomes one number, of its hash and its start, which sort fast. Only the few
+    windows that share a hash are then sorted and compared as words.
+    """
+    steps = {
+        "numbered": """sort_array(transform(
+            slice(words, 1, greatest(size(words) - 2, 0)),
+            (word, i) -> shiftleft(xxhash64(word, words[i + 1], words[i + 2]), 31) + i))""",
+        "tied": """filter(
+            if(size(numbered) > 1, sequence(1, size(numbered) - 1), array()),
+            i -> shiftright(numbered[i] ^ numbered[i - 1], 31) = 0)""",
+        "starts": """transform(
+            array_union(tied, transform(tied, i -> i - 1)), i -> int(numbered[i] & 2147483647))""",
+        "ordered": """sort_array(transform(starts, start -> struct(
+            concat_ws(' ', words[start], words[start + 1], words[start + 2]) AS text, start)))""",
+        "repeats": """sort_array(filter(ordered, (it, i) ->
+            it.text IN (get(ordered, i - 1).text, get(ordered, i + 1).text)).start)""",
+    }
+    for name, formula in steps.items():
+        rows = _let(rows, **{name: F.expr(formula)})
+    return rows
+
+
 def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    # Most words are longer than any common one, and need not be compared with each.
-    longest = F.array_max(F.transform("common_words", F.octet_length))
-    rows = _let(rows, lowered=F.split(F.lower("spaced"), " "), longest=longest)
-    common = F.expr(
-        "filter(lowered, it -> octet_length(it) <= longest AND array_contains(common_words, it))"
-    )
-    counts = F.transform(
-        "common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word))
-    )
-    rows = _let(_let(rows, common=common), common_counts=counts)
+    # With spaces of its own on both sides, a word is counted by how much removing it takes away.
+    rows = _let(rows, spaced=F.expr("' ' || lower(array_join(words, '  ')) || ' '"))
+    counts = """transform(common_words, it ->
+        (octet_length(spaced) - octet_length(replace(spaced, ' ' || it || ' ')))
+        / (octet_length(it) + 2))"""
+    rows = _let(rows, common_counts=F.expr(counts))
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
     word_counts = _with_rest(F.col("common_counts"), n_words)
     of_chars = _distance(F.col("char_counts"), n_chars, F.col("char_shares"))
