@@ -10,7 +10,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm.corpus import DOCUMENT_COLUMNS
 from reviewmart.llm.decontamination import flag_contaminated
 from reviewmart.llm.jaccard_join import group_near_duplicates
 from reviewmart.llm.language_model import train_language_model
@@ -21,13 +20,12 @@ from reviewmart.llm.repeated_bytes import remove_repeated_bytes
 from reviewmart.llm.repeated_passages import remove_repeated_passages
 from reviewmart.llm.secret_scan import find_secrets
 from reviewmart.llm.toxicity import train_toxicity_model
-from reviewmart.sources.landed import read_parquet
 
 _BASE_SECRETS = ("assign", "access", "hex")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/documents.parquet", DOCUMENT_COLUMNS)
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
