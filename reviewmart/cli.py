@@ -12,7 +12,7 @@ from reviewmart import catalog, schemas
 from reviewmart.incremental.erasure import erase_users
 from reviewmart.incremental.facts import merge_feed
 from reviewmart.incremental.periods import backfill_reviews
-from reviewmart.incremental.upkeep import compact_warehouse
+from reviewmart.incremental.upkeep import compact_warehouse, superseded_folders
 from reviewmart.layers.mart import Mart
 from reviewmart.plans.build import build_warehouse, publish_tables
 from reviewmart.plans.publish import publish_catalog
@@ -63,8 +63,11 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Fold merges into the tables' files, and free what they supersede."""
-    compact_warehouse(Warehouse(build_session(), options.warehouse), options.rows_per_file)
+    """Fold merges into the tables' files, and print the folders that can then be deleted."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    compact_warehouse(warehouse, options.rows_per_file)
+    for folder in superseded_folders(warehouse):
+        print(folder)
 
 
 def _erase(options: argparse.Namespace) -> None:

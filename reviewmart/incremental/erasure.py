@@ -1,4 +1,4 @@
-"""Erase users from every stored layer, so that no file holds their rows any more.
+"""Erase users from every stored layer, so that no table's files hold their rows any more.
 
 Only partitions that name an erased user are rewritten. Totals over many users are left as they
 are. The feeds are not the warehouse's to change: a change delivered later brings its user back
@@ -14,7 +14,7 @@ from reviewmart import schemas
 from reviewmart.concurrency import map_concurrently
 from reviewmart.errors import IncompleteTableError
 from reviewmart.functions.profiles import list_length
-from reviewmart.incremental.upkeep import changing_tables
+from reviewmart.incremental.upkeep import changing_tables, superseded_folders
 from reviewmart.layers import gold
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
@@ -33,7 +33,8 @@ _UNPARSED_COLUMNS = ("malformed_line", "content")
 def erase_users(mart: Mart, user_ids: DataFrame) -> None:
     """Remove the users' profiles, reviews and quarantined lines, and their ids in friend lists.
 
-    Raises if any table still names one of them afterwards.
+    Raises if any table still names one of them afterwards. It also raises, with their paths, while
+    superseded folders of earlier runs are left, since those may: delete them and call it again.
     """
     warehouse = mart.warehouse
     tables = [*changing_tables(warehouse), *filter(warehouse.has, [schemas.DUPLICATE_USERS])]
@@ -55,6 +56,8 @@ def erase_users(mart: Mart, user_ids: DataFrame) -> None:
         outcomes = map_concurrently(mart.spark, still_names_one, personal)
     if failed := [table.folder for table, outcome in zip(personal, outcomes) if outcome]:
         raise IncompleteTableError(f"{failed} still name erased users")
+    if left := superseded_folders(warehouse):
+        raise IncompleteTableError(f"the tables are clean; to finish the erasure, delete {left}")
 
 
 def _rows_naming(rows: DataFrame, erased: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def changing_tables(warehouse: Warehouse) -> list[Table]:
     return list(filter(warehouse.has, tables))
 
 
+def superseded_folders(warehouse: Warehouse) -> list[str]:
+    """What earlier runs wrote and no reader needs any more. Deleting it is left to the owner."""
+    return [path for table in changing_tables(warehouse) for path in warehouse.superseded(table)]
+
+
 def compact_warehouse(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Compact every table that needs it. No reader's result changes."""
     tables = changing_tables(warehouse)

@@ -3,7 +3,8 @@
 Tables are plain Parquet. A table counts as complete once its folder holds a marker, which is
 written after the data and goes with the data when the table is replaced. A merge rewrites nothing:
 it sets its rows and removed keys aside, and reads apply them until a compaction folds them in.
-One writer at a time may work on a table.
+One writer at a time may work on a table. What a compaction supersedes is deleted if this run wrote
+it, and is otherwise listed for the warehouse's owner to delete.
 """
 
 import json
@@ -35,6 +36,8 @@ _MOST_PENDING_MERGES = 100
 # A sender's name and its rising number for a batch.
 Delivery = tuple[str, int]
 
+_written_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Completion:
@@ -49,6 +52,7 @@ class Completion:
         merges: The folders of the merges that are not folded in yet, oldest first.
         key_bytes: The size of the keys that those merges remove.
         staged: During a rewrite, its partitions with their numbers of files.
+        stage: The folder that holds their rows meanwhile.
         deliveries: The last batch merged from each sender.
     """
 
@@ -60,6 +64,7 @@ class Completion:
     merges: Collection[str] = ()
     key_bytes: int = 0
     staged: Mapping[str, int] = field(default_factory=dict)
+    stage: str | None = None
     deliveries: Mapping[str, int] = field(default_factory=dict)
 
 
@@ -111,7 +116,7 @@ class Warehouse:
         rows = self._scan(table, self.path(table), partitions)
         if state.staged:
             others = rows.where(~table.partitioning.stored_value().isin(*state.staged))
-            rows = others.union(self._scan(table, self._pending(table, "staged"), partitions))
+            rows = others.union(self._scan(table, self._pending(table, state.stage), partitions))
         rows = rows.selectExpr(*table.columns)
         if not state.merges:
             return rows
@@ -191,11 +196,11 @@ class Warehouse:
         if keys is not None:
             removals = keys.select(*table.key, F.lit(True).alias("_removes"))
             entries = entries.unionByName(removals, allowMissingColumns=True)
-        name, written = uuid.uuid4().hex, Observation()
+        name, written = _new_name(), Observation()
         key_bytes = F.sum(F.when(F.col("_removes"), broadcast_size(table.key))).alias("key_bytes")
         numbered = entries.withColumn("_merge", F.lit(len(state.merges) + 1))
         watched = numbered.observe(written, F.count("*").alias("entries"), key_bytes)
-        watched.write.parquet(self._pending(table, f"merges/{name}"))
+        watched.write.parquet(self._pending(table, name))
         self.note(
             table,
             merges=[*state.merges, name] if written.get["entries"] else state.merges,
@@ -233,24 +238,35 @@ class Warehouse:
             outgoing = lookup(self.read_files(table), removed, table.key, "left_semi")
             moved = outgoing.select(*table.columns).union(added.drop("_merge"))
             chosen.update(self.partitions_of(table, moved))
-        files = dict.fromkeys(sorted(chosen), 1)
+        files, stage = dict.fromkeys(sorted(chosen), 1), _new_name()
         if chosen:
             current = self.read(table, chosen)
             sizes = current.groupBy(table.partitioning.value().cast("string")).count().collect()
             files |= {name: math.ceil(size / rows_per_file) for name, size in sizes}
             writer = _writer(table, _dealt_into_files(table, edit(current), files), "static")
-            writer.mode("overwrite").parquet(self._pending(table, "staged"))
+            writer.parquet(self._pending(table, stage))
         if chosen or state.merges:
-            self.note(table, staged=files, merges=[], key_bytes=0)
+            self.note(table, staged=files, stage=stage, merges=[], key_bytes=0)
             self._finish_rewrite(table)
-        if any(self._files.exists(self._pending(table, name)) for name in ("merges", "staged")):
-            table.empty(self.spark).write.mode("overwrite").parquet(self._pending(table))
+        for name in _written_in_this_run.intersection(self._superseded_names(table)):
+            self._files.remove(self._pending(table, name))
+            _written_in_this_run.remove(name)
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that earlier runs left, and that no reader of the table needs any more."""
+        return [self._pending(table, name) for name in self._superseded_names(table)]
+
+    def _superseded_names(self, table: Table) -> list[str]:
+        state, folder = self.completion(table), self._pending(table)
+        names = self._files.names_in(folder) if self._files.exists(folder) else []
+        return sorted(set(names) - {*state.merges, state.stage})
 
     def _finish_rewrite(self, table: Table) -> None:
-        if files := self.completion(table).staged:
-            staged = self._scan(table, self._pending(table, "staged")).select(*table.columns)
+        state = self.completion(table)
+        if files := state.staged:
+            staged = self._scan(table, self._pending(table, state.stage)).select(*table.columns)
             self._overwrite_partitions(table, _dealt_into_files(table, staged, files), files)
-            self.note(table, staged={})
+            self.note(table, staged={}, stage=None)
 
     def _scan(
         self, table: Table, path: str, partitions: Collection[str] | None = None
@@ -268,7 +284,7 @@ class Warehouse:
     def _merged(self, table: Table, state: Completion) -> tuple[DataFrame, DataFrame]:
         """The rows and the removed keys of pending merges, with the number of each ``_merge``."""
         columns = ddl({**table.columns, "_merge": "int", "_removes": "boolean"})
-        folders = [self._pending(table, f"merges/{name}") for name in state.merges]
+        folders = [self._pending(table, name) for name in state.merges]
         entries = self.spark.read.schema(columns).parquet(*folders)
         removed = entries.where("_removes").select(*table.key, "_merge")
         if state.key_bytes <= broadcast_limit(self.spark):
@@ -325,6 +341,12 @@ class Warehouse:
         self._files.create_text(path, json.dumps(asdict(completion)))
 
 
+def _new_name() -> str:
+    name = uuid.uuid4().hex
+    _written_in_this_run.add(name)
+    return name
+
+
 def _lay_out(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
     """Check the columns and bring each partition's rows together, to get few, large files."""
     table.check(rows)

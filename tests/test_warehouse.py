@@ -116,11 +116,23 @@ def test_a_merge_rewrites_no_file_and_compaction_only_its_partitions(spark, ware
     warehouse.compact(MONTHLY)
     compacted = data_files(warehouse.path(MONTHLY))
     assert {Path(name).parent.name for name in before - compacted} == {"month=2021-02"}
-    assert not [name for name in compacted if "merges" in name or "staged" in name]
+    assert not [name for name in compacted if "_pending" in name]
     warehouse.compact(MONTHLY)
     assert data_files(warehouse.path(MONTHLY)) == compacted
 
 
+def test_what_an_earlier_run_wrote_is_listed_and_not_deleted(spark, warehouse, monkeypatch):
+    warehouse.replace(MONTHLY, frame(spark, COLUMNS, ROWS))
+    warehouse.merge(MONTHLY, None, frame(spark, COLUMNS, ROWS))
+    assert not warehouse.superseded(MONTHLY)
+    monkeypatch.setattr("reviewmart.sources.warehouse._written_in_this_run", set())
+    warehouse.compact(MONTHLY)
+    (folder,) = warehouse.superseded(MONTHLY)
+    rows = warehouse.read(MONTHLY)
+    assert data_files(folder) and not [name for name in rows.inputFiles() if "_pending" in name]
+    assert_rows(rows, ROWS * 2)
+
+
 def test_compaction_joins_small_files_up_to_the_target_size(spark, warehouse):
     rows = [(str(number), "2021-01", number) for number in range(200)]
     warehouse.replace(MONTHLY, frame(spark, COLUMNS, rows).repartition(8), clustered=True)
