@@ -26,6 +26,8 @@ from reviewmart.sources.files import Files
 
 CAPACITY = 2048
 
+# Less than usual, since a worker also holds the tokenizer and the words that it remembers.
+_BLOCK_BYTES = 2**21
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
 
@@ -53,7 +55,8 @@ def cut_into_pieces(
     uri = tokenizer_file if "://" in tokenizer_file else f"file://{os.path.abspath(tokenizer_file)}"
     tokenizer = spark.sparkContext.broadcast(Files(spark, uri).read_text(uri))
     rows = one_row_per_id(docs.select(doc_id(), text()))
-    return map_blocks(rows, partial(_cut_block, tokenizer, capacity, end_id), _PIECES)
+    cut = partial(_cut_block, tokenizer, capacity, end_id)
+    return map_blocks(rows, cut, _PIECES, block_bytes=_BLOCK_BYTES)
 
 
 def pack_pieces(

@@ -13,13 +13,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reviewmart.llm.arrays import byte_strings, offsets_of, ranges
 from reviewmart.llm.words import joined_bytes
 
-_REMEMBERED_BYTES = 128 * 2**20
+_REMEMBERED_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 130
-_CHUNKS_PER_CALL = 2**14
+_CHUNKS_PER_CALL = 2**11
+_CHUNKS_PER_TEXT = 2**7
 
 # Bytes that surely end, or start, a character that is no white space. Of the first bytes of longer
 # UTF-8 characters, C2 and E1 to E3 also lead to spaces.
@@ -42,13 +44,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_words = _splits_at_words(json.loads(definition))
+        self._token_bytes = _bytes_per_token(json.loads(definition))
         self._known: dict[str, bytes] = {}
         self._room = _REMEMBERED_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of each."""
-        chunks, bounds = _chunks(texts) if self._splits_at_words else (texts, range(len(texts) + 1))
+        if self._token_bytes is None:
+            return self._encode_whole(texts.to_pylist())
+        chunks, bounds = _chunks(texts)
         encoded = chunks.dictionary_encode()
         packed = self._packed_ids(encoded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
@@ -63,26 +67,50 @@ class Encoder:
         for done in range(0, len(new), _CHUNKS_PER_CALL):
             numbers = new[done : done + _CHUNKS_PER_CALL]
             batch = [chunks[number] for number in numbers]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids, at = np.fromiter(chain.from_iterable(lists), "<u4").tobytes(), 0
-            for number, chunk, own in zip(numbers, batch, lists):
-                packed[number], at = ids[at : at + 4 * len(own)], at + 4 * len(own)
+            for number, chunk, ids in zip(numbers, batch, self._encode_chunks(batch)):
+                packed[number] = ids
                 if self._room > 0:
-                    self._known[chunk] = packed[number]
-                    self._room -= _BYTES_PER_ENTRY + len(chunk) + 4 * len(own)
+                    self._known[chunk] = ids
+                    self._room -= _BYTES_PER_ENTRY + len(chunk) + len(ids)
         return packed
 
-
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """A call costs more than a word, so chunks are strung together where they cannot merge."""
+        texts = [[chunks[0]]]
+        for before, chunk in zip(chunks, chunks[1:]):
+            if before[-1].isspace() or chunk[0] not in " \n" or len(texts[-1]) == _CHUNKS_PER_TEXT:
+                texts.append([])
+            texts[-1].append(chunk)
+        ids, _ = self._encode_whole(["".join(parts) for parts in texts])
+        chunk_bounds = offsets_of([len(chunk.encode()) for chunk in chunks])
+        cuts = (4 * np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_bounds)).tolist()
+        packed = ids.tobytes()
+        return [packed[begin:end] for begin, end in zip(cuts, cuts[1:])]
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        counts = np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), "<u4"), counts
+
+
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer is a plain byte-level BPE."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if not (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(_stays_within_a_chunk(token) for token in definition["added_tokens"])
-    )
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(map(_stays_within_a_chunk, definition["added_tokens"]))
+    ):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {added["id"]: len(added["content"].encode()) for added in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _stays_within_a_chunk(added: dict) -> bool:
