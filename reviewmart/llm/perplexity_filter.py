@@ -32,6 +32,7 @@ _DECIMALS = 3
 # Where in its key an n-gram finds the numbers of its bits in a Bloom filter of one 64-bit word.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
+_BLOCK_BYTES = 2**20
 _GRAMS = "key bigint, history bigint, shorter bigint, occurrences bigint"
 _TERMS = "doc_id bigint, key bigint, n_tokens bigint, settled double"
 
@@ -120,7 +121,7 @@ def score_with_weights(
     The score is 0 for a text whose model is not among the weights.
     """
     screen = _screen(weights, screen_bits)
-    terms = map_blocks(texts, partial(_open_terms, screen, order), _TERMS)
+    terms = map_blocks(texts, partial(_open_terms, screen, order), _TERMS, block_bytes=_BLOCK_BYTES)
     joined = lookup(terms, weights.select("key", "weight"), "key", "left")
     term = F.when(F.col("n_tokens") > 0, F.col("settled")).otherwise(F.col("weight"))
     return joined.groupBy("doc_id").agg(

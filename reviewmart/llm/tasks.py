@@ -41,6 +41,8 @@ def map_blocks(
             sizes = pc.binary_length(batch[by]).to_numpy()
             for first, last in slices(sizes, block_bytes):
                 yield from as_batches(batch[first:last])
+        # The worker outlives the task, and would otherwise keep its freed buffers.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 
