@@ -12,6 +12,9 @@ Within a block, a signature tree finds the links. A block too large for one task
 Each part is first joined with itself and with the block's most typical document, which connects a
 crowd of near copies at linear cost. Then parts are joined in pairs, leaving out only pairs that
 lie wholly in one component by then, and pairs whose sizes rule out a link.
+
+Links are counted in the same blocks and trees. There all parts meet, a link counts in the first
+block that its documents share, and a tile returns one sum per document, never the pairs.
 """
 
 from collections.abc import Iterator
@@ -28,8 +31,8 @@ from pyspark.sql import functions as F
 from reviewmart.llm import arrays
 from reviewmart.llm.corpus import Corpus
 from reviewmart.llm.exchange import PARCELS, Exchange, Records, shard_count, summed_by_address
-from reviewmart.llm.signature_tree import connect_similar
-from reviewmart.llm.tasks import Columns, Steps, map_blocks, map_groups
+from reviewmart.llm.signature_tree import Overlaps, connect_similar, similar_pairs
+from reviewmart.llm.tasks import Columns, Steps, Work, map_blocks, map_groups
 from reviewmart.llm.words import Texts, Words
 from reviewmart.operators.graph import connected_components, undirected
 from reviewmart.operators.joins import lookup
@@ -39,10 +42,15 @@ _WEIGHT_OF_A_DOCUMENT = 256
 
 _SETS = "doc_id bigint, size bigint, n_private bigint, digest binary, shingles array<bigint>"
 _LINKS = "src bigint, dst bigint"
+_LINK_COUNTS = "first_id bigint, n_links bigint"
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 75, part_weight: int = 2**18
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    part_weight: int = 2**18,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose Jaccard similarity is ``percent`` or more, and name the components.
 
@@ -55,6 +63,9 @@ def group_near_duplicates(
 
     Args:
         part_weight: About the most shingles in one part of a block. It changes no result.
+        count_links: Add ``n_links``, the exact number of other documents similar to each one.
+            Equal sets cost nothing more, but near copies must then all be compared with each
+            other, which their component alone does not need.
 
     Returns:
         One row per document: doc_id, n_shingles and ``component_id``, the least doc_id that a
@@ -71,11 +82,15 @@ def group_near_duplicates(
         originals = classes.where("doc_id = first_id")
         distinct = steps.save(candidates.drop("digest").join(originals, "doc_id", "semi")).rows
 
-        components = _TreeJoin(steps, distinct, percent, part_weight).components()
-        labelled = lookup(classes, components.toDF("first_id", "component_id"), "first_id", "left")
-        result = sets.join(labelled, "doc_id", "left").selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(component_id, first_id, doc_id) component_id"
-        )
+        join = _TreeJoin(steps, distinct, percent, part_weight)
+        members, most_parts = join.blocks()
+        components = join.components(members, most_parts).toDF("first_id", "component_id")
+        labelled = lookup(classes, components, "first_id", "left")
+        columns = ["size AS n_shingles", "coalesce(component_id, first_id, doc_id) AS component_id"]
+        if count_links:
+            labelled = lookup(labelled, join.link_counts(members, classes), "first_id")
+            columns.append("coalesce(n_links, 0) AS n_links")
+        result = sets.join(labelled, "doc_id", "left").selectExpr("doc_id", *columns)
         return Steps(spark, "near-duplicates").save(result).rows
 
 
@@ -153,8 +168,8 @@ class _TreeJoin:
     percent: int
     part_weight: int
 
-    def components(self) -> DataFrame:
-        """The rows (doc_id, component_id) of all sets that have a link."""
+    def blocks(self) -> tuple[DataFrame, int]:
+        """The members of all blocks that may hold a link, and the most parts that one needs."""
         members = self.steps.save(self._block_members()).rows
         smallest = members.groupBy("block").agg(F.min("size").alias("smallest"))
         members = lookup(members, smallest, "block").where("largest_partner >= smallest")
@@ -164,20 +179,42 @@ class _TreeJoin:
             F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"),
         )
         blocks = self.steps.save(summaries.where("n_members > 1"), most_parts=F.max("parts"))
-        members = lookup(members, blocks.rows, "block")
+        return lookup(members, blocks.rows, "block"), blocks.metrics["most_parts"] or 0
 
+    def components(self, members: DataFrame, most_parts: int) -> DataFrame:
+        """The rows (doc_id, component_id) of all sets that have a link."""
         own_part = F.array(F.pmod(F.xxhash64("doc_id"), "parts"))
         all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
         parts = F.when(F.col("doc_id") == F.col("pivot"), all_parts).otherwise(own_part)
         alone = members.withColumn("tile", F.explode(parts))
         links = self._links(alone.withColumn("component_id", F.col("doc_id")))
         components = self._connected(links)
-        if (blocks.metrics["most_parts"] or 0) > 1:
+        if most_parts > 1:
             further = self._links(self._paired_parts(members.where("parts > 1"), components))
             if not further.isEmpty():
                 components = self._connected(further.union(components))
         return components
 
+    def link_counts(self, members: DataFrame, classes: DataFrame) -> DataFrame:
+        """For each class of equal sets, its ``first_id`` and the ``n_links`` of any member."""
+        copies = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.expr("count(*) copies"))
+        memberships = members.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
+        dealt = lookup(members, memberships.join(copies, "doc_id"), "doc_id").withColumns(
+            {
+                "part": F.pmod(F.xxhash64("doc_id"), "parts"),
+                "earlier_blocks": F.expr("filter(blocks, other -> other < block)"),
+            }
+        )
+        tiles = F.expr("transform(sequence(0L, parts - 1), it -> sort_array(array(part, it)))")
+        with_other_sets = self._map_tiles(
+            dealt.withColumn("tile", F.explode(tiles)),
+            ["part", "copies", "earlier_blocks"],
+            _count_tile,
+            _LINK_COUNTS,
+        )
+        links = with_other_sets.union(copies.selectExpr("doc_id", "copies - 1"))
+        return links.groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
+
     def _block_members(self) -> DataFrame:
         """One row for each set and each block of its rarest shingles.
 
@@ -237,12 +274,18 @@ class _TreeJoin:
 
     def _links(self, members: DataFrame) -> DataFrame:
         """Join the members of each (block, tile) with each other."""
-        needed = members.select("block", "tile", "doc_id", "component_id", "weight")
+        return self._map_tiles(members, ["component_id"], _join_tile, _LINKS)
+
+    def _map_tiles(
+        self, members: DataFrame, columns: list[str], on_tile: Work, schema: str
+    ) -> DataFrame:
+        """Call ``on_tile`` with the threshold and each tile's shingles and ``columns``."""
+        needed = members.select("block", "tile", "doc_id", *columns, "weight")
         tiles = self.steps.save(needed, weight=F.sum("weight"))
         tasks = shard_count(members.sparkSession, 8 * (tiles.metrics["weight"] or 0))
         filled = lookup(tiles.rows, self.sets.select("doc_id", "shingles"), "doc_id")
-        work = partial(_join_tile, self.percent)
-        return self.steps.save(map_groups(filled, ["block", "tile"], work, _LINKS, tasks)).rows
+        work = partial(on_tile, self.percent)
+        return self.steps.save(map_groups(filled, ["block", "tile"], work, schema, tasks)).rows
 
     def _connected(self, links: DataFrame) -> DataFrame:
         nodes = self.steps.save(connected_components(self.steps.save(undirected(links)).rows)).rows
@@ -253,9 +296,25 @@ class _TreeJoin:
 
 def _join_tile(percent: int, tile: pa.Table) -> Iterator[Columns]:
     """Link each component that the tile shows to be part of a larger one to the least of them."""
-    sets = tile["shingles"].combine_chunks()
     before = tile["component_id"].to_numpy()
-    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-    after = connect_similar(sets.flatten().to_numpy(), sizes, before, percent)
+    after = connect_similar(*_flattened(tile["shingles"]), before, percent)
     merged, first = np.unique(before[before != after], return_index=True)
     yield {"src": merged, "dst": after[before != after][first]}
+
+
+def _count_tile(percent: int, tile: pa.Table) -> Iterator[Columns]:
+    """Count the links within a part that meets itself, or else those between the two parts."""
+    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
+    one_part, other_part = tile["tile"][0].as_py()
+    sides = ids if one_part == other_part else tile["part"].to_numpy()
+    met_before, n_links = Overlaps(*_flattened(tile["earlier_blocks"])), np.zeros_like(ids)
+    for pairs in similar_pairs(*_flattened(tile["shingles"]), sides, percent):
+        new = pairs[:, met_before.of(pairs) == 0]
+        np.add.at(n_links, new.ravel(), copies[new[::-1]].ravel())
+    yield {"first_id": ids[n_links > 0], "n_links": n_links[n_links > 0]}
+
+
+def _flattened(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of a column, one after the other, and their sizes."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)

@@ -5,12 +5,13 @@ range of their sizes. Two nodes bound the overlap of any two sets below them, an
 if that bound can reach the threshold.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-from reviewmart.llm.arrays import offsets_of
+from reviewmart.llm.arrays import offsets_of, ranges, run_starts
 
 _PAIRS_PER_STEP = 2048
 _BITMAP_WORDS_PER_STEP = 2**21
@@ -57,6 +58,28 @@ def _is_similar(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np
     return 100 * overlap >= percent * (both_sizes - overlap)
 
 
+class Overlaps:
+    """Counts the common tokens of many pairs of sets, exactly. Sets may be empty."""
+
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray) -> None:
+        distinct, self._numbers = np.unique(tokens, return_inverse=True)
+        self._sizes, self._bounds = sizes, offsets_of(sizes)
+        self._marked = np.zeros(len(distinct), bool)
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """Each left set is marked once, and the tokens of all its partners are looked up."""
+        order, overlaps = pairs[0].argsort(), np.zeros(pairs.shape[1], np.int64)
+        for places in np.split(order, run_starts(pairs[0, order]))[1:]:
+            left, partners = pairs[0, places[0]], pairs[1, places]
+            own = self._numbers[self._bounds[left] : self._bounds[left + 1]]
+            theirs = self._numbers[ranges(self._bounds[partners], self._sizes[partners])]
+            self._marked[own] = True
+            common = np.flatnonzero(self._marked[theirs])
+            self._marked[own] = False
+            overlaps[places] = np.diff(np.searchsorted(common, offsets_of(self._sizes[partners])))
+        return overlaps
+
+
 def connect_similar(
     tokens: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int
 ) -> np.ndarray:
@@ -70,20 +93,44 @@ def connect_similar(
     little more than a comparison per member.
     """
     bounds = offsets_of(sizes)
-    # Sets with the same least token tend to be alike, which keeps the OR of neighbours sparse.
-    leaves = np.lexsort([sizes, np.minimum.reduceat(tokens, bounds[:-1])])
-    leaf_of_set = leaves.argsort()
-    levels = [_leaves(tokens, leaf_of_set.repeat(sizes), sizes[leaves])]
-    while len(levels[-1]) > 1:
-        levels.append(levels[-1].parents())
 
     def verified(one: int, other: int) -> bool:
         first, second = (tokens[bounds[i] : bounds[i + 1]] for i in (one, other))
         overlap = len(np.intersect1d(first, second, assume_unique=True))
         return _is_similar(overlap, len(first) + len(second), percent)
 
-    names, group = np.unique(groups[leaves], return_inverse=True)
-    node_groups = _node_groups(group)
+    names, group = np.unique(groups, return_inverse=True)
+    for pairs in _candidates(tokens, sizes, group, percent):
+        for one, other in pairs.T.tolist():
+            if group[one] != group[other] and verified(one, other):
+                lesser, greater = sorted([group[one], group[other]])
+                group[group == greater] = lesser
+    return names[group]
+
+
+def similar_pairs(
+    tokens: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int
+) -> Iterator[np.ndarray]:
+    """Yield each pair of similar sets from different groups once, in batches of bounded size."""
+    overlaps, group = Overlaps(tokens, sizes), np.unique(groups, return_inverse=True)[1]
+    for pairs in _candidates(tokens, sizes, group, percent):
+        yield pairs[:, _is_similar(overlaps.of(pairs), sizes[pairs].sum(0), percent)]
+
+
+def _candidates(
+    tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, percent: int
+) -> Iterator[np.ndarray]:
+    """Build the tree, and yield the pairs of sets from different groups that it cannot rule out.
+
+    Between two batches the caller may merge groups in place, which prunes the rest of the walk.
+    """
+    # Sets with the same least token tend to be alike, which keeps the OR of neighbours sparse.
+    leaves = np.lexsort([sizes, np.minimum.reduceat(tokens, offsets_of(sizes)[:-1])])
+    levels = [_leaves(tokens, leaves.argsort().repeat(sizes), sizes[leaves])]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].parents())
+
+    node_groups = _node_groups(group[leaves])
     step = max(1, min(_PAIRS_PER_STEP, _BITMAP_WORDS_PER_STEP // levels[0].bitmaps.shape[1]))
     stack = [(len(levels) - 1, np.zeros((2, 1), np.int64))]
     while stack:
@@ -95,14 +142,9 @@ def connect_similar(
             below = _child_pairs(pairs, len(levels[height - 1]))
             steps = np.split(below, range(step, below.shape[1], step), axis=1)
             stack += [(height - 1, pairs) for pairs in steps if pairs.size]
-            continue
-        for left, right in pairs.T.tolist():
-            if group[left] != group[right] and verified(leaves[left], leaves[right]):
-                lesser, greater = sorted([group[left], group[right]])
-                group[group == greater] = lesser
-        if pairs.size:
-            node_groups = _node_groups(group)
-    return names[group[leaf_of_set]]
+        elif pairs.size:
+            yield leaves[pairs]
+            node_groups = _node_groups(group[leaves])
 
 
 def _leaves(tokens: np.ndarray, leaf: np.ndarray, sizes: np.ndarray) -> _Level:

@@ -1,6 +1,7 @@
 """Groups of near duplicates, against comparing all pairs."""
 
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -8,17 +9,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reviewmart.llm.jaccard_join import _TreeJoin, group_near_duplicates
-from reviewmart.llm.signature_tree import connect_similar
+from reviewmart.llm.signature_tree import connect_similar, similar_pairs
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, words_of
 
 
-def components(sets, percent):
-    least = {name: name for name in sets}
+def linked_pairs(sets, percent):
     for (one, first), (other, second) in combinations(sets.items(), 2):
         if first and 100 * len(first & second) >= percent * len(first | second):
-            lesser, greater = sorted([least[one], least[other]])
-            least = {name: lesser if it == greater else it for name, it in least.items()}
+            yield one, other
+
+
+def components(sets, percent):
+    least = {name: name for name in sets}
+    for one, other in linked_pairs(sets, percent):
+        lesser, greater = sorted([least[one], least[other]])
+        least = {name: lesser if it == greater else it for name, it in least.items()}
     return least
 
 
@@ -59,6 +65,21 @@ def test_components_match_brute_force(spark, width, percent, part_weight):
     assert_rows(group_near_duplicates(docs, width, percent, part_weight), expected)
 
 
+@pytest.mark.parametrize(("width", "percent", "part_weight"), [(5, 75, 6000), (2, 50, 2**20)])
+def test_each_link_is_counted_once_for_both_its_documents(spark, width, percent, part_weight):
+    sets = {doc_id: shingles(text, width) for doc_id, text in CORPUS.items()}
+    n_links, least = Counter(chain(*linked_pairs(sets, percent))), components(sets, percent)
+    expected = [(name, len(sets[name]), least[name], n_links[name]) for name in sets]
+    docs = documents(spark, CORPUS)
+    counted = group_near_duplicates(docs, width, percent, part_weight, count_links=True)
+    assert_rows(counted, expected)
+
+
+def test_no_documents_have_no_link_counts(spark):
+    counted = group_near_duplicates(documents(spark, {}), count_links=True)
+    assert counted.columns[-1] == "n_links" and counted.isEmpty()
+
+
 def test_a_crowd_that_shares_too_little_is_never_paired(spark, monkeypatch):
     # Each text is four fifths boilerplate, so any two of them have a similarity of two thirds.
     boilerplate = prose(6, 104)
@@ -80,10 +101,18 @@ def test_a_similarity_exactly_at_the_threshold_links(spread_out):
     assert_rows(groups, [(1, 4, 1), (2, 3, 1), (3, 3, 3), (4, 2, 4)])
 
 
-def connected_by_tree(sets, percent):
+def ungrouped(sets):
     tokens = np.array([token for members in sets for token in members])
-    sizes = np.array([len(members) for members in sets])
-    return dict(enumerate(connect_similar(tokens, sizes, np.arange(len(sets)), percent)))
+    return tokens, np.array([len(members) for members in sets]), np.arange(len(sets))
+
+
+def connected_by_tree(sets, percent):
+    return dict(enumerate(connect_similar(*ungrouped(sets), percent)))
+
+
+def paired_by_tree(sets, percent):
+    batches = similar_pairs(*ungrouped(sets), percent)
+    return sorted(tuple(sorted(pair)) for pairs in batches for pair in pairs.T.tolist())
 
 
 @settings(deadline=None)
@@ -92,6 +121,7 @@ def connected_by_tree(sets, percent):
 )
 def test_the_tree_prunes_no_link(sets, percent):
     assert connected_by_tree(sets, percent) == components(dict(enumerate(sets)), percent)
+    assert paired_by_tree(sets, percent) == list(linked_pairs(dict(enumerate(sets)), percent))
 
 
 def test_tokens_that_share_a_bit_lose_no_link():
@@ -99,3 +129,4 @@ def test_tokens_that_share_a_bit_lose_no_link():
     originals = [draw.choice(10**6, 8, replace=False).tolist() for _ in range(200)]
     sets = [set(members[: draw.integers(5, 9)]) for members in originals for _ in range(2)]
     assert connected_by_tree(sets, 75) == components(dict(enumerate(sets)), 75)
+    assert paired_by_tree(sets, 75) == list(linked_pairs(dict(enumerate(sets)), 75))
