@@ -1,12 +1,12 @@
 """Find passages of benchmark items in documents, also where they were slightly changed.
 
-Items are cut into overlapping *probes*. By the q-gram lemma, a stretch of text within k edits of a
-probe of m characters shares at least m - q + 1 - k * q of its q-grams with it, and those lie on at
-most k + 1 neighbouring diagonals. The filter counts shared q-grams in overlapping bands of
-diagonals and keeps the bands that reach this bound, so it loses no match (Rasmussen, Stoye and
-Myers, 2006). An alignment within each kept band then decides.
+A *probe* is a window of an item, and one starts at every character. By the q-gram lemma, a stretch
+of text within k edits of a probe of m characters shares at least m - q + 1 - k * q of its q-grams
+with it, and those lie on at most k + 1 neighbouring diagonals. The filter slides the window along
+overlapping bands of diagonals and keeps the probes that reach this bound, so it loses no match
+(Rasmussen, Stoye and Myers, 2006). An alignment within the band then decides.
 
-The probes are indexed in blocks of bounded size, and each block is broadcast in turn. The texts of
+The items are indexed in blocks of bounded size, and each block is broadcast in turn. The texts of
 the documents are never shuffled.
 """
 
@@ -29,10 +29,11 @@ from reviewmart.llm.tasks import Columns, Steps, map_blocks
 _CHARS_PER_SCAN = 2**17
 _HITS_PER_SCAN = 2**21
 _BANDS_PER_ALIGNMENT = 2**12
+_STARTS_PER_SECTION = 2**10
 _SLOTS_PER_GRAM = 16
 _SPACE = ord(" ")
 
-_PROBES = "item_id bigint, probe string"
+_SECTIONS = "item_id bigint, section string"
 _MATCHES = "doc_id bigint, item_id bigint, probe string, edits int"
 
 
@@ -42,23 +43,27 @@ class Sensitivity:
 
     Attributes:
         probe_chars: The length of a probe. A shorter item is a single probe.
-        stride: The distance between probes. Any ``probe_chars + stride - 1`` characters of an item
-            hold a whole one.
         min_chars: Shorter items are too common a thing to say, and are not searched for.
         edit_percent: The edits allowed per hundred characters of a probe.
         gram_chars: The q of the filter. A short probe is allowed only as many edits as leave it q
             whole q-grams, since fewer than that are shared by chance.
+        short_probe_chars: Probes of this length, about 13 words, are searched for too if it is the
+            lesser one. They find briefer quotes, while the long ones allow more edits in one place.
     """
 
     probe_chars: int = 100
-    stride: int = 40
     min_chars: int = 30
     edit_percent: int = 10
     gram_chars: int = 8
+    short_probe_chars: int = 80
 
     def __post_init__(self) -> None:
-        if self.stride < 1 or not 0 < 2 * self.gram_chars <= self.min_chars <= self.probe_chars:
-            raise ValueError("stride must be positive, and a probe at least two q-grams long")
+        if not 0 < 2 * self.gram_chars <= self.min_chars <= min(self.lengths):
+            raise ValueError("min_chars must lie between two q-grams and the length of a probe")
+
+    @property
+    def lengths(self) -> set[int]:
+        return {min(self.short_probe_chars, self.probe_chars), self.probe_chars}
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in a probe of this length."""
@@ -84,19 +89,19 @@ def find_leaks(
 
     Args:
         benchmark: Rows of (item_id, text).
-        index_chars: About the most characters of probes that are collected and broadcast at once.
+        index_chars: About the most characters of items that are collected and broadcast at once.
     """
     spark = docs.sparkSession
     steps = Steps(spark, "leaks")
     items = benchmark.select(F.col("item_id").cast("bigint"), text())
-    cut = map_blocks(items, partial(_cut_probes, sensitivity), _PROBES).distinct()
-    probes = steps.save(cut, chars=F.sum(F.length("probe")))
-    n_blocks = max(1, math.ceil((probes.metrics["chars"] or 0) / index_chars))
-    block_of = F.pmod(F.xxhash64("item_id", "probe"), F.lit(n_blocks))
+    cut = map_blocks(items, partial(_cut_sections, sensitivity), _SECTIONS).distinct()
+    sections = steps.save(cut, chars=F.sum(F.length("section")))
+    n_blocks = max(1, math.ceil((sections.metrics["chars"] or 0) / index_chars))
+    block_of = F.pmod(F.xxhash64("item_id", "section"), F.lit(n_blocks))
     texts, found = docs.select(doc_id(), text()), []
     for number in range(n_blocks):
-        block = probes.rows.where(block_of == number).toArrow()
-        index = spark.sparkContext.broadcast(_ProbeIndex(block, sensitivity))
+        block = sections.rows.where(block_of == number).toArrow()
+        index = spark.sparkContext.broadcast(_ItemIndex(block, sensitivity))
         matches = map_blocks(texts, partial(_search_block, index), _MATCHES)
         best = matches.groupBy("doc_id", "item_id", "probe").agg(F.min("edits").alias("edits"))
         found.append(steps.save(best))
@@ -147,38 +152,47 @@ def _normalized(value: str) -> np.ndarray:
     return points[:-1] if len(points) and points[-1] == _SPACE else points
 
 
-def _cut_probes(sensitivity: Sensitivity, block: pa.RecordBatch) -> Iterator[Columns]:
-    item_ids, probes = [], []
+def _cut_sections(sensitivity: Sensitivity, block: pa.RecordBatch) -> Iterator[Columns]:
+    """Cut long items into sections of bounded size, which overlap so that each probe is in one."""
+    item_ids, sections = [], []
+    overlap = sensitivity.probe_chars - 1
     for item_id, value in zip(block["item_id"].to_pylist(), block["text"].to_pylist()):
         item = _normalized(value).tobytes().decode("utf-32-le")
         if len(item) >= sensitivity.min_chars:
-            last = max(len(item) - sensitivity.probe_chars, 0)
-            for start in [*range(0, last, sensitivity.stride), last]:
+            for start in range(0, max(len(item) - overlap, 1), _STARTS_PER_SECTION):
                 item_ids.append(item_id)
-                probes.append(item[start : start + sensitivity.probe_chars])
-    yield {"item_id": item_ids, "probe": probes}
+                sections.append(item[start : start + _STARTS_PER_SECTION + overlap])
+    yield {"item_id": item_ids, "section": sections}
+
 
+class _ItemIndex:
+    """The q-grams of some sections in a hash table. Grams that share a slot only add to counts.
 
-class _ProbeIndex:
-    """The q-grams of some probes in a hash table. Grams that share a slot only add to counts."""
+    A candidate is a probe in a band: its ``start`` in ``letters``, its ``length``, and the
+    ``place`` in the text at which it would start on the band's first diagonal. A *run* is a
+    candidate and a ``count``, and stands for as many, each one character further along the band.
+    """
 
-    def __init__(self, probes: pa.Table, sensitivity: Sensitivity) -> None:
-        self.probes, self.sensitivity = probes, sensitivity
-        self.letters = np.zeros((len(probes), sensitivity.probe_chars), np.uint32)
-        for letters, probe in zip(self.letters, probes["probe"].to_pylist()):
-            letters[: len(probe)] = _code_points(probe)
-        self.lengths = np.count_nonzero(self.letters, axis=1)
+    def __init__(self, sections: pa.Table, sensitivity: Sensitivity) -> None:
+        self.item_ids, self.sensitivity = sections["item_id"].combine_chunks(), sensitivity
+        texts = sections["section"].to_pylist()
+        self.text, self.sizes = "".join(texts), np.array([len(it) for it in texts], np.int64)
+        self.letters, self.bounds = _code_points(self.text), arrays.offsets_of(self.sizes)
         # Any k + 1 neighbouring diagonals lie within two neighbouring bins, which make a band.
         self.bin_width = max(1, int(sensitivity.budget(sensitivity.probe_chars)))
-        # No band reaches further than this from a q-gram in it.
+        # No candidate reaches further than this from a q-gram in it.
         self.reach = sensitivity.probe_chars + 4 * self.bin_width
-
-        n_grams = self.lengths - sensitivity.gram_chars + 1
-        probe, offset = np.arange(len(probes)).repeat(n_grams), arrays.ranges(0, n_grams)
-        self.slot_bits = min(24, (_SLOTS_PER_GRAM * len(probe) + 1).bit_length())
-        slots = self._slots(self.letters.ravel())[probe * sensitivity.probe_chars + offset]
+        # Longer than any section, so that a band and an offset can share one integer.
+        self.span = _STARTS_PER_SECTION + sensitivity.probe_chars
+        self.lengths = np.stack([np.minimum(self.sizes, chars) for chars in sensitivity.lengths])
+        self.fewest_hits = sensitivity.needed(self.lengths).min(axis=0)
+
+        n_grams = self.sizes - sensitivity.gram_chars + 1
+        section, offset = np.arange(len(texts)).repeat(n_grams), arrays.ranges(0, n_grams)
+        self.slot_bits = min(24, (_SLOTS_PER_GRAM * len(section) + 1).bit_length())
+        slots = self._slots(self.letters)[self.bounds[section] + offset]
         order = slots.argsort()
-        self.gram_probe, self.gram_offset = probe[order], offset[order]
+        self.gram_section, self.gram_offset = section[order], offset[order]
         self.slot_sizes = np.bincount(slots, minlength=2**self.slot_bits).astype(np.int32)
         self.slot_starts = arrays.offsets_of(self.slot_sizes).astype(np.int32)
 
@@ -186,72 +200,122 @@ class _ProbeIndex:
         hashes = arrays.window_hashes(points.astype(np.uint64), self.sensitivity.gram_chars)
         return (hashes >> (64 - self.slot_bits)).view(np.int64)
 
-    def candidate_bands(self, points: np.ndarray, begin: int, end: int) -> Iterator[np.ndarray]:
-        """Yield (probes, first diagonals) of the bands with enough hits, for matches in a range."""
+    def candidate_runs(self, points: np.ndarray, begin: int, end: int) -> Iterator[np.ndarray]:
+        """Yield the runs of probes that have enough hits in a band, for matches in a range."""
         slots = self._slots(points[begin : end + self.reach])
         sizes = self.slot_sizes.take(slots)
         if sizes.sum() > _HITS_PER_SCAN and end - begin > self.reach:
             middle = (begin + end) // 2
-            yield from self.candidate_bands(points, begin, middle)
-            yield from self.candidate_bands(points, middle, end)
+            yield from self.candidate_runs(points, begin, middle)
+            yield from self.candidate_runs(points, middle, end)
             return
         places = np.flatnonzero(sizes)
         sizes = sizes[places]
         grams = arrays.ranges(self.slot_starts[slots[places]], sizes)
-        diagonal = (places + self.reach).repeat(sizes) - self.gram_offset[grams]
-        bins = np.sort(self.gram_probe[grams] << 32 | diagonal // self.bin_width)
-        first = arrays.run_starts(bins)
-        hits, bins = arrays.run_sizes(first, len(bins)), bins[first]
-        hits[:-1] += hits[1:] * (bins[1:] == bins[:-1] + 1)
-        bands = bins[hits >= self.sensitivity.needed(self.lengths)[bins >> 32]]
-        yield np.stack([bands >> 32, (bands & 0xFFFFFFFF) * self.bin_width + begin - self.reach])
+        offset = self.gram_offset[grams]
+        diagonal = (places + self.span).repeat(sizes) - offset
+        n_bins = (len(slots) + self.span) // self.bin_width + 2
+        bins = self.gram_section[grams] * n_bins + diagonal // self.bin_width
+        keys = np.sort(bins * self.span + offset)
+        first = arrays.run_starts(keys // self.span)
+        n_hits, bins = arrays.run_sizes(first, len(keys)), keys[first] // self.span
+        n_hits[:-1] += n_hits[1:] * (bins[1:] == bins[:-1] + 1)
+        kept = np.flatnonzero(n_hits >= self.fewest_hits[bins // n_bins])
+        offset = keys[arrays.ranges(first[kept], n_hits[kept])] % self.span
+        hits = np.unique(bins[kept].repeat(n_hits[kept]) * self.span + offset)
+        for lengths in self.lengths:
+            starts, count = self._slide(hits, hits // (n_bins * self.span), lengths)
+            band, offset = np.divmod(starts, self.span)
+            section, first_bin = np.divmod(band, n_bins)
+            place = first_bin * self.bin_width - self.span + begin + offset
+            yield np.stack([self.bounds[section] + offset, lengths[section], place, count])
+
+    def _slide(
+        self, hits: np.ndarray, section: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and counts of runs. Hits, which are in order, and starts name their band."""
+        length, origin = lengths[section], hits - hits % self.span
+        last = np.arange(len(hits)) + self.sensitivity.needed(length) - 1
+        # The probes that hold a hit and as many of the following ones as they need.
+        lowest = hits.take(last, mode="clip") + self.sensitivity.gram_chars - length
+        lowest = np.maximum(lowest, origin)
+        highest = np.minimum(hits, origin + self.sizes[section] - length)
+        enough = (last < len(hits)) & (lowest <= highest)
+        starts, ends = arrays.merged_spans(lowest[enough], highest[enough] + 1)
+        # Runs are kept so short that their probes have most of their characters in common.
+        most = max(1, min(self.sensitivity.lengths) // 3)
+        n_runs = (ends - starts + most - 1) // most
+        starts = starts.repeat(n_runs) + most * arrays.ranges(0, n_runs)
+        return starts, np.minimum(ends.repeat(n_runs) - starts, most)
+
+    def candidates(self, points: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Unfold the runs, but for those in which the part common to all probes is over budget."""
+        start, length, place, count = runs
+        common = self.least_edits(points, start + count - 1, length - count + 1, place + count - 1)
+        start, length, place, count = runs[:, common <= self.sensitivity.budget(length)]
+        return np.stack(
+            [arrays.ranges(start, count), length.repeat(count), arrays.ranges(place, count)]
+        )
 
     def least_edits(
-        self, points: np.ndarray, probe: np.ndarray, diagonal: np.ndarray
+        self, points: np.ndarray, start: np.ndarray, length: np.ndarray, place: np.ndarray
     ) -> np.ndarray:
-        """Align each whole probe with any stretch of text within its band, all bands at once."""
-        lanes = np.arange(4 * self.bin_width, dtype=np.int32)[:, None]
-        stretch = np.arange(self.reach)[:, None] + diagonal - self.bin_width
-        window = points.take(stretch, mode="clip")
-        lengths, edits = self.lengths[probe], np.zeros(len(probe), np.int32)
-        cost = np.zeros((len(lanes), len(probe)), np.int32)
-        for done, letters in enumerate(self.letters[probe].T):
-            replaced = cost + (window[done : done + len(lanes)] != letters)
-            np.minimum(replaced[:-1], cost[1:] + 1, out=replaced[:-1])
-            cost = np.minimum.accumulate(replaced - lanes) + lanes
-            whole = lengths == done + 1
-            edits[whole] = cost[:, whole].min(axis=0)
+        """Align each candidate with any stretch of text in its band. Exact within the budget."""
+        n_lanes, steps = 4 * self.bin_width, np.arange(self.reach)[:, None]
+        window = points.take(steps + (place - self.bin_width), mode="clip")
+        edits = np.zeros(len(start), np.int32)
+        cost = np.zeros((n_lanes, len(start)), np.min_scalar_type(self.reach))
+        for done in range(length.max()):
+            letters = self.letters.take(start + done, mode="clip")
+            dropped = cost[1:] + 1
+            cost += (window[done : done + n_lanes] != letters).view(np.uint8)
+            np.minimum(cost[:-1], dropped, out=cost[:-1])
+            for added in (2**power for power in range(self.bin_width.bit_length())):
+                np.minimum(cost[added:], cost[:-added] + added, out=cost[added:])
+            whole = length == done + 1
+            edits[whole] = cost.min(axis=0)[whole]
         return edits
 
 
 def _search_block(shared: Broadcast, block: pa.RecordBatch) -> Iterator[Columns]:
-    index: _ProbeIndex = shared.value
+    index: _ItemIndex = shared.value
     points, bounds = _spaced_out(block["text"].to_pylist(), 2 * index.reach)
     scans = (
-        bands
+        runs
         for begin in range(0, len(points), _CHARS_PER_SCAN)
-        for bands in index.candidate_bands(points, begin, begin + _CHARS_PER_SCAN)
+        for runs in index.candidate_runs(points, begin, begin + _CHARS_PER_SCAN)
     )
-    for probe, diagonal in _in_batches(scans):
-        edits = index.least_edits(points, probe, diagonal)
-        close = edits <= index.sensitivity.budget(index.lengths[probe])
-        row = np.searchsorted(bounds, diagonal[close] + index.reach, side="right") - 1
-        found = index.probes.take(probe[close]).to_pydict()
-        yield {"doc_id": block["doc_id"].take(row), "edits": edits[close], **found}
+    candidates = (index.candidates(points, runs) for runs in _in_batches(scans))
+    for start, length, place in _in_batches(candidates):
+        edits = index.least_edits(points, start, length, place)
+        row = np.searchsorted(bounds, place + index.reach, side="right") - 1
+        close = np.stack([row, start, length, edits])[:, edits <= index.sensitivity.budget(length)]
+        # Bands overlap, so most probes are found more than once.
+        close = close[:, np.lexsort(close[::-1])]
+        row, start, length, edits = close[:, arrays.run_starts(*close[:3])]
+        yield {
+            "doc_id": block["doc_id"].take(row),
+            "item_id": index.item_ids.take(np.searchsorted(index.bounds, start, side="right") - 1),
+            "probe": [index.text[at : at + n] for at, n in zip(start.tolist(), length.tolist())],
+            "edits": edits.astype(np.int32),
+        }
 
 
 def _spaced_out(values: list[str], gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Normalized texts in one array, so far apart that no band touches two, and their starts."""
+    """Normalized texts in one array, amid gaps that no candidate spans, and their starts."""
     nothing = np.zeros(gap, np.uint32)
     texts = [np.append(_normalized(value), nothing) for value in values]
-    return np.concatenate(texts), arrays.offsets_of(np.array([len(points) for points in texts]))
+    starts = gap + arrays.offsets_of(np.array([len(points) for points in texts]))
+    return np.concatenate([nothing, *texts]), starts
 
 
 def _in_batches(scans: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting = np.zeros((2, 0), np.int64)
+    """The same columns in batches of bounded size, none of them empty."""
+    waiting = np.zeros((0, 0), np.int64)
     for bands in scans:
-        waiting = np.append(waiting, bands, axis=1)
+        waiting = np.append(waiting, bands, axis=1) if waiting.size else bands
         while waiting.shape[1] > _BANDS_PER_ALIGNMENT:
             batch, waiting = np.split(waiting, [_BANDS_PER_ALIGNMENT], axis=1)
             yield batch
-    yield waiting
+    if waiting.size:
+        yield waiting

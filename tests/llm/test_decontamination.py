@@ -22,14 +22,30 @@ def normalized(text):
     return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def least_edits(probe, text):
-    letters, places = np.array([ord(letter) for letter in text], int), np.arange(len(text) + 1)
-    cost = np.zeros(len(text) + 1, int)
-    for letter in probe:
+def least_edits(probes, text):
+    """Align each of some equally long probes with any stretch of the text, without a band."""
+    letters = np.array([ord(letter) for letter in text], np.int32)
+    places = np.arange(len(text) + 1, dtype=np.int32)
+    cost = np.zeros((len(probes), len(text) + 1), np.int32)
+    for column in np.array([[ord(letter) for letter in probe] for probe in probes], np.int32).T:
         following = cost + 1
-        following[1:] = np.minimum(following[1:], cost[:-1] + (letters != ord(letter)))
-        cost = np.minimum.accumulate(following - places) + places
-    return int(cost.min())
+        following[:, 1:] = np.minimum(following[:, 1:], cost[:, :-1] + (letters != column[:, None]))
+        cost = np.minimum.accumulate(following - places, axis=1) + places
+    return cost.min(axis=1).tolist()
+
+
+def all_leaks(items, texts, sensitivity):
+    expected = set()
+    for item_id, item in ((key, normalized(value)) for key, value in items.items()):
+        if len(item) < sensitivity.min_chars:
+            continue
+        for length in {min(chars, len(item)) for chars in sensitivity.lengths}:
+            probes = list({item[at : at + length] for at in range(len(item) - length + 1)})
+            for doc_id, text in texts.items():
+                for probe, edits in zip(probes, least_edits(probes, normalized(text))):
+                    if edits <= sensitivity.budget(length):
+                        expected.add((doc_id, item_id, probe, edits))
+    return expected
 
 
 def garbled(text, seed, n_edits):
@@ -43,7 +59,7 @@ def garbled(text, seed, n_edits):
 
 
 @pytest.mark.parametrize(
-    ("sensitivity", "index_chars"), [(Sensitivity(), 2**21), (Sensitivity(60, 25, 20, 15, 4), 400)]
+    ("sensitivity", "index_chars"), [(Sensitivity(), 2**21), (Sensitivity(60, 20, 15, 4), 400)]
 )
 def test_leaks_match_full_alignment(spark, sensitivity, index_chars):
     planted = [
@@ -52,20 +68,39 @@ def test_leaks_match_full_alignment(spark, sensitivity, index_chars):
         for seed in range(100, 220)
     ]
     texts = numbered([*ODD_TEXTS, *planted, ITEMS[2][:50], ITEMS[2][50:], ITEMS[2][7:], ITEMS[4]])
-    expected = set()
-    for item_id, item in ((key, normalized(value)) for key, value in ITEMS.items()):
-        last = max(len(item) - sensitivity.probe_chars, 0)
-        starts = [*range(0, last, sensitivity.stride), last] * (len(item) >= sensitivity.min_chars)
-        for probe in (item[at : at + sensitivity.probe_chars] for at in starts):
-            for doc_id, text in texts.items():
-                edits = least_edits(probe, normalized(text))
-                if edits <= sensitivity.budget(len(probe)):
-                    expected.add((doc_id, item_id, probe, edits))
+    expected = all_leaks(ITEMS, texts, sensitivity)
     assert 30 < len({row[0] for row in expected}) < len(planted)
     found = find_leaks(documents(spark, texts), benchmark(spark), sensitivity, index_chars)
     assert_rows(found, expected)
 
 
+def test_excerpts_at_every_offset_match_full_alignment(spark):
+    # The items and their corrupted excerpts are made up for the test.
+    items = {1: normalized(ITEMS[1]), 2: "zzzz" + normalized(ITEMS[2])}
+    excerpts = [
+        garbled(items[1][at : at + 70 + at % 50], at, at % 13) for at in range(len(items[1]) - 69)
+    ]
+    # The first text of a block lacks letters that equal its own first one.
+    texts = numbered([items[2][3:], *excerpts])
+    table = frame(spark, "item_id bigint, text string", [*items.items()])
+    assert_rows(find_leaks(documents(spark, texts), table), all_leaks(items, texts, Sensitivity()))
+
+
+@pytest.mark.parametrize(("length", "n_edits"), [(100, 0), (120, 8), (78, 0)])
+def test_an_excerpt_is_found_at_every_offset_of_its_item(spark, length, n_edits):
+    # The item and its corrupted excerpts are made up for the test.
+    item = normalized(prose(7, 260))
+    texts = {
+        at: f"{prose(at + 10, 9)} {garbled(item[at : at + length], at, n_edits)} {prose(8, 9)}"
+        for at in range(len(item) - length + 1)
+    }
+    items = frame(spark, "item_id bigint, text string", [(1, item)])
+    flags = by_id(flag_contaminated(documents(spark, texts), items))
+    missed = {at: text for at, text in texts.items() if flags[at].item_ids != [1]}
+    # A change can cost two edits, which takes some corrupted excerpts over the budget.
+    assert not (all_leaks({1: item}, missed, Sensitivity()) if n_edits else missed)
+
+
 def test_leaks_are_found_anywhere_in_long_and_reformatted_texts(spark):
     filler = normalized(prose(9, 60_000))
     texts = {n: f"{filler[: 2**17 - 20 * n]} {ITEMS[2]} {filler}" for n in range(6)}
