@@ -131,8 +131,8 @@ def packed_pieces(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.75 between five-word shingles."""
-    return group_near_duplicates(read_documents(spark, data_dir))
+    """Each document's group and link count at Jaccard similarity 0.75 of five-word shingles."""
+    return group_near_duplicates(read_documents(spark, data_dir), count_links=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

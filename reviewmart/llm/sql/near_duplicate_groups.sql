@@ -21,10 +21,12 @@ links AS (
     SELECT src, dst
     FROM shared JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
     WHERE 100 * n >= 75 * (a.n_shingles + b.n_shingles - n)),
+link_counts AS (
+    SELECT src AS doc_id, count(*) AS n FROM links WHERE src != dst GROUP BY src),
 reach AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION
     SELECT doc_id, dst FROM reach JOIN links ON src = reached)
-SELECT doc_id, n_shingles, min(reached) AS component_id
-FROM sizes JOIN reach USING (doc_id)
+SELECT doc_id, n_shingles, min(reached) AS component_id, coalesce(n, 0) AS n_links
+FROM sizes JOIN reach USING (doc_id) LEFT JOIN link_counts USING (doc_id)
 GROUP BY ALL

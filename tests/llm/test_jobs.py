@@ -129,6 +129,15 @@ def test_verbatim_benchmark_items_are_flagged_and_little_else(on_sample, sample_
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
 
 
+def test_near_duplicate_groups_report_the_links_of_each_document(spark, tmp_path):
+    # The first two are equal, and reach the fourth only through the third.
+    texts = [*["a b c d e f g"] * 2, "a b c d e f g h", "a b c d e f g h i", "p q r", None]
+    groups = queries.near_duplicate_groups(spark, write_corpus(tmp_path, enumerate(texts)))
+    assert groups.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    linked = [(0, 3, 0, 2), (1, 3, 0, 2), (2, 4, 0, 3), (3, 5, 0, 1)]
+    assert_rows(groups, [*linked, (4, 1, 4, 0), (5, 0, 5, 0)])
+
+
 def test_the_language_model_beats_unigrams_on_held_out_texts(on_sample):
     held_out = [row for row in on_sample(queries.language_model_scores) if row.held_out]
     assert all(zlib.crc32(str(row.doc_id).encode()) % 7 == 2 for row in held_out)
