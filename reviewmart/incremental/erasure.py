@@ -18,13 +18,13 @@ from reviewmart.incremental.upkeep import changing_tables, superseded_folders
 from reviewmart.layers import gold
 from reviewmart.layers.mart import Mart
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.sizing import broadcast_if_small
+from reviewmart.operators.sizing import broadcast_if_small, fits_broadcast
 from reviewmart.plans.build import build_from_landed
 from reviewmart.settings import Settings
 from reviewmart.sources.landed import read_deletes
 from reviewmart.sources.scratch import Scratch
 from reviewmart.sources.table import Table
-from reviewmart.sources.warehouse import Warehouse
+from reviewmart.sources.warehouse import ROWS_PER_FILE, Warehouse
 
 # Quarantined lines could not be parsed, so any cell between quotes or commas may be an id.
 _UNPARSED_COLUMNS = ("malformed_line", "content")
@@ -40,53 +40,71 @@ def erase_users(mart: Mart, user_ids: DataFrame) -> None:
     tables = [*changing_tables(warehouse), *filter(warehouse.has, [schemas.DUPLICATE_USERS])]
     personal = [table for table in tables if {"user_id", *_UNPARSED_COLUMNS} & set(table.columns)]
     with Scratch(mart.spark, "erasure") as scratch:
-        erased = broadcast_if_small(scratch.save(user_ids.toDF("named").dropna().distinct()).rows)
+        erased = scratch.save(user_ids.toDF("named").dropna().distinct()).rows
+        # Only a join that shuffles scatters the rows, so that they must be gathered into files.
+        rows_per_file = ROWS_PER_FILE
+        if fits_broadcast(erased):
+            erased, rows_per_file = F.broadcast(erased), None
 
         def erase_from(table: Table) -> None:
-            found = scratch.save(_rows_naming(warehouse.read(table), erased)).rows
-            partitions = warehouse.partitions_of(table, found)
-            warehouse.rewrite(table, partitions, partial(_cleaned, table, found, erased))
+            mentions = _mentions(table, warehouse.read(table), erased)
+            found = scratch.save(mentions, partitions=F.collect_set("partition"))
+            clean = partial(_cleaned, table, found.rows, erased)
+            warehouse.rewrite(table, found.metrics["partitions"], clean, rows_per_file)
 
-        def still_names_one(table: Table) -> bool:
-            return not _rows_naming(warehouse.read_files(table), erased).isEmpty()
+        def left_in(table: Table) -> DataFrame:
+            return _mentions(table, warehouse.read_files(table), erased).select(F.lit(table.folder))
 
         map_concurrently(mart.spark, erase_from, personal)
         if warehouse.has(schemas.FACT_USER):
             _recount_friends(warehouse)
-        outcomes = map_concurrently(mart.spark, still_names_one, personal)
-    if failed := [table.folder for table, outcome in zip(personal, outcomes) if outcome]:
+        none = mart.spark.range(0).select(F.lit(""))
+        remaining = reduce(DataFrame.union, map(left_in, personal), none).distinct().collect()
+    if failed := sorted(folder for (folder,) in remaining):
         raise IncompleteTableError(f"{failed} still name erased users")
     if left := superseded_folders(warehouse):
         raise IncompleteTableError(f"the tables are clean; to finish the erasure, delete {left}")
 
 
-def _rows_naming(rows: DataFrame, erased: DataFrame) -> DataFrame:
-    """Each row once for every erased id that it has in any place, which is added as ``named``."""
-    places = [F.array("user_id")] if "user_id" in rows.columns else []
-    for name in rows.columns:
-        if name == "friends" or name in _UNPARSED_COLUMNS:
+def _mentions(table: Table, rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """One short row for every erased id that a row has in any place.
+
+    It holds the row's ``partition``, a digest of each text searched, and the id's ``position``
+    among the row's cells, of which the friends come first. The texts themselves are left out, since
+    a long list would be repeated for each erased id in it.
+    """
+    places, labels = [], {"partition": table.partitioning.value().cast("string")}
+    for name in ("friends", *_UNPARSED_COLUMNS):
+        if name in table.columns:
             cells = F.split(name, "," if name == "friends" else '[,"]')
             places.append(F.coalesce(F.transform(cells, lambda cell: F.trim(cell)), F.array()))
-    return rows.withColumn("named", F.explode(F.concat(*places))).join(erased, "named", "left_semi")
+            labels[f"{name}_digest"] = _digest(name)
+    if "user_id" in table.columns:
+        places.append(F.array("user_id"))
+    each_cell = F.posexplode(F.concat(*places)).alias("position", "named")
+    named = rows.withColumns(labels).select(*labels, each_cell)
+    return named.join(erased, "named", "left_semi").drop("named")
 
 
-def _cleaned(table: Table, found: DataFrame, erased: DataFrame, rows: DataFrame) -> DataFrame:
-    def digest(name: str) -> Column:
-        return F.sha2(name, 256).alias("digest")
+def _digest(name: str) -> Column:
+    return F.unhex(F.sha2(name, 256))
+
 
+def _cleaned(table: Table, found: DataFrame, erased: DataFrame, rows: DataFrame) -> DataFrame:
     if "user_id" in table.columns:
         rows = lookup(rows, erased.toDF("user_id"), "user_id", "left_anti")
     for name in set(_UNPARSED_COLUMNS) & set(table.columns):
-        lines = broadcast_if_small(found.select(digest(name)).dropna().distinct())
-        rows = lookup(rows.select("*", digest(name)), lines, "digest", "left_anti").drop("digest")
+        key = f"{name}_digest"
+        lines = broadcast_if_small(found.select(key).dropna().distinct())
+        rows = lookup(rows.withColumn(key, _digest(name)), lines, key, "left_anti")
     if "friends" in table.columns:
-        listed = found.where(F.contains("friends", "named"))
-        lists = listed.groupBy(digest("friends")).agg(F.collect_set("named").alias("gone"))
-        pieces = F.split("friends", ",")
-        staying = F.filter(pieces, lambda piece: ~F.array_contains("gone", F.trim(piece)))
+        key = "friends_digest"
+        lists = found.dropna(subset=key).groupBy(key).agg(F.collect_set("position").alias("gone"))
+        matched = lookup(rows.withColumn(key, _digest("friends")), lists, key, "left")
+        positions = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "gone")
+        staying = F.transform(positions, lambda position: F.col("pieces")[position])
         friends = F.when(F.isnull("gone"), F.col("friends")).otherwise(F.array_join(staying, ","))
-        matched = lookup(rows.select("*", digest("friends")), lists, "digest", "left")
-        rows = matched.withColumn("friends", friends)
+        rows = matched.withColumn("pieces", F.split("friends", ",")).withColumn("friends", friends)
     rows = rows.select(*table.columns)
     return rows.distinct() if table is schemas.DIM_USER else rows
 
@@ -100,7 +118,8 @@ def _recount_friends(warehouse: Warehouse) -> None:
         return gold.fact_user(users, F.col("create_date"))
 
     table = schemas.FACT_USER
-    warehouse.rewrite(table, warehouse.partitions_of(table, warehouse.read(table)), derived_again)
+    partitions = warehouse.partitions_of(table, warehouse.read(table))
+    warehouse.rewrite(table, partitions, derived_again, rows_per_file=None)
 
 
 def _control_totals(mart: Mart) -> DataFrame:

@@ -30,6 +30,9 @@ logger = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 2_000_000
 
+# Tables are mostly texts and random ids, which Spark's default codec shrinks far less.
+_COMPRESSION = "zstd"
+
 # A stream never pauses for a compaction job, so its merges are folded in when they get this many.
 _MOST_PENDING_MERGES = 100
 
@@ -51,7 +54,7 @@ class Completion:
         cutoff: The day from which it holds documents.
         merges: The folders of the merges that are not folded in yet, oldest first.
         key_bytes: The size of the keys that those merges remove.
-        staged: During a rewrite, its partitions with their numbers of files.
+        staged: During a rewrite, its partitions with their numbers of files, if it sets them.
         stage: The folder that holds their rows meanwhile.
         deliveries: The last batch merged from each sender.
     """
@@ -63,7 +66,7 @@ class Completion:
     cutoff: str | None = None
     merges: Collection[str] = ()
     key_bytes: int = 0
-    staged: Mapping[str, int] = field(default_factory=dict)
+    staged: Mapping[str, int | None] = field(default_factory=dict)
     stage: str | None = None
     deliveries: Mapping[str, int] = field(default_factory=dict)
 
@@ -223,13 +226,16 @@ class Warehouse:
         table: Table,
         partitions: Collection[str] = (),
         edit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        rows_per_file: int = ROWS_PER_FILE,
+        rows_per_file: int | None = ROWS_PER_FILE,
     ) -> None:
         """Write some partitions, and all that merges touch, anew, and free what they supersede.
 
         The new rows are staged first, and readers use that copy until it has been moved in. A run
         that stops at any point therefore loses and doubles nothing, and the next one finishes it.
         ``edit`` may change or drop rows, but must leave each in its partition.
+
+        Rows are shuffled once, into files of ``rows_per_file``. With None they are not shuffled at
+        all, and each task writes the rows that it holds.
         """
         self._finish_rewrite(table)
         state, chosen = self.completion(table), set(partitions)
@@ -238,12 +244,13 @@ class Warehouse:
             outgoing = lookup(self.read_files(table), removed, table.key, "left_semi")
             moved = outgoing.select(*table.columns).union(added.drop("_merge"))
             chosen.update(self.partitions_of(table, moved))
-        files, stage = dict.fromkeys(sorted(chosen), 1), _new_name()
+        files, stage = dict.fromkeys(sorted(chosen), 1 if rows_per_file else None), _new_name()
         if chosen:
             current = self.read(table, chosen)
-            sizes = current.groupBy(table.partitioning.value().cast("string")).count().collect()
-            files |= {name: math.ceil(size / rows_per_file) for name, size in sizes}
-            writer = _writer(table, _dealt_into_files(table, edit(current), files), "static")
+            if rows_per_file:
+                sizes = current.groupBy(table.partitioning.value().cast("string")).count().collect()
+                files |= {name: math.ceil(size / rows_per_file) for name, size in sizes}
+            writer = _writer(table, _lay_out(table, edit(current), clustered=True), "static")
             writer.parquet(self._pending(table, stage))
         if chosen or state.merges:
             self.note(table, staged=files, stage=stage, merges=[], key_bytes=0)
@@ -360,8 +367,10 @@ def _lay_out(table: Table, rows: DataFrame, clustered: bool = False) -> DataFram
     return rows.hint("rebalance", column)
 
 
-def _dealt_into_files(table: Table, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
-    """Spread each partition over at most as many tasks as it is to have files."""
+def _dealt_into_files(table: Table, rows: DataFrame, files: Mapping[str, int | None]) -> DataFrame:
+    """Spread each partition over at most as many tasks as it is to have files, if that is set."""
+    if None in files.values():
+        return _lay_out(table, rows, clustered=True)
     counts = F.create_map(*(F.lit(cell) for entry in files.items() for cell in entry))
     file = F.pmod(F.xxhash64(*table.columns), counts[table.partitioning.stored_value()])
     tasks = max(sum(files.values()) - len(files), rows.sparkSession.sparkContext.defaultParallelism)
@@ -372,4 +381,5 @@ def _writer(table: Table, rows: DataFrame, overwrite: str) -> DataFrameWriter:
     folders = [table.partitioning.column] if table.partitioning else []
     if table.order:
         rows = rows.sortWithinPartitions(*folders, *table.order)
-    return rows.write.option("partitionOverwriteMode", overwrite).partitionBy(*folders)
+    writer = rows.write.options(partitionOverwriteMode=overwrite, compression=_COMPRESSION)
+    return writer.partitionBy(*folders)
