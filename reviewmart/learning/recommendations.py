@@ -5,7 +5,7 @@ as they have so far, and within it a business as often as all its visitors do. O
 visit goes to any business by its overall share. All visits count, and no pairs are formed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
@@ -14,9 +14,13 @@ from reviewmart.layers.mart import Mart
 from reviewmart.learning import HOLDOUT_YEAR
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.ranking import number_rows, top_per_group
-from reviewmart.sources.scratch import materialize
+from reviewmart.operators.sizing import broadcast_if_small, tasks_for
+from reviewmart.sources.scratch import Scratch, materialize
 
 _HABIT = ["user_id", "market"]
+_CHART_PLACE = ["market", "rank"]
+# An offer holds two ids and is both grouped and sorted, so it takes the memory of several rows.
+_ROWS_PER_OFFER = 5
 
 
 def recommend(visits: DataFrame, limit: int) -> DataFrame:
@@ -27,49 +31,67 @@ def recommend(visits: DataFrame, limit: int) -> DataFrame:
     user's markets, and of all, can be among the best. The lists are the model's exact top although
     no user is ever compared with all businesses.
     """
-    # The null market stands for everywhere.
-    both = visits.distinct().withColumn("market", F.explode(F.array("market", F.lit(None))))
-    visits = materialize(both, "visits")
-    charts = _charts(visits)
-    visited = lookup(visits, charts, ["market", "business_id"])
-    habits = materialize(visits.groupBy(*_HABIT).agg(F.count("*").alias("visits")), "habits")
-
-    offered = lookup(_popular_ranks(visited, habits, limit), charts, ["market", "rank"])
-    pair = ["user_id", "business_id"]
-    candidates = offered.select(*pair).distinct().join(visits, pair, "left_anti")
-
-    everywhere = F.isnull("market")
-    chances = lookup(lookup(candidates, charts, "business_id"), habits, _HABIT)
-    weight = F.when(everywhere, 1).otherwise(F.col("visits"))
-    score = F.sum(weight * F.col("share")) / (F.max("visits") + 1)
-    scored = chances.groupBy(*pair).agg(score.alias("score"))
+    spark = visits.sparkSession
+    scratch = Scratch(spark, "recommendations")
+    distinct = scratch.save(visits.distinct(), size=F.count("*"))
+    charts = _charts(distinct.rows, distinct.metrics["size"])
+    visited = lookup(distinct.rows.drop("market"), charts, "business_id")
+    habits = scratch.save(_habits(visited, limit), size=F.count("*"))
+
+    # Offers far outnumber visits, so they are made, scored and ranked in their user's task. That
+    # needs only the heads of the charts.
+    each_rank = F.explode("ranks").alias("rank")
+    wanted = habits.rows.select("market", each_rank).distinct()
+    heads = scratch.save(lookup(charts, wanted, _CHART_PLACE, "left_semi")).rows
+    tasks = tasks_for(spark, habits.metrics["size"] * limit * _ROWS_PER_OFFER)
+    places = habits.rows.repartition(tasks, "user_id").select("*", each_rank)
+    offers = lookup(places, broadcast_if_small(heads), _CHART_PLACE)
+
+    # What is offered from everywhere and lies in one of the user's markets is offered from there
+    # too, with its full chance.
+    in_market = F.when(F.isnull("market"), 0).otherwise(F.col("visits") * F.col("share"))
+    chance = (in_market + F.col("overall_share")) / (F.col("all_visits") + 1)
+    scored = offers.groupBy("user_id", "business_id").agg(F.max(chance).alias("score"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "business_id"], limit)
     return best.select("user_id", "position", "business_id", "score")
 
 
-def _charts(visits: DataFrame) -> DataFrame:
-    """Each business's ``rank`` in a market, from 1, and its ``share`` of the market's visits."""
+def _charts(visits: DataFrame, size: int) -> DataFrame:
+    """Each business's ``rank`` in a market, from 1, and its ``share`` of the market's visits.
+
+    The null market stands for everywhere. ``overall_share`` is the share of all ``size`` visits.
+    """
     audiences = visits.groupBy("market", "business_id").count()
-    numbered = number_rows(audiences, ["market", F.desc("count"), "business_id"], "number")
+    both = audiences.withColumn("market", F.explode(F.array("market", F.lit(None))))
+    numbered = number_rows(both, ["market", F.desc("count"), "business_id"], "number")
     markets = numbered.groupBy("market").agg(
         F.min("number").alias("first"), F.sum("count").alias("total")
     )
     charts = lookup(numbered, markets, "market").selectExpr(
-        "market", "business_id", "number - first + 1 AS rank", "count / total AS share"
+        "market",
+        "business_id",
+        "number - first + 1 AS rank",
+        "count / total AS share",
+        f"count / {size} AS overall_share",
     )
     return materialize(charts, "charts")
 
 
-def _popular_ranks(visited: DataFrame, habits: DataFrame, limit: int) -> DataFrame:
-    """Ranks among which lie a user's ``limit`` most popular unvisited businesses of each market.
+def _habits(visited: DataFrame, limit: int) -> DataFrame:
+    """A user's ``visits`` to each market, with ``all_visits`` and the first unvisited ``ranks``.
 
-    After n visits those are all within the first n + limit ranks, and each is at most ``limit``
-    places behind the top or behind a visited rank.
+    Those ``limit`` ranks are found by skipping the visited ones that have fewer gaps before them.
     """
-    near_top = lookup(visited, habits, _HABIT).where(F.col("rank") < F.col("visits") + limit)
-    starts = near_top.select(*_HABIT, "rank").union(habits.select(*_HABIT, F.lit(0)))
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + limit))
-    return starts.select(*_HABIT, following.alias("rank"))
+    gaps = F.col("rank") - F.row_number().over(Window.partitionBy(*_HABIT).orderBy("rank"))
+    by_user = visited.select(*_HABIT, "rank").repartition("user_id")
+    habits = (
+        by_user.withColumn("near_top", F.when(gaps < limit, F.col("rank")))
+        .groupBy(*_HABIT)
+        .agg(F.count("*").alias("visits"), F.collect_list("near_top").alias("skipped"))
+    )
+    ranks = F.array_except(F.sequence(F.lit(1), F.size("skipped") + limit), "skipped")
+    all_visits = F.max("visits").over(Window.partitionBy("user_id"))
+    return habits.select(*_HABIT, "visits", all_visits.alias("all_visits"), ranks.alias("ranks"))
 
 
 def business_recommendations(
