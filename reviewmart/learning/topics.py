@@ -5,6 +5,8 @@ and Modha, 2001). Every text takes part in every step, and every word of it: wor
 rather than listed, and common ones weigh little rather than being removed.
 """
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,11 @@ WORDS_PER_TOPIC = 8
 # Even a word in every text keeps some weight, so that each text with words has a direction.
 _LEAST_WEIGHT = 0.001
 
+# About what a text's vector takes in memory, and how much of that one task of the fit may hold.
+_BYTES_PER_TEXT = 200
+_BYTES_PER_WORD = 12
+_BYTES_PER_TASK = 64 * 2**20
+
 
 def assign_topics(
     reviews: DataFrame, topics: int, hashed_terms: int = HASHED_TERMS, tolerance: float = 0.001
@@ -41,22 +48,37 @@ def assign_topics(
     has_words = F.size("words") > 0
     with Scratch(reviews.sparkSession, "words") as scratch:
         split = spread(reviews).select(*kept, F.array_distinct(words("review_text")).alias("words"))
-        texts = scratch.save(split, with_words=F.count_if(has_words))
+        vector_bytes = F.sum(F.when(has_words, _BYTES_PER_TEXT + _BYTES_PER_WORD * F.size("words")))
+        texts = scratch.save(split, with_words=F.count_if(has_words), vector_bytes=vector_bytes)
         assigned = texts.rows.where(~has_words).withColumn("topic", F.lit(WORDLESS))
         if texts.metrics["with_words"]:
             hashed = hashing.transform(texts.rows.where(has_words))
             weights = IDF(inputCol="terms", outputCol="features").fit(hashed).idf + _LEAST_WEIGHT
             scaling = ElementwiseProduct(scalingVec=weights, inputCol="terms", outputCol="features")
-            vectors = scaling.transform(hashed)
+            terms = _in_bounded_tasks(hashed.select("terms"), texts.metrics["vector_bytes"])
             model = KMeans(
                 k=topics, distanceMeasure="cosine", tol=tolerance, maxIter=MOST_STEPS, seed=SEED
-            ).fit(vectors)
+            ).fit(scaling.transform(terms))
             require_converged("the topics", model.summary.numIter)
+            vectors = scaling.transform(hashed)
             clustered = model.transform(vectors).select(*kept, "words", F.col("prediction") + 1)
             assigned = assigned.union(clustered)
         return materialize(assigned.withColumn("topic", F.col("topic").cast("bigint")), "topics")
 
 
+def _in_bounded_tasks(vectors: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal vectors out by their size in memory, where the fit keeps them and reads them each step.
+
+    A scan is split by the size of the stored words, which is several times less.
+    """
+    tasks = math.ceil(n_bytes / _BYTES_PER_TASK)
+    if tasks <= vectors.rdd.getNumPartitions():
+        return vectors
+    # The first centres are drawn by position, so the order must not be left to the shuffle.
+    numbered = vectors.withColumn("number", F.monotonically_increasing_id())
+    return numbered.repartition(tasks, "number").sortWithinPartitions("number").drop("number")
+
+
 def name_topics(assigned: DataFrame) -> DataFrame:
     """The ``top_words`` of each topic: those that most exceed their frequency in all texts."""
     counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")

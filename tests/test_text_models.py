@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from reviewmart.learning.sentiment import predict_stars
 from reviewmart.learning.topics import WORDLESS, assign_topics, name_topics
@@ -37,3 +39,22 @@ def test_few_texts_give_topics_and_none_is_left_out(spark):
     topics = {" ".join(row.words): row.topic for row in assigned.collect()}
     assert assigned.count() == 20 and topics.pop("") == WORDLESS
     assert set(topics.values()) == {1, 2}
+
+
+def test_more_texts_are_fitted_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    fit, tasks = KMeans.fit, []
+
+    def watched_fit(clustering, vectors):
+        per_task = vectors.groupBy(F.spark_partition_id()).count()
+        tasks.append([size for _, size in per_task.collect()])
+        return fit(clustering, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", watched_fit)
+    monkeypatch.setattr("reviewmart.learning.topics._BYTES_PER_TASK", 50_000, raising=False)
+    for size in (600, 2400):
+        texts = [("hot green tea",), ("fast red car",)] * (size // 2)
+        assigned = assign_topics(frame(session, "review_text string", texts), 2)
+        assert dict(assigned.groupBy("topic").count().collect()) == {1: size // 2, 2: size // 2}
+        assert sum(tasks[-1]) == size and max(tasks[-1]) < 300
